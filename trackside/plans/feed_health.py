@@ -19,7 +19,7 @@ def poll_round_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_answer_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stop, how often the source's answers were errors, unreadable, empty or useful."""
-    return polling.answer_health(Inputs(spark, data_dir).read("stop_responses"))
+    return polling.answer_health(Inputs(spark, data_dir).responses())
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def publish_poll_rounds(
     inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
     topic = FolderTopic(out.path("topic"))
     rejected = out.table(polling.REJECTED_RESPONSES)
-    polling.produce(inputs.read("stop_responses"), inputs.read("monitored_stops"), topic, rejected)
+    polling.produce(inputs.responses(), inputs.read("monitored_stops"), topic, rejected)
     return spark.read.parquet(topic.path).drop("message_id", "arrived_at")
 
 

@@ -17,8 +17,8 @@ def stated_jobs() -> list[str]:
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
-def _views_used(query: str, found: dict[str, str]) -> dict[str, str]:
-    for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", query):
+def _views_used(text: str, found: dict[str, str]) -> dict[str, str]:
+    for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
         path = _FOLDER / "views" / f"{name}.sql"
         if name not in found and path.exists():
             view = path.read_text(encoding="utf-8")
@@ -26,12 +26,12 @@ def _views_used(query: str, found: dict[str, str]) -> dict[str, str]:
     return found
 
 
-def with_views(query: str) -> str:
-    """``query`` as one self-contained statement, with the views that it uses put in front."""
-    views = [f"{name} AS (\n{view})" for name, view in _views_used(query, {}).items()]
-    return "WITH " + ",\n".join(views) + f"\nSELECT * FROM (\n{query})" if views else query
+def with_views(text: str) -> str:
+    """A query as one self-contained statement, with the views that it uses put in front."""
+    views = [f"{name} AS (\n{view})" for name, view in _views_used(text, {}).items()]
+    return "WITH " + ",\n".join(views) + f"\nSELECT * FROM (\n{text})" if views else text
 
 
-def statement(job: str) -> str:
-    """The self-contained statement for a job."""
-    return with_views((_FOLDER / f"{job}.sql").read_text(encoding="utf-8"))
+def query(job: str) -> str:
+    """A job's statement as written, still to be completed by ``with_views``."""
+    return (_FOLDER / f"{job}.sql").read_text(encoding="utf-8")

@@ -57,17 +57,20 @@ class Inputs:
         """The flat archive of visits."""
         return self.read("stop_visits")
 
+    def responses(self) -> DataFrame:
+        """The poller's log, for a job that parses its bodies."""
+        return self._spread(self.read("stop_responses"), "stop_responses")
+
     def messages(self) -> DataFrame:
         """The stored messages, for a job that parses their payloads."""
-        return self._spread(self.read("envelopes"))
+        return self._spread(self.read("envelopes"), "envelopes")
 
     def message_stream(self) -> DataFrame:
         """The stored messages as a stream, for a job that parses their payloads."""
-        return self._spread(self.stream("envelopes"))
+        return self._spread(self.stream("envelopes"), "envelopes")
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Deal messages out if their scan would leave most cores idle; JSON packs fortyfold."""
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal rows out if their scan would leave most cores idle: JSON packs fortyfold."""
         cores = self._spark.sparkContext.defaultParallelism
-        n_bytes = Folder(self._spark, self._data_dir).n_bytes("envelopes.parquet")
-        few_splits = n_bytes < _SMALLEST_SPLIT_BYTES * (cores // 2)
-        return messages.repartition(cores) if few_splits else messages
+        n_bytes = Folder(self._spark, self._data_dir).n_bytes(f"{name}.parquet")
+        return rows.repartition(cores) if n_bytes < _SMALLEST_SPLIT_BYTES * (cores // 2) else rows

@@ -107,7 +107,7 @@ class Consumer:
     def run(
         self,
         until_caught_up: bool = False,
-        watch: Callable[[], object] = lambda: None,
+        watch: Callable[[], object] | None = None,
         watch_every_s: float = 30,
     ) -> None:
         """Keep the tables up to date, for good or until all waiting messages are in both.
@@ -115,6 +115,7 @@ class Consumer:
         A failure of either output stops the other and is raised. ``watch`` is called at the start,
         at the end, and every ``watch_every_s`` between.
         """
+        watch = watch or (lambda: None)
         watch()
         stages = [[self.passages], [self.waits]] if until_caught_up else [self.outputs]
         for stage in stages:
