@@ -74,6 +74,7 @@ def _journey_visits(rng: Random, number: int) -> list[dict]:
             sent = start + sometimes(300 * rng.randint(-4, 4), rng.choice([DAY, DAY + 1200]), 0.02)
             sent += rng.choice([0, 0, 0, 1e-6, -1e-6])
             status = rng.choice(["ON_TIME"] * 9 + [None, "Cancelled", " CANCELLED"])
+            name = stop[-2:].replace("2", "1")
             rows.append(
                 visit(
                     sometimes(f"j{number}", rng.choice([None, ""]), 0.04),
@@ -84,8 +85,8 @@ def _journey_visits(rng: Random, number: int) -> list[dict]:
                     line_ref=sometimes(line, rng.choice([None, "l2"])),
                     operator_ref=sometimes(f"o{number % 2}"),
                     train_number=sometimes(str(number % 3)),
-                    stop_name=sometimes(stop[-2:].replace("2", "1"), rng.choice([None, *ODD_TEXTS]), 0.15),
-                    destination_ref=sometimes("end"),
+                    stop_name=sometimes(name, rng.choice([None, *ODD_TEXTS]), 0.15),
+                    destination_ref=sometimes("end", [None, "s4"][number % 2]),
                     destination=sometimes("END", rng.choice([None, *ODD_TEXTS])),
                     call_order=sometimes(order, rng.choice([None, order - 1])),
                     aimed_arrival=time_text(aimed - rng.choice([0, 60, 60, 120]), 0.1),

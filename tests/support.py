@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from trackside.plans.sql import with_views
+from trackside.rail.visits import TIME_COLUMNS
 from trackside.sources.inputs import SCHEMAS
 
 # Tests give times as seconds from this moment.
@@ -27,7 +28,6 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
-_TIMES = ("aimed_arrival", "expected_arrival", "aimed_departure", "expected_departure", "recorded_at")
 _ids = itertools.count(1)
 
 
@@ -54,7 +54,8 @@ def visit(journey="j1", stop="s1", sent: float = 0, delay: int | None = None, **
     if delay is not None:
         row |= {"aimed_departure": 1000, "expected_departure": 1000 + delay}
     row |= fields
-    return row | {t: feed_time(row[t]) for t in _TIMES if isinstance(row.get(t), int | float)}
+    numbers = [name for name in TIME_COLUMNS.values() if isinstance(row.get(name), int | float)]
+    return row | {name: feed_time(row[name]) for name in numbers}
 
 
 def visit_json(row: dict) -> dict:
@@ -177,7 +178,8 @@ def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
     got, wanted = rows_of(result), rows_of(expected)
     assert len(got) == len(wanted)
     for row, other in zip(got, wanted, strict=True):
-        assert row == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in other)
+        nearly = (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in other)
+        assert row == tuple(nearly)
 
 
 def final_plan(result: DataFrame) -> str:

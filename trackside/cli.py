@@ -1,23 +1,28 @@
-"""The command line: ``produce`` and ``consume`` for the live feed, and one command per job."""
+"""The command line: four commands for a live feed, and one for each job on stored tables."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackside.functions.times import as_utc
 from trackside.plans.catalog import JOBS
-from trackside.rail import polling
+from trackside.rail import dashboards, polling
 from trackside.rail.messages import MESSAGE_SCHEMA
+from trackside.rail.passages import PASSAGES
+from trackside.rail.positions import positions_at
+from trackside.rail.waits import BY_DAY, BY_HOUR, WAITS
 from trackside.session import build_session
-from trackside.sources.inputs import Inputs
+from trackside.sources.inputs import SCHEMAS, Inputs, stream_files
 from trackside.sources.templates import read_template
 from trackside.sources.topics import FolderTopic, KafkaTopic, Topic
 from trackside.sources.workspace import Workspace
+from trackside.streaming.catalog import ON_MESSAGES, ON_VISITS
 from trackside.streaming.consumer import Consumer
 from trackside.streaming.freshness import FreshnessLog
 from trackside.streaming.passages import PASSAGE_INTERVAL_S
@@ -63,51 +68,138 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
         passage_path=args.passage_path,
         wait_interval_s=args.wait_interval_s,
         passage_interval_s=args.passage_interval_s,
+        wait_partition=args.wait_partition,
     )
     watch = FreshnessLog(topic, consumer, out).probe if args.log_freshness else None
     consumer.run(args.until_caught_up, watch)
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    out = Workspace(spark, args.output_dir)
+    if args.job in ON_MESSAGES:
+        job = ON_MESSAGES[args.job](_topic(args).stream(spark), out)
+    else:
+        job = ON_VISITS[args.job](stream_files(spark, args.visits, SCHEMAS["stop_visits"]), out)
+    job.interval_s = args.interval_s or job.interval_s
+    job.run(args.until_caught_up)
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    out, now = Workspace(spark, args.output_dir), as_utc(args.now or datetime.now(UTC))
+    if args.sheet in ("positions", "segments"):
+        trains = positions_at(out.table(PASSAGES, args.passage_path).read(), now)
+        sheet = trains if args.sheet == "positions" else dashboards.segment_progress(trains)
+    else:
+        waits = out.table(WAITS.but(partition=args.wait_partition), args.wait_path).read()
+        if args.sheet == "hours":
+            sheet = dashboards.hour_sheet(waits, args.hours).orderBy("window_start")
+        else:
+            sheet = dashboards.station_sheet(waits, now.replace(minute=0, second=0), args.hours)
+            sheet = sheet.orderBy("station_rank", "window_start")
+    _deliver(sheet, args)
+
+
 def _run_job(job: Callable[..., DataFrame], spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(args).items() if name in _JOB_OPTIONS}
-    result = job(spark, args.data_dir, **options)
+    _deliver(job(spark, args.data_dir, **options), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(truncate=40)
 
 
-def _add_feed_commands(commands) -> None:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--topic", required=True, help="a folder, or with --kafka a topic's name")
-    shared.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    shared.add_argument("--output-dir", required=True, help="folder for tables and checkpoints")
+def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+    about = inspect.getdoc(function)
+    return commands.add_parser(name, help=about.partition("\n")[0], description=about)
+
+
+def _add_topic_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--topic", required=True, help="a folder, or with --kafka a topic's name")
+    command.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+
+
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output-dir", required=True, help="folder for tables and checkpoints")
+    command.add_argument("--until-caught-up", action="store_true", help="stop when nothing waits")
 
-    produce = commands.add_parser("produce", parents=[shared], help="Publish polls as messages.")
+
+def _add_table_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--passage-path", help="folder of the passage table, if elsewhere")
+    command.add_argument("--wait-path", help="folder of the wait table, if elsewhere")
+    command.add_argument(
+        "--daily",
+        dest="wait_partition",
+        action="store_const",
+        const=BY_DAY,
+        default=BY_HOUR,
+        help="the wait table is divided by day, as the batch jobs expect, and not by hour",
+    )
+
+
+def _add_save_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--save", help="write the result to this new folder as Parquet")
+
+
+def _add_produce(commands) -> None:
+    produce = commands.add_parser("produce", help="Publish the poller's responses as messages.")
+    _add_topic_options(produce)
     produce.add_argument("data_dir", help="folder of the response log and the stop list")
+    produce.add_argument("--output-dir", required=True, help="folder for the rejected responses")
     produce.set_defaults(command=_produce)
 
-    consume = commands.add_parser("consume", parents=[shared], help="Run the live consumer.")
+
+def _add_consume(commands) -> None:
+    consume = commands.add_parser("consume", help="Keep the wait and passage tables from a topic.")
+    _add_topic_options(consume)
+    _add_stream_options(consume)
     consume.add_argument("--template", help="JSON sample to infer the message schema from")
-    consume.add_argument("--wait-path", help="folder of the wait table")
-    consume.add_argument("--passage-path", help="folder of the passage table")
+    _add_table_options(consume)
     consume.add_argument("--wait-interval-s", type=float, default=WAIT_INTERVAL_S)
     consume.add_argument("--passage-interval-s", type=float, default=PASSAGE_INTERVAL_S)
     consume.add_argument("--log-freshness", action="store_true", help="log backlog and table ages")
-    consume.add_argument("--until-caught-up", action="store_true", help="stop when nothing waits")
     consume.set_defaults(command=_consume)
 
 
+def _add_show(commands) -> None:
+    show = commands.add_parser("show", help="Compute a dashboard sheet from the consumer's tables.")
+    show.add_argument("sheet", choices=["stations", "hours", "positions", "segments"])
+    show.add_argument("--output-dir", required=True, help="the consumer's folder")
+    _add_table_options(show)
+    show.add_argument("--now", **_JOB_OPTIONS["now"])
+    show.add_argument("--hours", **_JOB_OPTIONS["hours"])
+    _add_save_option(show)
+    show.set_defaults(command=_show)
+
+
+def _add_follow(commands) -> None:
+    follow = commands.add_parser("follow", help="Run one of the other streaming jobs live.")
+    jobs = follow.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, build in {**ON_MESSAGES, **ON_VISITS}.items():
+        command = _add_command(jobs, name, build)
+        if name in ON_MESSAGES:
+            _add_topic_options(command)
+        else:
+            command.add_argument("--visits", required=True, help="folder that visit files reach")
+        _add_stream_options(command)
+        command.add_argument("--interval-s", type=float, help="seconds between two batches")
+    follow.set_defaults(command=_follow)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands. A job's options follow from its function's parameters."""
     parser = argparse.ArgumentParser("trackside", epilog="Times are ISO 8601, by default in UTC.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    _add_feed_commands(commands)
+    _add_produce(commands)
+    _add_consume(commands)
+    _add_show(commands)
+    _add_follow(commands)
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
+        command = _add_command(commands, name, job)
         command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--save", help="write the result to this new folder as Parquet")
+        _add_save_option(command)
         for option in list(inspect.signature(job).parameters)[2:]:
             settings = {"default": argparse.SUPPRESS, **_JOB_OPTIONS[option]}
             command.add_argument(f"--{option.replace('_', '-')}", **settings)

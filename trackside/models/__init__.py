@@ -1 +1 @@
-"""Models learned from the visit archive with Spark ML, trained on the past and tried on the rest."""
+"""Spark ML models of the visit archive, trained on its past and tried on the rest."""

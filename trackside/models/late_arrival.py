@@ -30,15 +30,14 @@ FEATURES = {
 
 def examples_of(visits: DataFrame) -> DataFrame:
     """The journeys of two or more calls whose delay is known at both ends."""
+    end_delay = "arrival_s - aimed_arrival_s AS delay_s"
     journeys = (
         calls_of(visits)
         .where("call_order IS NOT NULL")
         .groupBy("journey_ref")
         .agg(
             F.expr("min(struct(call_order, stop_ref, delay_s, ingest_ts)) AS origin"),
-            F.expr("max(struct(call_order, stop_ref, arrival_s - aimed_arrival_s AS delay_s))").alias(
-                "terminus"
-            ),
+            F.expr(f"max(struct(call_order, stop_ref, {end_delay})) AS terminus"),
             F.unix_seconds(F.max("ingest_ts")).alias("settled_s"),
         )
         .where("origin.stop_ref <> terminus.stop_ref")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,21 @@ def greatest_per(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*values)
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that share an Arrow batch, ahead of a streaming ``dropDuplicates``.
+
+    Unlike its batch form, that operator combines nothing before its shuffle, so all copies of a row
+    would meet in one task. The helper is defined in here so that it travels with the task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows`` with the other columns of ``table``, matched on ``keys``; null matches null.
 

@@ -113,7 +113,7 @@ class OrderedGroups:
 
 def _overloads_a_task(rows: DataFrame, keys: Sequence[str]) -> bool:
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task = F.pmod(F.hash(F.lit(0), *keys), F.lit(n_tasks))
+    task = F.pmod(F.hash(*keys), F.lit(n_tasks))
     # One count per shuffle partition.
     loads = [load for _, load in rows.groupBy(task).count().collect()]
     return max(loads, default=0) > max(TASK_ROWS, SKEW_FACTOR * sum(loads) / n_tasks)
@@ -125,12 +125,13 @@ def in_order(
     order: Sequence[Column | str],
     sized_by: DataFrame | None = None,
 ) -> OrderedGroups:
-    """Group ``rows`` by ``keys``, possibly none, in an ``order`` that has no ties within a group.
+    """Group ``rows`` by ``keys``, in an ``order`` that has no ties within a group.
 
     Measuring the groups runs a small job over the key columns. Where ``rows`` were condensed from
-    a stored table with the same keys, pass that as ``sized_by``: it is cheaper to scan.
+    a stored table with the same keys, pass that as ``sized_by``: it is cheaper to scan. Without
+    keys all rows are one group, which is always cut into chunks.
     """
-    if not _overloads_a_task(rows if sized_by is None else sized_by, keys):
+    if keys and not _overloads_a_task(rows if sized_by is None else sized_by, keys):
         return OrderedGroups(rows, keys, order, is_split=False)
     chunked = (
         rows.repartitionByRange(*keys, *order)

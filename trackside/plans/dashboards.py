@@ -35,9 +35,7 @@ def station_wait_dashboard(
 ) -> DataFrame:
     """Mean delay per station and hour, with the stations ranked by one chosen hour."""
     waits = _published_waits(Inputs(spark, data_dir).visits(), output_dir)
-    needed = None if hours is None else [*hours, ordering_hour]
-    means = dashboards.station_means(dashboards.in_hours(waits, needed))
-    return dashboards.in_hours(dashboards.rank_stations(means, ordering_hour), hours)
+    return dashboards.station_sheet(waits, ordering_hour, hours)
 
 
 def hourly_wait_dashboard(
@@ -48,7 +46,7 @@ def hourly_wait_dashboard(
 ) -> DataFrame:
     """Mean delay per hour over all stations."""
     waits = _published_waits(Inputs(spark, data_dir).visits(), output_dir)
-    return dashboards.mean_waits(dashboards.in_hours(waits, hours), "window_start")
+    return dashboards.hour_sheet(waits, hours)
 
 
 def station_hour_matrix(
@@ -114,3 +112,15 @@ def positions_as_known(spark: SparkSession, data_dir: str, step_s: int = 5 * MIN
     """What the position report would have shown every five minutes, from the data of the time."""
     visits = Inputs(spark, data_dir).visits()
     return positions.positions_as_known_then(visits, positions.moments_covered(visits, step_s))
+
+
+def position_report_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, step_s: int = 5 * MINUTE_S
+) -> DataFrame:
+    """How often the live position report put a train where the final passages put it."""
+    visits = Inputs(spark, data_dir).visits()
+    moments = positions.moments_covered(visits, step_s)
+    return positions.agreement_by_hour(
+        positions.positions_as_known_then(visits, moments),
+        positions.replay_positions(_published_passages(visits, output_dir), moments),
+    )

@@ -56,6 +56,12 @@ def silent_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.silent_days(inputs.visits(), inputs.read("monitored_stops"))
 
 
+def polling_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stops to add to the hand-kept polling list, and those to strike from it."""
+    inputs = Inputs(spark, data_dir)
+    return polling.list_gaps(inputs.visits(), inputs.read("monitored_stops"))
+
+
 def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of a prediction, with the period during which it was shown."""
     return predictions.versions(Inputs(spark, data_dir).visits())

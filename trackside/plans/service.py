@@ -59,6 +59,11 @@ def platform_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.platform_moves(Inputs(spark, data_dir).visits())
 
 
+def destination_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trains that were given another last stop while in the feed, and when."""
+    return predictions.destination_moves(Inputs(spark, data_dir).visits())
+
+
 def line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's daily punctuality, with exact delay percentiles."""
     return punctuality.daily_punctuality(Inputs(spark, data_dir).visits())

@@ -25,9 +25,12 @@ def backfill_hourly_wait(
 ) -> DataFrame:
     """Rebuild the wait table from the visit archive: all of it, or some days and no others."""
     visits = Inputs(spark, data_dir).visits()
-    if days is not None:
-        visits = sent_within(visits, [datetime(d.year, d.month, d.day) for d in days], DAY_S)
-    return Workspace(spark, output_dir).table(waits.WAITS).publish(waits.hourly_waits(visits))
+    table = Workspace(spark, output_dir).table(waits.WAITS)
+    if days is None:
+        return table.publish(waits.hourly_waits(visits))
+    visits = sent_within(visits, [datetime(d.year, d.month, d.day) for d in days], DAY_S)
+    table.replace_partitions(waits.hourly_waits(visits), also=days)
+    return table.read()
 
 
 def merge_hourly_wait(

@@ -57,6 +57,19 @@ def rank_stations(means: DataFrame, hour: datetime) -> DataFrame:
     )
 
 
+def station_sheet(
+    waits: DataFrame, ordering_hour: datetime, hours: Sequence[datetime] | None = None
+) -> DataFrame:
+    """The ranked ``station_means`` in ``hours``, which need not include the ``ordering_hour``."""
+    needed = None if hours is None else [*hours, ordering_hour]
+    return in_hours(rank_stations(station_means(in_hours(waits, needed)), ordering_hour), hours)
+
+
+def hour_sheet(waits: DataFrame, hours: Sequence[datetime] | None = None) -> DataFrame:
+    """The mean delay over all stations in each of ``hours``."""
+    return mean_waits(in_hours(waits, hours), "window_start")
+
+
 def station_matrix(waits: DataFrame, hours: Mapping[str, datetime]) -> DataFrame:
     """One row per station and one column of mean delay per entry of ``hours``, named by its key."""
     columns = [
@@ -71,7 +84,8 @@ def worst_stations(waits: DataFrame, n: int) -> DataFrame:
     """The ``n`` stations with the greatest mean delay in each hour."""
     delays = waits.where("stop_name IS NOT NULL AND delay_s IS NOT NULL")
     means = mean_waits(delays, "window_start", "stop_name")
-    worst = top_per(means, ["window_start"], [F.desc("avg_delay_s"), "stop_name"], n, "station_rank")
+    worst_first = [F.desc("avg_delay_s"), "stop_name"]
+    worst = top_per(means, ["window_start"], worst_first, n, "station_rank")
     return worst.select("window_start", "station_rank", "stop_name", "avg_delay_s", "n_measured")
 
 

@@ -23,9 +23,10 @@ UNTIMED_LINK_S = 900
 
 def _links(visits: DataFrame) -> DataFrame:
     """Legs per line and direction with their median running time; no source at a first call."""
-    calls = calls_of(visits).where("line_ref IS NOT NULL").withColumn("from_line", F.col("line_ref"))
-    legs = legs_of(calls, visits, ["from_line", "aimed_departure_s"], ["line_ref", "aimed_arrival_s"])
-    legs = legs.selectExpr(
+    calls = calls_of(visits).where("line_ref IS NOT NULL").selectExpr("*", "line_ref AS from_line")
+    legs = legs_of(
+        calls, visits, ["from_line", "aimed_departure_s"], ["line_ref", "aimed_arrival_s"]
+    ).selectExpr(
         "IF(from_line = line_ref, struct(line_ref, from_stop AS stop_ref), NULL) AS source",
         "struct(line_ref, to_stop AS stop_ref) AS target",
         "nullif(greatest(aimed_arrival_s - aimed_departure_s, 0), 0) AS run_s",
@@ -84,8 +85,8 @@ def line_diagrams(visits: DataFrame) -> DataFrame:
         )
     )
     wholes = beyond.selectExpr("line_ref", "stop_ref AS origin_stop", "n_ends_beyond AS n_ends")
-    placed = lookup(tree.join(beyond, ["line_ref", "stop_ref"]), wholes, ["line_ref", "origin_stop"])
-    return placed.selectExpr(
+    placed = tree.join(beyond, ["line_ref", "stop_ref"])
+    return lookup(placed, wholes, ["line_ref", "origin_stop"]).selectExpr(
         "line_ref",
         "stop_ref",
         "origin_stop",

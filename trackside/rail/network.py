@@ -45,8 +45,7 @@ def _from_busiest_stop(
 def timetabled_reach(visits: DataFrame) -> DataFrame:
     """The least timetabled running time from the busiest stop to each stop, waits not counted."""
     legs = legs_of(calls_of(visits), visits, ["aimed_departure_s"], ["aimed_arrival_s"]).selectExpr(
-        *_AS_EDGE,
-        "IF(aimed_arrival_s > aimed_departure_s, aimed_arrival_s - aimed_departure_s, NULL) AS ride",
+        *_AS_EDGE, "nullif(greatest(aimed_arrival_s - aimed_departure_s, 0), 0) AS ride"
     )
 
     def extend(label: Column) -> Column:

@@ -41,6 +41,28 @@ def at_monitored_stops(visits: DataFrame, stops: DataFrame) -> DataFrame:
     return visits.join(stops, "stop_ref", "left_semi").select(*visits.columns)
 
 
+def list_gaps(visits: DataFrame, stops: DataFrame) -> DataFrame:
+    """The stops that trains serve but no list has, and the listed ones that no train serves.
+
+    For an 'unlisted' stop, ``feed`` is the line with the most journeys there, and ``n_journeys``
+    their number. For one 'never_served' it is the first feed that lists the stop.
+    """
+    lines = (
+        visits.where("stop_ref IS NOT NULL")
+        .groupBy("stop_ref", "line_ref")
+        .agg(F.count_distinct("journey_ref").alias("n_journeys"))
+    )
+    served = first_per(lines, ["stop_ref"], [F.desc("n_journeys"), F.asc_nulls_last("line_ref")])
+    listed = stops.groupBy("stop_ref").agg(F.min("feed").alias("feed"))
+    gaps = served.join(listed, "stop_ref", "full").where("feed IS NULL OR n_journeys IS NULL")
+    return gaps.selectExpr(
+        "stop_ref",
+        "IF(feed IS NULL, 'unlisted', 'never_served') AS finding",
+        "coalesce(feed, line_ref) AS feed",
+        "coalesce(n_journeys, 0) AS n_journeys",
+    )
+
+
 def checked_answers(responses: DataFrame, stops: DataFrame) -> DataFrame:
     """The answers of listed stops, with ``is_sound``: whether the body is one JSON object."""
     listed = lookup(_answers(responses), _listed(stops), ["feed", "stop_ref"])

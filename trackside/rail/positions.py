@@ -13,8 +13,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.times import MICROS, ceil_to, epoch_second, floor_to
-from trackside.operators.keyed import first_with_ties, lookup
+from trackside.functions.times import HOUR_S, MICROS, ceil_to, epoch_second, floor_to, utc_text
+from trackside.operators.keyed import first_with_ties, greatest_per, lookup
 from trackside.rail.passages import PASSAGE_KEY, greatest_times
 from trackside.rail.visits import with_times
 from trackside.scratch import materialize
@@ -145,15 +145,20 @@ def positions_as_known_then(visits: DataFrame, moments: range) -> DataFrame:
     time in which its journey can be under way. The best candidates per moment then get their names.
     """
     versions = materialize(_passage_versions(visits, moments))
-    departed, arrived = _first_after("departure_s", moments), _first_not_before("arrival_s", moments)
+    departed = _first_after("departure_s", moments)
+    arrived = _first_not_before("arrival_s", moments)
     journeys = versions.groupBy("journey_ref").agg(
         F.min(departed).alias("sets_out_s"), F.max(arrived).alias("finishes_s")
     )
     under_way = lookup(versions, journeys.where("sets_out_s < finishes_s"), ["journey_ref"])
 
     def standing(time: str, start: Column | str, end: Column | str) -> DataFrame:
-        period = F.greatest("from_s", start).alias("from_s"), F.least("until_s", end).alias("until_s")
-        return under_way.where(f"{time} IS NOT NULL").select("journey_ref", *period, time)
+        return under_way.where(f"{time} IS NOT NULL").select(
+            "journey_ref",
+            F.greatest("from_s", start).alias("from_s"),
+            F.least("until_s", end).alias("until_s"),
+            time,
+        )
 
     candidates = standing("departure_s", departed, "finishes_s").unionByName(
         standing("arrival_s", "sets_out_s", arrived), allowMissingColumns=True
@@ -167,3 +172,32 @@ def positions_as_known_then(visits: DataFrame, moments: range) -> DataFrame:
             .drop("from_s", "until_s")
         )
     return _with_progress(pairs)
+
+
+def agreement_by_hour(shown: DataFrame, in_hindsight: DataFrame) -> DataFrame:
+    """Per hour, how two sets of positions for the same moments compare.
+
+    Each train counts once per moment: in ``n_shown`` and ``n_running`` if the first and the second
+    set have it, and in ``n_right`` if both put it between the same two stations. ``avg_error_pct``
+    is how far apart those are along their segment.
+    """
+    segment = ("now_s", "journey_ref", "stop_a", "stop_b")
+    both = shown.selectExpr(*segment, "progress_pct AS shown_pct").unionByName(
+        in_hindsight.selectExpr(*segment, "progress_pct AS true_pct"), allowMissingColumns=True
+    )
+    trains = (
+        greatest_per(both, segment)
+        .groupBy("now_s", "journey_ref")
+        .agg(
+            F.max("shown_pct").alias("shown_pct"),
+            F.max("true_pct").alias("true_pct"),
+            F.expr("min(abs(shown_pct - true_pct)) AS error_pct"),
+        )
+    )
+    hour = utc_text(floor_to(F.col("now_s"), HOUR_S)).alias("window_start")
+    return trains.groupBy(hour).agg(
+        F.count("shown_pct").alias("n_shown"),
+        F.count("true_pct").alias("n_running"),
+        F.count("error_pct").alias("n_right"),
+        F.avg("error_pct").alias("avg_error_pct"),
+    )

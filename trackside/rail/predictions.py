@@ -27,10 +27,11 @@ def _hour_as_text(rows: DataFrame) -> DataFrame:
 def versions(visits: DataFrame) -> DataFrame:
     """Each run of equal predictions for a call, with the period in which it was shown."""
     times = ("arrival_s", "departure_s")
-    shown = with_times(first_per(identified(visits), [*CALL_KEY, "ingest_ts"], [F.desc("visit_id")]))
+    per_poll = first_per(identified(visits), [*CALL_KEY, "ingest_ts"], [F.desc("visit_id")])
+    shown = with_times(per_poll).select(*CALL_KEY, "ingest_ts", *times)
     opens = "int(NOT before <=> struct(arrival_s, departure_s))"
     numbered = (
-        in_order(shown.select(*CALL_KEY, "ingest_ts", *times), CALL_KEY, ["ingest_ts"], visits)
+        in_order(shown, CALL_KEY, ["ingest_ts"], sized_by=visits)
         .look_back(before=previous(*times))
         .look_back(n_earlier=total_before(F.expr(opens)))
         .rows
@@ -72,6 +73,26 @@ def platform_moves(visits: DataFrame) -> DataFrame:
     )
 
 
+def destination_moves(visits: DataFrame) -> DataFrame:
+    """The polls that announced another last stop for a journey than the poll before.
+
+    A poll sees a journey at several stops; its visit with the greatest id speaks for it.
+    """
+    announced = visits.where("journey_ref IS NOT NULL AND destination_ref IS NOT NULL")
+    per_poll = first_per(announced, ["journey_ref", "ingest_ts"], [F.desc("visit_id")]).select(
+        "journey_ref", "ingest_ts", "line_ref", "destination_ref"
+    )
+    polls = in_order(per_poll, ["journey_ref"], ["ingest_ts"], sized_by=visits)
+    moves = polls.look_back(before=last_known(F.col("destination_ref"))).rows
+    return moves.where("destination_ref <> before").selectExpr(
+        "journey_ref",
+        "ingest_ts AS changed_at",
+        "line_ref",
+        "before AS old_destination_ref",
+        "destination_ref AS new_destination_ref",
+    )
+
+
 def coverage(visits: DataFrame) -> DataFrame:
     """Per line and hour: the share of timetabled departures that carry a live prediction."""
     flags = with_times(visits).select(

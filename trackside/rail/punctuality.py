@@ -178,5 +178,8 @@ def delay_origins(visits: DataFrame, longest_lead_s: int = 1800) -> DataFrame:
     END AS parent"""
     late = calls.where(f"node.delay_s >= {LATE_S}").selectExpr("node", parent)
     return follow_parents(late).selectExpr(
-        "node.*", "root.journey_ref AS root_journey_ref", "root.stop_ref AS root_stop_ref", "n_links"
+        "node.*",
+        "root.journey_ref AS root_journey_ref",
+        "root.stop_ref AS root_stop_ref",
+        "n_links",
     )

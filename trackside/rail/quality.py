@@ -29,7 +29,9 @@ RULES = {
 }
 
 SOUND_VISITS = TableSpec("sound_visits", SCHEMAS["stop_visits"])
-REJECTED_VISITS = TableSpec("rejected_visits", f"{SOUND_VISITS.columns}, broken_rules array<string>")
+REJECTED_VISITS = TableSpec(
+    "rejected_visits", f"{SOUND_VISITS.columns}, broken_rules array<string>"
+)
 
 
 def split_by_rules(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +89,7 @@ def watermark_losses(messages: DataFrame, allowances_s: Sequence[int]) -> DataFr
     is dropped only if its whole hour is behind the watermark.
     """
     arrivals = messages.selectExpr("message_id", "arrived_at", "unix_micros(ingest_ts) AS sent")
-    topic = in_order(arrivals.distinct(), [], ["arrived_at", "message_id"], sized_by=messages)
+    topic = in_order(arrivals.distinct(), [], ["arrived_at", "message_id"])
     tried = topic.look_back(newest=greatest_before(F.col("sent"))).rows.select(
         "sent",
         "newest",

@@ -50,7 +50,8 @@ def with_times(visits: DataFrame) -> DataFrame:
     """
     present = set(visits.columns)
     times = {name: feed_seconds(text) for name, text in TIME_COLUMNS.items() if text in present}
-    return visits.withColumns(times).withColumn("delay_s", F.expr("departure_s - aimed_departure_s"))
+    delay = F.col("departure_s") - F.col("aimed_departure_s")
+    return visits.withColumns(times).withColumn("delay_s", delay)
 
 
 def measured(visits: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def identified(visits: DataFrame) -> DataFrame:
 
 
 def sent_within(visits: DataFrame, starts: Sequence[datetime], length_s: int) -> DataFrame:
-    """The visits sent in the periods that begin at ``starts``, as a filter that reaches the scan."""
+    """The visits sent in the periods that begin at ``starts``; the filter reaches the scan."""
     sent, within = F.col("ingest_ts"), F.lit(False)
     for start in map(as_utc, starts):
         within |= (sent >= start) & (sent < start + timedelta(seconds=length_s))
@@ -120,7 +121,7 @@ def legs_of(
 ) -> DataFrame:
     """Each call as ``to_stop``, with the stop before it as ``from_stop`` (null at the origin).
 
-    The ``leaving`` columns are taken from the earlier call and the ``reaching`` ones from the later.
+    The ``leaving`` columns come from the earlier call and the ``reaching`` ones from the later.
     """
     routes = along_routes(calls, [*leaving, *reaching], visits)
     return routes.look_back(before=previous("stop_ref", *leaving)).rows.selectExpr(

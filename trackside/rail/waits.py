@@ -60,12 +60,14 @@ def load_unquoted_lines(lines: DataFrame, table: PublishedTable, rejected: Publi
     r"""Load wait rows from unquoted comma-delimited lines, in which ``\N`` stands for null.
 
     A comma in a name shifts the columns after it, and nothing tells which name held it. Lines with
-    too many or too few fields therefore go to ``rejected`` as they are, and all others to ``table``.
+    too many or too few fields therefore go to ``rejected`` as they are, and so does the tail of a
+    line that a line break cut in two. All others replace their days in ``table``.
     """
     names = (*WAIT_KEY, "delay_s")
     split = lines.toDF("line").withColumn("fields", F.split("line", ","))
-    fits = F.size("fields") == len(names)
+    is_dated = F.left("line", F.lit(10)).try_cast("date").isNotNull()
+    fits = (F.size("fields") == len(names)) & is_dated
     rejected.replace(split.where(~fits))
     fields = [rf"nullif(fields[{place}], r'\N') AS {name}" for place, name in enumerate(names)]
     accepted = split.where(fits).selectExpr(*fields)
-    table.replace(accepted.withColumn("delay_s", F.col("delay_s").try_cast("bigint")))
+    table.replace_partitions(accepted.withColumn("delay_s", F.col("delay_s").try_cast("bigint")))

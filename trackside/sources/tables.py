@@ -7,7 +7,9 @@ Spark has put its ``_SUCCESS`` marker there; the catalog entry is then pointed a
     hourly_wait/version=7/window_day=2020-03-22/    superseded
     hourly_wait/version=8/window_day=2020-03-22/    current
 
-A table has one writer at a time and any number of readers.
+A table has one writer at a time and any number of readers. ``read`` always gives one version of
+the whole table. The catalog entry of a divided table moves on one partition at a time, so SQL that
+spans partitions can, for that moment, see some of them a version ahead.
 """
 
 from __future__ import annotations
@@ -17,14 +19,14 @@ import time
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackside.operators.keyed import greatest_per
 from trackside.files import Folder
+from trackside.operators.keyed import greatest_per
 
 # How long a superseded version stays for the readers that had already started on it.
 READER_GRACE_S = 3600
@@ -91,6 +93,7 @@ class PublishedTable:
         self._own_versions: set[int] = set()
         self._superseded_at: dict[int, float] = {}
         self._cataloged: set[str] = set()
+        self._check_layout()
         self._create_in_catalog()
         self._point_catalog_at(self._current_folders())
 
@@ -117,22 +120,13 @@ class PublishedTable:
         return rows.select(*self._columns)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table or, if it is partitioned, the partitions that ``rows`` have."""
-        version = 1 + max(map(_version_of, self._folder.find("version=*")))
-        partition = self.spec.partition
-        rows = rows.select(*self._columns)
-        if partition:
-            rows = rows.withColumn(partition.name, F.expr(partition.sql))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(
-            f"{self._folder.path}/version={version}",
-            format=self.spec.format,
-            partitionBy=partition and partition.name,
-            **_WRITE_OPTIONS[self.spec.format],
-        )
-        self._own_versions.add(version)
-        current = self._current_folders()
-        self._point_catalog_at(current)
-        self._release_own_versions(current)
+        """Replace the whole table."""
+        self._write_version(rows, [folder.partition("/")[2] for folder in self._current_folders()])
+
+    def replace_partitions(self, rows: DataFrame, also: Sequence = ()) -> None:
+        """Replace the partitions that ``rows`` fall in and, if only with nothing, ``also``."""
+        name = self.spec.partition.name
+        self._write_version(rows, [f"{name}={quote(str(value), safe=' ')}" for value in also])
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """``replace``, and then the table as its readers get it."""
@@ -147,22 +141,43 @@ class PublishedTable:
         are returned, in the form that ``read`` takes.
         """
         if not self.spec.partition:
-            self._merge_into(rows, None)
+            self.replace(self._merged_with(rows, None))
             return None
         rows.persist()
         try:
             # One value per day or hour: the list grows with the calendar, not with the data.
             found = rows.select(F.collect_set(F.expr(self.spec.partition.sql))).first()[0]
             if found:
-                self._merge_into(rows, found)
+                self.replace_partitions(self._merged_with(rows, found))
             return sorted(found)
         finally:
             rows.unpersist()
 
-    def _merge_into(self, rows: DataFrame, partitions: Sequence | None) -> None:
-        if self.version():
-            rows = greatest_per(self.read(partitions).unionByName(rows), self.spec.key)
-        self.replace(rows)
+    def _merged_with(self, rows: DataFrame, partitions: Sequence | None) -> DataFrame:
+        if not self.version():
+            return rows
+        return greatest_per(self.read(partitions).unionByName(rows), self.spec.key)
+
+    def _write_version(self, rows: DataFrame, superseded: Sequence[str]) -> None:
+        """Write the next version. It has the ``superseded`` partition folders, if only empty."""
+        version = 1 + max(map(_version_of, self._folder.find("version=*")))
+        for folder in superseded:
+            self._folder.create(f"version={version}/{folder}")
+        partition = self.spec.partition
+        rows = rows.select(*self._columns)
+        if partition:
+            rows = rows.withColumn(partition.name, F.expr(partition.sql))
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(
+            f"{self._folder.path}/version={version}",
+            format=self.spec.format,
+            mode="append",
+            partitionBy=partition and partition.name,
+            **_WRITE_OPTIONS[self.spec.format],
+        )
+        self._own_versions.add(version)
+        current = self._current_folders()
+        self._point_catalog_at(current)
+        self._release_own_versions(current)
 
     def _complete_versions(self) -> set[int]:
         return set(map(_version_of, self._folder.find("version=*/_SUCCESS")))
@@ -177,14 +192,28 @@ class PublishedTable:
         }
         return list(newest.values())
 
-    def _create_in_catalog(self) -> None:
+    def _check_layout(self) -> None:
+        """Refuse a folder that holds another layout: each would be blind to the other's rows."""
+        divided = f"_by_{self.spec.partition.name}" if self.spec.partition else ""
+        layout = f"_stored_as_{self.spec.format}{divided}"
+        for other in set(self._folder.find("_stored_as_*")) - {layout}:
+            raise ValueError(f"{self._folder.path} is marked {other}, not {layout}")
+        self._folder.create(layout)
         self._folder.create("version=0")
+
+    def _create_in_catalog(self) -> None:
+        """Enter the table in the catalog, unless it is there. Another table's name is refused."""
+        about = f"Published from {self._folder.path}"
+        if self._spark.catalog.tableExists(self.name):
+            if self._spark.catalog.getTable(self.name).description != about:
+                raise ValueError(f"the name {self.name} is taken; use another database")
+            return
         options = {**_READ_OPTIONS[self.spec.format], "path": f"{self._folder.path}/version=0"}
         listed = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
         divided = f"PARTITIONED BY ({self.spec.partition.name})" if self.spec.partition else ""
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_columns})"
-            f" USING {self.spec.format} OPTIONS ({listed}) {divided}"
+            f"CREATE TABLE {self.name} ({self._stored_columns}) USING {self.spec.format}"
+            f" OPTIONS ({listed}) {divided} COMMENT {_literal(about)}"
         )
 
     def _point_catalog_at(self, current: Sequence[str]) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from trackside.files import Folder
 from trackside.operators.keyed import greatest_per
 from trackside.rail.messages import MESSAGE_SCHEMA, visit_rows
-from trackside.rail.passages import PASSAGE_KEY, PASSAGE_TIMES, PASSAGES, greatest_times
+from trackside.rail.passages import PASSAGE_KEY, PASSAGES, greatest_times
 from trackside.rail.waits import BY_HOUR, WAIT_KEY, WAITS, hourly_waits
 from trackside.sources.inputs import stream_files
 from trackside.sources.tables import Partition, PublishedTable
@@ -83,7 +83,7 @@ class Consumer:
             digest = hourly_waits(visits, *greatest_times(), newest).persist()
             try:
                 digest.write.mode("append").parquet(digests.path)
-                passages.merge(greatest_per(digest.select(*PASSAGE_KEY, *PASSAGE_TIMES), PASSAGE_KEY))
+                passages.merge(digest.groupBy(*PASSAGE_KEY).agg(*greatest_times()))
             finally:
                 digest.unpersist()
 

@@ -48,6 +48,7 @@ def _measures(output: Output, now: datetime) -> Column:
     waiting = F.col("arrived_at")
     if until_us is not None:
         waiting = F.when(F.unix_micros("arrived_at") > until_us, waiting)
+    lag_s = F.unix_seconds(F.max(waiting)) - F.unix_seconds(F.min(waiting))
     return F.struct(
         F.lit(now).alias("probed_at"),
         F.lit(output.table.spec.name).alias("table_name"),
@@ -56,5 +57,5 @@ def _measures(output: Output, now: datetime) -> Column:
         F.lit(float(output.job.interval_s)).alias("cadence_s"),
         F.count("*").alias("n_messages"),
         F.count(waiting).alias("n_backlog"),
-        F.zeroifnull(F.unix_seconds(F.max(waiting)) - F.unix_seconds(F.min(waiting))).alias("lag_s"),
+        F.zeroifnull(lag_s).alias("lag_s"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,12 +16,13 @@ from trackside.sources.workspace import Workspace
 # For tables that gain one partition per micro-batch, which a repeated batch simply replaces.
 BY_BATCH = Partition("batch_no", "int", "batch_no")
 
-# State lives in RocksDB, off the heap, and only its changes are uploaded at each commit.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# Unless the session names a state store, state lives in RocksDB, off the heap. Only its changes are
+# uploaded at each commit, and a join keeps one store per partition in place of four.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # No extra micro-batch when only the watermark has moved: state is then released with the next data.
@@ -49,24 +50,31 @@ class StreamJob:
             writer = self.writer.trigger(availableNow=True)
         else:
             writer = self.writer.trigger(processingTime=f"{self.interval_s} seconds")
-        unset = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
         # A query copies the session's settings as it starts.
-        with scoped_settings(spark, {**unset, **self.settings}):
+        with scoped_settings(spark, self.settings), scoped_settings(spark, _state_settings(spark)):
             return writer.start(
                 queryName=self.out.public_name(self.name),
                 checkpointLocation=self.out.path(f"checkpoints/{self.name}"),
             )
 
-    def drain(self) -> StreamJob:
-        """Process everything that is waiting, then stop."""
-        query = self.start(until_caught_up=True)
+    def run(self, until_caught_up: bool = False) -> None:
+        """``start``, and wait until the query ends. Its failure is raised."""
+        query = self.start(until_caught_up)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def drain(self) -> StreamJob:
+        """Process everything that is waiting, then stop."""
+        self.run(until_caught_up=True)
         return self
 
 
+def _state_settings(spark: SparkSession) -> Mapping[str, str]:
+    return {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB
+
+
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> DataStreamWriter:
@@ -80,10 +88,8 @@ def each_batch(
     )
 
 
-def snapshot_job(
-    result: DataFrame, table: PublishedTable, out: Workspace, **options
-) -> StreamJob:
-    """Keep an aggregate in the state store, and replace ``table`` with all of it at each trigger."""
+def snapshot_job(result: DataFrame, table: PublishedTable, out: Workspace, **options) -> StreamJob:
+    """Keep an aggregate in the state store; each trigger replaces ``table`` with all of it."""
     writer = each_batch(result, lambda rows, _: table.replace(rows), "complete")
     return StreamJob(table.spec.name, out, writer, table.read, **options)
 

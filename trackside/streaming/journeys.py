@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.operators.keyed import greatest_per
+from trackside.operators.keyed import greatest_per, thin_copies
 from trackside.operators.ordered import in_order, total_before
 from trackside.rail.visits import LATE_S, measured, with_times
 from trackside.sources.tables import TableSpec
@@ -76,7 +76,7 @@ def delay_alerts(visits: DataFrame, out: Workspace) -> StreamJob:
         try:
             newest = readings.select(F.max("ingest_ts")).scalar()
             is_final = F.coalesce(F.col("closed_at") < newest, F.lit(False))
-            log.replace(
+            log.replace_partitions(
                 _alerts(readings).withColumns({"batch_no": F.lit(batch_no), "is_final": is_final})
             )
         finally:
@@ -98,7 +98,7 @@ def sessions(visits: DataFrame, out: Workspace, longest_gap_s: int = 900) -> Str
     """The unbroken periods in which each journey was in the feed; a late visit may join two."""
     seen = with_times(visits.where("journey_ref IS NOT NULL"))
     periods = (
-        seen.select("visit_id", "journey_ref", "ingest_ts", "delay_s")
+        thin_copies(seen.select("visit_id", "journey_ref", "ingest_ts", "delay_s"))
         .dropDuplicates(["visit_id"])
         .groupBy("journey_ref", F.session_window("ingest_ts", f"{longest_gap_s} seconds"))
         .agg(

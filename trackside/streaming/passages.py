@@ -57,7 +57,7 @@ def positions(messages: DataFrame, out: Workspace) -> StreamJob:
         now_s = known.select(F.max("last_seen_s")).first()[0]
         if now_s is not None:
             found = positions_at(known, datetime.fromtimestamp(now_s, UTC))
-            log.replace(found.withColumn("batch_no", F.lit(batch_no)))
+            log.replace_partitions(found.withColumn("batch_no", F.lit(batch_no)))
 
     return StreamJob(log.spec.name, out, each_batch(messages, report), log.read, PASSAGE_INTERVAL_S)
 

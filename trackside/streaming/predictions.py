@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.operators.keyed import keep_parsed
+from trackside.operators.keyed import keep_parsed, thin_copies
 from trackside.rail.visits import CALL_KEY, identified, with_times
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import ONLY_WITH_DATA, StreamJob, append_job
@@ -14,8 +14,9 @@ from trackside.streaming.waits import LATENESS_S
 
 def distinct(visits: DataFrame, out: Workspace) -> StreamJob:
     """Append each prediction the first time it is seen, however much later it comes again."""
-    live = keep_parsed(with_times(identified(visits)), "coalesce(arrival_s, departure_s) IS NOT NULL")
-    predictions = live.select(*CALL_KEY, "recorded_s", "arrival_s", "departure_s")
+    timed = with_times(identified(visits))
+    live = keep_parsed(timed, "coalesce(arrival_s, departure_s) IS NOT NULL")
+    predictions = thin_copies(live.select(*CALL_KEY, "recorded_s", "arrival_s", "departure_s"))
     return append_job("distinct_predictions", predictions.dropDuplicates(), out)
 
 
@@ -35,7 +36,7 @@ def outcomes(
         named = rows.selectExpr(
             *CALL_KEY, "slot", f"visit_id AS {role}_id", f"ingest_ts AS {role}_ts", *columns
         )
-        marked = named.withWatermark(f"{role}_ts", f"{lateness_s} seconds")
+        marked = thin_copies(named).withWatermark(f"{role}_ts", f"{lateness_s} seconds")
         return marked.dropDuplicates([f"{role}_id", f"{role}_ts"])
 
     approaching = keep_parsed(timed.where("vehicle_at_stop IS NOT TRUE"), "arrival_s IS NOT NULL")

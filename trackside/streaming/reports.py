@@ -53,7 +53,7 @@ def _means_of_maxima(
 
     def refresh(batch: DataFrame, _: int) -> None:
         touched = maxima_table.merge(maxima_of(batch))
-        means_table.replace(means_of(maxima_table.read(touched)))
+        means_table.replace_partitions(means_of(maxima_table.read(touched)))
 
     return StreamJob(means_spec.name, out, each_batch(stream, refresh), means_table.read)
 

@@ -36,7 +36,11 @@ from trackside.streaming.job import (
 WAIT_INTERVAL_S = 120
 LATENESS_S = 10
 
-COUNTED_WAITS = WAITS.but(name="counted_hourly_wait", columns=f"{WAITS.columns}, n_sightings bigint")
+WAITS_AS_TEXT = WAITS.but(name="hourly_wait_text", format="csv")
+TIMELY_WAITS = WAITS.but(name="timely_hourly_wait")
+COUNTED_WAITS = WAITS.but(
+    name="counted_hourly_wait", columns=f"{WAITS.columns}, n_sightings bigint"
+)
 WAIT_REVISIONS = WAITS.but(
     name="hourly_wait_revisions", columns=f"batch_no int, {WAITS.columns}", partition=BY_BATCH
 )
@@ -55,7 +59,7 @@ def snapshots(
 ) -> StreamJob:
     """Republish the whole wait table as quoted comma-delimited text."""
     waits = hourly_waits(visit_rows(messages, schema))
-    return snapshot_job(waits, out.table(WAITS.but(format="csv")), out, interval_s=WAIT_INTERVAL_S)
+    return snapshot_job(waits, out.table(WAITS_AS_TEXT), out, interval_s=WAIT_INTERVAL_S)
 
 
 def counting_upserts(
@@ -79,7 +83,7 @@ def upserts(
     lateness_s: int = LATENESS_S,
 ) -> StreamJob:
     """Insert new wait rows into a warehouse table and update the changed ones."""
-    table = out.table(WAITS.but(name="timely_hourly_wait", partition=partition))
+    table = out.table(TIMELY_WAITS.but(partition=partition))
     writer = each_batch(
         _timely_waits(messages, lateness_s), lambda rows, _: table.merge(rows), "update"
     )
@@ -92,7 +96,7 @@ def revisions(messages: DataFrame, out: Workspace, lateness_s: int = LATENESS_S)
     table = out.table(WAIT_REVISIONS)
 
     def append(rows: DataFrame, batch_no: int) -> None:
-        table.replace(rows.withColumn("batch_no", F.lit(batch_no)))
+        table.replace_partitions(rows.withColumn("batch_no", F.lit(batch_no)))
 
     writer = each_batch(_timely_waits(messages, lateness_s), append, "update")
     settings = {**_CURRENT_WATERMARK, **ONLY_WITH_DATA}
