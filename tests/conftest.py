@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.odd_data import odd_tables
-from tests.support import write_tables
-from trackside.operators import ordered
+from tests.support import Crash, write_tables
+from trackside.plans.catalog import JOBS
 from trackside.session import build_session
+from trackside.sources.tables import PublishedTable
 from trackside.sources.workspace import Workspace
 
 
@@ -20,6 +23,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # No test has enough rows to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -27,7 +34,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()
 
@@ -57,6 +64,37 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def started_jobs(request, spark):
+    """The jobs that a module's selected tests name as ``job`` and ``folder``, run four at a time.
+
+    On so few rows, one job alone leaves most cores idle.
+    """
+
+    def run(job: str, data_dir: str):
+        return JOBS[job](spark, data_dir).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [test.callspec.params for test in tests if "result" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (job, folder): pool.submit(run, job, request.getfixturevalue(folder))
+        for job, folder in dict.fromkeys((case["job"], case["folder"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def data_dir(request, folder) -> str:
+    return request.getfixturevalue(folder)
+
+
+@pytest.fixture
+def result(started_jobs, job, folder):
+    """What ``job`` returns for the data in the fixture named ``folder``, as an Arrow table."""
+    return started_jobs[job, folder].result()
+
+
 @pytest.fixture
 def out(spark) -> Workspace:
     return Workspace(spark)
@@ -65,17 +103,23 @@ def out(spark) -> Workspace:
 @pytest.fixture
 def output_dir(spark, tmp_path):
     """A folder for a job that is run more than once, with a database of its own for the names."""
-    spark.sql(f"CREATE DATABASE {tmp_path.name}")
-    spark.catalog.setCurrentDatabase(tmp_path.name)
+    database = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.catalog.setCurrentDatabase(database)
     yield str(tmp_path / "output")
     spark.catalog.setCurrentDatabase("default")
 
 
 @pytest.fixture
-def every_group_is_hot(spark, monkeypatch):
-    """Make ordered groups take the path for hot keys, with every chunk border that there can be."""
-    monkeypatch.setattr(ordered, "TASK_ROWS", 0)
-    monkeypatch.setattr(ordered, "SKEW_FACTOR", 0)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def crash_after_writing(monkeypatch):
+    """Call with a table's name: its next change is written in full, and then the writer dies."""
+    write, doomed = PublishedTable._write_version, set()
+
+    def write_then_die(table: PublishedTable, *args) -> None:
+        write(table, *args)
+        if table.spec.name in doomed:
+            doomed.remove(table.spec.name)
+            raise Crash("made-up crash")
+
+    monkeypatch.setattr(PublishedTable, "_write_version", write_then_die)
+    return doomed.add

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import itertools
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,9 +16,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from trackside.operators import ordered
 from trackside.plans.sql import with_views
 from trackside.rail.visits import TIME_COLUMNS
+from trackside.session import scoped_settings
 from trackside.sources.inputs import SCHEMAS
+from trackside.streaming.job import StreamJob
 
 # Tests give times as seconds from this moment.
 T0 = datetime(2020, 3, 22, 16, tzinfo=UTC)
@@ -31,6 +37,10 @@ _ARROW_TYPES = {
 _ids = itertools.count(1)
 
 
+class Crash(Exception):
+    """A failure that a test brings about on purpose."""
+
+
 def at(seconds: float) -> datetime:
     return T0 + timedelta(seconds=seconds)
 
@@ -153,6 +163,23 @@ class Inbox:
         hidden.rename(self.path / f"{next(_ids)}.parquet")
 
 
+def state_rows_after(job: StreamJob) -> int:
+    """Drain a job, and count the rows that its state stores still hold."""
+    query = job.start(until_caught_up=True)
+    query.awaitTermination()
+    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+
+@contextmanager
+def every_group_hot(spark: SparkSession) -> Iterator[None]:
+    """Make ordered groups take the path for hot keys, with as many chunks as there can be."""
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch, scoped_settings(spark, uncoalesced):
+        patch.setattr(ordered, "TASK_ROWS", 0)
+        patch.setattr(ordered, "SKEW_FACTOR", 0)
+        yield
+
+
 def ask_duckdb(data_dir: str, query: str) -> pa.Table:
     """Run SQL, which may use the common views, over a data folder."""
     with duckdb.connect() as database:
@@ -173,8 +200,8 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=exact_values_first)
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
-    assert result.columns == list(expected.schema.names)
+def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    assert result.schema.names == expected.schema.names
     got, wanted = rows_of(result), rows_of(expected)
     assert len(got) == len(wanted)
     for row, other in zip(got, wanted, strict=True):
@@ -182,6 +209,13 @@ def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
         assert row == tuple(nearly)
 
 
+def formatted_plan(result: DataFrame) -> str:
+    """The physical plan before it runs, with each scan's filters and columns in full."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it ran."""
     result.collect()
