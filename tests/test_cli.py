@@ -36,6 +36,8 @@ def test_produce_consume_and_show(run, tmp_path, small_dir, output_dir):
     template = tmp_path / "template.json"
     template.write_text(payload(visit(delay=1, expected_arrival=0)))
     run("produce", small_dir, *folders)
+    with pytest.raises(FileNotFoundError, match="no table"):
+        run("show", "hours", "--output-dir", output_dir)
     run("consume", *folders, "--template", str(template), "--daily", "--until-caught-up")
     stations = run("show", "stations", "--output-dir", output_dir, "--daily", save="stations")
     expected = ask_duckdb(small_dir, sql.query("responses_to_station_report"))
@@ -46,8 +48,8 @@ def test_produce_consume_and_show(run, tmp_path, small_dir, output_dir):
 
 def test_follow_runs_a_streaming_job(run, spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path / "data", stop_visits=[visit(delay=400)])
-    visits = f"{data_dir}/{{stop_visits.parquet}}"
-    run("follow", "delay_alerts", "--visits", visits, "--output-dir", output_dir, "--until-caught-up")
+    folders = ("--visits", f"{data_dir}/{{stop_visits.parquet}}", "--output-dir", output_dir)
+    run("follow", "delay_alerts", *folders, "--until-caught-up")
     assert rows_of(spark.table("delay_alert_log"), "journey_ref", "opened_at") == [("j1", at(0))]
 
 

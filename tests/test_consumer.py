@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql.types import StructType
 
-from tests.support import T0_S, Inbox, message, payload, rows_of, visit
+from tests.support import T0_S, Inbox, at, message, payload, rows_of, visit
 from trackside.plans.streams import monitor_snapshot_freshness
 from trackside.sources.topics import FolderTopic
 from trackside.streaming.consumer import Consumer
@@ -26,7 +26,7 @@ def test_both_tables_exist_before_the_first_message(spark, inbox, out):
     for output in consumer.outputs:
         table = spark.table(output.table.name)
         assert table.count() == 0
-        assert set(table.dtypes) == set(output.table.read().dtypes)
+        assert table.drop("last_active_day").dtypes == output.table.read().dtypes
 
 
 def test_a_schema_that_lacks_needed_fields_is_refused_at_the_start(inbox, out):
@@ -49,7 +49,9 @@ def test_a_failure_of_either_output_ends_the_run_and_loses_nothing(
     restarted = Consumer(inbox.stream, out)
     restarted.run(until_caught_up=True)
     assert rows_of(restarted.waits.table.read(), "delay_s") == [(20,), (30,)]
-    assert rows_of(restarted.passages.table.read()) == [("j1", "S1", "END", T0_S + 1030, T0_S + 900)]
+    assert rows_of(restarted.passages.table.read()) == [
+        ("j1", "S1", "END", T0_S + 1030, T0_S + 900, T0_S + 1030)
+    ]
 
 
 def test_a_table_is_overdue_only_with_a_backlog_and_past_its_cadence(inbox, out):
@@ -67,10 +69,20 @@ def test_a_table_is_overdue_only_with_a_backlog_and_past_its_cadence(inbox, out)
     ]
 
 
+def test_a_restart_on_a_quiet_feed_shows_no_backlog(inbox, out):
+    topic = FolderTopic(str(inbox.path))
+    inbox.put(message(payload(visit())))
+    consumer = Consumer(inbox.stream, out)
+    consumer.run(until_caught_up=True, watch=FreshnessLog(topic, consumer, out).probe)
+    restarted = FreshnessLog(topic, Consumer(inbox.stream, out), out)
+    restarted.probe(datetime.now(UTC) + timedelta(hours=1))
+    probes = rows_of(restarted.read(), "probed_at", "arrived_until", "status")
+    assert [probe[1:] for probe in probes[-2:]] == [(at(0), "current")] * 2
+
+
 def test_a_replayed_archive_ends_without_backlog(spark, small_dir):
-    probes = rows_of(
-        monitor_snapshot_freshness(spark, small_dir), "probed_at", "n_messages", "n_backlog", "status"
-    )
-    n_messages = spark.read.parquet(f"{small_dir}/envelopes.parquet").count()
+    log = monitor_snapshot_freshness(spark, small_dir)
+    probes = rows_of(log, "probed_at", "arrived_until", "n_backlog", "status")
+    (last,) = max(rows_of(spark.read.parquet(f"{small_dir}/envelopes.parquet"), "arrived_at"))
     assert probes[0][2] > 0
-    assert [probe[1:] for probe in probes[-2:]] == [(n_messages, 0, "current")] * 2
+    assert [probe[1:] for probe in probes[-2:]] == [(last, 0, "current")] * 2

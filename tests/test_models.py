@@ -118,7 +118,8 @@ def test_later_sightings_change_the_outcome_but_not_the_features(spark):
         later = {"sent": 10 + delay, "call_order": 2, "aimed_arrival": 0, "expected_arrival": delay}
         first = visit(stop="a", delay=60, call_order=1)
         return visits_frame(
-            spark, [first, visit("j1", "b", 1, 5, call_order=2), visit(stop="b", delay=delay, **later)]
+            spark,
+            [first, visit("j1", "b", 1, 5, call_order=2), visit(stop="b", delay=delay, **later)],
         )
 
     for model, known, outcome in (

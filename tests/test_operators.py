@@ -20,7 +20,11 @@ def skewed() -> list[tuple]:
     """Rows of key, place and value. Half have one key, and some keys and values are null."""
     rng = Random(3)
     return [
-        (rng.choice(["hot"] * 4 + ["a", "b", "", None]), place, rng.choice([None, rng.randint(-9, 9)]))
+        (
+            rng.choice(["hot"] * 4 + ["a", "b", "", None]),
+            place,
+            rng.choice([None, rng.randint(-9, 9)]),
+        )
         for place in range(300)
     ]
 
@@ -41,7 +45,8 @@ def test_looking_back_sees_exactly_the_earlier_rows(spark, skewed, frame, keys,
             greatest=ordered.greatest_before(value),
             total=ordered.total_before(value),
         )
-        found = rows_of(groups.rows.selectExpr("place", "before.place AS p", *groups.rows.columns[4:]))
+        folded = groups.rows.columns[4:]
+    found = rows_of(groups.rows.selectExpr("place", "before.place AS p", *folded))
     expected = []
     for key, place, _ in skewed:
         earlier = [row for row in skewed[:place] if not keys or row[0] == key]
@@ -53,7 +58,9 @@ def test_looking_back_sees_exactly_the_earlier_rows(spark, skewed, frame, keys,
 
 
 def test_a_key_with_a_third_of_the_rows_is_noticed(spark):
-    rows = spark.range(900_000).selectExpr("id", "id % 1000 AS even", "IF(id % 3 = 0, -1, id) AS hot")
+    rows = spark.range(900_000).selectExpr(
+        "id", "id % 1000 AS even", "IF(id % 3 = 0, -1, id) AS hot"
+    )
     assert not ordered.in_order(rows, ["even"], ["id"]).is_split
     assert ordered.in_order(rows, ["hot"], ["id"]).is_split
 
@@ -66,14 +73,18 @@ def test_the_first_rows_of_a_key_are_picked_before_the_shuffle(skewed, frame):
 
 
 def test_ties_for_the_first_place_all_stay(spark):
-    rows = spark.createDataFrame([("k", 1, "a"), ("k", 1, "b"), ("k", 2, "c")], "key string, v int, n string")
+    rows = spark.createDataFrame(
+        [("k", 1, "a"), ("k", 1, "b"), ("k", 2, "c")], "key string, v int, n string"
+    )
     assert rows_of(keyed.first_with_ties(rows, ["key"], F.asc("v")), "n") == [("a",), ("b",)]
 
 
 def test_versions_are_compared_with_null_equal_to_null(spark):
     columns = "key string, value int"
     before = spark.createDataFrame([(None, None), ("raised", None), ("same", 1)], columns)
-    after = spark.createDataFrame([(None, None), ("raised", 2), ("same", 1), ("new", None)], columns)
+    after = spark.createDataFrame(
+        [(None, None), ("raised", 2), ("same", 1), ("new", None)], columns
+    )
     assert rows_of(keyed.compare_versions(before, after, ["key"]), "key", "change_type") == [
         (None, "unchanged"),
         ("new", "inserted"),

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import T0_S, assert_same_rows, at, formatted_plan, rows_of, visit, visits_frame
 from trackside.rail import dashboards, positions
-from trackside.rail.passages import PASSAGES, newest_predictions, passages_of
+from trackside.rail.passages import PASSAGE_SNAPSHOT, newest_predictions, passages_of
 
 SEGMENT = ("stop_a", "stop_b", "progress_pct")
 
@@ -19,7 +19,7 @@ def passages(spark, *calls: tuple, journey: str | None = "j1"):
         (journey, stop, "END", *(None if t is None else T0_S + t for t in (departure, arrival)))
         for stop, arrival, departure in calls
     ]
-    return spark.createDataFrame(rows, PASSAGES.columns)
+    return spark.createDataFrame(rows, PASSAGE_SNAPSHOT.columns)
 
 
 @pytest.fixture
@@ -56,7 +56,8 @@ def test_the_moment_is_now_unless_given(spark):
 
 
 def test_both_times_are_filtered_in_the_scan(out, train):
-    scans = formatted_plan(positions.positions_at(out.table(PASSAGES).publish(train), at(25)))
+    stored = out.table(PASSAGE_SNAPSHOT).publish(train)
+    scans = formatted_plan(positions.positions_at(stored, at(25)))
     assert f"LessThan(departure_s,{T0_S + 25})" in scans
     assert f"GreaterThan(arrival_s,{T0_S + 25})" in scans
 
@@ -76,7 +77,8 @@ def test_a_visit_counts_only_once_it_has_arrived(spark):
         visit(stop="c", expected_arrival=990),
         visit(stop="b", expected_arrival=490, arrived_at=at(100.000001)),
     ]
-    known = positions.positions_as_known_then(visits_frame(spark, rows), range(T0_S, T0_S + 300, 100))
+    moments = range(T0_S, T0_S + 300, 100)
+    known = positions.positions_as_known_then(visits_frame(spark, rows), moments)
     assert [row[1:] for row in rows_of(known, "now_s", *SEGMENT)] == [
         ("A", "C", 1.0),
         ("A", "C", 11.0),
@@ -94,4 +96,5 @@ def test_a_prediction_that_moves_earlier_does_not_lower_a_passage(spark):
         ],
     )
     assert rows_of(passages_of(visits)) == [("j1", "S1", "END", T0_S + 600, T0_S + 520)]
-    assert rows_of(newest_predictions(visits)) == [("j1", "S1", "END", T0_S + 550, T0_S + 520, 50, 0)]
+    newest = newest_predictions(visits)
+    assert rows_of(newest) == [("j1", "S1", "END", T0_S + 550, T0_S + 520, 50, 0)]

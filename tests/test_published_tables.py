@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.odd_data import ODD_TEXTS
 from tests.support import rows_of
 from trackside.sources import tables
-from trackside.sources.tables import Partition, TableSpec
+from trackside.sources.layout import Partition, TableSpec
 from trackside.sources.workspace import Workspace
 
 PLAIN = TableSpec("readings", "part string, name string, value bigint", key=("part", "name"))
@@ -75,6 +75,35 @@ def test_a_merge_only_raises_values_and_leaves_other_partitions_alone(spark, out
     assert set(untouched) <= set(table.read().inputFiles())
 
 
+def test_a_merge_moves_a_row_whose_partition_follows_its_value(spark, out, rows):
+    by_tens = Partition("tens", "bigint", "value DIV 10", rows_move=True)
+    table = out.table(PLAIN.but(partition=by_tens))
+    table.replace(rows((None, "rises", 1), ("q", "stays", 25), ("r", "untouched", 35)))
+    untouched = table.read([3]).inputFiles()
+    assert table.merge(rows((None, "rises", 41), ("q", "stays", 11))) == ["0", "1", "2", "4"]
+    assert contents(spark, table) == [
+        (None, "rises", 41),
+        ("q", "stays", 25),
+        ("r", "untouched", 35),
+    ]
+    assert set(untouched) <= set(table.read().inputFiles())
+
+
+def test_another_session_sees_each_version_without_a_refresh(spark, out, rows):
+    table, dashboard = out.table(PLAIN), spark.newSession()
+    for value in (1, 2):
+        table.replace(rows(("p", "a", value)))
+        assert rows_of(dashboard.table(table.name)) == [("p", "a", value)]
+
+
+def test_sql_reads_only_the_current_files_of_the_partitions_it_asks_for(spark, out, rows):
+    table = out.table(DIVIDED)
+    for value in (1, 2):
+        table.replace(rows(("p", "a", value), ("q", "a", value)))
+    asked = spark.table(table.name).where("part = 'p'")
+    assert sorted(asked.inputFiles()) == sorted(table.read(["p"]).inputFiles())
+
+
 def test_text_tables_return_every_value_as_written(spark, out, rows):
     texts = [*ODD_TEXTS, None]
     written = rows(*((first, second, None) for first in texts for second in texts))
@@ -90,7 +119,8 @@ def test_only_a_writers_own_superseded_versions_are_deleted(spark, output_dir, r
         table.replace(rows(("p", "a", 1)))
         table.replace(rows(("p", "a", 2)))
     kept = sorted(path.name for path in Path(output_dir, "readings").glob("version=*"))
-    assert kept == ["version=0", "version=2", "version=4"]
+    assert kept == ["version=2", "version=4"]
+    assert contents(spark, table) == [("p", "a", 2)]
 
 
 def test_a_folder_or_name_in_other_use_is_refused(spark, output_dir):

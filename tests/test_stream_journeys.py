@@ -29,7 +29,10 @@ def test_an_alert_stays_open_across_a_crash_until_the_train_recovers(
         job.drain()
     assert rows_of(job.drain().read()) == [("j1", at(1), None, 400, 3)]
     inbox.put(visit(sent=4, delay=119), visit(sent=5, delay=500))
-    assert rows_of(job.drain().read()) == [("j1", at(1), at(4), 400, 3), ("j1", at(5), None, 500, 1)]
+    assert rows_of(job.drain().read()) == [
+        ("j1", at(1), at(4), 400, 3),
+        ("j1", at(5), None, 500, 1),
+    ]
 
 
 def test_a_late_visit_joins_two_sessions_and_a_copy_counts_once(inbox, out):
@@ -57,7 +60,8 @@ def test_predictions_meet_confirmations_of_later_batches_and_are_then_released(i
     early = [visit(sent=sent, expected_arrival=1700, visit_id=sent) for sent in (-1, 0, 1800)]
     inbox.put(*early, *early)
     job.drain()
-    inbox.put(visit(sent=1800, vehicle_at_stop=True, visit_id=7), visit(sent=DAY, vehicle_at_stop=True))
+    at_platform = {"vehicle_at_stop": True}
+    inbox.put(visit(sent=1800, visit_id=7, **at_platform), visit(sent=DAY, **at_platform))
     job.drain()
     inbox.put(visit(sent=DAY, expected_arrival=DAY))
     # Only the last two visits are left: in two deduplications, and in the join's three slots.

@@ -1,4 +1,4 @@
-"""Backfills, merges, imports and purges: what they change, and that a second run changes nothing."""
+"""Backfills, merges, imports and purges: what they change, and that a rerun changes nothing."""
 
 from __future__ import annotations
 
@@ -98,7 +98,8 @@ def test_every_old_text_line_is_loaded_or_set_aside(spark, tmp_path, output_dir)
 
 def test_each_visit_is_either_sound_or_rejected(spark, odd_dir, output_dir):
     feed_health.validate_visits(spark, odd_dir, output_dir)
-    sound, rejected = (rows_of(spark.table(f"{t}_visits"), "visit_id") for t in ("sound", "rejected"))
+    sound = rows_of(spark.table("sound_visits"), "visit_id")
+    rejected = rows_of(spark.table("rejected_visits"), "visit_id")
     stored = spark.read.parquet(f"{odd_dir}/stop_visits.parquet")
     assert sound and rejected
     assert sorted(sound + rejected) == sorted(set(rows_of(stored, "visit_id")))

@@ -24,7 +24,9 @@ from trackside.sources.templates import template_fields, template_schemas
 # Made-up samples in which one path holds values of several kinds.
 ODD_SAMPLES = {
     "scalars": {"a": [{"n": 1, "x": 1, "t": "true"}, {"n": None, "x": 2.5, "b": False, "N": 1e3}]},
-    "mixed": {"a": [{"k": 1, "o": {"p": 1}, "e": "", "f": True}, {"k": "1", "o": 2, "e": 3, "f": 0}]},
+    "mixed": {
+        "a": [{"k": 1, "o": {"p": 1}, "e": "", "f": True}, {"k": "1", "o": 2, "e": 3, "f": 0}]
+    },
     "empty": {"list": [], "object": {}, "null": None, "nested": [[], [[1]]], "objects": [{}]},
     "huge": {"id": 2**63, "most": 2**63 - 1, "some": [2**70, 0.5], "text": 'a""b'},
 }

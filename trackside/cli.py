@@ -38,6 +38,7 @@ _JOB_OPTIONS = {
     "ordering_hour": {**_MOMENT, "help": "start of the hour that orders the stations"},
     "arrived_since": {**_MOMENT, "help": "merge the visits that arrived from then on"},
     "cuts": {**_MOMENT, "nargs": "+", "help": "arrival times at which a new batch begins"},
+    "n_batches": {"type": int, "help": "batches to cut the table into (default: by its size)"},
     "stop_at": {**_MOMENT, "help": "arrival time at which the job is stopped and restarted"},
     "training_end": {**_MOMENT, "help": "train on what came before, score what came after"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "UTC dates to rebuild"},
@@ -55,7 +56,8 @@ def _topic(args: argparse.Namespace) -> Topic:
 def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = Inputs(spark, args.data_dir)
     rejected = Workspace(spark, args.output_dir).table(polling.REJECTED_RESPONSES)
-    polling.produce(inputs.responses(), inputs.read("monitored_stops"), _topic(args), rejected)
+    responses, stops = inputs.read("stop_responses"), inputs.read("monitored_stops")
+    polling.produce(responses, stops, _topic(args), rejected)
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,17 +82,16 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
         job = ON_MESSAGES[args.job](_topic(args).stream(spark), out)
     else:
         job = ON_VISITS[args.job](stream_files(spark, args.visits, SCHEMAS["stop_visits"]), out)
-    job.interval_s = args.interval_s or job.interval_s
-    job.run(args.until_caught_up)
+    job.every(args.interval_s or job.interval_s).run(args.until_caught_up)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     out, now = Workspace(spark, args.output_dir), as_utc(args.now or datetime.now(UTC))
     if args.sheet in ("positions", "segments"):
-        trains = positions_at(out.table(PASSAGES, args.passage_path).read(), now)
+        trains = positions_at(out.read(PASSAGES, args.passage_path), now)
         sheet = trains if args.sheet == "positions" else dashboards.segment_progress(trains)
     else:
-        waits = out.table(WAITS.but(partition=args.wait_partition), args.wait_path).read()
+        waits = out.read(WAITS.but(partition=args.wait_partition), args.wait_path)
         if args.sheet == "hours":
             sheet = dashboards.hour_sheet(waits, args.hours).orderBy("window_start")
         else:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.operators.keyed import lookup
-from trackside.scratch import LoopState, materialize
+from trackside.scratch import LoopState, cached, materialize
 
 # Steps planned as one query before the state is written out.
 _STEPS_PER_WRITE = 5
@@ -22,12 +22,9 @@ _STEPS_PER_WRITE = 5
 @contextmanager
 def _held_by_source(edges: DataFrame) -> Iterator[DataFrame]:
     """Edges shuffled once and cached, so that each step of a loop moves only the node state."""
-    held = edges.repartition("source").persist()
-    try:
+    with cached(edges.repartition("source")) as held:
         held.count()
         yield held
-    finally:
-        held.unpersist()
 
 
 def follow_parents(forest: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from trackside.functions.times import HOUR_S, MINUTE_S, as_utc
 from trackside.plans.moments import EVENING_HOURS, PEAK_HOUR, REPORT_TIME
 from trackside.rail import dashboards, positions
 from trackside.rail.messages import visit_rows
-from trackside.rail.passages import PASSAGES, passages_of
+from trackside.rail.passages import PASSAGE_SNAPSHOT, passages_of
 from trackside.rail.visits import sent_within
 from trackside.rail.waits import WAITS, hourly_waits
 from trackside.sources.inputs import Inputs
@@ -23,7 +23,8 @@ def _published_waits(visits: DataFrame, output_dir: str | None) -> DataFrame:
 
 
 def _published_passages(visits: DataFrame, output_dir: str | None) -> DataFrame:
-    return Workspace(visits.sparkSession, output_dir).table(PASSAGES).publish(passages_of(visits))
+    table = Workspace(visits.sparkSession, output_dir).table(PASSAGE_SNAPSHOT)
+    return table.publish(passages_of(visits))
 
 
 def station_wait_dashboard(

@@ -35,3 +35,8 @@ def with_views(text: str) -> str:
 def query(job: str) -> str:
     """A job's statement as written, still to be completed by ``with_views``."""
     return (_FOLDER / f"{job}.sql").read_text(encoding="utf-8")
+
+
+def statement(job: str) -> str:
+    """A job's complete statement, which needs only the input tables under their names."""
+    return with_views(query(job))

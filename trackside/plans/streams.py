@@ -7,7 +7,8 @@ these runs divide their tables by day, where a live run would divide them by hou
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +16,34 @@ from pyspark.sql import functions as F
 
 from trackside.plans.moments import ARRIVAL_CUTS
 from trackside.rail import dashboards, polling
-from trackside.rail.messages import CONSUMED
 from trackside.rail.waits import BY_DAY
-from trackside.sources.inputs import Inputs
+from trackside.sources.inputs import Inputs, batch_budget
 from trackside.sources.topics import FolderTopic
 from trackside.sources.workspace import Workspace
 from trackside.streaming import journeys, passages, predictions, reports, waits
 from trackside.streaming.consumer import Consumer
 from trackside.streaming.freshness import FreshnessLog
+from trackside.streaming.job import StreamJob
 from trackside.streaming.replay import Replay
 
 
-def _visits_in_time_order(out: Workspace, data_dir: str, *columns: str) -> Replay:
-    visits = Inputs(out.spark, data_dir).visits().select("ingest_ts", *columns)
-    return Replay.by_ingest_time(visits, out)
+def _in_time_order(
+    build: Callable[[DataFrame, Workspace], StreamJob],
+    out: Workspace,
+    data_dir: str,
+    table: str,
+    n_batches: int | None,
+) -> DataFrame:
+    """Run a job over a table in ``ingest_ts`` order, by default in batches that suit the cluster.
+
+    A table that fits one batch is in order as it is, so it is streamed where it lies.
+    """
+    inputs = Inputs(out.spark, data_dir)
+    n_batches = n_batches or math.ceil(inputs.n_bytes(table) / batch_budget(out.spark))
+    if n_batches <= 1:
+        return build(inputs.spread(inputs.stream(table, bounded=False), table), out).drain().read()
+    replay = Replay.by_ingest_time(inputs.read(table), out, n_batches)
+    return replay.through(build(replay.stream, out))
 
 
 def run_consumer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,16 +121,18 @@ def resume_consumer(
     """Stop the hourly consumer and restart it from its checkpoint, counting every message once."""
     out = Workspace(spark, output_dir)
     replay = Replay.by_arrival(Inputs(spark, data_dir).messages(), out, [stop_at])
-    return replay.through(waits.counting_upserts(replay.stream, out, BY_DAY))
+    job = waits.counting_upserts(replay.stream, out, BY_DAY)
+    for _ in replay.deliveries():
+        job.drain()
+    return job.read()
 
 
 def stream_closed_hours(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """Append each hour's wait rows once, when the watermark has closed the hour."""
     out = Workspace(spark, output_dir)
-    replay = Replay.by_ingest_time(Inputs(spark, data_dir).messages(), out)
-    return replay.through(waits.closed_hours(replay.stream, out))
+    return _in_time_order(waits.closed_hours, out, data_dir, "envelopes", n_batches)
 
 
 def responses_to_station_report(
@@ -125,7 +142,7 @@ def responses_to_station_report(
     inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
     topic = FolderTopic(out.path("topic"))
     rejected = out.table(polling.REJECTED_RESPONSES)
-    polling.produce(inputs.responses(), inputs.read("monitored_stops"), topic, rejected)
+    polling.produce(inputs.read("stop_responses"), inputs.read("monitored_stops"), topic, rejected)
     return dashboards.station_means(waits.snapshots(topic.stream(spark), out).drain().read())
 
 
@@ -150,12 +167,11 @@ def stream_train_positions(
 
 
 def stream_active_passages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """A passage table that stays bounded, by forgetting journeys not heard of for a day."""
     out = Workspace(spark, output_dir)
-    replay = _visits_in_time_order(out, data_dir, *CONSUMED)
-    return replay.through(passages.active(replay.stream, out))
+    return _in_time_order(passages.active, out, data_dir, "stop_visits", n_batches)
 
 
 def stream_distinct_predictions(
@@ -167,12 +183,11 @@ def stream_distinct_predictions(
 
 
 def stream_prediction_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """Arrival predictions, matched on the stream with the train's sighting at the platform."""
     out = Workspace(spark, output_dir)
-    replay = _visits_in_time_order(out, data_dir, "visit_id", "vehicle_at_stop", *CONSUMED)
-    return replay.through(predictions.outcomes(replay.stream, out))
+    return _in_time_order(predictions.outcomes, out, data_dir, "stop_visits", n_batches)
 
 
 def stream_sliding_line_delay(
@@ -192,14 +207,11 @@ def stream_approx_tail_delay(
 
 
 def stream_delay_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """One alert when a train becomes five minutes late, cleared when it recovers."""
     out = Workspace(spark, output_dir)
-    replay = _visits_in_time_order(
-        out, data_dir, "journey_ref", "aimed_departure", "expected_departure"
-    )
-    return replay.through(journeys.delay_alerts(replay.stream, out))
+    return _in_time_order(journeys.delay_alerts, out, data_dir, "stop_visits", n_batches)
 
 
 def stream_journey_sessions(

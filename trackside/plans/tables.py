@@ -59,7 +59,7 @@ def merge_passages(spark: SparkSession, data_dir: str, output_dir: str | None =
     inputs = Inputs(spark, data_dir)
     table = Workspace(spark, output_dir).table(passages.PASSAGES)
     if not table.version():
-        table.replace(passages.passages_of(inputs.visits()))
+        table.replace(passages.dated_passages(inputs.visits()))
     return passages.merge_visits(table, visit_rows(inputs.messages()))
 
 
@@ -67,7 +67,7 @@ def export_passages_text(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the passage table as quoted comma-delimited text; returns it as read back."""
-    export = passages.PASSAGES.but(name="passages_text", format="csv")
+    export = passages.PASSAGE_SNAPSHOT.but(name="passages_text", format="csv")
     table = Workspace(spark, output_dir).table(export)
     return table.publish(passages.passages_of(Inputs(spark, data_dir).visits()))
 
@@ -96,10 +96,10 @@ def purge_finished_journeys(
 ) -> DataFrame:
     """Move journeys that ended over a day ago to history; returns the rows of both tables.
 
-    A current table that does not exist yet is first built from the visit archive.
+    A passage table that does not exist yet is first built from the visit archive.
     """
     out = Workspace(spark, output_dir)
-    current, history = out.table(passages.CURRENT_PASSAGES), out.table(passages.PASSAGE_HISTORY)
+    current, history = out.table(passages.PASSAGES), out.table(passages.PASSAGE_HISTORY)
     if not current.version():
         current.replace(passages.dated_passages(Inputs(spark, data_dir).visits()))
     passages.purge_finished(current, history, now)

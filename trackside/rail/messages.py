@@ -17,7 +17,7 @@ from trackside.functions.documents import leaf_counts, parse_object
 from trackside.functions.times import feed_seconds
 from trackside.operators.keyed import keep_parsed
 from trackside.rail.visits import TIME_COLUMNS
-from trackside.sources.tables import TableSpec
+from trackside.sources.layout import TableSpec
 
 # Member paths of the SIRI stop-monitoring format; [] marks a list.
 _DELIVERIES = "Siri.ServiceDelivery.StopMonitoringDelivery"

@@ -14,26 +14,26 @@ from pyspark.sql import functions as F
 from trackside.functions.times import DAY_S, epoch_second
 from trackside.operators.keyed import compare_versions, lookup
 from trackside.rail.visits import with_times
-from trackside.sources.tables import Partition, PublishedTable, TableSpec
+from trackside.sources.layout import Partition, TableSpec
+from trackside.sources.tables import PublishedTable
 
 PASSAGE_KEY = ("journey_ref", "stop_name", "destination")
 PASSAGE_TIMES = ("departure_s", "arrival_s")
 
-PASSAGES = TableSpec(
-    "passages",
+# Replaced whole each time it is published.
+PASSAGE_SNAPSHOT = TableSpec(
+    "passage_snapshot",
     """journey_ref string, stop_name string, destination string, departure_s bigint,
     arrival_s bigint""",
     key=PASSAGE_KEY,
 )
-CURRENT_PASSAGES = PASSAGES.but(
-    name="current_passages", columns=f"{PASSAGES.columns}, last_active_s bigint"
-)
-PASSAGE_HISTORY = CURRENT_PASSAGES.but(
-    name="passage_history",
-    partition=Partition(
-        "last_active_day", "date", f"date_from_unix_date(int(floor(last_active_s / {DAY_S})))"
-    ),
+# Kept by merging. Only the days on which a batch's journeys were active are rewritten.
+PASSAGES = PASSAGE_SNAPSHOT.but(
+    name="passages",
+    columns=f"{PASSAGE_SNAPSHOT.columns}, last_active_s bigint",
+    partition=Partition.by_day("last_active_day", "last_active_s", rows_move=True),
 )
+PASSAGE_HISTORY = PASSAGES.but(name="passage_history")
 
 
 def greatest_times() -> list[Column]:
@@ -66,17 +66,21 @@ def newest_predictions(visits: DataFrame) -> DataFrame:
     )
 
 
-def merge_visits(table: PublishedTable, visits: DataFrame) -> DataFrame:
-    """Merge visits into a stored passage table; returns all its rows with their ``change_type``."""
-    before = table.read()
-    table.merge(passages_of(visits))
-    return compare_versions(before, table.read(), PASSAGE_KEY).drop("old")
+def last_activity() -> Column:
+    """The aggregate ``last_active_s``: the latest of the expected times and of the sightings."""
+    return F.expr("max(greatest(departure_s, arrival_s, unix_seconds(ingest_ts))) AS last_active_s")
+
 
+def dated_passages(visits: DataFrame, *extra: Column) -> DataFrame:
+    """The rows of ``PASSAGES`` for some visits, with any ``extra`` aggregates."""
+    return passages_of(visits, last_activity(), *extra)
 
-def dated_passages(visits: DataFrame) -> DataFrame:
-    """Passages with ``last_active_s``: the latest of their times and of their sightings."""
-    latest = F.expr("max(greatest(departure_s, arrival_s, unix_seconds(ingest_ts)))")
-    return passages_of(visits, latest.alias("last_active_s"))
+
+def merge_visits(table: PublishedTable, visits: DataFrame) -> DataFrame:
+    """Merge visits into a stored passage table; returns all its rows with their ``change_type``."""
+    before = table.read().drop("last_active_s")
+    table.merge(dated_passages(visits))
+    return compare_versions(before, table.read().drop("last_active_s"), PASSAGE_KEY).drop("old")
 
 
 def purge_finished(

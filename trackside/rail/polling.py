@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from trackside.functions.documents import is_object
 from trackside.operators.keyed import first_per, lookup
 from trackside.rail.messages import with_visit_count
-from trackside.sources.tables import PublishedTable, TableSpec
+from trackside.scratch import cached
+from trackside.sources.layout import Partition, TableSpec
+from trackside.sources.tables import PublishedTable
 from trackside.sources.topics import Topic
 
 POLL_KEY = ("round_id", "feed")
@@ -21,6 +23,8 @@ REJECTED_RESPONSES = TableSpec(
     "rejected_responses",
     """response_id bigint, round_id bigint, feed string, stop_ref string, fetched_at timestamp,
     http_status int, body string""",
+    key=("response_id",),
+    partition=Partition.by_day("fetch_day", "unix_seconds(fetched_at)"),
 )
 
 
@@ -82,7 +86,7 @@ def pack_messages(responses: DataFrame, answers: DataFrame) -> DataFrame:
     )
     polls = responses.groupBy(*POLL_KEY).agg(F.max("fetched_at").alias("ingest_ts"))
     return polls.join(contents, list(POLL_KEY), "left").selectExpr(
-        "xxhash64(round_id, feed) AS message_id",
+        "xxhash64(round_id, feed, ingest_ts) AS message_id",
         *POLL_KEY,
         "ingest_ts",
         """concat('{"data":[', coalesce(bodies, ''), ']}') AS payload""",
@@ -93,12 +97,9 @@ def pack_messages(responses: DataFrame, answers: DataFrame) -> DataFrame:
 
 def produce(responses: DataFrame, stops: DataFrame, topic: Topic, rejected: PublishedTable) -> None:
     """Publish one message per poll, and set aside the bodies that would have broken it."""
-    answers = checked_answers(responses, stops).persist()
-    try:
-        rejected.replace(answers.where("NOT is_sound"))
+    with cached(checked_answers(responses, stops)) as answers:
+        rejected.merge(answers.where("NOT is_sound"))
         topic.publish(pack_messages(responses, answers))
-    finally:
-        answers.unpersist()
 
 
 def poll_completeness(responses: DataFrame, stops: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from trackside.operators.ordered import greatest_before, in_order
 from trackside.operators.spells import slot_spells
 from trackside.rail.visits import TIME_COLUMNS, with_times
 from trackside.sources.inputs import SCHEMAS
-from trackside.sources.tables import TableSpec
+from trackside.sources.layout import TableSpec
 
 # What a visit must not be, by the name under which it is reported.
 RULES = {

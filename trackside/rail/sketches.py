@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trackside.functions.times import utc_day
 from trackside.rail.visits import identified, measured
 from trackside.rail.waits import window_bound
-from trackside.sources.tables import Partition, TableSpec
+from trackside.sources.layout import Partition, TableSpec
 
 # A quantile is off by at most 1 / QUANTILE_ACCURACY in rank.
 QUANTILE_ACCURACY = 1000

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trackside.functions.times import HOUR_S, as_utc, feed_seconds, floor_to
 from trackside.operators.keyed import first_per, keep_parsed
 from trackside.operators.ordered import OrderedGroups, in_order, previous
-from trackside.sources.tables import TableSpec
+from trackside.sources.layout import TableSpec
 
 # A train counts as late from this delay on.
 LATE_S = 300

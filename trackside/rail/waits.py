@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from trackside.functions.times import utc_text
 from trackside.operators.keyed import compare_versions
 from trackside.rail.visits import with_times
-from trackside.sources.tables import Partition, PublishedTable, TableSpec
+from trackside.sources.layout import Partition, TableSpec
+from trackside.sources.tables import PublishedTable
 
 _SIGHTED = ("journey_ref", "stop_ref", "stop_name", "destination")
 WAIT_KEY = ("window_start", "window_end", *_SIGHTED)

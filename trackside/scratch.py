@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -41,6 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the block. Their lineage stays, so what is lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class LoopState:
     """The state of an iterative job: each step is written out and the one before it released."""
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trackside.files import Folder
 from trackside.functions.times import utc_day
+from trackside.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -36,13 +37,10 @@ class DailyArchive:
         if not Folder(self.spark, self.path).find("ingest_day=*"):
             self._append(rows)
             return
-        rows.persist()
-        try:
+        with cached(rows):
             days = rows.select(F.collect_set("ingest_day")).first()[0]
             known = self.read().where(F.col("ingest_day").isin(days))
             self._append(rows.join(known, list(self.key), "left_anti"))
-        finally:
-            rows.unpersist()
 
     def _append(self, rows: DataFrame) -> None:
         rows.write.mode("append").partitionBy("ingest_day").parquet(self.path)

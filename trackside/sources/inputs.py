@@ -23,6 +23,7 @@ SCHEMAS = {
     "monitored_stops": "stop_ref string, feed string, list_position int",
     "schema_templates": "template_name string, document string",
 }
+_HOLD_JSON = ("envelopes", "stop_responses")
 
 # Spark does not cut a scan finer than this, however much the bytes unpack to.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -30,11 +31,15 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _BATCH_BYTES_PER_CORE = 128 << 20
 
 
-def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet files under ``path`` as a stream, in micro-batches of bounded size."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True).parquet(path)
+def batch_budget(spark: SparkSession) -> int:
+    """The stored bytes that one micro-batch should take on this cluster."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def stream_files(spark: SparkSession, path: str, schema: str, bounded: bool = True) -> DataFrame:
+    """The Parquet files under ``path`` as a stream, by default in batches of ``batch_budget``."""
+    limit = {"maxBytesPerTrigger": batch_budget(spark)} if bounded else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(path)
 
 
 class Inputs:
@@ -48,10 +53,15 @@ class Inputs:
         """A table with its declared schema."""
         return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._data_dir}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream, in no particular order."""
+    def stream(self, name: str, bounded: bool = True) -> DataFrame:
+        """A table as a stream, in no particular order; unless ``bounded``, in a single batch."""
         # The braces make the path a pattern; only then may a stream source be a single file.
-        return stream_files(self._spark, f"{self._data_dir}/{{{name}.parquet}}", SCHEMAS[name])
+        pattern = f"{self._data_dir}/{{{name}.parquet}}"
+        return stream_files(self._spark, pattern, SCHEMAS[name], bounded)
+
+    def n_bytes(self, name: str) -> int:
+        """A table's stored size."""
+        return Folder(self._spark, self._data_dir).n_bytes(f"{name}.parquet")
 
     def visits(self) -> DataFrame:
         """The flat archive of visits."""
@@ -59,18 +69,22 @@ class Inputs:
 
     def responses(self) -> DataFrame:
         """The poller's log, for a job that parses its bodies."""
-        return self._spread(self.read("stop_responses"), "stop_responses")
+        return self.spread(self.read("stop_responses"), "stop_responses")
 
     def messages(self) -> DataFrame:
         """The stored messages, for a job that parses their payloads."""
-        return self._spread(self.read("envelopes"), "envelopes")
+        return self.spread(self.read("envelopes"), "envelopes")
 
     def message_stream(self) -> DataFrame:
         """The stored messages as a stream, for a job that parses their payloads."""
-        return self._spread(self.stream("envelopes"), "envelopes")
+        return self.spread(self.stream("envelopes"), "envelopes")
+
+    def spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal out the rows of a table of JSON if its scan would leave most cores idle.
 
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal rows out if their scan would leave most cores idle: JSON packs fortyfold."""
+        JSON packs fortyfold, so a file too small to be split may still be much work to parse.
+        """
         cores = self._spark.sparkContext.defaultParallelism
-        n_bytes = Folder(self._spark, self._data_dir).n_bytes(f"{name}.parquet")
-        return rows.repartition(cores) if n_bytes < _SMALLEST_SPLIT_BYTES * (cores // 2) else rows
+        if name in _HOLD_JSON and self.n_bytes(name) < _SMALLEST_SPLIT_BYTES * (cores // 2):
+            return rows.repartition(cores)
+        return rows

@@ -1,101 +1,52 @@
 """Published tables, which readers see before a change or after it and never in between.
 
 Nothing is overwritten in place. Every change goes to a new numbered folder, which counts only once
-Spark has put its ``_SUCCESS`` marker there; the catalog entry is then pointed at it::
+Spark has put its ``_SUCCESS`` marker there; the table's view in the catalog is then switched::
 
     hourly_wait/version=7/window_day=2020-03-21/    current: version 8 did not touch this day
     hourly_wait/version=7/window_day=2020-03-22/    superseded
     hourly_wait/version=8/window_day=2020-03-22/    current
 
-A table has one writer at a time and any number of readers. ``read`` always gives one version of
-the whole table. The catalog entry of a divided table moves on one partition at a time, so SQL that
-spans partitions can, for that moment, see some of them a version ahead.
+A table has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import time
-import uuid
 from collections.abc import Sequence
 from datetime import datetime
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackside.files import Folder
-from trackside.operators.keyed import greatest_per
+from trackside.operators.keyed import greatest_per, lookup
+from trackside.scratch import cached
+from trackside.sources.layout import TableSpec
+from trackside.sources.views import CatalogView, Piece
 
 # How long a superseded version stays for the readers that had already started on it.
 READER_GRACE_S = 3600
 
-# Quoted text as in RFC 4180: null is an empty field and empty text is a pair of quotes.
-_CSV = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-# A file with quoted line breaks cannot be split between readers, so its length is bounded.
-_WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, "maxRecordsPerFile": "1000000"}}
-# Spark reads empty text as null unless the null marker is a text that no value equals.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "nullValue": uuid.uuid4().hex}}
 
+class StoredTable:
+    """A published table as its readers use it. This changes neither files nor the catalog."""
 
-@dataclasses.dataclass(frozen=True)
-class Partition:
-    """The column that divides a table into folders, and the SQL that derives it from a row."""
-
-    name: str
-    type: str
-    sql: str
-
-
-@dataclasses.dataclass(frozen=True)
-class TableSpec:
-    """What a table is called, which columns and key it has, and how its files are laid out."""
-
-    name: str
-    columns: str
-    key: Sequence[str] = ()
-    partition: Partition | None = None
-    format: str = "parquet"
-
-    def but(self, **changes) -> TableSpec:
-        """This table with some properties changed."""
-        return dataclasses.replace(self, **changes)
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.partition("/")[0].removeprefix("version="))
-
-
-class PublishedTable:
-    """A table in a folder, queryable in the catalog as ``name``. It is created if absent."""
-
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, name: str) -> None:
+    def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
         self.spec = spec
-        self.name = name
         self._spark = spark
         self._columns = StructType.fromDDL(spec.columns).names
-        self._stored_columns = spec.columns
-        if spec.partition and spec.partition.name not in self._columns:
-            self._stored_columns += f", {spec.partition.name} {spec.partition.type}"
         self._folder = Folder(spark, path)
-        self._own_versions: set[int] = set()
-        self._superseded_at: dict[int, float] = {}
-        self._cataloged: set[str] = set()
-        self._check_layout()
-        self._create_in_catalog()
-        self._point_catalog_at(self._current_folders())
+        divided = f"_by_{spec.partition.name}" if spec.partition else ""
+        self._layout = f"_stored_as_{spec.format}{divided}"
+        # Two layouts in one folder would each be blind to the other's rows.
+        for other in set(self._folder.find("_stored_as_*")) - {self._layout}:
+            raise ValueError(f"{self._folder.path} is marked {other}, not {self._layout}")
+
+    def exists(self) -> bool:
+        """Whether a writer has created the table, if only empty."""
+        return bool(self._folder.find(self._layout))
 
     def version(self) -> int:
         """The number of the last complete change; 0 before the first."""
@@ -109,62 +60,90 @@ class PublishedTable:
     def read(self, partitions: Sequence | None = None, version: int | None = None) -> DataFrame:
         """The table or some partitions, now or at a recent version. Later changes do not show."""
         rows = self._spark.read.load(
-            [f"{self._folder.path}/{folder}" for folder in self._current_folders(version)],
+            [f"{self._folder.path}/{piece.path}" for piece in self._pieces(partitions, version)],
             format=self.spec.format,
-            schema=self._stored_columns,
+            schema=self.spec.columns,
             basePath=self._folder.path,
-            **_READ_OPTIONS[self.spec.format],
+            **self.spec.read_options,
         )
-        if partitions is not None:
-            rows = rows.where(F.col(self.spec.partition.name).isin(*partitions))
-        return rows.select(*self._columns)
+        return rows.selectExpr(*self._columns)
+
+    def _complete_versions(self) -> set[int]:
+        return {Piece.at(path).version for path in self._folder.find("version=*/_SUCCESS")}
+
+    def _pieces(self, partitions: Sequence | None = None, upto: int | None = None) -> list[Piece]:
+        """The newest complete piece of each of the ``partitions``, by default of all."""
+        complete = {v for v in self._complete_versions() if upto is None or v <= upto}
+        pattern = f"version=*/{self.spec.partition.name}=*" if self.spec.partition else "version=*"
+        oldest_first = sorted(map(Piece.at, self._folder.find(pattern)))
+        newest = {piece.value: piece for piece in oldest_first if piece.version in complete}
+        wanted = newest if partitions is None else set(map(str, partitions))
+        return [piece for value, piece in newest.items() if value in wanted]
+
+
+class PublishedTable(StoredTable):
+    """A table as its writer holds it: created if absent, and queryable in SQL as ``name``."""
+
+    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, name: str) -> None:
+        super().__init__(spark, spec, path)
+        self.name = name
+        self._own_versions: set[int] = set()
+        self._superseded_at: dict[int, float] = {}
+        self._folder.create(self._layout)
+        self._view = CatalogView(spark, spec, self._columns, self._folder.path, name)
+        self._view.show(self._pieces())
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write_version(rows, [folder.partition("/")[2] for folder in self._current_folders()])
+        self._write_version(rows, self._pieces())
 
     def replace_partitions(self, rows: DataFrame, also: Sequence = ()) -> None:
         """Replace the partitions that ``rows`` fall in and, if only with nothing, ``also``."""
-        name = self.spec.partition.name
-        self._write_version(rows, [f"{name}={quote(str(value), safe=' ')}" for value in also])
+        self._write_version(rows, self._pieces(also) if also else [])
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """``replace``, and then the table as its readers get it."""
         self.replace(rows)
         return self.read()
 
-    def merge(self, rows: DataFrame) -> Sequence | None:
-        """Insert new keys and raise the values of known ones; ``rows`` hold each key once.
+    def merge(self, rows: DataFrame) -> list[str]:
+        """Insert new keys into a divided table and raise the values of known ones.
 
-        Values only rise, so merging the same rows again changes nothing and a job may repeat a
-        batch after a crash. Only the partitions that ``rows`` fall in are read and rewritten. They
-        are returned, in the form that ``read`` takes.
+        ``rows`` hold each key once. Values only rise, so merging the same rows again changes
+        nothing and a job may repeat a batch after a crash. Only the partitions that the rows reach
+        are rewritten; they are returned, in the form that ``read`` takes.
         """
-        if not self.spec.partition:
-            self.replace(self._merged_with(rows, None))
-            return None
-        rows.persist()
-        try:
-            # One value per day or hour: the list grows with the calendar, not with the data.
-            found = rows.select(F.collect_set(F.expr(self.spec.partition.sql))).first()[0]
-            if found:
-                self.replace_partitions(self._merged_with(rows, found))
-            return sorted(found)
-        finally:
-            rows.unpersist()
-
-    def _merged_with(self, rows: DataFrame, partitions: Sequence | None) -> DataFrame:
+        rows = rows.selectExpr(*self._columns)
         if not self.version():
-            return rows
-        return greatest_per(self.read(partitions).unionByName(rows), self.spec.key)
-
-    def _write_version(self, rows: DataFrame, superseded: Sequence[str]) -> None:
-        """Write the next version. It has the ``superseded`` partition folders, if only empty."""
-        version = 1 + max(map(_version_of, self._folder.find("version=*")))
-        for folder in superseded:
-            self._folder.create(f"version={version}/{folder}")
+            self.replace(rows)
+            return sorted(piece.value for piece in self._pieces())
+        with cached(rows):
+            reached = self._partitions_reached_by(rows)
+            if reached:
+                merged = greatest_per(self.read(reached).union(rows), self.spec.key)
+                self.replace_partitions(merged, also=reached)
+            return reached
+
+    def _partitions_reached_by(self, rows: DataFrame) -> list[str]:
+        """Those that the rows fall in and, if rows move, those that hold their first key column."""
+        home = F.expr(self.spec.partition.sql).alias("home")
+        homes = rows.select(home)
+        if self.spec.partition.rows_move:
+            first = self.spec.key[0]
+            stored = self.read().select(first, home).distinct()
+            held = lookup(stored, rows.select(first).distinct(), [first], "left_semi")
+            homes = homes.union(held.select("home"))
+        # One value per day or hour: the list grows with the calendar, not with the data.
+        return sorted(map(str, homes.select(F.collect_set("home")).first()[0]))
+
+    def _write_version(self, rows: DataFrame, superseded: Sequence[Piece]) -> None:
+        """Write the next version. It has a folder, if only empty, for all that it supersedes."""
+        begun = (Piece.at(path).version for path in self._folder.find("version=*"))
+        version = 1 + max(begun, default=0)
+        for piece in superseded:
+            self._folder.create(Piece(version, piece.subfolder).path)
         partition = self.spec.partition
-        rows = rows.select(*self._columns)
+        rows = rows.selectExpr(*self._columns)
         if partition:
             rows = rows.withColumn(partition.name, F.expr(partition.sql))
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(
@@ -172,66 +151,19 @@ class PublishedTable:
             format=self.spec.format,
             mode="append",
             partitionBy=partition and partition.name,
-            **_WRITE_OPTIONS[self.spec.format],
+            **self.spec.write_options,
         )
         self._own_versions.add(version)
-        current = self._current_folders()
-        self._point_catalog_at(current)
+        current = self._pieces()
+        self._view.show(current)
         self._release_own_versions(current)
 
-    def _complete_versions(self) -> set[int]:
-        return set(map(_version_of, self._folder.find("version=*/_SUCCESS")))
-
-    def _current_folders(self, version: int | None = None) -> list[str]:
-        complete = {v for v in self._complete_versions() if version is None or v <= version}
-        pattern = f"version=*/{self.spec.partition.name}=*" if self.spec.partition else "version=*"
-        newest = {
-            folder.partition("/")[2]: folder
-            for folder in sorted(self._folder.find(pattern), key=_version_of)
-            if _version_of(folder) in complete
-        }
-        return list(newest.values())
-
-    def _check_layout(self) -> None:
-        """Refuse a folder that holds another layout: each would be blind to the other's rows."""
-        divided = f"_by_{self.spec.partition.name}" if self.spec.partition else ""
-        layout = f"_stored_as_{self.spec.format}{divided}"
-        for other in set(self._folder.find("_stored_as_*")) - {layout}:
-            raise ValueError(f"{self._folder.path} is marked {other}, not {layout}")
-        self._folder.create(layout)
-        self._folder.create("version=0")
-
-    def _create_in_catalog(self) -> None:
-        """Enter the table in the catalog, unless it is there. Another table's name is refused."""
-        about = f"Published from {self._folder.path}"
-        if self._spark.catalog.tableExists(self.name):
-            if self._spark.catalog.getTable(self.name).description != about:
-                raise ValueError(f"the name {self.name} is taken; use another database")
-            return
-        options = {**_READ_OPTIONS[self.spec.format], "path": f"{self._folder.path}/version=0"}
-        listed = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
-        divided = f"PARTITIONED BY ({self.spec.partition.name})" if self.spec.partition else ""
-        self._spark.sql(
-            f"CREATE TABLE {self.name} ({self._stored_columns}) USING {self.spec.format}"
-            f" OPTIONS ({listed}) {divided} COMMENT {_literal(about)}"
-        )
-
-    def _point_catalog_at(self, current: Sequence[str]) -> None:
-        for folder in set(current) - self._cataloged:
-            location = f"LOCATION {_literal(f'{self._folder.path}/{folder}')}"
-            part = ""
-            if self.spec.partition:
-                value = unquote(folder.rpartition("=")[2])
-                part = f"PARTITION ({self.spec.partition.name} = {_literal(value)})"
-                self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {part} {location}")
-            self._spark.sql(f"ALTER TABLE {self.name} {part} SET {location}")
-        self._cataloged = set(current)
-
-    def _release_own_versions(self, current: Sequence[str]) -> None:
+    def _release_own_versions(self, current: Sequence[Piece]) -> None:
         """Delete what this object wrote and has long superseded. Earlier runs' files stay."""
         now = time.monotonic()
-        for version in self._own_versions - set(map(_version_of, current)):
+        for version in self._own_versions - {piece.version for piece in current}:
             if now - self._superseded_at.setdefault(version, now) >= READER_GRACE_S:
+                self._view.forget(version)
                 self._folder.remove(f"version={version}")
                 self._own_versions.remove(version)
                 del self._superseded_at[version]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
@@ -56,10 +57,9 @@ def _leaves(data_type: DataType, path: str) -> Iterator[tuple[str, str]]:
 def template_fields(templates: DataFrame) -> DataFrame:
     """One row per template and leaf path, with the type inferred for it."""
     fields = [
-        (name, *leaf)
+        {"template_name": name, "path": path, "data_type": data_type}
         for name, schema in template_schemas(templates).items()
-        for leaf in _leaves(schema, "")
+        for path, data_type in _leaves(schema, "")
     ]
-    return templates.sparkSession.createDataFrame(
-        fields, "template_name string, path string, data_type string"
-    )
+    columns = pa.schema((name, pa.string()) for name in ("template_name", "path", "data_type"))
+    return templates.sparkSession.createDataFrame(pa.Table.from_pylist(fields, columns))

@@ -36,20 +36,23 @@ class KafkaTopic:
     batch_messages: int = 1_000_000
 
     def _options(self) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-        }
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages on the topic now."""
-        return decode_records(spark.read.format("kafka").options(**self._options()).load())
+    def read(self, spark: SparkSession, after_us: int = 0) -> DataFrame:
+        """The messages that have arrived after an epoch microsecond; Kafka seeks to them."""
+        reader = spark.read.format("kafka").options(
+            **self._options(),
+            startingTimestamp=after_us // 1000 + 1,
+            startingOffsetsByTimestampStrategy="latest",
+        )
+        return decode_records(reader.load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages, from the oldest that it retains."""
-        reader = spark.readStream.format("kafka").options(**self._options())
-        return decode_records(reader.option("maxOffsetsPerTrigger", self.batch_messages).load())
+        reader = spark.readStream.format("kafka").options(
+            **self._options(), startingOffsets="earliest", maxOffsetsPerTrigger=self.batch_messages
+        )
+        return decode_records(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages, at least once. Kafka stamps each with the time of sending."""
@@ -63,9 +66,10 @@ class FolderTopic:
 
     path: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages in the folder now."""
-        return spark.read.schema(SCHEMAS["envelopes"]).parquet(self.path, recursiveFileLookup=True)
+    def read(self, spark: SparkSession, after_us: int = 0) -> DataFrame:
+        """The messages that have arrived after an epoch microsecond; the scan skips the others."""
+        stored = spark.read.schema(SCHEMAS["envelopes"]).option("recursiveFileLookup", True)
+        return stored.parquet(self.path).where(f"arrived_at > timestamp_micros({after_us:d})")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The folder's messages, those still to come included."""
@@ -73,7 +77,10 @@ class FolderTopic:
         return stream_files(spark, self.path, SCHEMAS["envelopes"])
 
     def publish(self, messages: DataFrame) -> None:
-        """Add messages to the folder, stamped with their arrival. Further columns go with them."""
+        """Add the messages that the folder lacks, with all their columns and their arrival."""
+        spark = messages.sparkSession
+        if Folder(spark, self.path).find("*"):
+            messages = messages.join(self.read(spark), "message_id", "left_anti")
         stamped = messages.withColumn("arrived_at", F.current_timestamp())
         stamped.write.mode("append").parquet(self.path)
 

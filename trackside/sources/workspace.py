@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trackside.scratch import new_folder
-from trackside.sources.tables import PublishedTable, TableSpec
+from trackside.sources.layout import TableSpec
+from trackside.sources.tables import PublishedTable, StoredTable
 
 
 class Workspace:
@@ -32,3 +33,11 @@ class Workspace:
         """Open or create a table, by default in a folder named after it."""
         path = path or self.path(spec.name)
         return PublishedTable(self.spark, spec, path, self.public_name(spec.name))
+
+    def read(self, spec: TableSpec, path: str | None = None) -> DataFrame:
+        """The rows of a table that another job keeps, and may be writing right now."""
+        path = path or self.path(spec.name)
+        table = StoredTable(self.spark, spec, path)
+        if not table.exists():
+            raise FileNotFoundError(f"no table has been published in {path}")
+        return table.read()

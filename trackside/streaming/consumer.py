@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +24,25 @@ from pyspark.sql.types import StructType
 from trackside.files import Folder
 from trackside.operators.keyed import greatest_per
 from trackside.rail.messages import MESSAGE_SCHEMA, visit_rows
-from trackside.rail.passages import PASSAGE_KEY, PASSAGES, greatest_times
+from trackside.rail.passages import (
+    PASSAGE_KEY,
+    PASSAGE_TIMES,
+    PASSAGES,
+    greatest_times,
+    last_activity,
+)
 from trackside.rail.waits import BY_HOUR, WAIT_KEY, WAITS, hourly_waits
+from trackside.scratch import cached
 from trackside.sources.inputs import stream_files
-from trackside.sources.tables import Partition, PublishedTable
+from trackside.sources.layout import Partition
+from trackside.sources.tables import PublishedTable
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import StreamJob, each_batch
 from trackside.streaming.passages import PASSAGE_INTERVAL_S
 from trackside.streaming.waits import WAIT_INTERVAL_S
 
-_DIGEST_COLUMNS = f"{WAITS.columns}, departure_s bigint, arrival_s bigint, arrived_at timestamp"
+_DIGEST_COLUMNS = f"""{WAITS.columns},
+    departure_s bigint, arrival_s bigint, last_active_s bigint, arrived_at timestamp"""
 
 
 @dataclass
@@ -43,19 +52,19 @@ class Output:
     table: PublishedTable
     job: StreamJob
     query: StreamingQuery | None = None
-    _arrived_until_us: int | None = None
+    _newest_us: dict[str, int] = field(default_factory=dict)
 
-    def arrived_until_us(self) -> int | None:
-        """When the newest message that this process has put into the table arrived."""
-        for progress in self.query.recentProgress if self.query else []:
-            intake = progress.observedMetrics.get("intake")
-            if intake and intake["arrived_us"] is not None:
-                self._arrived_until_us = max(intake["arrived_us"], self._arrived_until_us or 0)
-        return self._arrived_until_us
+    def newest_arrival_us(self, point: str) -> int:
+        """The newest arrival that a finished batch has had at an ``_observed`` point; 0 if none."""
+        batches = self.query.recentProgress if self.query else []
+        metrics = (batch.observedMetrics.get(point) for batch in batches)
+        arrivals = [metric["arrived_us"] or 0 for metric in metrics if metric]
+        self._newest_us[point] = max([self._newest_us.get(point, 0), *arrivals])
+        return self._newest_us[point]
 
 
-def _with_intake(stream: DataFrame) -> DataFrame:
-    return stream.observe("intake", F.max(F.unix_micros("arrived_at")).alias("arrived_us"))
+def _observed(stream: DataFrame, point: str) -> DataFrame:
+    return stream.observe(point, F.max(F.unix_micros("arrived_at")).alias("arrived_us"))
 
 
 class Consumer:
@@ -80,12 +89,10 @@ class Consumer:
 
         def keep_passages(visits: DataFrame, _: int) -> None:
             newest = F.max("arrived_at").alias("arrived_at")
-            digest = hourly_waits(visits, *greatest_times(), newest).persist()
-            try:
+            with cached(hourly_waits(visits, *greatest_times(), last_activity(), newest)) as digest:
                 digest.write.mode("append").parquet(digests.path)
-                passages.merge(digest.groupBy(*PASSAGE_KEY).agg(*greatest_times()))
-            finally:
-                digest.unpersist()
+                times = digest.select(*PASSAGE_KEY, *PASSAGE_TIMES, "last_active_s")
+                passages.merge(greatest_per(times, PASSAGE_KEY))
 
         def keep_waits(digest: DataFrame, _: int) -> None:
             waits.merge(greatest_per(digest.select(*WAIT_KEY, "delay_s"), WAIT_KEY))
@@ -94,8 +101,8 @@ class Consumer:
             name = f"consumer_{table.spec.name}"
             return Output(table, StreamJob(name, out, writer, table.read, interval_s))
 
-        visits = visit_rows(_with_intake(messages), schema)
-        digested = _with_intake(stream_files(out.spark, digests.path, _DIGEST_COLUMNS))
+        visits = _observed(visit_rows(_observed(messages, "messages"), schema), "visits")
+        digested = _observed(stream_files(out.spark, digests.path, _DIGEST_COLUMNS), "digests")
         self.passages = output(passages, each_batch(visits, keep_passages), passage_interval_s)
         self.waits = output(waits, each_batch(digested, keep_waits), wait_interval_s)
 
@@ -104,6 +111,16 @@ class Consumer:
         """Both outputs, in the order in which a message reaches them."""
         return self.passages, self.waits
 
+    def arrived_until_us(self, output: Output) -> int:
+        """When the newest message arrived that this process has put into a table; 0 if none."""
+        parsed = self.passages.newest_arrival_us("messages")
+        if output is self.passages:
+            return parsed
+        merged = self.waits.newest_arrival_us("digests")
+        # A message without visits leaves no digest, so it is done once all digests are.
+        is_level = merged >= self.passages.newest_arrival_us("visits")
+        return max(parsed, merged) if is_level else merged
+
     def run(
         self,
         until_caught_up: bool = False,

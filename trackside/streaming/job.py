@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trackside.session import scoped_settings
-from trackside.sources.tables import Partition, PublishedTable
+from trackside.sources.layout import Partition
+from trackside.sources.tables import PublishedTable
 from trackside.sources.workspace import Workspace
 
 # For tables that gain one partition per micro-batch, which a repeated batch simply replaces.
@@ -28,8 +30,11 @@ _ROCKSDB = {
 # No extra micro-batch when only the watermark has moved: state is then released with the next data.
 ONLY_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# A query copies the session's settings as it starts, so only one may be starting at a time.
+_starting = threading.Lock()
 
-@dataclass
+
+@dataclass(frozen=True)
 class StreamJob:
     """A streaming query that is ready to run. Each run continues from the job's checkpoint.
 
@@ -43,6 +48,10 @@ class StreamJob:
     interval_s: float = 60
     settings: Mapping[str, str] = field(default_factory=dict)
 
+    def every(self, interval_s: float) -> StreamJob:
+        """The same job at another cadence; with 0, each batch follows the last at once."""
+        return replace(self, interval_s=interval_s)
+
     def start(self, until_caught_up: bool = False) -> StreamingQuery:
         """Run in the background: every ``interval_s`` for good, or just through what is waiting."""
         spark = self.out.spark
@@ -50,8 +59,7 @@ class StreamJob:
             writer = self.writer.trigger(availableNow=True)
         else:
             writer = self.writer.trigger(processingTime=f"{self.interval_s} seconds")
-        # A query copies the session's settings as it starts.
-        with scoped_settings(spark, self.settings), scoped_settings(spark, _state_settings(spark)):
+        with _starting, scoped_settings(spark, {**_state_settings(spark), **self.settings}):
             return writer.start(
                 queryName=self.out.public_name(self.name),
                 checkpointLocation=self.out.path(f"checkpoints/{self.name}"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from trackside.operators.keyed import greatest_per, thin_copies
 from trackside.operators.ordered import in_order, total_before
 from trackside.rail.visits import LATE_S, measured, with_times
-from trackside.sources.tables import TableSpec
+from trackside.scratch import cached
+from trackside.sources.layout import TableSpec
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import BY_BATCH, StreamJob, each_batch, snapshot_job
 
@@ -72,15 +73,13 @@ def delay_alerts(visits: DataFrame, out: Workspace) -> StreamJob:
 
     def advance(batch: DataFrame, batch_no: int) -> None:
         carried = _as_readings(log.read([batch_no - 1]).where("NOT is_final"))
-        readings = greatest_per(carried.unionByName(batch), ["journey_ref", "ingest_ts"]).persist()
-        try:
+        readings = greatest_per(carried.unionByName(batch), ["journey_ref", "ingest_ts"])
+        with cached(readings):
             newest = readings.select(F.max("ingest_ts")).scalar()
             is_final = F.coalesce(F.col("closed_at") < newest, F.lit(False))
             log.replace_partitions(
                 _alerts(readings).withColumns({"batch_no": F.lit(batch_no), "is_final": is_final})
             )
-        finally:
-            readings.unpersist()
 
     def current() -> DataFrame:
         logged = log.read()

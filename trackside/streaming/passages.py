@@ -12,10 +12,18 @@ from trackside.functions.times import DAY_S, MICROS, floor_to
 from trackside.operators.keyed import lookup
 from trackside.operators.spells import slot_spells
 from trackside.rail.messages import MESSAGE_SCHEMA, visit_rows
-from trackside.rail.passages import PASSAGE_KEY, PASSAGES, greatest_times, passages_of
+from trackside.rail.passages import (
+    PASSAGE_KEY,
+    PASSAGE_SNAPSHOT,
+    PASSAGES,
+    dated_passages,
+    greatest_times,
+    passages_of,
+)
 from trackside.rail.positions import positions_at
 from trackside.rail.visits import with_times
-from trackside.sources.tables import TableSpec
+from trackside.scratch import cached
+from trackside.sources.layout import TableSpec
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import BY_BATCH, StreamJob, each_batch, snapshot_job
 
@@ -24,8 +32,9 @@ PASSAGE_INTERVAL_S = 60
 SIGHTED_PASSAGES = PASSAGES.but(
     name="sighted_passages", columns=f"{PASSAGES.columns}, last_seen_s bigint"
 )
-ACTIVE_PASSAGES = PASSAGES.but(
-    name="active_passages", columns=f"{PASSAGES.columns}, first_seen_us bigint, last_seen_us bigint"
+ACTIVE_PASSAGES = PASSAGE_SNAPSHOT.but(
+    name="active_passages",
+    columns=f"{PASSAGE_SNAPSHOT.columns}, first_seen_us bigint, last_seen_us bigint",
 )
 POSITION_LOG = TableSpec(
     "position_log",
@@ -41,7 +50,7 @@ def snapshots(
 ) -> StreamJob:
     """Republish the whole passage table. Nothing expires; ``active`` is the bounded form."""
     passages = passages_of(visit_rows(messages, schema))
-    return snapshot_job(passages, out.table(PASSAGES), out, interval_s=PASSAGE_INTERVAL_S)
+    return snapshot_job(passages, out.table(PASSAGE_SNAPSHOT), out, interval_s=PASSAGE_INTERVAL_S)
 
 
 def positions(messages: DataFrame, out: Workspace) -> StreamJob:
@@ -52,7 +61,7 @@ def positions(messages: DataFrame, out: Workspace) -> StreamJob:
         if batch.isEmpty():
             return
         last_seen = F.unix_seconds(F.max("ingest_ts")).alias("last_seen_s")
-        passages.merge(passages_of(visit_rows(batch), last_seen))
+        passages.merge(dated_passages(visit_rows(batch), last_seen))
         known = passages.read()
         now_s = known.select(F.max("last_seen_s")).first()[0]
         if now_s is not None:
@@ -94,11 +103,8 @@ def active(visits: DataFrame, out: Workspace, memory_s: int = DAY_S) -> StreamJo
     def refresh(batch: DataFrame, _: int) -> None:
         slot = floor_to(F.col("first_seen_us"), memory_us)
         sightings = _spanning(table.read().unionByName(batch).withColumn("slot", slot), "slot")
-        sightings.persist()
-        try:
+        with cached(sightings):
             table.replace(_spanning(_remembered(sightings, memory_us)))
-        finally:
-            sightings.unpersist()
 
     seen = with_times(visits.where("journey_ref IS NOT NULL")).selectExpr(
         *PASSAGE_KEY,

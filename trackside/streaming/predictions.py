@@ -56,4 +56,6 @@ def outcomes(
             "unix_seconds(confirmation_ts) - arrival_s AS seen_after_s",
         )
     )
-    return append_job("prediction_outcomes", matches, out, settings=ONLY_WITH_DATA)
+    # Both sides are one stream, so a quiet side must not hold the watermark back.
+    settings = {**ONLY_WITH_DATA, "spark.sql.streaming.multipleWatermarkPolicy": "max"}
+    return append_job("prediction_outcomes", matches, out, settings=settings)

@@ -1,8 +1,9 @@
 """Replaying stored rows to a streaming job, in batches of the caller's choosing.
 
 What a watermark drops and what an alert sees depend on the order of the batches, so a backfill or a
-post-mortem has to control it. The rows are cut into batches in a single pass; each batch is then
-moved into the folder that the job streams from, and the job is run until it has caught up.
+post-mortem has to control it. The rows are cut into batches by one write. Each batch is then moved
+into the folder that the job streams from, once the job has finished the one before. Like the job's
+checkpoint, this needs a file system that renames a folder in one step.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.files import Folder
-from trackside.functions.times import DAY_S, epoch_second
+from trackside.functions.times import as_utc
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import StreamJob
 
@@ -22,7 +23,8 @@ from trackside.streaming.job import StreamJob
 class Replay:
     """``rows`` as a ``stream`` that receives one value of ``batch`` at a time, in rising order.
 
-    The batches in ``expected`` are delivered even if they have no rows.
+    The batches in ``expected`` are delivered even if they have no rows. A workspace holds one
+    replay: made again there, it carries on with the batches that were cut the first time.
     """
 
     def __init__(
@@ -31,24 +33,29 @@ class Replay:
         self._folder = Folder(out.spark, out.path("replay"))
         self.inbox = f"{self._folder.path}/inbox"
         waiting = f"{self._folder.path}/waiting"
-        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
-        for empty in set(expected) - set(self._waiting()):
-            rows.limit(0).write.parquet(f"{waiting}/batch={empty}")
-        self._folder.create("inbox")
+        if not self._folder.find("inbox"):
+            rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
+            for empty in set(expected) - set(self._waiting()):
+                rows.limit(0).write.parquet(f"{waiting}/batch={empty}")
+            self._folder.create("inbox")
         reader = out.spark.readStream.schema(rows.schema)
         self.stream = reader.parquet(self.inbox, recursiveFileLookup=True)
 
     @classmethod
     def by_arrival(cls, rows: DataFrame, out: Workspace, cuts: Sequence[datetime]) -> Replay:
         """Rows as they arrived: those before the first cut, then before the next, then the rest."""
-        arrived_s = F.unix_seconds("arrived_at")
-        batch = sum(((arrived_s >= epoch_second(cut)).cast("int") for cut in cuts), F.lit(0))
-        return cls(rows, out, batch, expected=range(len(cuts) + 1))
+        passed = ((F.col("arrived_at") >= as_utc(cut)).cast("int") for cut in cuts)
+        return cls(rows, out, sum(passed, F.lit(0)), expected=range(len(cuts) + 1))
 
     @classmethod
-    def by_ingest_time(cls, rows: DataFrame, out: Workspace, batch_s: int = DAY_S) -> Replay:
-        """Rows in the order they were sent, so that none is late, ``batch_s`` at a time."""
-        return cls(rows, out, F.floor(F.unix_seconds("ingest_ts") / batch_s))
+    def by_ingest_time(cls, rows: DataFrame, out: Workspace, n_batches: int) -> Replay:
+        """Rows in the order they were sent, so that none is late, in batches of even size.
+
+        Each batch has one file per core. A burst that shares one instant is split like any other.
+        """
+        cores = out.spark.sparkContext.defaultParallelism
+        ranges = rows.repartitionByRange(n_batches * cores, "ingest_ts", F.xxhash64(*rows.columns))
+        return cls(ranges, out, F.floor(F.spark_partition_id() / cores))
 
     def _waiting(self) -> list[int]:
         return sorted(int(path.partition("=")[2]) for path in self._folder.find("waiting/batch=*"))
@@ -61,6 +68,11 @@ class Replay:
 
     def through(self, job: StreamJob) -> DataFrame:
         """Run ``job`` on each batch in turn, and return what it has published at the end."""
-        for _ in self.deliveries():
-            job.drain()
+        query = job.every(0).start()
+        try:
+            query.processAllAvailable()
+            for _ in self.deliveries():
+                query.processAllAvailable()
+        finally:
+            query.stop()
         return job.read()

@@ -18,7 +18,7 @@ from trackside.rail.messages import visit_rows
 from trackside.rail.sketches import hourly_tail_delays
 from trackside.rail.visits import LATE_S, measured
 from trackside.rail.waits import BY_HOUR, WAITS, hourly_waits, window_bound
-from trackside.sources.tables import Partition, TableSpec
+from trackside.sources.layout import Partition, TableSpec
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import StreamJob, each_batch, snapshot_job
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from trackside.rail.messages import MESSAGE_SCHEMA, visit_rows
 from trackside.rail.waits import BY_DAY, BY_HOUR, WAITS, hourly_waits
-from trackside.sources.tables import Partition
+from trackside.sources.layout import Partition
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import (
     BY_BATCH,
