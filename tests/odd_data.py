@@ -102,6 +102,15 @@ def _journey_visits(rng: Random, number: int) -> list[dict]:
     return rows
 
 
+def _crowded_platform() -> list[dict]:
+    """Stays that coincide, nest, touch and overlap."""
+    stays = [(0, 300), (0, 300), (60, 120), (180, 240), (300, 360), (330, 400), (350, 350)]
+    return [
+        visit(f"crowd{number}", "hub", platform="9", expected_arrival=start, expected_departure=end)
+        for number, (start, end) in enumerate(stays)
+    ]
+
+
 def _response(rng: Random, visits: list[dict]) -> dict:
     def sighting() -> dict | None:
         names = rng.choice([{}] * 8 + [{"stop_name": []}, {"stop_name": ["A", None, "A"]}])
@@ -165,8 +174,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         for feed in ("l1", "l2", "idle")
         for stop in [*rng.choices(_STOPS, k=9), "never served", "island14-0"]
     ]
+    shuffled = rng.sample(visits + rng.choices(visits, k=150), len(visits) + 150)
     return {
-        "stop_visits": rng.sample(visits + rng.choices(visits, k=150), len(visits) + 150),
+        "stop_visits": shuffled + _crowded_platform(),
         "envelopes": messages + rng.choices(messages, k=30),
         "stop_responses": _responses(rng, visits),
         "monitored_stops": stops,

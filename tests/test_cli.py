@@ -31,17 +31,23 @@ def test_every_job_has_a_command_that_explains_it(capsys):
         assert capsys.readouterr().out.count("\n\n") >= 2
 
 
-def test_produce_consume_and_show(run, tmp_path, small_dir, output_dir):
+def test_produce_consume_and_show(run, spark, tmp_path, small_dir, output_dir):
     folders = ("--topic", str(tmp_path / "topic"), "--output-dir", output_dir)
     template = tmp_path / "template.json"
     template.write_text(payload(visit(delay=1, expected_arrival=0)))
     run("produce", small_dir, *folders)
     with pytest.raises(FileNotFoundError, match="no table"):
         run("show", "hours", "--output-dir", output_dir)
-    run("consume", *folders, "--template", str(template), "--daily", "--until-caught-up")
+    views = ("--legacy-views", "old_waits", "old_passages")
+    run("consume", *folders, *views, "--template", str(template), "--daily", "--until-caught-up")
     stations = run("show", "stations", "--output-dir", output_dir, "--daily", save="stations")
     expected = ask_duckdb(small_dir, sql.query("responses_to_station_report"))
     assert_same_rows(stations.drop("station_rank"), expected)
+    as_before = "SELECT StopPointName, start, avg(attente), count(*) FROM old_waits GROUP BY ALL"
+    assert_same_rows(spark.sql(as_before).toDF(*expected.column_names), expected)
+    assert rows_of(spark.table("old_passages"), "converted_expected_arrival") == rows_of(
+        spark.table("passages"), "arrival_s"
+    )
     for sheet in ("hours", "positions", "segments"):
         run("show", sheet, "--output-dir", output_dir, "--daily", "--now", "2020-03-22T16:30")
 

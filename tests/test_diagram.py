@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from tests.support import rows_of, visit, visits_frame
-from trackside.rail.diagram import line_diagrams
+from tests.support import ask_duckdb, assert_same_rows, at, rows_of, visit, visits_frame
+from trackside.rail.diagram import line_diagrams, place_trains
+from trackside.sources.inputs import Inputs
 
 # Seconds from the origin. The track is a-b-c, and forks at c to d-e and to x.
 OFFSETS = {"a": 0, "b": 100, "c": 300, "d": 400, "e": 550, "x": 420, "lone": 0}
@@ -31,3 +32,37 @@ def test_express_runs_short_turns_and_both_directions_give_the_one_track(spark):
         ("l1", "x", 4, "c", 420, "branch", "x"),
         ("l2", "lone", 1, None, 0, "trunk", "lone"),
     ]
+
+
+def test_trains_are_placed_between_their_stops_on_the_outer_branch(spark):
+    places = [("l1", stop, "a", OFFSETS[stop], "x" if stop == "x" else "e") for stop in "abcdex"]
+    diagrams = spark.createDataFrame(
+        [*places, ("l1", "lone", "lone", 0, "lone")],
+        "line_ref string, stop_ref string, origin_stop string, offset_s bigint, terminus string",
+    )
+    runs = {"out": ("b", "c"), "back": ("x", "c"), "astray": ("a", "lone"), "lost": (None, "a")}
+    rows = [visit(name, left, expected_departure=0) for name, (left, _) in runs.items()]
+    rows += [visit(name, ahead, expected_arrival=100) for name, (_, ahead) in runs.items()]
+    placed = place_trains(visits_frame(spark, rows * 2), diagrams, at(25))
+    assert rows_of(placed, "journey_ref", "terminus", "is_outbound", "offset_s") == [
+        ("astray", "e", None, None),
+        ("back", "x", False, 390.0),
+        ("lost", None, None, None),
+        ("out", "e", True, 150.0),
+    ]
+
+
+def test_odd_journeys_give_one_tree_per_piece_of_a_line(spark, odd_dir):
+    diagrams = line_diagrams(Inputs(spark, odd_dir).visits()).toArrow()
+    served = "FROM calls WHERE line_ref IS NOT NULL AND call_order IS NOT NULL"
+    stops = ask_duckdb(odd_dir, f"SELECT DISTINCT line_ref, stop_ref {served}")
+    assert_same_rows(diagrams.select(stops.column_names), stops)
+    places = {(row["line_ref"], row["stop_ref"]): row for row in diagrams.to_pylist()}
+    for (line, stop), place in places.items():
+        if place["previous_stop"] is None:
+            assert (place["origin_stop"], place["stop_order"], place["offset_s"]) == (stop, 1, 0)
+        else:
+            before = places[line, place["previous_stop"]]
+            assert before["origin_stop"] == place["origin_stop"]
+            assert before["stop_order"] == place["stop_order"] - 1
+            assert before["offset_s"] < place["offset_s"]

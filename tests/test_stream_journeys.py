@@ -47,6 +47,22 @@ def test_a_late_visit_joins_two_sessions_and_a_copy_counts_once(inbox, out):
     ]
 
 
+def test_with_a_lateness_a_finished_session_is_appended_and_released(inbox, out):
+    job = journeys.sessions(inbox.stream, out, lateness_s=60)
+    first = visit(sent=0, delay=5)
+    inbox.put(first, first, visit(sent=900), visit(sent=DAY))
+    # Only the last visit is left: once as a known id, and once as an open session.
+    assert state_rows_after(job) == 2
+    assert rows_of(job.read()) == [("j1", at(0), at(900), 2, 5)]
+
+
+def test_with_a_lateness_old_predictions_are_released(inbox, out):
+    job = predictions.distinct(inbox.stream, out, lateness_s=60)
+    inbox.put(visit(sent=0, delay=5), visit(sent=30, delay=5), visit(sent=DAY, delay=6))
+    assert state_rows_after(job) == 1
+    assert rows_of(job.read(), "departure_s") == [(T0_S + 1005,), (T0_S + 1006,)]
+
+
 def test_a_prediction_is_passed_on_once_however_late_it_returns(inbox, out):
     job = predictions.distinct(inbox.stream, out)
     inbox.put(visit(sent=0, delay=5), visit(sent=1, delay=5), visit(sent=2))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackside.functions.times import as_utc
 from trackside.plans.catalog import JOBS
 from trackside.rail import dashboards, polling
+from trackside.rail.legacy import create_legacy_view
 from trackside.rail.messages import MESSAGE_SCHEMA
 from trackside.rail.passages import PASSAGES
 from trackside.rail.positions import positions_at
@@ -45,6 +46,10 @@ _JOB_OPTIONS = {
     "allowances_s": {"type": int, "nargs": "+", "help": "watermark delays to try"},
     "step_s": {"type": int, "help": "seconds between two reports"},
     "template": {"help": "name of the template to compare with"},
+    "lateness_s": {"type": int, "help": "drop rows that are later than this, and release state"},
+    "memory_s": {"type": int, "help": "forget journeys not heard of for this long"},
+    "horizon_s": {"type": int, "help": "how long a prediction waits for its confirmation"},
+    "longest_gap_s": {"type": int, "help": "a longer silence ends a session"},
     "n": {"type": int, "help": "number of stations per hour"},
 }
 
@@ -72,6 +77,8 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
         passage_interval_s=args.passage_interval_s,
         wait_partition=args.wait_partition,
     )
+    for output, name in zip((consumer.waits, consumer.passages), args.legacy_views):
+        create_legacy_view(spark, output.table, name)
     watch = FreshnessLog(topic, consumer, out).probe if args.log_freshness else None
     consumer.run(args.until_caught_up, watch)
 
@@ -79,9 +86,10 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     out = Workspace(spark, args.output_dir)
     if args.job in ON_MESSAGES:
-        job = ON_MESSAGES[args.job](_topic(args).stream(spark), out)
+        stream = _topic(args).stream(spark)
     else:
-        job = ON_VISITS[args.job](stream_files(spark, args.visits, SCHEMAS["stop_visits"]), out)
+        stream = stream_files(spark, args.visits, SCHEMAS["stop_visits"])
+    job = (ON_MESSAGES | ON_VISITS)[args.job](stream, out, **_given_options(args))
     job.every(args.interval_s or job.interval_s).run(args.until_caught_up)
 
 
@@ -101,8 +109,11 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_job(job: Callable[..., DataFrame], spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {name: value for name, value in vars(args).items() if name in _JOB_OPTIONS}
-    _deliver(job(spark, args.data_dir, **options), args)
+    _deliver(job(spark, args.data_dir, **_given_options(args)), args)
+
+
+def _given_options(args: argparse.Namespace) -> dict[str, object]:
+    return {name: value for name, value in vars(args).items() if name in _JOB_OPTIONS}
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -113,8 +124,14 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+    """A command that is explained by a job's docstring and has its parameters as options."""
     about = inspect.getdoc(function)
-    return commands.add_parser(name, help=about.partition("\n")[0], description=about)
+    command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
+    for option in inspect.signature(function).parameters:
+        if option in _JOB_OPTIONS:
+            settings = {"default": argparse.SUPPRESS, **_JOB_OPTIONS[option]}
+            command.add_argument(f"--{option.replace('_', '-')}", **settings)
+    return command
 
 
 def _add_topic_options(command: argparse.ArgumentParser) -> None:
@@ -161,6 +178,13 @@ def _add_consume(commands) -> None:
     consume.add_argument("--wait-interval-s", type=float, default=WAIT_INTERVAL_S)
     consume.add_argument("--passage-interval-s", type=float, default=PASSAGE_INTERVAL_S)
     consume.add_argument("--log-freshness", action="store_true", help="log backlog and table ages")
+    consume.add_argument(
+        "--legacy-views",
+        nargs=2,
+        default=(),
+        metavar=("WAITS", "PASSAGES"),
+        help="also offer both tables under these names, with the old tables' column names",
+    )
     consume.set_defaults(command=_consume)
 
 
@@ -178,7 +202,7 @@ def _add_show(commands) -> None:
 def _add_follow(commands) -> None:
     follow = commands.add_parser("follow", help="Run one of the other streaming jobs live.")
     jobs = follow.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, build in {**ON_MESSAGES, **ON_VISITS}.items():
+    for name, build in (ON_MESSAGES | ON_VISITS).items():
         command = _add_command(jobs, name, build)
         if name in ON_MESSAGES:
             _add_topic_options(command)
@@ -190,7 +214,7 @@ def _add_follow(commands) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands. A job's options follow from its function's parameters."""
+    """The parser for all commands."""
     parser = argparse.ArgumentParser("trackside", epilog="Times are ISO 8601, by default in UTC.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_produce(commands)
@@ -201,9 +225,6 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(commands, name, job)
         command.add_argument("data_dir", help="folder of the input tables")
         _add_save_option(command)
-        for option in list(inspect.signature(job).parameters)[2:]:
-            settings = {"default": argparse.SUPPRESS, **_JOB_OPTIONS[option]}
-            command.add_argument(f"--{option.replace('_', '-')}", **settings)
         command.set_defaults(command=partial(_run_job, job))
     return parser
 

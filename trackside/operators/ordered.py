@@ -79,6 +79,10 @@ class OrderedGroups:
         """The rows, with the columns added so far."""
         return self._rows.drop("_chunk", "_row")
 
+    def where(self, condition: str) -> OrderedGroups:
+        """Keep some rows; later look-backs do not see the others."""
+        return replace(self, _rows=self._rows.where(condition))
+
     def look_back(self, **folds: Fold) -> OrderedGroups:
         """Add one column per fold, computed over the strictly earlier rows of each row's group."""
         rows, keys = self._rows, self._keys
@@ -125,7 +129,7 @@ def in_order(
     order: Sequence[Column | str],
     sized_by: DataFrame | None = None,
 ) -> OrderedGroups:
-    """Group ``rows`` by ``keys``, in an ``order`` that has no ties within a group.
+    """Group ``rows`` by ``keys``, in an ``order`` in which only copies of a row tie.
 
     Measuring the groups runs a small job over the key columns. Where ``rows`` were condensed from
     a stored table with the same keys, pass that as ``sized_by``: it is cheaper to scan. Without
@@ -133,8 +137,10 @@ def in_order(
     """
     if keys and not _overloads_a_task(rows if sized_by is None else sized_by, keys):
         return OrderedGroups(rows, keys, order, is_split=False)
+    # Copies are told apart by where they come from, so that even they are spread over chunks.
     chunked = (
-        rows.repartitionByRange(*keys, *order)
+        rows.withColumn("_chunk", F.spark_partition_id())
+        .repartitionByRange(*keys, *order, "_chunk")
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_chunk": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )

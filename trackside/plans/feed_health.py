@@ -62,6 +62,11 @@ def polling_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.list_gaps(inputs.visits(), inputs.read("monitored_stops"))
 
 
+def poll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line and hour, the share of sightings that brought news, to choose how often to poll."""
+    return predictions.news_per_poll(Inputs(spark, data_dir).visits())
+
+
 def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of a prediction, with the period during which it was shown."""
     return predictions.versions(Inputs(spark, data_dir).visits())

@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackside.plans.moments import PEAK_HOUR
+from trackside.plans.moments import PEAK_HOUR, REPORT_TIME
 from trackside.rail import diagram, network
+from trackside.scratch import materialize
 from trackside.sources.inputs import Inputs
 
 
@@ -36,3 +37,11 @@ def stop_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_line_diagram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's trunk, branches and stop order, for drawing train positions along it."""
     return diagram.line_diagrams(Inputs(spark, data_dir).visits())
+
+
+def positions_on_diagram(
+    spark: SparkSession, data_dir: str, now: datetime | None = REPORT_TIME
+) -> DataFrame:
+    """Each train's place along its line's diagram at ``now``; None is the current time."""
+    visits = Inputs(spark, data_dir).visits()
+    return diagram.place_trains(visits, materialize(diagram.line_diagrams(visits)), now)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trackside.plans.moments import REPORT_TIME
-from trackside.rail import predictions, punctuality, service, sketches
+from trackside.rail import conflicts, predictions, punctuality, service, sketches
 from trackside.sources.inputs import Inputs
 from trackside.sources.workspace import Workspace
 
@@ -64,6 +64,16 @@ def destination_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.destination_moves(Inputs(spark, data_dir).visits())
 
 
+def platform_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trains expected at a platform that another train has not yet left."""
+    return conflicts.at_platforms(Inputs(spark, data_dir).visits())
+
+
+def overtakings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trains expected to pass another between two successive stops."""
+    return conflicts.between_stops(Inputs(spark, data_dir).visits())
+
+
 def line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's daily punctuality, with exact delay percentiles."""
     return punctuality.daily_punctuality(Inputs(spark, data_dir).visits())

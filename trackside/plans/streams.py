@@ -12,7 +12,6 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackside.plans.moments import ARRIVAL_CUTS
 from trackside.rail import dashboards, polling
@@ -51,11 +50,10 @@ def run_consumer(spark: SparkSession, data_dir: str, output_dir: str | None = No
     messages = Inputs(spark, data_dir).message_stream()
     consumer = Consumer(messages, Workspace(spark, output_dir), wait_partition=BY_DAY)
     consumer.run(until_caught_up=True)
-    wait_rows, passage_rows = (
-        output.table.read().select(F.lit(name).alias("output_table"), "*")
-        for name, output in (("wait", consumer.waits), ("passages", consumer.passages))
-    )
-    return wait_rows.drop("window_end").unionByName(passage_rows, allowMissingColumns=True)
+    wait_rows = consumer.waits.table.read().selectExpr("'wait' AS output_table", "*")
+    passage_rows = consumer.passages.table.read().selectExpr("'passages' AS output_table", "*")
+    stacked = wait_rows.unionByName(passage_rows, allowMissingColumns=True)
+    return stacked.drop("window_end", "last_active_s")
 
 
 def monitor_snapshot_freshness(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackside.functions.times import DAY_S, as_utc
 from trackside.plans.moments import ARRIVAL_CUTS, REPORT_TIME
-from trackside.rail import passages, waits
+from trackside.rail import legacy, passages, waits
 from trackside.rail.messages import visit_rows
 from trackside.rail.visits import FINAL_CALLS, compact_calls, sent_within
 from trackside.sources.inputs import Inputs
@@ -79,7 +79,7 @@ def import_unquoted_waits(
     out = Workspace(spark, output_dir)
     table = out.table(waits.WAITS)
     lines = spark.read.text(data_dir, lineSep="\n")
-    waits.load_unquoted_lines(lines, table, out.table(waits.REJECTED_LINES))
+    legacy.load_unquoted_lines(lines, table, out.table(legacy.REJECTED_LINES))
     return table.read()
 
 

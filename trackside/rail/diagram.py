@@ -8,12 +8,16 @@ express link that bypasses their middle stop, so these paths follow the track an
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.operators.graph import connected_components, least_labels
+from trackside.operators.graph import least_labels
 from trackside.operators.histogram import count_where, histogram, quantile
-from trackside.operators.keyed import first_per, lookup
+from trackside.operators.keyed import lookup
+from trackside.rail.passages import passages_of
+from trackside.rail.positions import positions_at
 from trackside.rail.visits import calls_of, legs_of
 from trackside.scratch import materialize
 
@@ -39,6 +43,7 @@ def _links(visits: DataFrame) -> DataFrame:
 
 def _along_link(label: Column) -> Column:
     return F.struct(
+        label["origin"].alias("origin"),
         (label["cost"] + F.pow("run_s", 2)).alias("cost"),
         (label["offset_s"] + F.col("run_s")).alias("offset_s"),
         F.array_append(label["path"], F.col("target.stop_ref")).alias("path"),
@@ -46,15 +51,19 @@ def _along_link(label: Column) -> Column:
 
 
 def _trees(links: DataFrame) -> DataFrame:
-    """Every stop of a line with its path from the origin. A line in pieces has one per piece."""
+    """Every stop of a line with its path from the origin. A line in pieces has one per piece.
+
+    Every stop sets out as an origin. Labels compare by origin first, so the one with the most
+    starts takes over all that it can reach in the same passes that find the paths.
+    """
     stops = links.groupBy(F.col("target").alias("node")).agg(
         F.sum("n_calls").alias("n_calls"),
         F.expr("sum(IF(source IS NULL, n_calls, 0)) AS n_starts"),
     )
-    pieces = connected_components(links.selectExpr("coalesce(source, target) AS source", "target"))
-    origins = first_per(stops.join(pieces, "node"), ["component"], [F.desc("n_starts"), "node"])
-    origins = origins.selectExpr(
-        "node", "struct(0D AS cost, 0L AS offset_s, array(node.stop_ref) AS path) AS label"
+    origins = stops.selectExpr(
+        "node",
+        """struct(struct(-n_starts AS rank, node.stop_ref) AS origin, 0D AS cost, 0L AS offset_s,
+            array(node.stop_ref) AS path) AS label""",
     )
     both_ways = links.where("source IS NOT NULL").selectExpr(
         "stack(2, source, target, target, source) AS (source, target)", "run_s"
@@ -97,3 +106,30 @@ def line_diagrams(visits: DataFrame) -> DataFrame:
         "terminus",
         "n_calls",
     )
+
+
+def place_trains(visits: DataFrame, diagrams: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Where on the stored ``line_diagrams`` to draw each train under way at ``now``.
+
+    ``offset_s`` lies between those of its two stops, on the branch of the one that is further
+    out. It is null for a train whose stops are not on the same diagram.
+    """
+    # A diagram knows stops and lines, so these take the place of names and destinations.
+    by_stop = visits.withColumns({"stop_name": F.col("stop_ref"), "destination": F.col("line_ref")})
+    trains = positions_at(materialize(passages_of(by_stop)), now).selectExpr(
+        "destination AS line_ref", "journey_ref", "stop_a", "stop_b", "progress_pct"
+    )
+    for end in ("a", "b"):
+        place = f"struct(origin_stop, offset_s, terminus) AS {end}"
+        stops = diagrams.selectExpr("line_ref", f"stop_ref AS stop_{end}", place)
+        trains = lookup(trains, stops, ["line_ref", f"stop_{end}"], "left")
+    return trains.withColumn("b", F.expr("IF(a.origin_stop = b.origin_stop, b, NULL)")).selectExpr(
+        "line_ref",
+        "journey_ref",
+        "stop_a",
+        "stop_b",
+        "a.origin_stop",
+        "greatest(a, b).terminus AS terminus",
+        "b.offset_s > a.offset_s AS is_outbound",
+        "a.offset_s + (b.offset_s - a.offset_s) * progress_pct / 100 AS offset_s",
+    )

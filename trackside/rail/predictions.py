@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackside.functions.times import MINUTE_S, feed_seconds, utc_text
 from trackside.operators.histogram import count_where, histogram, mean, quantile
 from trackside.operators.keyed import first_per, keep_parsed, lookup
-from trackside.operators.ordered import in_order, last_known, previous, total_before
+from trackside.operators.ordered import OrderedGroups, in_order, last_known, previous, total_before
 from trackside.rail.visits import (
     CALL_KEY,
     along_routes,
@@ -18,24 +18,35 @@ from trackside.rail.visits import (
     with_times,
 )
 
+_EXPECTED = ("arrival_s", "departure_s")
+_IS_NEWS = "NOT before <=> struct(arrival_s, departure_s)"
+
 
 def _hour_as_text(rows: DataFrame) -> DataFrame:
     labelled = rows.withColumn("hour_s", utc_text(F.col("hour_s")))
     return labelled.withColumnRenamed("hour_s", "window_start")
 
 
+def _successive_polls(visits: DataFrame, *columns: str) -> OrderedGroups:
+    """Each call's sightings in time order, with the expected times of the one ``before``.
+
+    Where a poll lists a call twice, or its rows were delivered twice, the greatest id counts once.
+    """
+    shown = with_times(identified(visits)).select(
+        *CALL_KEY, "ingest_ts", "visit_id", *_EXPECTED, *columns
+    )
+    return (
+        in_order(shown, CALL_KEY, ["ingest_ts", F.desc("visit_id")], sized_by=visits)
+        .look_back(polled_before=last_known(F.col("ingest_ts")))
+        .where("NOT polled_before <=> ingest_ts")
+        .look_back(before=previous(*_EXPECTED))
+    )
+
+
 def versions(visits: DataFrame) -> DataFrame:
     """Each run of equal predictions for a call, with the period in which it was shown."""
-    times = ("arrival_s", "departure_s")
-    per_poll = first_per(identified(visits), [*CALL_KEY, "ingest_ts"], [F.desc("visit_id")])
-    shown = with_times(per_poll).select(*CALL_KEY, "ingest_ts", *times)
-    opens = "int(NOT before <=> struct(arrival_s, departure_s))"
-    numbered = (
-        in_order(shown, CALL_KEY, ["ingest_ts"], sized_by=visits)
-        .look_back(before=previous(*times))
-        .look_back(n_earlier=total_before(F.expr(opens)))
-        .rows
-    )
+    opens = f"int({_IS_NEWS})"
+    numbered = _successive_polls(visits).look_back(n_earlier=total_before(F.expr(opens))).rows
     # A row that opens a version also goes to the version before, whose end it marks.
     assigned = numbered.selectExpr(
         "*", f"explode(sequence(n_earlier, n_earlier + {opens})) AS version_no"
@@ -44,7 +55,7 @@ def versions(visits: DataFrame) -> DataFrame:
         assigned.where("version_no > 0")
         .groupBy(*CALL_KEY, "version_no")
         .agg(
-            *(F.expr(f"max({time}) FILTER (WHERE is_own) AS {time}") for time in times),
+            *(F.expr(f"max({time}) FILTER (WHERE is_own) AS {time}") for time in _EXPECTED),
             F.min("ingest_ts").alias("valid_from"),
             F.expr("max(ingest_ts) FILTER (WHERE NOT is_own) AS valid_to"),
             F.count_if("is_own").alias("n_rounds"),
@@ -52,13 +63,30 @@ def versions(visits: DataFrame) -> DataFrame:
     )
 
 
+def news_per_poll(visits: DataFrame) -> DataFrame:
+    """Per line and hour: the sightings that were a call's first, changed its times, or neither.
+
+    Where ``news_share`` is low the line could be polled less often; near 1, changes go unseen.
+    """
+    polls = _successive_polls(visits, "line_ref").rows
+    hours = polls.groupBy("line_ref", ingest_hour().alias("hour_s")).agg(
+        F.expr("count_if(before IS NULL) AS n_first"),
+        F.expr(f"count_if(before IS NOT NULL AND {_IS_NEWS}) AS n_changed"),
+        F.expr(f"count_if(NOT ({_IS_NEWS})) AS n_repeated"),
+        F.expr(f"avg(int({_IS_NEWS})) AS news_share"),
+    )
+    return _hour_as_text(hours)
+
+
 def platform_moves(visits: DataFrame) -> DataFrame:
-    """The visits that announced another platform, and how long before the train was due."""
+    """The visits that announced another platform, and how long before the train was due.
+
+    A copy of a visit follows the visit itself, so it announces nothing and need not be removed.
+    """
     announced = (
         identified(visits)
         .where("platform IS NOT NULL")
         .select(*CALL_KEY, "ingest_ts", "visit_id", "platform", "aimed_arrival", "aimed_departure")
-        .distinct()
     )
     sightings = in_order(announced, CALL_KEY, ["ingest_ts", "visit_id"], sized_by=visits)
     moves = sightings.look_back(old_platform=last_known(F.col("platform"))).rows

@@ -36,14 +36,14 @@ REJECTED_VISITS = TableSpec(
 
 def split_by_rules(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct visits that keep all ``RULES``, and the others with their ``broken_rules``."""
-    broken = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in RULES.items())
-    judged = with_times(visits).selectExpr(
-        *visits.columns, f"array_except(array({broken}), array(NULL)) AS broken_rules"
-    )
-    return (
-        keep_parsed(judged, "size(broken_rules) = 0").drop("broken_rules").distinct(),
-        keep_parsed(judged, "size(broken_rules) > 0").distinct(),
+    timed = with_times(visits)
+    breaks_any = " OR ".join(f"({condition})" for condition in RULES.values())
+    names = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in RULES.items())
+    sound = keep_parsed(timed, f"({breaks_any}) IS NOT TRUE").select(*visits.columns)
+    rejected = keep_parsed(timed, breaks_any).selectExpr(
+        *visits.columns, f"array_compact(array({names})) AS broken_rules"
     )
+    return sound.distinct(), rejected.distinct()
 
 
 def name_catalog(visits: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ TIME_COLUMNS = {
     "recorded_s": "recorded_at",
 }
 
+_ID_BLOCK = 1 << 16
+
 FINAL_CALLS = TableSpec(
     "final_calls",
     """journey_ref string, stop_ref string, line_ref string, call_order bigint,
@@ -95,16 +97,28 @@ def measured_calls(visits: DataFrame) -> DataFrame:
 
 
 def compact_calls(visits: DataFrame) -> DataFrame:
-    """Each call with how often and over what period it was sighted: the ``FINAL_CALLS`` rows."""
+    """Each call with how often and over what period it was sighted: the ``FINAL_CALLS`` rows.
+
+    Distinct sightings are counted per block of ``_ID_BLOCK`` ids, which bounds the set that tells
+    copies apart. Tasks can then condense their visits, where ``distinct`` would shuffle each one.
+    """
     kept = (
         "ingest_ts visit_id line_ref call_order arrival_status"
         " aimed_arrival expected_arrival aimed_departure expected_departure"
     ).split()
-    sightings = identified(visits).select(*CALL_KEY, *kept).distinct()
-    calls = sightings.groupBy(*CALL_KEY).agg(
-        F.max(F.struct(*kept)).alias("newest"),
-        F.count("*").alias("n_sightings"),
-        F.min("ingest_ts").alias("first_seen"),
+    blocks = (
+        identified(visits)
+        .groupBy(*CALL_KEY, floor_to(F.col("visit_id"), _ID_BLOCK))
+        .agg(
+            F.max(F.struct(*kept)).alias("newest"),
+            F.size(F.collect_set("visit_id")).alias("n_sightings"),
+            F.min("ingest_ts").alias("first_seen"),
+        )
+    )
+    calls = blocks.groupBy(*CALL_KEY).agg(
+        F.max("newest").alias("newest"),
+        F.sum("n_sightings").alias("n_sightings"),
+        F.min("first_seen").alias("first_seen"),
     )
     calls = calls.select(*CALL_KEY, "newest.*", "n_sightings", "first_seen")
     return with_times(calls).withColumnRenamed("ingest_ts", "last_seen")

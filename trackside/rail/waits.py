@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trackside.functions.times import utc_text
 from trackside.operators.keyed import compare_versions
 from trackside.rail.visits import with_times
+from trackside.scratch import materialize
 from trackside.sources.layout import Partition, TableSpec
 from trackside.sources.tables import PublishedTable
 
@@ -29,7 +30,6 @@ WAITS = TableSpec(
     key=WAIT_KEY,
     partition=BY_DAY,
 )
-REJECTED_LINES = TableSpec("rejected_wait_lines", "line string")
 
 
 def window_bound(bound: str) -> Column:
@@ -49,26 +49,10 @@ def hourly_waits(visits: DataFrame, *extra: Column) -> DataFrame:
 
 def merge_visits(table: PublishedTable, visits: DataFrame) -> DataFrame:
     """Merge visits into a stored wait table; returns the rows that this inserted or updated."""
-    before = table.version()
-    touched = table.merge(hourly_waits(visits))
-    changes = compare_versions(table.read(touched, before), table.read(touched), WAIT_KEY)
-    return changes.where("change_type <> 'unchanged'").selectExpr(
+    before, news = table.version(), materialize(hourly_waits(visits))
+    touched = table.merge(news)
+    offers = compare_versions(table.read(touched, before), news, WAIT_KEY)
+    taken = "change_type <> 'unchanged' AND delay_s <=> greatest(delay_s, old.delay_s)"
+    return offers.where(taken).selectExpr(
         *WAIT_KEY, "delay_s", "old.delay_s AS old_delay_s", "change_type"
     )
-
-
-def load_unquoted_lines(lines: DataFrame, table: PublishedTable, rejected: PublishedTable) -> None:
-    r"""Load wait rows from unquoted comma-delimited lines, in which ``\N`` stands for null.
-
-    A comma in a name shifts the columns after it, and nothing tells which name held it. Lines with
-    too many or too few fields therefore go to ``rejected`` as they are, and so does the tail of a
-    line that a line break cut in two. All others replace their days in ``table``.
-    """
-    names = (*WAIT_KEY, "delay_s")
-    split = lines.toDF("line").withColumn("fields", F.split("line", ","))
-    is_dated = F.left("line", F.lit(10)).try_cast("date").isNotNull()
-    fits = (F.size("fields") == len(names)) & is_dated
-    rejected.replace(split.where(~fits))
-    fields = [rf"nullif(fields[{place}], r'\N') AS {name}" for place, name in enumerate(names)]
-    accepted = split.where(fits).selectExpr(*fields)
-    table.replace_partitions(accepted.withColumn("delay_s", F.col("delay_s").try_cast("bigint")))

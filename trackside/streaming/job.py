@@ -83,6 +83,11 @@ def _state_settings(spark: SparkSession) -> Mapping[str, str]:
     return {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB
 
 
+def allow_lateness(stream: DataFrame, lateness_s: int | None, time: str = "ingest_ts") -> DataFrame:
+    """Set a watermark ``lateness_s`` behind the newest ``time``; None allows any lateness."""
+    return stream if lateness_s is None else stream.withWatermark(time, f"{lateness_s} seconds")
+
+
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> DataStreamWriter:

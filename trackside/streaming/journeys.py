@@ -11,7 +11,14 @@ from trackside.rail.visits import LATE_S, measured, with_times
 from trackside.scratch import cached
 from trackside.sources.layout import TableSpec
 from trackside.sources.workspace import Workspace
-from trackside.streaming.job import BY_BATCH, StreamJob, each_batch, snapshot_job
+from trackside.streaming.job import (
+    BY_BATCH,
+    StreamJob,
+    allow_lateness,
+    append_job,
+    each_batch,
+    snapshot_job,
+)
 
 # An alert clears only below this delay, so that a train hovering at the limit raises just one.
 RECOVERED_S = 120
@@ -93,12 +100,19 @@ def delay_alerts(visits: DataFrame, out: Workspace) -> StreamJob:
     return StreamJob(log.spec.name, out, each_batch(delays, advance), current)
 
 
-def sessions(visits: DataFrame, out: Workspace, longest_gap_s: int = 900) -> StreamJob:
-    """The unbroken periods in which each journey was in the feed; a late visit may join two."""
+def sessions(
+    visits: DataFrame, out: Workspace, longest_gap_s: int = 900, lateness_s: int | None = None
+) -> StreamJob:
+    """The unbroken periods in which each journey was in the feed; a late visit may join two.
+
+    To take visits however late, all state is kept and all sessions are republished each time. With
+    ``lateness_s``, a session is appended once it can no longer grow, and its state is released.
+    """
     seen = with_times(visits.where("journey_ref IS NOT NULL"))
+    seen = thin_copies(seen.select("visit_id", "journey_ref", "ingest_ts", "delay_s"))
     periods = (
-        thin_copies(seen.select("visit_id", "journey_ref", "ingest_ts", "delay_s"))
-        .dropDuplicates(["visit_id"])
+        allow_lateness(seen, lateness_s)
+        .dropDuplicates(["visit_id", "ingest_ts"])
         .groupBy("journey_ref", F.session_window("ingest_ts", f"{longest_gap_s} seconds"))
         .agg(
             F.min("ingest_ts").alias("first_seen"),
@@ -109,4 +123,6 @@ def sessions(visits: DataFrame, out: Workspace, longest_gap_s: int = 900) -> Str
     )
     # Each task joins its own visits into sessions first, so a busy journey is shuffled as a few.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return snapshot_job(periods, out.table(SESSIONS), out, settings=settings)
+    if lateness_s is None:
+        return snapshot_job(periods, out.table(SESSIONS), out, settings=settings)
+    return append_job("closed_journey_sessions", periods, out, settings=settings)

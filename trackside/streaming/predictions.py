@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from trackside.operators.keyed import keep_parsed, thin_copies
 from trackside.rail.visits import CALL_KEY, identified, with_times
 from trackside.sources.workspace import Workspace
-from trackside.streaming.job import ONLY_WITH_DATA, StreamJob, append_job
+from trackside.streaming.job import ONLY_WITH_DATA, StreamJob, allow_lateness, append_job
 from trackside.streaming.waits import LATENESS_S
 
 
-def distinct(visits: DataFrame, out: Workspace) -> StreamJob:
-    """Append each prediction the first time it is seen, however much later it comes again."""
+def distinct(visits: DataFrame, out: Workspace, lateness_s: int | None = None) -> StreamJob:
+    """Append each prediction the first time it is seen, however much later it comes again.
+
+    That takes one key of state per prediction, for good. With ``lateness_s``, a prediction is
+    remembered only that long, and visits that are later than that are dropped.
+    """
+    prediction = [*CALL_KEY, "recorded_s", "arrival_s", "departure_s"]
     timed = with_times(identified(visits))
     live = keep_parsed(timed, "coalesce(arrival_s, departure_s) IS NOT NULL")
-    predictions = thin_copies(live.select(*CALL_KEY, "recorded_s", "arrival_s", "departure_s"))
-    return append_job("distinct_predictions", predictions.dropDuplicates(), out)
+    if lateness_s is None:
+        firsts = thin_copies(live.select(*prediction)).dropDuplicates()
+    else:
+        marked = allow_lateness(thin_copies(live.select(*prediction, "ingest_ts")), lateness_s)
+        firsts = marked.dropDuplicatesWithinWatermark(prediction).drop("ingest_ts")
+    return append_job("distinct_predictions", firsts, out)
 
 
 def outcomes(
@@ -36,7 +45,7 @@ def outcomes(
         named = rows.selectExpr(
             *CALL_KEY, "slot", f"visit_id AS {role}_id", f"ingest_ts AS {role}_ts", *columns
         )
-        marked = thin_copies(named).withWatermark(f"{role}_ts", f"{lateness_s} seconds")
+        marked = allow_lateness(thin_copies(named), lateness_s, f"{role}_ts")
         return marked.dropDuplicates([f"{role}_id", f"{role}_ts"])
 
     approaching = keep_parsed(timed.where("vehicle_at_stop IS NOT TRUE"), "arrival_s IS NOT NULL")

@@ -16,18 +16,22 @@ batch was sent. Only the jobs that drop such messages can release the state of p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackside.rail.messages import MESSAGE_SCHEMA, visit_rows
 from trackside.rail.waits import BY_DAY, BY_HOUR, WAITS, hourly_waits
 from trackside.sources.layout import Partition
+from trackside.sources.tables import PublishedTable
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import (
     BY_BATCH,
     ONLY_WITH_DATA,
     StreamJob,
+    allow_lateness,
     append_job,
     each_batch,
     snapshot_job,
@@ -50,8 +54,19 @@ WAIT_REVISIONS = WAITS.but(
 _CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-def _timely_waits(messages: DataFrame, lateness_s: int) -> DataFrame:
-    return hourly_waits(visit_rows(messages).withWatermark("ingest_ts", f"{lateness_s} seconds"))
+def _timely_waits(messages: DataFrame, lateness_s: int | None, *extra: Column) -> DataFrame:
+    return hourly_waits(allow_lateness(visit_rows(messages), lateness_s), *extra)
+
+
+def _changes_job(
+    waits: DataFrame,
+    out: Workspace,
+    table: PublishedTable,
+    write: Callable[[DataFrame, int], object],
+) -> StreamJob:
+    """Hand the wait rows that each batch touched to ``write``."""
+    writer, settings = each_batch(waits, write, "update"), {**_CURRENT_WATERMARK, **ONLY_WITH_DATA}
+    return StreamJob(table.spec.name, out, writer, table.read, WAIT_INTERVAL_S, settings)
 
 
 def snapshots(
@@ -63,17 +78,19 @@ def snapshots(
 
 
 def counting_upserts(
-    messages: DataFrame, out: Workspace, partition: Partition = BY_HOUR
+    messages: DataFrame,
+    out: Workspace,
+    partition: Partition = BY_HOUR,
+    lateness_s: int | None = None,
 ) -> StreamJob:
     """Keep wait rows with their number of sightings, counting no message twice after a crash.
 
     The counts live in the checkpointed state and the table receives totals, not increments, so a
-    batch that is run again writes the same totals again.
+    batch that is run again writes the same totals again. Without ``lateness_s`` no hour closes.
     """
     table = out.table(COUNTED_WAITS.but(partition=partition))
-    waits = hourly_waits(visit_rows(messages), F.count("*").alias("n_sightings"))
-    writer = each_batch(waits, lambda rows, _: table.merge(rows), "update")
-    return StreamJob(table.spec.name, out, writer, table.read, WAIT_INTERVAL_S)
+    waits = _timely_waits(messages, lateness_s, F.count("*").alias("n_sightings"))
+    return _changes_job(waits, out, table, lambda rows, _: table.merge(rows))
 
 
 def upserts(
@@ -84,11 +101,8 @@ def upserts(
 ) -> StreamJob:
     """Insert new wait rows into a warehouse table and update the changed ones."""
     table = out.table(TIMELY_WAITS.but(partition=partition))
-    writer = each_batch(
-        _timely_waits(messages, lateness_s), lambda rows, _: table.merge(rows), "update"
-    )
-    settings = {**_CURRENT_WATERMARK, **ONLY_WITH_DATA}
-    return StreamJob(table.spec.name, out, writer, table.read, WAIT_INTERVAL_S, settings)
+    waits = _timely_waits(messages, lateness_s)
+    return _changes_job(waits, out, table, lambda rows, _: table.merge(rows))
 
 
 def revisions(messages: DataFrame, out: Workspace, lateness_s: int = LATENESS_S) -> StreamJob:
@@ -98,9 +112,7 @@ def revisions(messages: DataFrame, out: Workspace, lateness_s: int = LATENESS_S)
     def append(rows: DataFrame, batch_no: int) -> None:
         table.replace_partitions(rows.withColumn("batch_no", F.lit(batch_no)))
 
-    writer = each_batch(_timely_waits(messages, lateness_s), append, "update")
-    settings = {**_CURRENT_WATERMARK, **ONLY_WITH_DATA}
-    return StreamJob(table.spec.name, out, writer, table.read, WAIT_INTERVAL_S, settings)
+    return _changes_job(_timely_waits(messages, lateness_s), out, table, append)
 
 
 def closed_hours(messages: DataFrame, out: Workspace, lateness_s: int = LATENESS_S) -> StreamJob:
