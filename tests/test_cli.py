@@ -56,7 +56,7 @@ def test_follow_runs_a_streaming_job(run, spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path / "data", stop_visits=[visit(delay=400)])
     folders = ("--visits", f"{data_dir}/{{stop_visits.parquet}}", "--output-dir", output_dir)
     run("follow", "delay_alerts", *folders, "--until-caught-up")
-    assert rows_of(spark.table("delay_alert_log"), "journey_ref", "opened_at") == [("j1", at(0))]
+    assert rows_of(spark.table("delay_alerts"), "journey_ref", "opened_at") == [("j1", at(0))]
 
 
 def test_a_job_takes_its_parameters_as_options(run, tmp_path):

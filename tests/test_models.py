@@ -13,53 +13,23 @@ from trackside.sources.inputs import Inputs
 
 TRAINING_END_S = int(TRAINING_END.timestamp())
 
-FIRST_AND_FINAL_DELAYS = """
-SELECT c.journey_ref, c.stop_ref, v.delay_s AS early_delay_s, c.delay_s AS final_delay_s,
-       v.ingest_s AS early_s, c.ingest_s AS settled_s
-FROM calls AS c JOIN timed_visits AS v USING (journey_ref, stop_ref)
-WHERE c.delay_s IS NOT NULL AND v.delay_s IS NOT NULL AND v.ingest_ts < c.ingest_ts
-QUALIFY row_number() OVER (PARTITION BY journey_ref, stop_ref ORDER BY v.ingest_ts, v.visit_id) = 1
-"""
-START_AND_END_DELAYS = """
-SELECT journey_ref, first(delay_s ORDER BY call_order, stop_ref) AS start_delay_s,
-       last(arrival_s - aimed_arrival_s ORDER BY call_order, stop_ref) >= 300 AS is_late,
-       first(ingest_s ORDER BY call_order, stop_ref) AS set_out_s, max(ingest_s) AS settled_s
-FROM calls WHERE call_order IS NOT NULL
-GROUP BY journey_ref
-HAVING count(*) > 1 AND start_delay_s IS NOT NULL AND is_late IS NOT NULL
-"""
-STATION_MEANS = """
-SELECT stop_name, window_start, avg(delay_s) AS avg_delay_s,
-       epoch(window_start::TIMESTAMP) AS hour_s
-FROM waits WHERE stop_name IS NOT NULL AND delay_s IS NOT NULL GROUP BY ALL
-"""
-PROFILES = """
-SELECT stop_ref,
-       coalesce(avg(delay_s) FILTER (hour <= 9), avg(delay_s)) AS morning_s,
-       coalesce(avg(delay_s) FILTER (hour BETWEEN 10 AND 14), avg(delay_s)) AS midday_s,
-       coalesce(avg(delay_s) FILTER (hour BETWEEN 15 AND 18), avg(delay_s)) AS peak_s,
-       coalesce(avg(delay_s) FILTER (hour >= 19), avg(delay_s)) AS evening_s
-FROM (SELECT *, aimed_departure_s % 86400 // 3600 AS hour FROM calls WHERE delay_s IS NOT NULL)
-GROUP BY stop_ref
-"""
-
 on_real_and_odd_rows = pytest.mark.parametrize("folder", ["large_dir", "odd_dir"])
 
 
-def past_examples(result, data_dir: str, query: str, known_at: str, begins_at: str):
+def past_examples(result, data_dir: str, view: str, known_at: str, begins_at: str):
     """Check that ``result`` holds the examples after the training period; returns those before."""
     given = result.column_names[:-1]
-    later = f"SELECT {', '.join(given)} FROM ({query}) WHERE {begins_at} >= {TRAINING_END_S}"
+    later = f"SELECT {', '.join(given)} FROM {view} WHERE {begins_at} >= {TRAINING_END_S}"
     assert_same_rows(result.select(given), ask_duckdb(data_dir, later))
     assert result.num_rows and np.isfinite(result.columns[-1].to_numpy()).all()
-    past = f"SELECT * FROM ({query}) WHERE {known_at} < {TRAINING_END_S}"
+    past = f"SELECT * FROM {view} WHERE {known_at} < {TRAINING_END_S}"
     return ask_duckdb(data_dir, past).to_pandas()
 
 
 @on_real_and_odd_rows
 @pytest.mark.parametrize("job", ["predict_final_delay"])
 def test_corrected_delays_beat_the_first_prediction(folder, data_dir, result):
-    past = past_examples(result, data_dir, FIRST_AND_FINAL_DELAYS, "settled_s", "early_s")
+    past = past_examples(result, data_dir, "first_and_final_delays", "settled_s", "early_s")
     if folder == "large_dir":
         found = result.to_pandas()
         guesses = (found.predicted_delay_s, found.early_delay_s, past.final_delay_s.median())
@@ -70,7 +40,7 @@ def test_corrected_delays_beat_the_first_prediction(folder, data_dir, result):
 @on_real_and_odd_rows
 @pytest.mark.parametrize("job", ["predict_late_arrival"])
 def test_chances_of_lateness_beat_the_late_share(folder, data_dir, result):
-    past = past_examples(result, data_dir, START_AND_END_DELAYS, "settled_s", "set_out_s")
+    past = past_examples(result, data_dir, "start_and_end_delays", "settled_s", "set_out_s")
     found = result.to_pandas()
     assert found.late_probability.between(0, 1).all()
     if folder == "large_dir":
@@ -82,7 +52,7 @@ def test_chances_of_lateness_beat_the_late_share(folder, data_dir, result):
 @on_real_and_odd_rows
 @pytest.mark.parametrize("job", ["forecast_station_wait"])
 def test_forecasts_beat_the_past_average(folder, data_dir, result):
-    past = past_examples(result, data_dir, STATION_MEANS, "hour_s", "hour_s")
+    past = past_examples(result, data_dir, "measured_station_means", "hour_s", "hour_s")
     if folder == "large_dir":
         found = result.to_pandas()
         guesses = (found.forecast_s, past.avg_delay_s.mean())
@@ -93,7 +63,7 @@ def test_forecasts_beat_the_past_average(folder, data_dir, result):
 @on_real_and_odd_rows
 @pytest.mark.parametrize("job", ["cluster_stop_profiles"])
 def test_stops_are_in_the_cluster_with_the_nearest_mean(data_dir, result):
-    assert_same_rows(result.drop_columns("cluster_id"), ask_duckdb(data_dir, PROFILES))
+    assert_same_rows(result.drop_columns("cluster_id"), ask_duckdb(data_dir, "FROM stop_profiles"))
     found, periods = result.to_pandas(), list(stop_profiles.PERIODS)
     means = found.groupby("cluster_id")[periods].mean()
     distances = np.linalg.norm(found[periods].to_numpy()[:, None] - means.to_numpy(), axis=2)

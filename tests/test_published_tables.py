@@ -123,6 +123,18 @@ def test_only_a_writers_own_superseded_versions_are_deleted(spark, output_dir, r
     assert contents(spark, table) == [("p", "a", 2)]
 
 
+def test_a_superseded_partition_is_deleted_while_its_siblings_stay(
+    spark, output_dir, rows, monkeypatch
+):
+    monkeypatch.setattr(tables, "READER_GRACE_S", 0)
+    table = Workspace(spark, output_dir).table(DIVIDED)
+    table.replace(rows(("p", "a", 1), ("q", "a", 1)))
+    table.merge(rows(("q", "a", 2)))
+    kept = sorted(path.parts[-2:] for path in Path(output_dir, "readings").glob("*/part=*"))
+    assert kept == [("version=1", "part=p"), ("version=2", "part=q")]
+    assert contents(spark, table) == [("p", "a", 1), ("q", "a", 2)]
+
+
 def test_a_folder_or_name_in_other_use_is_refused(spark, output_dir):
     Workspace(spark, output_dir).table(PLAIN)
     with pytest.raises(ValueError, match="is marked"):

@@ -52,13 +52,7 @@ def test_streamed_tail_delays_are_within_one_percent_in_rank(data_dir, result):
 
 @pytest.mark.parametrize("job", ["approx_distinct_journeys"])
 def test_distinct_journeys_are_within_five_percent(data_dir, result):
-    exact = ask_duckdb(
-        data_dir,
-        """SELECT stop_ref, coalesce(left(window_start, 10), 'all'), count(*),
-            count(DISTINCT journey_ref)
-        FROM timed_visits WHERE stop_ref IS NOT NULL AND journey_ref IS NOT NULL
-        GROUP BY stop_ref, ROLLUP (left(window_start, 10))""",
-    )
+    exact = ask_duckdb(data_dir, "FROM exact_journey_counts")
     for found, counted in zip(rows_of(result), rows_of(exact), strict=True):
         assert found[:3] == counted[:3]
         assert found[3] == pytest.approx(counted[3], rel=0.05, abs=2)

@@ -35,6 +35,15 @@ def test_an_alert_stays_open_across_a_crash_until_the_train_recovers(
     ]
 
 
+def test_with_a_memory_the_alert_of_a_vanished_train_is_left_behind(inbox, out):
+    job = journeys.delay_alerts(inbox.stream, out, memory_s=60)
+    inbox.put(visit("gone", delay=300), visit("kept", sent=1, delay=300), visit(sent=61, delay=0))
+    job.drain()
+    inbox.put(visit("gone", sent=62, delay=0), visit("kept", sent=62, delay=0))
+    alerts = job.drain().read()
+    assert rows_of(alerts, "journey_ref", "closed_at") == [("gone", None), ("kept", at(62))]
+
+
 def test_a_late_visit_joins_two_sessions_and_a_copy_counts_once(inbox, out):
     job = journeys.sessions(inbox.stream, out)
     first = visit(sent=0, delay=5)

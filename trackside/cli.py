@@ -86,10 +86,11 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     out = Workspace(spark, args.output_dir)
     if args.job in ON_MESSAGES:
-        stream = _topic(args).stream(spark)
+        build, stream = ON_MESSAGES[args.job], _topic(args).stream(spark)
     else:
+        build = ON_VISITS[args.job]
         stream = stream_files(spark, args.visits, SCHEMAS["stop_visits"])
-    job = (ON_MESSAGES | ON_VISITS)[args.job](stream, out, **_given_options(args))
+    job = build(stream, out, **_given_options(build, args))
     job.every(args.interval_s or job.interval_s).run(args.until_caught_up)
 
 
@@ -109,11 +110,15 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_job(job: Callable[..., DataFrame], spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(job(spark, args.data_dir, **_given_options(args)), args)
+    _deliver(job(spark, args.data_dir, **_given_options(job, args)), args)
 
 
-def _given_options(args: argparse.Namespace) -> dict[str, object]:
-    return {name: value for name, value in vars(args).items() if name in _JOB_OPTIONS}
+def _options_of(function: Callable) -> list[str]:
+    return [name for name in inspect.signature(function).parameters if name in _JOB_OPTIONS]
+
+
+def _given_options(function: Callable, args: argparse.Namespace) -> dict[str, object]:
+    return {name: getattr(args, name) for name in _options_of(function) if name in args}
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -127,10 +132,9 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     """A command that is explained by a job's docstring and has its parameters as options."""
     about = inspect.getdoc(function)
     command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
-    for option in inspect.signature(function).parameters:
-        if option in _JOB_OPTIONS:
-            settings = {"default": argparse.SUPPRESS, **_JOB_OPTIONS[option]}
-            command.add_argument(f"--{option.replace('_', '-')}", **settings)
+    for option in _options_of(function):
+        settings = {"default": argparse.SUPPRESS, **_JOB_OPTIONS[option]}
+        command.add_argument(f"--{option.replace('_', '-')}", **settings)
     return command
 
 

@@ -1,32 +1,24 @@
 """Graph algorithms as repeated joins. Edges have the columns ``source`` and ``target``.
 
 Nodes and edges stay distributed; each loop runs until its answer is complete, and writes its state
-to the shared folder as it goes.
+to the shared folder as it goes. Edges meet their nodes through ``lookup`` and are not held
+partitioned by source, so that the edges of a hub can be split over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.operators.keyed import lookup
-from trackside.scratch import LoopState, cached, materialize
+from trackside.scratch import LoopState, materialize
 
 # Steps planned as one query before the state is written out.
 _STEPS_PER_WRITE = 5
 
 
-@contextmanager
-def _held_by_source(edges: DataFrame) -> Iterator[DataFrame]:
-    """Edges shuffled once and cached, so that each step of a loop moves only the node state."""
-    with cached(edges.repartition("source")) as held:
-        held.count()
-        yield held
-
-
 def follow_parents(forest: DataFrame) -> DataFrame:
     """From ``node`` and ``parent`` (null for a root) to ``node``, ``root`` and ``n_links``.
 
@@ -97,19 +89,22 @@ def least_labels(
     nodes = edges.select("target").union(origins.select("node")).distinct()
     # An edge from each node to itself keeps its label, so a step reads the state only once.
     stays = nodes.selectExpr("target AS source", "target", "true AS stays")
-    moves = edges.withColumn("stays", F.lit(False)).unionByName(stays, allowMissingColumns=True)
-    offer = F.when(F.col("stays"), F.col("label")).otherwise(extend(F.col("label")))
-    best = [F.min(offer).alias("label"), F.expr("min(label) FILTER (WHERE stays) AS before")]
-    state, n_improved = LoopState(origins), 1
-    with _held_by_source(moves) as moves:
-        while n_improved:
-            labels = state.rows
-            for _ in range(_STEPS_PER_WRITE):
-                reached = labels.selectExpr("node AS source", "label").join(moves, "source")
-                labels = reached.groupBy(F.col("target").alias("node")).agg(*best)
-                labels = labels.where("label IS NOT NULL")
-            n_improved = state.advance(labels, F.expr("count_if(NOT label <=> before)"))
-    return state.rows.select("node", "label")
+    moves = materialize(
+        edges.withColumn("stays", F.lit(False)).unionByName(stays, allowMissingColumns=True)
+    )
+    held = F.when(F.col("stays"), F.col("label"))
+    best = F.min(held.otherwise(extend(F.col("label"))))
+    outcome = [best.alias("label"), (~best.eqNullSafe(F.min(held))).alias("improved")]
+    state = LoopState(origins.selectExpr("node AS source", "label", "true AS improved"))
+    n_improved = 1
+    while n_improved:
+        labels = state.rows
+        for _ in range(_STEPS_PER_WRITE):
+            offers = lookup(moves, labels, ["source"]).where("stays OR improved")
+            labels = offers.groupBy(F.col("target").alias("source")).agg(*outcome)
+            labels = labels.where("label IS NOT NULL")
+        n_improved = state.advance(labels, F.count_if("improved"))
+    return state.rows.selectExpr("source AS node", "label")
 
 
 def page_rank(edges: DataFrame, n_iterations: int, damping: float) -> DataFrame:
@@ -129,20 +124,19 @@ def page_rank(edges: DataFrame, n_iterations: int, damping: float) -> DataFrame:
         "source", "target", "weight / total AS share", "false AS dead_end"
     )
     # An empty edge from each node to itself keeps those that nothing leads to.
-    links = shares.union(nodes.rows.selectExpr("source", "source", "0D", "total = 0"))
+    links = materialize(shares.union(nodes.rows.selectExpr("source", "source", "0D", "total = 0")))
     state = LoopState(nodes.rows.select("source", F.lit(even).alias("score")))
     stranded = n_dead_ends * even
     # What is stranded must be known before the next step, unless nothing can be.
     stride = 1 if n_dead_ends else _STEPS_PER_WRITE
-    with _held_by_source(links) as links:
-        for done in range(0, n_iterations, stride):
-            scores = state.rows
-            received = damping * F.expr("sum(score * share)")
-            score = received + (1 - damping + damping * stranded) * even
-            for _ in range(min(stride, n_iterations - done)):
-                handed = scores.select("source", "score").join(links, "source")
-                scores = handed.groupBy(F.col("target").alias("source")).agg(
-                    score.alias("score"), F.max("dead_end").alias("dead_end")
-                )
-            stranded = state.advance(scores, F.expr("sum(IF(dead_end, score, 0))")) or 0.0
+    for done in range(0, n_iterations, stride):
+        scores = state.rows
+        received = damping * F.expr("sum(score * share)")
+        score = received + (1 - damping + damping * stranded) * even
+        for _ in range(min(stride, n_iterations - done)):
+            handed = lookup(links, scores.select("source", "score"), ["source"])
+            scores = handed.groupBy(F.col("target").alias("source")).agg(
+                score.alias("score"), F.max("dead_end").alias("dead_end")
+            )
+        stranded = state.advance(scores, F.expr("sum(IF(dead_end, score, 0))")) or 0.0
     return state.rows.selectExpr("source AS node", "score")

@@ -38,6 +38,7 @@ class StoredTable:
         self._spark = spark
         self._columns = StructType.fromDDL(spec.columns).names
         self._folder = Folder(spark, path)
+        self._listed: dict[int, set[Piece]] = {}
         divided = f"_by_{spec.partition.name}" if spec.partition else ""
         self._layout = f"_stored_as_{spec.format}{divided}"
         # Two layouts in one folder would each be blind to the other's rows.
@@ -68,17 +69,29 @@ class StoredTable:
         )
         return rows.selectExpr(*self._columns)
 
-    def _complete_versions(self) -> set[int]:
-        return {Piece.at(path).version for path in self._folder.find("version=*/_SUCCESS")}
+    def _begun_versions(self) -> set[int]:
+        return {Piece.at(path).version for path in self._folder.find("version=*")}
+
+    def _complete_versions(self) -> dict[int, set[Piece]]:
+        """The pieces of each complete version. It gains no more, so it is listed only once."""
+        begun = self._begun_versions()
+        below = f"/{self.spec.partition.name}=*" if self.spec.partition else ""
+        for version in begun - self._listed.keys():
+            if self._folder.find(f"version={version}/_SUCCESS"):
+                paths = self._folder.find(f"version={version}{below}")
+                self._listed[version] = set(map(Piece.at, paths))
+        return {version: self._listed[version] for version in sorted(begun & self._listed.keys())}
 
     def _pieces(self, partitions: Sequence | None = None, upto: int | None = None) -> list[Piece]:
         """The newest complete piece of each of the ``partitions``, by default of all."""
-        complete = {v for v in self._complete_versions() if upto is None or v <= upto}
-        pattern = f"version=*/{self.spec.partition.name}=*" if self.spec.partition else "version=*"
-        oldest_first = sorted(map(Piece.at, self._folder.find(pattern)))
-        newest = {piece.value: piece for piece in oldest_first if piece.version in complete}
+        newest = {
+            piece.value: piece
+            for version, pieces in self._complete_versions().items()
+            if upto is None or version <= upto
+            for piece in pieces
+        }
         wanted = newest if partitions is None else set(map(str, partitions))
-        return [piece for value, piece in newest.items() if value in wanted]
+        return sorted(piece for value, piece in newest.items() if value in wanted)
 
 
 class PublishedTable(StoredTable):
@@ -88,10 +101,10 @@ class PublishedTable(StoredTable):
         super().__init__(spark, spec, path)
         self.name = name
         self._own_versions: set[int] = set()
-        self._superseded_at: dict[int, float] = {}
+        self._superseded_at: dict[Piece, float] = {}
         self._folder.create(self._layout)
         self._view = CatalogView(spark, spec, self._columns, self._folder.path, name)
-        self._view.show(self._pieces())
+        self._switch_view()
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -138,8 +151,7 @@ class PublishedTable(StoredTable):
 
     def _write_version(self, rows: DataFrame, superseded: Sequence[Piece]) -> None:
         """Write the next version. It has a folder, if only empty, for all that it supersedes."""
-        begun = (Piece.at(path).version for path in self._folder.find("version=*"))
-        version = 1 + max(begun, default=0)
+        version = 1 + max(self._begun_versions(), default=0)
         for piece in superseded:
             self._folder.create(Piece(version, piece.subfolder).path)
         partition = self.spec.partition
@@ -154,16 +166,22 @@ class PublishedTable(StoredTable):
             **self.spec.write_options,
         )
         self._own_versions.add(version)
-        current = self._pieces()
-        self._view.show(current)
-        self._release_own_versions(current)
+        self._release_own(self._switch_view())
+
+    def _switch_view(self) -> set[Piece]:
+        """Show the current pieces in the catalog; returns the superseded ones."""
+        stored = set().union(*self._complete_versions().values())
+        superseded = stored.difference(self._pieces())
+        self._view.show(stored, superseded)
+        return superseded
 
-    def _release_own_versions(self, current: Sequence[Piece]) -> None:
+    def _release_own(self, superseded: set[Piece]) -> None:
         """Delete what this object wrote and has long superseded. Earlier runs' files stay."""
         now = time.monotonic()
-        for version in self._own_versions - {piece.version for piece in current}:
-            if now - self._superseded_at.setdefault(version, now) >= READER_GRACE_S:
-                self._view.forget(version)
-                self._folder.remove(f"version={version}")
-                self._own_versions.remove(version)
-                del self._superseded_at[version]
+        for piece in (piece for piece in superseded if piece.version in self._own_versions):
+            if now - self._superseded_at.setdefault(piece, now) >= READER_GRACE_S:
+                self._view.forget(piece)
+                others = self._listed[piece.version]
+                others.remove(piece)
+                self._folder.remove(piece.path if others else f"version={piece.version}")
+                del self._superseded_at[piece]

@@ -7,7 +7,7 @@ and clients in other sessions get the new version without a ``REFRESH``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence, Set
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -55,7 +55,7 @@ class CatalogView:
         self._name = f"`{spark.catalog.currentDatabase()}`.{name}"
         self._versions = f"{self._name}_versions"
         self._select = f"SELECT {', '.join(columns)} FROM {self._versions}"
-        self._shown: set[Piece] = set()
+        self._entered: Set[Piece] = set()
         comment = f"COMMENT {_literal(self._about)}"
         if not self._exists(self._versions):
             layout = _table_layout(spec, columns, path)
@@ -63,24 +63,27 @@ class CatalogView:
         if not self._exists(self._name):
             spark.sql(f"CREATE VIEW {self._name} {comment} AS {self._select} WHERE false")
 
-    def show(self, pieces: Iterable[Piece]) -> None:
-        """Switch the view to these pieces."""
-        pieces = set(pieces)
-        if pieces <= self._shown:
+    def show(self, stored: Set[Piece], superseded: Set[Piece]) -> None:
+        """Switch the view to the ``stored`` pieces other than the ``superseded`` ones.
+
+        It names the latter, which are soon deleted, so it does not grow with the table.
+        """
+        added = " ".join(map(self._partition_clause, stored - self._entered))
+        if not added:
             return
-        added = " ".join(map(self._partition_clause, pieces - self._shown))
         self._spark.sql(f"ALTER TABLE {self._versions} ADD IF NOT EXISTS {added}")
-        value = self._partition.name if self._partition else "''"
-        listed = ", ".join(_literal(f"{piece.version}/{piece.value}") for piece in sorted(pieces))
-        is_current = f"concat(version, '/', {value}) IN ({listed})"
+        is_current = f"version <= {max(stored).version}"
+        if superseded:
+            value = self._partition.name if self._partition else "''"
+            hidden = ", ".join(_literal(f"{old.version}/{old.value}") for old in superseded)
+            is_current += f" AND concat(version, '/', {value}) NOT IN ({hidden})"
         self._spark.sql(f"ALTER VIEW {self._name} AS {self._select} WHERE {is_current}")
-        self._shown = pieces
+        self._entered = stored
 
-    def forget(self, version: int) -> None:
-        """Take a superseded version out of the catalog; its files are not touched."""
-        self._spark.sql(
-            f"ALTER TABLE {self._versions} DROP IF EXISTS PARTITION (version = {version:d})"
-        )
+    def forget(self, piece: Piece) -> None:
+        """Take a superseded piece out of the catalog; its files are not touched."""
+        clause = self._partition_clause(piece)
+        self._spark.sql(f"ALTER TABLE {self._versions} DROP IF EXISTS {clause}")
 
     def _exists(self, name: str) -> bool:
         if not self._spark.catalog.tableExists(name):

@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.operators.keyed import greatest_per, thin_copies
 from trackside.operators.ordered import in_order, total_before
 from trackside.rail.visits import LATE_S, measured, with_times
 from trackside.scratch import cached
-from trackside.sources.layout import TableSpec
+from trackside.sources.layout import Partition, TableSpec
 from trackside.sources.workspace import Workspace
-from trackside.streaming.job import (
-    BY_BATCH,
-    StreamJob,
-    allow_lateness,
-    append_job,
-    each_batch,
-    snapshot_job,
-)
+from trackside.streaming.job import StreamJob, allow_lateness, append_job, each_batch, snapshot_job
 
 # An alert clears only below this delay, so that a train hovering at the limit raises just one.
 RECOVERED_S = 120
 
-ALERT_LOG = TableSpec(
-    "delay_alert_log",
-    """batch_no int, journey_ref string, opened_at timestamp, closed_at timestamp,
-    peak_delay_s bigint, n_readings bigint, last_reading_at timestamp, is_final boolean""",
-    partition=BY_BATCH,
+# Final alerts lie under the number of the batch that settled them, all others under _CARRIED.
+_CARRIED = 0
+ALERTS = TableSpec(
+    "delay_alerts",
+    """journey_ref string, opened_at timestamp, closed_at timestamp, peak_delay_s bigint,
+    n_readings bigint, last_reading_at timestamp, batch_no int, is_final boolean""",
+    partition=Partition("settled_by", "int", f"IF(is_final, batch_no, {_CARRIED})"),
 )
 SESSIONS = TableSpec(
     "journey_sessions",
@@ -68,36 +63,44 @@ def _as_readings(alerts: DataFrame) -> DataFrame:
     )
 
 
-def delay_alerts(visits: DataFrame, out: Workspace) -> StreamJob:
+def _is_final(readings: DataFrame, memory_s: int | None) -> Column:
+    """An alert closed by the very newest poll is not final: the rest of that poll may reopen it."""
+    newest = readings.select(F.max("ingest_ts")).scalar()
+    is_final = F.col("closed_at") < newest
+    if memory_s is not None:
+        is_final |= F.timestamp_add("SECOND", F.lit(memory_s), "last_reading_at") < newest
+    return F.coalesce(is_final, F.lit(False))
+
+
+def delay_alerts(visits: DataFrame, out: Workspace, memory_s: int | None = None) -> StreamJob:
     """Open an alert when a train becomes late and close it when it recovers; visits in time order.
 
-    A reading is a journey's greatest delay in one poll. Each batch logs the alerts that it closed
-    and all that are still open. The next batch starts from the latter, so the log is the state,
-    and its size per batch follows the open alerts and not the journeys. An alert closed by the very
-    newest poll is carried on as well, since the rest of that poll may yet keep it open.
+    A reading is a journey's greatest delay in one poll. Each batch starts from the published alerts
+    that are not final, so the state follows the open alerts and not the journeys. With
+    ``memory_s``, the alert of a train not heard of for that long is left unclosed for good.
     """
-    log = out.table(ALERT_LOG)
+    table = out.table(ALERTS)
+
+    def is_applied(batch_no: int) -> bool:
+        written = table.read([_CARRIED, batch_no]).where(F.col("batch_no") == batch_no)
+        return table.version() > 0 and not written.isEmpty()
 
     def advance(batch: DataFrame, batch_no: int) -> None:
-        carried = _as_readings(log.read([batch_no - 1]).where("NOT is_final"))
+        if is_applied(batch_no):
+            return
+        carried = _as_readings(table.read([_CARRIED]))
         readings = greatest_per(carried.unionByName(batch), ["journey_ref", "ingest_ts"])
         with cached(readings):
-            newest = readings.select(F.max("ingest_ts")).scalar()
-            is_final = F.coalesce(F.col("closed_at") < newest, F.lit(False))
-            log.replace_partitions(
-                _alerts(readings).withColumns({"batch_no": F.lit(batch_no), "is_final": is_final})
-            )
-
-    def current() -> DataFrame:
-        logged = log.read()
-        is_last = F.col("batch_no") == logged.select(F.max("batch_no")).scalar()
-        latest = logged.where(F.col("is_final") | is_last)
-        return latest.drop("batch_no", "last_reading_at", "is_final")
+            marks = {"batch_no": F.lit(batch_no), "is_final": _is_final(readings, memory_s)}
+            table.replace_partitions(_alerts(readings).withColumns(marks), also=[_CARRIED])
+
+    def published() -> DataFrame:
+        return table.read().drop("last_reading_at", "batch_no", "is_final")
 
     delays = measured(visits.where("journey_ref IS NOT NULL")).selectExpr(
         "journey_ref", "ingest_ts", "delay_s", "1L AS weight"
     )
-    return StreamJob(log.spec.name, out, each_batch(delays, advance), current)
+    return StreamJob(table.spec.name, out, each_batch(delays, advance), published)
 
 
 def sessions(
@@ -120,6 +123,7 @@ def sessions(
             F.count("*").alias("n_visits"),
             F.max("delay_s").alias("max_delay_s"),
         )
+        .drop("session_window")
     )
     # Each task joins its own visits into sessions first, so a busy journey is shuffled as a few.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}

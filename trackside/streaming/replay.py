@@ -35,7 +35,7 @@ class Replay:
         waiting = f"{self._folder.path}/waiting"
         if not self._folder.find("inbox"):
             rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
-            for empty in set(expected) - set(self._waiting()):
+            for empty in set(expected) - set(self._batches_in("waiting")):
                 rows.limit(0).write.parquet(f"{waiting}/batch={empty}")
             self._folder.create("inbox")
         reader = out.spark.readStream.schema(rows.schema)
@@ -57,12 +57,14 @@ class Replay:
         ranges = rows.repartitionByRange(n_batches * cores, "ingest_ts", F.xxhash64(*rows.columns))
         return cls(ranges, out, F.floor(F.spark_partition_id() / cores))
 
-    def _waiting(self) -> list[int]:
-        return sorted(int(path.partition("=")[2]) for path in self._folder.find("waiting/batch=*"))
+    def _batches_in(self, folder: str) -> list[int]:
+        paths = self._folder.find(f"{folder}/batch=*")
+        return sorted(int(path.partition("=")[2]) for path in paths)
 
     def deliveries(self) -> Iterator[int]:
-        """Deliver the next batch at each step."""
-        for batch in self._waiting():
+        """Deliver the next batch at each step. After a break, the first step is the last again."""
+        yield from self._batches_in("inbox")[-1:]
+        for batch in self._batches_in("waiting"):
             self._folder.move(f"waiting/batch={batch}", f"inbox/batch={batch}")
             yield batch
 
@@ -70,7 +72,6 @@ class Replay:
         """Run ``job`` on each batch in turn, and return what it has published at the end."""
         query = job.every(0).start()
         try:
-            query.processAllAvailable()
             for _ in self.deliveries():
                 query.processAllAvailable()
         finally:
