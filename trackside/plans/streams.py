@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackside.plans.moments import ARRIVAL_CUTS
 from trackside.rail import dashboards, polling
 from trackside.rail.waits import BY_DAY
-from trackside.sources.inputs import Inputs, batch_budget
+from trackside.sources.inputs import Inputs
 from trackside.sources.topics import FolderTopic
 from trackside.sources.workspace import Workspace
 from trackside.streaming import journeys, passages, predictions, reports, waits
@@ -38,9 +38,9 @@ def _in_time_order(
     A table that fits one batch is in order as it is, so it is streamed where it lies.
     """
     inputs = Inputs(out.spark, data_dir)
-    n_batches = n_batches or math.ceil(inputs.n_bytes(table) / batch_budget(out.spark))
+    n_batches = n_batches or math.ceil(inputs.n_bytes(table) / inputs.batch_bytes(table))
     if n_batches <= 1:
-        return build(inputs.spread(inputs.stream(table, bounded=False), table), out).drain().read()
+        return build(inputs.spread(inputs.stream(table), table), out).drain().read()
     replay = Replay.by_ingest_time(inputs.read(table), out, n_batches)
     return replay.through(build(replay.stream, out))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackside.files import Folder
@@ -25,21 +27,24 @@ SCHEMAS = {
 }
 _HOLD_JSON = ("envelopes", "stop_responses")
 
-# Spark does not cut a scan finer than this, however much the bytes unpack to.
+# By default Spark does not cut a scan finer than this, however much the bytes unpack to.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # A micro-batch takes about one full split per core, whatever the backlog.
 _BATCH_BYTES_PER_CORE = 128 << 20
+# Each batch of a stored table may rewrite all that a job has published, so there are only a few.
+_BATCHES_PER_TABLE = 8
 
 
-def batch_budget(spark: SparkSession) -> int:
-    """The stored bytes that one micro-batch should take on this cluster."""
+def _batch_budget(spark: SparkSession) -> int:
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, bounded: bool = True) -> DataFrame:
-    """The Parquet files under ``path`` as a stream, by default in batches of ``batch_budget``."""
-    limit = {"maxBytesPerTrigger": batch_budget(spark)} if bounded else {}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(path)
+def stream_files(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files under ``path`` as a stream, in micro-batches of bounded size."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", batch_bytes or _batch_budget(spark)).parquet(path)
 
 
 class Inputs:
@@ -53,11 +58,15 @@ class Inputs:
         """A table with its declared schema."""
         return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._data_dir}/{name}.parquet")
 
-    def stream(self, name: str, bounded: bool = True) -> DataFrame:
-        """A table as a stream, in no particular order; unless ``bounded``, in a single batch."""
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream, in no particular order."""
         # The braces make the path a pattern; only then may a stream source be a single file.
         pattern = f"{self._data_dir}/{{{name}.parquet}}"
-        return stream_files(self._spark, pattern, SCHEMAS[name], bounded)
+        return stream_files(self._spark, pattern, SCHEMAS[name], self.batch_bytes(name))
+
+    def batch_bytes(self, name: str) -> int:
+        """How much of a table goes into one batch when it is streamed."""
+        return max(_batch_budget(self._spark), math.ceil(self.n_bytes(name) / _BATCHES_PER_TABLE))
 
     def n_bytes(self, name: str) -> int:
         """A table's stored size."""

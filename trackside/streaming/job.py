@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trackside.files import Folder
 from trackside.session import scoped_settings
 from trackside.sources.layout import Partition
 from trackside.sources.tables import PublishedTable
@@ -27,6 +28,13 @@ _ROCKSDB = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# On a mounted disk, Spark's default checkpoint manager starts several shell processes per file.
+# This one renames just as atomically there. Other file systems keep the default.
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 # No extra micro-batch when only the watermark has moved: state is then released with the next data.
 ONLY_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -59,10 +67,11 @@ class StreamJob:
             writer = self.writer.trigger(availableNow=True)
         else:
             writer = self.writer.trigger(processingTime=f"{self.interval_s} seconds")
-        with _starting, scoped_settings(spark, {**_state_settings(spark), **self.settings}):
+        checkpoint = Folder(spark, self.out.path(f"checkpoints/{self.name}")).path
+        settings = {**_storage_settings(spark, checkpoint), **self.settings}
+        with _starting, scoped_settings(spark, settings):
             return writer.start(
-                queryName=self.out.public_name(self.name),
-                checkpointLocation=self.out.path(f"checkpoints/{self.name}"),
+                queryName=self.out.public_name(self.name), checkpointLocation=checkpoint
             )
 
     def run(self, until_caught_up: bool = False) -> None:
@@ -79,8 +88,11 @@ class StreamJob:
         return self
 
 
-def _state_settings(spark: SparkSession) -> Mapping[str, str]:
-    return {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB
+def _storage_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_ROCKSDB)
+    if checkpoint.startswith("file:") and not spark.conf.get(_FILE_MANAGER, None):
+        settings[_FILE_MANAGER] = _PLAIN_RENAMES
+    return settings
 
 
 def allow_lateness(stream: DataFrame, lateness_s: int | None, time: str = "ingest_ts") -> DataFrame:
