@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import T0_S, ask_duckdb, assert_same_rows, at, rows_of, visit, visits_frame
 from trackside.models import final_delay, late_arrival, station_wait, stop_profiles
+from trackside.plans.learning import predict_final_delay
 from trackside.plans.moments import TRAINING_END
 from trackside.sources.inputs import Inputs
 
@@ -71,6 +72,14 @@ def test_stops_are_in_the_cluster_with_the_nearest_mean(data_dir, result):
     assert (distances.argmin(axis=1) == found.cluster_id).mean() >= 0.95
 
 
+def test_a_saved_model_scores_again_without_training(spark, odd_dir, tmp_path):
+    first = predict_final_delay(spark, odd_dir, str(tmp_path))
+    (saved,) = tmp_path.glob("models/final_delay/*")
+    again = predict_final_delay(spark, odd_dir, str(tmp_path), saved_model=str(saved))
+    assert_same_rows(again, first)
+    assert list(tmp_path.glob("models/final_delay/*")) == [saved]
+
+
 def test_a_forecast_uses_nothing_from_its_own_hour_or_later(spark, odd_dir):
     visits = Inputs(spark, odd_dir).visits()
     is_later = F.col("ingest_ts") >= at(0)

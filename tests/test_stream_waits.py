@@ -51,6 +51,16 @@ def test_an_hour_takes_messages_until_ten_seconds_after_its_end(inbox, out):
     assert rows_of(job.read(), "window_start", "delay_s") == [(HOUR_16, 20), (HOUR_17, 3)]
 
 
+def test_rows_dropped_as_late_are_logged(inbox, out, caplog):
+    job = waits.counting_upserts(inbox.stream, out, lateness_s=60)
+    inbox.put(delayed(3660, 1))
+    job.drain()
+    inbox.put(delayed(0, 10))
+    assert rows_of(job.drain().read(), "window_start") == [(HOUR_17,)]
+    (warning,) = (record.getMessage() for record in caplog.records if record.levelname == "WARNING")
+    assert "batch 2" in warning and "dropped 1 as late" in warning
+
+
 def test_a_batch_repeated_after_a_crash_counts_once(inbox, out, crash_after_writing):
     job = waits.counting_upserts(inbox.stream, out)
     twice = delayed(0, 10)

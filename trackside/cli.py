@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
@@ -42,7 +43,8 @@ _JOB_OPTIONS = {
     "n_batches": {"type": int, "help": "batches to cut the table into (default: by its size)"},
     "stop_at": {**_MOMENT, "help": "arrival time at which the job is stopped and restarted"},
     "training_end": {**_MOMENT, "help": "train on what came before, score what came after"},
-    "days": {"type": date.fromisoformat, "nargs": "+", "help": "UTC dates to rebuild"},
+    "saved_model": {"help": "score with the model in this folder instead of training one"},
+    "days": {"type": date.fromisoformat, "nargs": "+", "help": "UTC dates (default: all)"},
     "allowances_s": {"type": int, "nargs": "+", "help": "watermark delays to try"},
     "step_s": {"type": int, "help": "seconds between two reports"},
     "template": {"help": "name of the template to compare with"},
@@ -236,4 +238,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("trackside").setLevel(logging.INFO)
     args.command(spark or build_session(), args)

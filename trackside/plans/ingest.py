@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.rail import messages, polling
-from trackside.rail.visits import CALL_KEY, with_times
+from trackside.rail.visits import CALL_KEY, sent_on, with_times
 from trackside.sources.archive import DailyArchive
 from trackside.sources.inputs import Inputs
 from trackside.sources.templates import template_fields
@@ -51,10 +54,14 @@ def monitored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_visit_details(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Load the messages into a typed visit table by day; loading them again adds nothing."""
-    details = messages.visit_details(Inputs(spark, data_dir).messages())
+    stored = Inputs(spark, data_dir).messages()
+    details = messages.visit_details(stored if days is None else sent_on(stored, days))
     path = Workspace(spark, output_dir).path("visit_details")
     archive = DailyArchive(spark, path, details.schema.toDDL(), messages.VISIT_DETAIL_KEY)
     archive.add(details)

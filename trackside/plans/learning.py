@@ -16,16 +16,22 @@ from trackside.sources.inputs import Inputs
 from trackside.sources.workspace import Workspace
 
 
-def _backtest(
-    task: ModuleType, visits: DataFrame, output_dir: str | None, training_end: datetime
+def _scored(
+    task: ModuleType,
+    visits: DataFrame,
+    output_dir: str | None,
+    training_end: datetime,
+    saved_model: str | None,
 ) -> DataFrame:
-    """Run a model module's three steps. The saved model scores, not the one in memory."""
-    examples = materialize(task.examples_of(visits))
-    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    name = task.__name__.rpartition(".")[2]
-    path = Workspace(visits.sparkSession, output_dir).path(f"models/{name}/{run}")
-    task.train(examples, training_end).save(path)
-    return task.score(PipelineModel.load(path), examples, training_end)
+    """Score with a ``saved_model`` of a model module. Without one, train and save one first."""
+    examples = task.examples_of(visits)
+    if saved_model is None:
+        examples = materialize(examples)
+        name = task.__name__.rpartition(".")[2]
+        run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        saved_model = Workspace(visits.sparkSession, output_dir).path(f"models/{name}/{run}")
+        task.train(examples, training_end).save(saved_model)
+    return task.score(PipelineModel.load(saved_model), examples, training_end)
 
 
 def predict_final_delay(
@@ -33,9 +39,11 @@ def predict_final_delay(
     data_dir: str,
     output_dir: str | None = None,
     training_end: datetime = TRAINING_END,
+    saved_model: str | None = None,
 ) -> DataFrame:
     """The source's first live prediction of each departure delay, corrected by a model."""
-    return _backtest(final_delay, Inputs(spark, data_dir).visits(), output_dir, training_end)
+    visits = Inputs(spark, data_dir).visits()
+    return _scored(final_delay, visits, output_dir, training_end, saved_model)
 
 
 def predict_late_arrival(
@@ -43,9 +51,11 @@ def predict_late_arrival(
     data_dir: str,
     output_dir: str | None = None,
     training_end: datetime = TRAINING_END,
+    saved_model: str | None = None,
 ) -> DataFrame:
     """The chance, as each train sets out, that it reaches its last stop five minutes late."""
-    return _backtest(late_arrival, Inputs(spark, data_dir).visits(), output_dir, training_end)
+    visits = Inputs(spark, data_dir).visits()
+    return _scored(late_arrival, visits, output_dir, training_end, saved_model)
 
 
 def forecast_station_wait(
@@ -53,9 +63,11 @@ def forecast_station_wait(
     data_dir: str,
     output_dir: str | None = None,
     training_end: datetime = TRAINING_END,
+    saved_model: str | None = None,
 ) -> DataFrame:
     """Each station's mean delay on the dashboard, forecast one hour ahead."""
-    return _backtest(station_wait, Inputs(spark, data_dir).visits(), output_dir, training_end)
+    visits = Inputs(spark, data_dir).visits()
+    return _scored(station_wait, visits, output_dir, training_end, saved_model)
 
 
 def cluster_stop_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

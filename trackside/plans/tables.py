@@ -8,11 +8,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.functions.times import DAY_S, as_utc
+from trackside.functions.times import as_utc
 from trackside.plans.moments import ARRIVAL_CUTS, REPORT_TIME
 from trackside.rail import legacy, passages, waits
 from trackside.rail.messages import visit_rows
-from trackside.rail.visits import FINAL_CALLS, compact_calls, sent_within
+from trackside.rail.visits import FINAL_CALLS, compact_calls, sent_on
 from trackside.sources.inputs import Inputs
 from trackside.sources.workspace import Workspace
 
@@ -28,8 +28,7 @@ def backfill_hourly_wait(
     table = Workspace(spark, output_dir).table(waits.WAITS)
     if days is None:
         return table.publish(waits.hourly_waits(visits))
-    visits = sent_within(visits, [datetime(d.year, d.month, d.day) for d in days], DAY_S)
-    table.replace_partitions(waits.hourly_waits(visits), also=days)
+    table.replace_partitions(waits.hourly_waits(sent_on(visits, days)), also=days)
     return table.read()
 
 

@@ -7,12 +7,12 @@ stop, so the last that is known of it. A *leg* leads from one call of a journey
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.times import HOUR_S, as_utc, feed_seconds, floor_to
+from trackside.functions.times import DAY_S, HOUR_S, as_utc, feed_seconds, floor_to
 from trackside.operators.keyed import first_per, keep_parsed
 from trackside.operators.ordered import OrderedGroups, in_order, previous
 from trackside.sources.layout import TableSpec
@@ -75,6 +75,11 @@ def sent_within(visits: DataFrame, starts: Sequence[datetime], length_s: int) ->
     return visits.where(within)
 
 
+def sent_on(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The visits or messages sent on some UTC days."""
+    return sent_within(rows, [datetime(day.year, day.month, day.day) for day in days], DAY_S)
+
+
 def ingest_hour() -> Column:
     """The start of the UTC hour in which a row was sent, in epoch seconds."""
     return floor_to(F.unix_seconds("ingest_ts"), HOUR_S)

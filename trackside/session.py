@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small cached batch is written as a few files, not as one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The feed packs tightly, so even a small file is worth splitting between tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every column expression slows plan building severalfold.

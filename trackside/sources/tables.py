@@ -12,6 +12,7 @@ A table has one writer at a time and any number of readers.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Sequence
 from datetime import datetime
@@ -29,6 +30,8 @@ from trackside.sources.views import CatalogView, Piece
 # How long a superseded version stays for the readers that had already started on it.
 READER_GRACE_S = 3600
 
+_log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """A published table as its readers use it. This changes neither files nor the catalog."""
@@ -167,6 +170,7 @@ class PublishedTable(StoredTable):
         )
         self._own_versions.add(version)
         self._release_own(self._switch_view())
+        _log.info("%s: published version %d in %s", self.name, version, self._folder.path)
 
     def _switch_view(self) -> set[Piece]:
         """Show the current pieces in the catalog; returns the superseded ones."""

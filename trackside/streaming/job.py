@@ -15,6 +15,7 @@ from trackside.session import scoped_settings
 from trackside.sources.layout import Partition
 from trackside.sources.tables import PublishedTable
 from trackside.sources.workspace import Workspace
+from trackside.streaming.progress import ProgressLog
 
 # For tables that gain one partition per micro-batch, which a repeated batch simply replaces.
 BY_BATCH = Partition("batch_no", "int", "batch_no")
@@ -38,6 +39,8 @@ _PLAIN_RENAMES = (
 # No extra micro-batch when only the watermark has moved: state is then released with the next data.
 ONLY_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+_LOG_EVERY_S = 60
+
 # A query copies the session's settings as it starts, so only one may be starting at a time.
 _starting = threading.Lock()
 
@@ -77,8 +80,11 @@ class StreamJob:
     def run(self, until_caught_up: bool = False) -> None:
         """``start``, and wait until the query ends. Its failure is raised."""
         query = self.start(until_caught_up)
+        progress = ProgressLog(query)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_LOG_EVERY_S):
+                progress.update()
+            progress.update()
         finally:
             query.stop()
 

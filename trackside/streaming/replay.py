@@ -18,6 +18,7 @@ from trackside.files import Folder
 from trackside.functions.times import as_utc
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import StreamJob
+from trackside.streaming.progress import ProgressLog
 
 
 class Replay:
@@ -71,9 +72,11 @@ class Replay:
     def through(self, job: StreamJob) -> DataFrame:
         """Run ``job`` on each batch in turn, and return what it has published at the end."""
         query = job.every(0).start()
+        progress = ProgressLog(query)
         try:
             for _ in self.deliveries():
                 query.processAllAvailable()
+                progress.update()
         finally:
             query.stop()
         return job.read()
