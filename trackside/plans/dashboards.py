@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackside.functions.times import HOUR_S, MINUTE_S, as_utc
 from trackside.plans.moments import EVENING_HOURS, PEAK_HOUR, REPORT_TIME
@@ -60,6 +61,12 @@ def station_hour_matrix(
     return dashboards.station_matrix(waits, {hour.strftime(name): hour for hour in hours})
 
 
+def station_wait_by_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delay per station by the hour in which trains were due, not that of the message."""
+    due = F.timestamp_seconds("aimed_departure_s")
+    return dashboards.station_means(hourly_waits(Inputs(spark, data_dir).visits(), time=due))
+
+
 def worst_stations_per_hour(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The stations with the greatest mean delay in each hour."""
     return dashboards.worst_stations(hourly_waits(Inputs(spark, data_dir).visits()), n)

@@ -37,12 +37,13 @@ def window_bound(bound: str) -> Column:
     return utc_text(F.unix_seconds(f"window.{bound}")).alias(f"window_{bound}")
 
 
-def hourly_waits(visits: DataFrame, *extra: Column) -> DataFrame:
+def hourly_waits(visits: DataFrame, *extra: Column, time: Column | str = "ingest_ts") -> DataFrame:
     """The wait rows of a batch or stream of visits, with any ``extra`` aggregates.
 
     A group without a delay stays, with null: the train was seen, but nothing was predicted.
+    Visits are put into hours by ``time``, and left out if it is null.
     """
-    grouped = with_times(visits).groupBy(F.window("ingest_ts", "1 hour"), *_SIGHTED)
+    grouped = with_times(visits).groupBy(F.window(time, "1 hour"), *_SIGHTED)
     waits = grouped.agg(F.max("delay_s").alias("delay_s"), *extra)
     return waits.select(window_bound("start"), window_bound("end"), "*").drop("window")
 

@@ -54,7 +54,9 @@ class CatalogView:
         self._about = f"Published from {path}"
         self._name = f"`{spark.catalog.currentDatabase()}`.{name}"
         self._versions = f"{self._name}_versions"
-        self._select = f"SELECT {', '.join(columns)} FROM {self._versions}"
+        # The partition column is shown even if not declared, since a filter on it skips folders.
+        shown = dict.fromkeys([*columns, spec.partition.name] if spec.partition else columns)
+        self._select = f"SELECT {', '.join(shown)} FROM {self._versions}"
         self._entered: Set[Piece] = set()
         comment = f"COMMENT {_literal(self._about)}"
         if not self._exists(self._versions):
