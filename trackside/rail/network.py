@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 from trackside.functions.times import epoch_second
 from trackside.operators.graph import connected_components, least_labels, page_rank
 from trackside.operators.keyed import lookup
-from trackside.rail.visits import calls_of, is_cancelled, legs_of
+from trackside.rail.visits import CALL_KEY, calls_of, is_cancelled, legs_of
 from trackside.scratch import materialize
 
 _AS_EDGE = ("from_stop AS source", "to_stop AS target")
 
 
 def components(visits: DataFrame) -> DataFrame:
-    """Each stop with the least stop that trains connect it to, and the size of that network."""
-    edges = legs_of(calls_of(visits), visits).selectExpr(
-        "coalesce(from_stop, to_stop) AS source", "to_stop AS target"
-    )
+    """Each stop with the least stop that trains connect it to, and the size of that network.
+
+    A journey's legs connect all its stops. So do edges from each of them to the least, and those
+    need no sorting and make far shorter paths.
+    """
+    calls = calls_of(visits).where("call_order IS NOT NULL").select(*CALL_KEY)
+    least = calls.groupBy("journey_ref").agg(F.min("stop_ref").alias("target"))
+    edges = lookup(calls, least, ["journey_ref"]).selectExpr("stop_ref AS source", "target")
     stops = connected_components(edges).withColumnRenamed("node", "stop_ref")
     sizes = stops.groupBy("component").agg(F.count("*").alias("n_stops"))
     return lookup(stops, sizes, ["component"])

@@ -71,8 +71,10 @@ class StreamJob:
         else:
             writer = self.writer.trigger(processingTime=f"{self.interval_s} seconds")
         checkpoint = Folder(spark, self.out.path(f"checkpoints/{self.name}")).path
-        settings = {**_storage_settings(spark, checkpoint), **self.settings}
-        with _starting, scoped_settings(spark, settings):
+        with (
+            _starting,
+            scoped_settings(spark, {**_storage_settings(spark, checkpoint), **self.settings}),
+        ):
             return writer.start(
                 queryName=self.out.public_name(self.name), checkpointLocation=checkpoint
             )
