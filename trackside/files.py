@@ -29,6 +29,14 @@ class Folder:
         """Make a folder, with its parents, unless it is there."""
         self._fs.mkdirs(self._at(relative))
 
+    def write(self, relative: str, content: bytes = b"") -> None:
+        """Make a small file, which must not exist yet."""
+        stream = self._fs.create(self._at(relative), False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Rename one entry to another."""
         if not self._fs.rename(self._at(source), self._at(target)):
