@@ -7,17 +7,66 @@ such as token ids, are reported as digests by which two runs can be compared.
 from __future__ import annotations
 
 import os
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.llm import bpe, neighbours, packing, sharding, simhash, top_k
+from trackside.llm import (
+    bpe,
+    language_model,
+    licences,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    top_k,
+    toxicity,
+)
+from trackside.llm.licence_templates import FAMILY_NAMES
 
 N_SHARDS = 24
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+# From this score on, a document counts as toxic, or as good.
+THRESHOLD = 0.3
+
+# The result of top_inner_products by brute force, for DuckDB.
+TOP_INNER_PRODUCTS_SQL = """
+    WITH quantized AS (
+        SELECT vec_id, [floor(256 * CAST(x AS DOUBLE)) FOR x IN embedding] AS v
+        FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ), scored AS (
+        SELECT q.vec_id AS query_id, c.vec_id, CAST(list_dot_product(q.v, c.v) AS BIGINT) AS score
+        FROM quantized AS q JOIN quantized AS c ON q.vec_id <> c.vec_id AND len(q.v) = len(c.v)
+        WHERE q.vec_id % 50 = 0
+    )
+    SELECT query_id,
+        CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank,
+        vec_id, score
+    FROM scored
+    QUALIFY rank <= 5"""
+
+
+class Fold(NamedTuple):
+    """The documents kept out of training: those whose id's checksum leaves this remainder."""
+
+    n_folds: int
+    remainder: int
+
+    def held_out(self) -> Column:
+        """Whether a row's ``doc_id`` is in the fold; a null id is not."""
+        checksum = F.crc32(F.col("doc_id").cast("string"))
+        return (checksum % self.n_folds).eqNullSafe(self.remainder).alias("held_out")
+
+
+QUALITY_FOLD = Fold(5, 0)
+LANGUAGE_FOLD = Fold(5, 1)
+TOXICITY_FOLD = Fold(4, 2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,6 +117,70 @@ def packed_sequences(
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def _training_set(
+    spark: SparkSession, data_dir: str, label: str, fold: Fold
+) -> tuple[DataFrame, DataFrame]:
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
+    return read_table(spark, data_dir, "documents"), labels.where(~fold.held_out())
+
+
+def _predictions(docs: DataFrame, score: Column, fold: Fold) -> DataFrame:
+    scored = docs.select("doc_id", fold.held_out(), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def learned_quality(docs: DataFrame, data_dir: str) -> Column:
+    """The quality score of ``docs``, by a model of the data folder's labelled documents.
+
+    The only metadata is a text's size class: language and source must not decide what is good.
+    """
+    metadata = [F.expr("floor(log(4, 1 + zeroifnull(octet_length(text))))")]
+    training = _training_set(docs.sparkSession, data_dir, "quality", QUALITY_FOLD)
+    return quality.quality_score(docs, quality.fit_quality(*training, metadata), metadata)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(docs, learned_quality(docs, data_dir), QUALITY_FOLD)
+
+
+def learned_toxicity(docs: DataFrame, data_dir: str) -> Column:
+    """The toxicity score of ``docs``, by a model of the data folder's labelled documents."""
+    training = _training_set(docs.sparkSession, data_dir, "toxic", TOXICITY_FOLD)
+    return toxicity.toxicity_score(docs, toxicity.fit_toxicity(*training))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from three quarters of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(docs, learned_toxicity(docs, data_dir), TOXICITY_FOLD)
+
+
+def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licences; the base columns tell where a family of licences is named."""
+    scanned = licences.scan_licences(read_table(spark, data_dir, "documents"))
+    names = F.filter("matches", lambda match: match["template"] < len(FAMILY_NAMES))
+    return scanned.withColumn("names", names).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(names)) AS n_base",
+        "array_min(names.start) AS first_word",
+        "array_max(names.start) AS last_word",
+        "array_join(sort_array(array_distinct(names.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(matches.label)), ',') AS labels",
+        "zeroifnull(array_max(matches.score)) AS score",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a byte model of four fifths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), LANGUAGE_FOLD.held_out()
+    model = language_model.fit_language_model(docs.where(~held_out))
+    scored = language_model.score_texts(docs, model)
+    return scored.select("doc_id", held_out, *scored.columns[1:])
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hex, and the smallest id among its near copies."""
     docs = read_table(spark, data_dir, "documents")
