@@ -140,6 +140,7 @@ def nearest_neighbours(
         raise ValueError("recall must be above 0 and at most 1")
     queries, candidates = _directed_vectors(queries), _directed_vectors(candidates)
     tables = _design_tables(candidates, n_tables, bucket_rows)
+    queries = queries.where(F.size("embedding") <= tables.n_dimensions)
     sample = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(sample_queries))
     n_probes = _probes_needed(tables, _true_pairs(sample, candidates, k, tile_rows), recall)
     probes, index = _entries(queries, tables, n_probes), _entries(candidates, tables)
