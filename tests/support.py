@@ -157,10 +157,10 @@ class Inbox:
         self.path.mkdir()
         self.stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(self.path))
 
-    def put(self, *rows: dict) -> None:
+    def put(self, *rows: dict) -> Path:
         hidden = self.path / "_writing"
         pq.write_table(arrow_table(self._table, list(rows)), hidden)
-        hidden.rename(self.path / f"{next(_ids)}.parquet")
+        return hidden.rename(self.path / f"{next(_ids)}.parquet")
 
 
 def state_rows_after(job: StreamJob) -> int:

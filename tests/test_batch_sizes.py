@@ -1,14 +1,19 @@
-"""Jobs that count every row give the same result when it comes in several unordered batches."""
+"""Streaming jobs give the same result however their input is cut into files and batches."""
 
 from __future__ import annotations
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_data import odd_tables
-from tests.support import arrow_table, ask_duckdb, assert_same_rows
+from tests.support import Inbox, arrow_table, ask_duckdb, assert_same_rows, rows_of, visit
 from trackside.plans import sql
+from trackside.plans.catalog import JOBS
 from trackside.sources import inputs
+from trackside.streaming.job import append_job
 
 N_FILES = 3
 IN_ANY_ORDER = [
@@ -20,6 +25,12 @@ IN_ANY_ORDER = [
     "stream_sliding_line_delay",
     "stream_station_hour_means",
 ]
+IN_TIME_ORDER = [
+    "stream_active_passages",
+    "stream_closed_hours",
+    "stream_delay_alerts",
+    "stream_prediction_outcomes",
+]
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +54,23 @@ def test_a_table_over_the_budget_comes_in_several_batches(spark, split_dir, out)
     assert len(query.recentProgress) == N_FILES
 
 
-@pytest.mark.parametrize("job", IN_ANY_ORDER)
+@pytest.mark.parametrize("job", IN_ANY_ORDER + IN_TIME_ORDER)
 @pytest.mark.parametrize("folder", ["split_dir"])
 def test_job_agrees_with_its_statement(job, odd_dir, result):
     assert_same_rows(result, ask_duckdb(odd_dir, sql.query(job)))
+
+
+@pytest.mark.parametrize("job", IN_TIME_ORDER)
+def test_a_single_batch_may_exceed_the_budget(spark, job, split_dir, odd_dir):
+    assert_same_rows(JOBS[job](spark, split_dir, n_batches=1), ask_duckdb(odd_dir, sql.query(job)))
+
+
+def test_a_month_old_file_is_read_after_a_restart(spark, tmp_path, out):
+    inbox = Inbox(spark, tmp_path, "stop_visits")
+    stream = inputs.stream_files(spark, str(inbox.path), inputs.SCHEMAS["stop_visits"])
+    job = append_job("copy", stream, out)
+    inbox.put(visit("fresh"))
+    job.drain()
+    month_ago = time.time() - 30 * 86400
+    os.utime(inbox.put(visit("restored")), (month_ago, month_ago))
+    assert rows_of(job.drain().read(), "journey_ref") == [("fresh",), ("restored",)]

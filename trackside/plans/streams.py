@@ -7,7 +7,6 @@ these runs divide their tables by day, where a live run would divide them by hou
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -33,15 +32,9 @@ def _in_time_order(
     table: str,
     n_batches: int | None,
 ) -> DataFrame:
-    """Run a job over a table in ``ingest_ts`` order, by default in batches that suit the cluster.
-
-    A table that fits one batch is in order as it is, so it is streamed where it lies.
-    """
+    """Run a job over a table in ``ingest_ts`` order, by default in batches that suit the cluster."""
     inputs = Inputs(out.spark, data_dir)
-    n_batches = n_batches or math.ceil(inputs.n_bytes(table) / inputs.batch_bytes(table))
-    if n_batches <= 1:
-        return build(inputs.spread(inputs.stream(table), table), out).drain().read()
-    replay = Replay.by_ingest_time(inputs.read(table), out, n_batches)
+    replay = Replay.by_ingest_time(inputs.read(table), out, n_batches or inputs.n_batches(table))
     return replay.through(build(replay.stream, out))
 
 

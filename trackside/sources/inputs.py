@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from trackside.files import Folder
 
@@ -31,20 +33,23 @@ _HOLD_JSON = ("envelopes", "stop_responses")
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # A micro-batch takes about one full split per core, whatever the backlog.
 _BATCH_BYTES_PER_CORE = 128 << 20
-# Each batch of a stored table may rewrite all that a job has published, so there are only a few.
-_BATCHES_PER_TABLE = 8
+# By default Spark silently skips a file that is a week older than the newest it has seen.
+_ANY_AGE = "1000000d"
 
 
 def _batch_budget(spark: SparkSession) -> int:
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
-) -> DataFrame:
+def file_stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that takes every file in a folder, at any depth and of any age."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+
+
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet files under ``path`` as a stream, in micro-batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.option("maxBytesPerTrigger", batch_bytes or _batch_budget(spark)).parquet(path)
+    reader = file_stream_reader(spark, schema)
+    return reader.option("maxBytesPerTrigger", _batch_budget(spark)).parquet(path)
 
 
 class Inputs:
@@ -62,11 +67,11 @@ class Inputs:
         """A table as a stream, in no particular order."""
         # The braces make the path a pattern; only then may a stream source be a single file.
         pattern = f"{self._data_dir}/{{{name}.parquet}}"
-        return stream_files(self._spark, pattern, SCHEMAS[name], self.batch_bytes(name))
+        return stream_files(self._spark, pattern, SCHEMAS[name])
 
-    def batch_bytes(self, name: str) -> int:
-        """How much of a table goes into one batch when it is streamed."""
-        return max(_batch_budget(self._spark), math.ceil(self.n_bytes(name) / _BATCHES_PER_TABLE))
+    def n_batches(self, name: str) -> int:
+        """How many micro-batches a table makes on this cluster."""
+        return max(math.ceil(self.n_bytes(name) / _batch_budget(self._spark)), 1)
 
     def n_bytes(self, name: str) -> int:
         """A table's stored size."""

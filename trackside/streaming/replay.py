@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trackside.files import Folder
 from trackside.functions.times import as_utc
+from trackside.sources.inputs import file_stream_reader
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import StreamJob
 from trackside.streaming.progress import ProgressLog
@@ -39,8 +40,7 @@ class Replay:
             for empty in set(expected) - set(self._batches_in("waiting")):
                 rows.limit(0).write.parquet(f"{waiting}/batch={empty}")
             self._folder.create("inbox")
-        reader = out.spark.readStream.schema(rows.schema)
-        self.stream = reader.parquet(self.inbox, recursiveFileLookup=True)
+        self.stream = file_stream_reader(out.spark, rows.schema).parquet(self.inbox)
 
     @classmethod
     def by_arrival(cls, rows: DataFrame, out: Workspace, cuts: Sequence[datetime]) -> Replay:
