@@ -28,7 +28,8 @@ def _insulting(seed: int) -> str:
 
 def _junk(seed: int) -> str:
     words = prose(seed, 60).split()
-    return [" | ".join(words), "!! ".join(words).upper(), " ".join(sorted(words[:4] * 15))][seed % 3]
+    kinds = " | ".join(words), "!! ".join(words).upper(), " ".join(sorted(words[:4] * 15))
+    return kinds[seed % 3]
 
 
 def _scores(spark, texts, score, classifier, *metadata) -> list[float]:
@@ -155,3 +156,9 @@ def test_the_sample_is_bounded_and_its_balance_is_undone(spark, sample_bytes, n_
     n_zeros, n_ones = np.bincount(fitted.model)
     assert n_zeros + n_ones == n_taken and max(n_zeros, n_ones) <= 20
     assert n_ones / n_zeros * math.exp(fitted.offset) == pytest.approx(1 / 9)
+
+
+def test_texts_too_long_for_the_sample_leave_the_share_of_the_labels(spark):
+    docs = documents(spark, ((n, prose(n, 50)) for n in range(4)))
+    classifier = fit_toxicity(docs, labels(spark, enumerate([0, 0, 0, 1])), sample_bytes=1000)
+    assert _scores(spark, ["a"], toxicity_score, classifier) == pytest.approx([0.25])

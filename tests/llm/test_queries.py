@@ -13,6 +13,7 @@ import corpus_pipeline
 from tests.llm.corpus import tokenizer_path
 from tests.support import assert_same_rows, rows_of
 from trackside.llm import queries
+from trackside.llm.__main__ import main
 from trackside.scratch import materialize
 
 
@@ -72,10 +73,11 @@ def test_held_out_labels_and_origins_change_no_score(spark, small_dir, tmp_path)
     assert_same_rows(changed, queries.quality_scores(spark, small_dir))
 
 
-def test_the_licence_report(spark, tmp_path):
+def test_the_licence_report_from_the_command_line(spark, tmp_path):
     texts = ["Under CC BY-NC 4.0 or the MIT License; cc_by.", "All rights reserved", None]
     pd.DataFrame({"doc_id": [1, 2, 3], "text": texts}).to_parquet(tmp_path / "documents.parquet")
-    assert rows_of(queries.licence_report(spark, str(tmp_path))) == [
+    main(["licence_report", str(tmp_path), "--save", str(tmp_path / "report")], spark)
+    assert rows_of(spark.read.parquet(str(tmp_path / "report"))) == [
         (1, 12, 3, 1, 10, "cc-by,mit", "cc-by,cc-by-nc,mit", 1.0),
         (2, 3, 0, None, None, "", "all-rights-reserved", 1.0),
         (3, 0, 0, None, None, "", "", 0.0),

@@ -75,7 +75,8 @@ def test_groups_are_the_connected_components(spark, chunk_rows):
         if (prints[i] ^ prints[j]).bit_count() <= 4:
             low, high = sorted((leader[i], leader[j]))
             leader = [low if other == high else other for other in leader]
-    stamped = spark.createDataFrame(enumerate(map(_signed, prints)), "doc_id long, fingerprint long")
+    rows = enumerate(map(_signed, prints))
+    stamped = spark.createDataFrame(rows, "doc_id long, fingerprint long")
     groups = group_fingerprints(stamped, 4, chunk_rows)
     assert rows_of(groups, "doc_id", "component_id") == list(enumerate(leader))
 

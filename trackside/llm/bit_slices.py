@@ -59,7 +59,7 @@ def _within_radius(
 def near_pairs(
     prints: np.ndarray, ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In bounded lots, all ``i < j < ends[i]`` whose fingerprints differ in at most ``radius`` bits."""
+    """In bounded lots, all ``i < j < ends[i]`` whose fingerprints lie within ``radius``."""
     planes, firsts = _planes(prints), np.arange(1, len(prints) + 1)
     n_blocks = np.where(firsts < ends, (ends - 1) // _BLOCK - firsts // _BLOCK + 1, 0)
     for some in ragged.runs(n_blocks, _COMPARISONS_AT_ONCE):

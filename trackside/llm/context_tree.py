@@ -106,7 +106,7 @@ def build_tree(counts: DataFrame, depth: int) -> DataFrame:
 
 
 def gram_scores(grams: DataFrame, tree: DataFrame, depth: int) -> DataFrame:
-    """Each distinct ``gram`` with its ``score``: the log10 probability of its byte in its context."""
+    """Each distinct ``gram`` with its ``score``: the log10 probability of its last byte."""
     decisions = _decisions(grams.select("gram")).withColumn("p", F.expr("double(NULL)"))
     # The deepest known node decides. What is settled keeps a key that no node has, its own, so
     # that it does not crowd around the few shallow nodes.

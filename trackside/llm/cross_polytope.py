@@ -1,4 +1,4 @@
-"""Cross-polytope hashing (Andoni et al., 2015): rotate a unit vector, take the nearest signed axis."""
+"""Cross-polytope hashing (Andoni et al., 2015): rotate, then take the nearest signed axis."""
 
 from __future__ import annotations
 

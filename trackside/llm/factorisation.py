@@ -51,7 +51,7 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class FactorisationMachine:
-    """One column per feature: its linear weight, then its factors. A constant feature is the bias."""
+    """One column per feature: its weight, then its factors. A constant feature is the bias."""
 
     weights: np.ndarray
 

@@ -21,6 +21,8 @@ from trackside.scratch import materialize
 Parameters = dict[str, np.ndarray]
 
 _CHUNK_BYTES = 2 << 20
+# A text is not sampled if fewer than this many of its size would fill the sample.
+_FEWEST_TEXTS = 16
 
 
 class Model(Protocol):
@@ -88,7 +90,7 @@ class Classifier:
         return probability(inputs)
 
 
-def _leading_rows(batches: Iterator[pa.RecordBatch], n_bytes: int) -> pa.RecordBatch:
+def _leading_rows(batches: Iterator[pa.RecordBatch], n_bytes: int) -> list[pa.RecordBatch]:
     """The rows that start within the first ``n_bytes`` of text."""
     taken = []
     for batch in batches:
@@ -96,7 +98,7 @@ def _leading_rows(batches: Iterator[pa.RecordBatch], n_bytes: int) -> pa.RecordB
         if n_bytes > 0:
             taken.append(batch[: int(np.searchsorted(starts, n_bytes))])
         n_bytes -= starts[-1]
-    return pa.concat_batches(taken)
+    return taken
 
 
 def fit_on_sample(
@@ -113,7 +115,8 @@ def fit_on_sample(
     ``labels`` has ``doc_id`` and ``label``. Only 0 and 1 count, and 1 wins if an id has both. Each
     class gives up to half of ``sample_rows``, chosen by a hash of the id, and the sample ends once
     its texts reach ``sample_bytes``. The offset restores the true share of the classes. With labels
-    of one class only, every document gets that label; with none, ``usual_label``.
+    of one class only, every document gets that label; with none, ``usual_label``. If the bytes
+    leave no room for both classes, every document gets the share of label 1.
     """
     labels = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -121,13 +124,15 @@ def fit_on_sample(
     counts = dict(labels.groupBy("label").count().collect())
     if len(counts) < 2:
         return Classifier(None, math.inf if next(iter(counts), usual_label) else -math.inf)
+    log_odds = math.log(counts[1] / counts[0])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = _leading_rows(batches, sample_bytes)
+        taken = _leading_rows(batches, sample_bytes)
+        if len({label for batch in taken for label in batch["label"].to_pylist()}) < 2:
+            return
+        sample = pa.concat_batches(taken)
         wanted = sample["label"].to_numpy()
-        if wanted.min() == wanted.max():
-            raise ValueError("sample_bytes leaves no room for documents of both classes")
-        offset = math.log(counts[1] / counts[0] * (1 - wanted.mean()) / wanted.mean())
+        offset = log_odds - math.log(wanted.mean() / (1 - wanted.mean()))
         yield pa.record_batch({"fitted": [pickle.dumps(Classifier(fit(sample, wanted), offset))]})
 
     zeros, ones = (
@@ -135,8 +140,10 @@ def fit_on_sample(
         for label in (0, 1)
     )
     rows = docs.select("doc_id", inputs.alias("inputs")).select("doc_id", "inputs.*")
+    rows = rows.where(F.zeroifnull(F.octet_length("text")) <= sample_bytes // _FEWEST_TEXTS)
     # Safe to broadcast: at most sample_rows ids.
     sample = rows.join(F.broadcast(zeros.union(ones)), "doc_id").distinct().repartition(1)
     shuffled = sample.sortWithinPartitions(F.hash("doc_id"), *sample.columns)
     prepare_workers(docs.sparkSession)
-    return pickle.loads(shuffled.mapInArrow(train, "fitted binary").collect()[0].fitted)
+    trained = shuffled.mapInArrow(train, "fitted binary").collect()
+    return pickle.loads(trained[0].fitted) if trained else Classifier(None, log_odds)

@@ -143,7 +143,8 @@ class LicenceIndex:
             found.append(pa.record_batch(matches).filter(scores >= self._min_score))
         found = pa.concat_batches(found).sort_by([("text", "ascending"), ("start", "ascending")])
         firsts = np.searchsorted(found["text"], np.arange(len(offsets)))
-        return np.diff(offsets), ragged.to_lists(found.drop_columns("text").to_struct_array(), firsts)
+        by_text = ragged.to_lists(found.drop_columns("text").to_struct_array(), firsts)
+        return np.diff(offsets), by_text
 
 
 def scan_licences(

@@ -7,7 +7,6 @@ probes. How many it must probe is measured against exact search for a sample of
 from __future__ import annotations
 
 import logging
-import math
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +70,7 @@ def _probes_needed(tables: CrossPolytopes, pairs: pa.Table, recall: float) -> in
 
 
 def _entries(vectors: DataFrame, tables: CrossPolytopes, n_probes: int | None = None) -> DataFrame:
-    """A row for each ``bucket`` that holds a vector, or with ``n_probes`` that the vector probes."""
+    """A row for each ``bucket`` that holds a vector, or with ``n_probes`` that it probes."""
 
     def file(chunk: pa.RecordBatch) -> Columns:
         given = chunk["embedding"]
@@ -124,7 +123,7 @@ def nearest_neighbours(
     bucket_rows: int = 256,
     tile_rows: int = 2048,
 ) -> DataFrame:
-    """Each query's ``k`` largest inner products found: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` largest inner products found, in the columns of ``exact_top_k``.
 
     All candidates are indexed, in ``n_tables`` tables with up to ``bucket_rows`` rows in an average
     bucket. Queries probe as many buckets as up to ``sample_queries`` of them need to reach

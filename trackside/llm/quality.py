@@ -120,9 +120,8 @@ def fit_quality(
     document is labelled bad, every score is 1. ``metadata`` are categorical expressions over
     ``docs``, in which null is a category of its own.
     """
-    return fit_on_sample(
-        docs, labels, _inputs(metadata), QualityModel.train, sample_rows, sample_bytes, usual_label=1
-    )
+    inputs, train = _inputs(metadata), QualityModel.train
+    return fit_on_sample(docs, labels, inputs, train, sample_rows, sample_bytes, usual_label=1)
 
 
 def quality_score(

@@ -82,9 +82,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of near equal bytes that keep equal texts together."""
     docs = read_table(spark, data_dir, "documents")
     assigned = sharding.assign_shards(docs, N_SHARDS, [F.crc32("text").alias("text_crc32")])
-    return assigned.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placed = assigned.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot")
+    # Balancing by bytes promises nothing about where a document goes if a shard is added.
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _fingerprints_of(texts: Texts, shingle_words: int) -> np.ndarray:
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
     text, first = ragged.owners(n_shingles), ragged.ranges(offsets[:-1], n_shingles)
     stops = starts[first + np.minimum(n_words, shingle_words)[text]] - 1
-    shingles = map(spaced.__getitem__, map(slice, starts[first].tolist(), stops.tolist()))
+    shingles = map(spaced.__getitem__, map(slice, memoryview(starts[first]), memoryview(stops)))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_SEED)), np.uint64)
     prints, offsets = np.zeros(len(texts), np.uint64), ragged.offsets_of(n_shingles)
     for bit in range(64):

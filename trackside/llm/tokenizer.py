@@ -85,7 +85,8 @@ class Encoder:
         borders = _word_borders(texts) if self._by_word else np.unique(texts.offsets)
         words, places = Texts(texts.data, borders).distinct()
         strings = words.to_arrow().cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        encoded = Texts.of(pa.array(self._look_up(strings.tolist()), pa.large_binary()).take(places))
+        word_ids = pa.array(self._look_up(strings.tolist()), pa.large_binary())
+        encoded = Texts.of(word_ids.take(places))
         first_words = np.searchsorted(borders, texts.offsets)
         return encoded.data.view(np.int32), encoded.offsets[first_words] // 4
 

@@ -88,7 +88,7 @@ def _search_tile(tile: pa.RecordBatch, k: int) -> Columns:
 
 
 def search_tiles(queries: DataFrame, candidates: DataFrame, k: int, n_leaves: int) -> DataFrame:
-    """Each ``query_id`` with its ``k`` best ``hits`` among the candidates that share a tile with it.
+    """Each ``query_id`` with its ``k`` best ``hits`` among the candidates in its tiles.
 
     Both sides have ``vec_id``, ``embedding`` and the keys ``tile`` and ``leaf``, which together
     name a tile. A leaf, from 0 to below ``n_leaves``, is the tile's place in the merge tree.
