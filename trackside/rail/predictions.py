@@ -64,16 +64,28 @@ def versions(visits: DataFrame) -> DataFrame:
 
 
 def news_per_poll(visits: DataFrame) -> DataFrame:
-    """Per line and hour: the sightings that were a call's first, changed its times, or neither.
+    """Per line and hour: what the sightings brought, and the share that brought news.
 
-    Where ``news_share`` is low the line could be polled less often; near 1, changes go unseen.
+    News is a call's first prediction, or one that differs from the sighting before. The others
+    repeat a prediction, withdraw it, or have none and had none. Where ``news_share`` is low the
+    line could be polled less often; near 1, changes go unseen.
     """
-    polls = _successive_polls(visits, "line_ref").rows
-    hours = polls.groupBy("line_ref", ingest_hour().alias("hour_s")).agg(
-        F.expr("count_if(before IS NULL) AS n_first"),
-        F.expr(f"count_if(before IS NOT NULL AND {_IS_NEWS}) AS n_changed"),
-        F.expr(f"count_if(NOT ({_IS_NEWS})) AS n_repeated"),
-        F.expr(f"avg(int({_IS_NEWS})) AS news_share"),
+    is_live = "coalesce(arrival_s, departure_s) IS NOT NULL"
+    kind = f"""CASE
+        WHEN {is_live} AND n_live = 0 THEN 'first'
+        WHEN {is_live} THEN IF({_IS_NEWS}, 'changed', 'repeated')
+        WHEN coalesce(before.arrival_s, before.departure_s) IS NOT NULL THEN 'withdrawn'
+        ELSE 'unpredicted' END"""
+    polls = _successive_polls(visits, "line_ref")
+    polls = polls.look_back(n_live=total_before(F.expr(f"int({is_live})"))).rows
+    kinds = ("first", "changed", "repeated", "withdrawn", "unpredicted")
+    hours = (
+        polls.withColumn("kind", F.expr(kind))
+        .groupBy("line_ref", ingest_hour().alias("hour_s"))
+        .agg(
+            *(F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in kinds),
+            F.expr("avg(int(kind IN ('first', 'changed'))) AS news_share"),
+        )
     )
     return _hour_as_text(hours)
 
