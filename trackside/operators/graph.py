@@ -17,6 +17,8 @@ from trackside.scratch import LoopState, materialize
 
 # Steps planned as one query before the state is written out.
 _STEPS_PER_WRITE = 5
+# A relaxation uses its labels twice, so the plan doubles with each.
+_RELAXATIONS_PER_WRITE = 2
 
 
 def follow_parents(forest: DataFrame) -> DataFrame:
@@ -84,25 +86,26 @@ def least_labels(
     This is Bellman-Ford relaxation. ``extend`` turns the label at an edge's source into the label
     at its target and may use the edge's columns; it gives null where the edge cannot be taken, and
     never a smaller label. A label is any sortable value: a time, or a struct of cost and path.
-    ``edges`` are read twice, so they should be stored.
+    Only the labels that have just improved meet the edges, which are read at every step and should
+    be stored.
     """
-    nodes = edges.select("target").union(origins.select("node")).distinct()
-    # An edge from each node to itself keeps its label, so a step reads the state only once.
-    stays = nodes.selectExpr("target AS source", "target", "true AS stays")
-    moves = materialize(
-        edges.withColumn("stays", F.lit(False)).unionByName(stays, allowMissingColumns=True)
+    best, held = F.min("label"), F.min(F.when(F.col("held"), F.col("label")))
+    state = LoopState(origins)
+    n_improved = state.advance(
+        origins.selectExpr("node AS source", "label", "true AS improved"), F.count_if("improved")
     )
-    held = F.when(F.col("stays"), F.col("label"))
-    best = F.min(held.otherwise(extend(F.col("label"))))
-    outcome = [best.alias("label"), (~best.eqNullSafe(F.min(held))).alias("improved")]
-    state = LoopState(origins.selectExpr("node AS source", "label", "true AS improved"))
-    n_improved = 1
     while n_improved:
         labels = state.rows
-        for _ in range(_STEPS_PER_WRITE):
-            offers = lookup(moves, labels, ["source"]).where("stays OR improved")
-            labels = offers.groupBy(F.col("target").alias("source")).agg(*outcome)
-            labels = labels.where("label IS NOT NULL")
+        for _ in range(_RELAXATIONS_PER_WRITE):
+            taken = lookup(edges, labels.where("improved"), ["source"])
+            offers = taken.select("target", extend(F.col("label")), F.lit(False))
+            labels = (
+                labels.selectExpr("source", "label", "true AS held")
+                .union(offers)
+                .groupBy("source")
+                .agg(best.alias("label"), (~best.eqNullSafe(held)).alias("improved"))
+                .where("label IS NOT NULL")
+            )
         n_improved = state.advance(labels, F.count_if("improved"))
     return state.rows.selectExpr("source AS node", "label")
 

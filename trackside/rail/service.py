@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackside.functions.times import HOUR_S, epoch_second, floor_to, utc_day, utc_text
+from trackside.functions.times import DAY_S, HOUR_S, epoch_second, floor_to, utc_day, utc_text
 from trackside.operators.histogram import count_where, histogram, mean, quantile
 from trackside.operators.keyed import keep_parsed, top_per
 from trackside.operators.ordered import in_order, last_known
@@ -30,8 +30,12 @@ def trains_per_hour(visits: DataFrame) -> DataFrame:
         )
         .where("end_s > start_s")
     )
-    hours = F.sequence(floor_to(F.col("start_s"), HOUR_S), F.col("end_s") - 1, F.lit(HOUR_S))
-    changes = journeys.withColumn("hour_s", F.explode(hours)).selectExpr(
+    # Days first, so that a valid but far-off time does not make one huge list of hours.
+    first, last, day = floor_to(F.col("start_s"), HOUR_S), F.col("end_s") - 1, F.col("day_s")
+    days = F.sequence(floor_to(first, DAY_S), last, F.lit(DAY_S))
+    hours = F.sequence(F.greatest(first, day), F.least(last, day + DAY_S - 1), F.lit(HOUR_S))
+    by_hour = journeys.withColumn("day_s", F.explode(days)).withColumn("hour_s", F.explode(hours))
+    changes = by_hour.selectExpr(
         "line_ref",
         "hour_s",
         f"""stack(2, greatest(start_s - hour_s, 0), 1, least(end_s - hour_s, {HOUR_S}), -1)
@@ -77,23 +81,18 @@ def journey_records(visits: DataFrame) -> DataFrame:
 
     The route is the one list that is gathered; it names each stop once however often it was seen.
     """
-    call = "struct(call_order, stop_ref, delay_s, arrival_s - aimed_arrival_s AS arrival_delay_s)"
+    place = "struct(call_order, stop_ref)"
     return (
         calls_of(visits)
         .where("call_order IS NOT NULL")
         .groupBy("journey_ref")
         .agg(
             F.min("line_ref").alias("line_ref"),
-            F.expr(f"sort_array(collect_list({call})) AS calls"),
-        )
-        .selectExpr(
-            "journey_ref",
-            "line_ref",
-            "calls.stop_ref AS route",
-            "bigint(size(calls)) AS n_calls",
-            "element_at(calls, 1).delay_s AS start_delay_s",
-            "element_at(calls, -1).arrival_delay_s AS end_delay_s",
-            "array_max(calls.delay_s) AS max_delay_s",
+            F.expr(f"sort_array(collect_list({place})).stop_ref AS route"),
+            F.count("*").alias("n_calls"),
+            F.expr(f"min_by(delay_s, {place}) AS start_delay_s"),
+            F.expr(f"max_by(arrival_s - aimed_arrival_s, {place}) AS end_delay_s"),
+            F.max("delay_s").alias("max_delay_s"),
         )
     )
 
