@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, formatted_plan
+from trackside.operators.graph import least_labels
 from trackside.operators.keyed import lookup
 from trackside.plans.catalog import JOBS
 from trackside.session import scoped_settings
+from trackside.sources.inputs import Inputs
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -57,3 +59,31 @@ def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark):
     with scoped_settings(spark, NO_BROADCAST | at_small_scale):
         assert "skew=true" in final_plan(joined)
         assert joined.first()[0] == 200_001
+
+
+def test_validation_scans_the_visits_once(spark, small_dir, monkeypatch):
+    visits, n_read = Inputs(spark, small_dir).visits(), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Inputs, "visits", lambda _: visits.mapInArrow(counting, visits.schema))
+    JOBS["validate_visits"](spark, small_dir).count()
+    assert n_read.value == visits.count()
+
+
+def test_only_improved_labels_meet_the_edges(spark):
+    n_taken = spark.sparkContext.accumulator(0)
+
+    @F.udf("long", useArrow=True)
+    def one_further(label: int) -> int:
+        n_taken.add(1)
+        return label + 1
+
+    chain = spark.range(12).selectExpr("id AS source", "id + 1 AS target")
+    reached = least_labels(spark.sql("SELECT 0L AS node, 0L AS label"), chain, one_further)
+    assert reached.where("node = label").count() == 13
+    # Joining all labels at every step would take 78 edges; the planner may repeat a step once.
+    assert n_taken.value <= 2 * 12

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trackside.rail import polling, predictions, quality
+from trackside.scratch import cached
 from trackside.sources.inputs import Inputs
 from trackside.sources.workspace import Workspace
 
@@ -37,9 +38,10 @@ def watermark_loss_audit(
 def validate_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write sound and rejected visits to separate tables; returns each rule that a visit broke."""
     out = Workspace(spark, output_dir)
-    sound, rejected = quality.split_by_rules(Inputs(spark, data_dir).visits())
-    out.table(quality.SOUND_VISITS).replace(sound)
-    rejected = out.table(quality.REJECTED_VISITS).publish(rejected)
+    with cached(quality.judge_by_rules(Inputs(spark, data_dir).visits())) as judged:
+        out.table(quality.SOUND_VISITS).replace(judged.where("size(broken_rules) = 0"))
+        broken = judged.where("size(broken_rules) > 0")
+        rejected = out.table(quality.REJECTED_VISITS).publish(broken)
     return rejected.selectExpr(
         "visit_id", "explode(broken_rules) AS broken_rule", "line_ref", "ingest_ts"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.times import HOUR_S, MICROS, floor_to, utc_day
-from trackside.operators.keyed import keep_parsed, lookup
+from trackside.operators.keyed import lookup
 from trackside.operators.ordered import greatest_before, in_order
 from trackside.operators.spells import slot_spells
 from trackside.rail.visits import TIME_COLUMNS, with_times
@@ -34,16 +34,12 @@ REJECTED_VISITS = TableSpec(
 )
 
 
-def split_by_rules(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct visits that keep all ``RULES``, and the others with their ``broken_rules``."""
-    timed = with_times(visits)
-    breaks_any = " OR ".join(f"({condition})" for condition in RULES.values())
+def judge_by_rules(visits: DataFrame) -> DataFrame:
+    """The distinct visits, each with the list of its ``broken_rules`` among ``RULES``."""
     names = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in RULES.items())
-    sound = keep_parsed(timed, f"({breaks_any}) IS NOT TRUE").select(*visits.columns)
-    rejected = keep_parsed(timed, breaks_any).selectExpr(
+    return with_times(visits.distinct()).selectExpr(
         *visits.columns, f"array_compact(array({names})) AS broken_rules"
     )
-    return sound.distinct(), rejected.distinct()
 
 
 def name_catalog(visits: DataFrame) -> DataFrame:
