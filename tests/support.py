@@ -127,6 +127,22 @@ def message(text: str | None, sent: float = 0, **fields) -> dict:
     return row | {"payload": text} | fields
 
 
+def body(*visits: dict | None) -> str:
+    return json.dumps(response(delivery(*visits)))
+
+
+def answer(poll: int, stop: str, text: str | None = "{}", fetched: float = 0, **fields) -> dict:
+    """A ``stop_responses`` row."""
+    row = {"response_id": next(_ids), "round_id": poll, "feed": "l1", "stop_ref": stop}
+    row |= {"attempt": 1, "fetched_at": at(fetched), "http_status": 200, "body": text}
+    return row | fields
+
+
+def listed(feed: str, *stops: str) -> list[dict]:
+    """The ``monitored_stops`` rows of a feed."""
+    return [{"stop_ref": s, "feed": feed, "list_position": n} for n, s in enumerate(stops, 1)]
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     columns = (column.split() for column in SCHEMAS[name].split(","))
     return pa.Table.from_pylist(rows, pa.schema((n, _ARROW_TYPES[kind]) for n, kind in columns))

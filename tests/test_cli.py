@@ -4,7 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import ask_duckdb, assert_same_rows, at, payload, rows_of, visit, write_tables
+from tests.support import (
+    T0_S,
+    ask_duckdb,
+    assert_same_rows,
+    at,
+    message,
+    payload,
+    rows_of,
+    visit,
+    write_tables,
+)
 from trackside import cli
 from trackside.plans import sql
 from trackside.plans.catalog import JOBS
@@ -40,7 +50,7 @@ def test_produce_consume_and_show(run, spark, tmp_path, small_dir, output_dir):
         run("show", "hours", "--output-dir", output_dir)
     views = ("--legacy-views", "old_waits", "old_passages")
     run("consume", *folders, *views, "--template", str(template), "--daily", "--until-caught-up")
-    stations = run("show", "stations", "--output-dir", output_dir, "--daily", save="stations")
+    stations = run("show", "stations", "--output-dir", output_dir, save="stations")
     expected = ask_duckdb(small_dir, sql.query("responses_to_station_report"))
     assert_same_rows(stations.drop("station_rank"), expected)
     as_before = "SELECT StopPointName, start, avg(attente), count(*) FROM old_waits GROUP BY ALL"
@@ -49,7 +59,21 @@ def test_produce_consume_and_show(run, spark, tmp_path, small_dir, output_dir):
         spark.table("passages"), "arrival_s"
     )
     for sheet in ("hours", "positions", "segments"):
-        run("show", sheet, "--output-dir", output_dir, "--daily", "--now", "2020-03-22T16:30")
+        run("show", sheet, "--output-dir", output_dir, "--now", "2020-03-22T16:30")
+    run("expired", "--output-dir", output_dir)
+
+
+def test_any_consumer_takes_a_template_and_passages_come_as_text(run, spark, tmp_path, output_dir):
+    sent = message(payload(visit(delay=5, expected_arrival=0, stop_name="Gare, Nord")))
+    data_dir, template = write_tables(tmp_path / "data", envelopes=[sent]), tmp_path / "sample.json"
+    template.write_text(payload(visit(delay=1)))
+    options = ("--topic", data_dir, "--output-dir", output_dir, "--template", str(template))
+    run("follow", "passage_snapshots", *options, "--as-text", "--until-caught-up")
+    published = spark.table("passages_text")
+    assert rows_of(published) == [("j1", "Gare, Nord", "END", T0_S + 1005, None)]
+    assert all(path.endswith(".csv") for path in published.inputFiles())
+    for job in ON_MESSAGES.keys() - {"message_archive"}:
+        assert cli.build_parser().parse_args(["follow", job, *options]).template
 
 
 def test_follow_runs_a_streaming_job(run, spark, tmp_path, output_dir):

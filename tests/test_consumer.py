@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import UTC, datetime, timedelta
 
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from tests.support import T0_S, Inbox, at, message, payload, rows_of, visit
+from tests.support import T0_S, Inbox, message, payload, rows_of, visit
 from trackside.plans.streams import monitor_snapshot_freshness
 from trackside.sources.topics import FolderTopic
 from trackside.streaming.consumer import Consumer
@@ -30,7 +30,7 @@ def test_both_tables_exist_before_the_first_message(spark, inbox, out):
 
 
 def test_a_schema_that_lacks_needed_fields_is_refused_at_the_start(inbox, out):
-    with pytest.raises(AnalysisException):
+    with pytest.raises(ValueError, match="lacks journey_ref"):
         Consumer(inbox.stream, out, schema=StructType.fromDDL("data array<struct<other:string>>"))
 
 
@@ -76,13 +76,27 @@ def test_a_restart_on_a_quiet_feed_shows_no_backlog(inbox, out):
     consumer.run(until_caught_up=True, watch=FreshnessLog(topic, consumer, out).probe)
     restarted = FreshnessLog(topic, Consumer(inbox.stream, out), out)
     restarted.probe(datetime.now(UTC) + timedelta(hours=1))
-    probes = rows_of(restarted.read(), "probed_at", "arrived_until", "status")
-    assert [probe[1:] for probe in probes[-2:]] == [(at(0), "current")] * 2
+    probes = rows_of(restarted.read(), "probed_at", "n_batches", "status")
+    assert [probe[1:] for probe in probes[-2:]] == [(1, "current")] * 2
+
+
+def test_backlog_goes_by_what_was_read_and_not_by_arrival_times(inbox, out):
+    consumer = Consumer(inbox.stream, out)
+    inbox.put(message(payload(visit())))
+    consumer.run(until_caught_up=True)
+    inbox.put(message(payload(visit())))
+    consumer.passages.job.drain()
+    inbox.put(message("{}", 0), message("{}", -60))
+    log = FreshnessLog(FolderTopic(str(inbox.path)), consumer, out)
+    log.probe(datetime.now(UTC) + timedelta(hours=1))
+    assert rows_of(log.read(), "table_name", "n_batches", "n_backlog", "status") == [
+        ("hourly_wait", 1, 3, "overdue"),
+        ("passages", 2, 2, "overdue"),
+    ]
 
 
 def test_a_replayed_archive_ends_without_backlog(spark, small_dir):
     log = monitor_snapshot_freshness(spark, small_dir)
-    probes = rows_of(log, "probed_at", "arrived_until", "n_backlog", "status")
-    (last,) = max(rows_of(spark.read.parquet(f"{small_dir}/envelopes.parquet"), "arrived_at"))
+    probes = rows_of(log, "probed_at", "n_batches", "n_backlog", "status")
     assert probes[0][2] > 0
-    assert [probe[1:] for probe in probes[-2:]] == [(last, 0, "current")] * 2
+    assert [probe[1:] for probe in probes[-2:]] == [(2, 0, "current")] * 2

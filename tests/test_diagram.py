@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from tests.support import ask_duckdb, assert_same_rows, at, rows_of, visit, visits_frame
+from tests.support import (
+    ask_duckdb,
+    assert_same_rows,
+    at,
+    rows_of,
+    visit,
+    visits_frame,
+    write_tables,
+)
+from trackside.plans.network import infer_line_diagram, positions_on_diagram
 from trackside.rail.diagram import line_diagrams, place_trains
 from trackside.sources.inputs import Inputs
 
@@ -52,6 +61,15 @@ def test_trains_are_placed_between_their_stops_on_the_outer_branch(spark):
     ]
 
 
+def test_a_train_with_equal_times_is_drawn_once_on_the_stored_diagram(spark, tmp_path, output_dir):
+    times = [{"expected_departure": 0}] * 2 + [{"expected_arrival": 100}] * 2
+    rows = [visit(stop=stop, call_order=n, **times[n]) for n, stop in enumerate("dcba")]
+    infer_line_diagram(spark, write_tables(tmp_path / "archive", stop_visits=rows), output_dir)
+    today = write_tables(tmp_path / "today", stop_visits=rows[1:] + [rows[0] | {"stop_ref": "z"}])
+    placed = positions_on_diagram(spark, today, output_dir, at(50))
+    assert rows_of(placed, "origin_stop", "stop_a", "stop_b") == [("d", "c", "b")]
+
+
 def test_odd_journeys_give_one_tree_per_piece_of_a_line(spark, odd_dir):
     diagrams = line_diagrams(Inputs(spark, odd_dir).visits()).toArrow()
     served = "FROM calls WHERE line_ref IS NOT NULL AND call_order IS NOT NULL"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.odd_data import ODD_TEXTS
 from tests.support import rows_of
-from trackside.sources import tables
+from trackside.files import Folder
+from trackside.sources import versions
 from trackside.sources.layout import Partition, TableSpec
 from trackside.sources.workspace import Workspace
 
@@ -113,7 +116,7 @@ def test_text_tables_return_every_value_as_written(spark, out, rows):
 
 
 def test_only_a_writers_own_superseded_versions_are_deleted(spark, output_dir, rows, monkeypatch):
-    monkeypatch.setattr(tables, "READER_GRACE_S", 0)
+    monkeypatch.setattr(versions, "READER_GRACE_S", 0)
     for _ in range(2):
         table = Workspace(spark, output_dir).table(PLAIN)
         table.replace(rows(("p", "a", 1)))
@@ -126,7 +129,7 @@ def test_only_a_writers_own_superseded_versions_are_deleted(spark, output_dir, r
 def test_a_superseded_partition_is_deleted_while_its_siblings_stay(
     spark, output_dir, rows, monkeypatch
 ):
-    monkeypatch.setattr(tables, "READER_GRACE_S", 0)
+    monkeypatch.setattr(versions, "READER_GRACE_S", 0)
     table = Workspace(spark, output_dir).table(DIVIDED)
     table.replace(rows(("p", "a", 1), ("q", "a", 1)))
     table.merge(rows(("q", "a", 2)))
@@ -141,3 +144,58 @@ def test_a_folder_or_name_in_other_use_is_refused(spark, output_dir):
         Workspace(spark, output_dir).table(DIVIDED)
     with pytest.raises(ValueError, match="is taken"):
         Workspace(spark, f"{output_dir}-other").table(PLAIN)
+
+
+def test_a_writer_whose_table_has_changed_is_refused(spark, out, rows):
+    first, second = out.table(DIVIDED), out.table(DIVIDED)
+    second.merge(rows(("p", "a", 1)))
+    with pytest.raises(versions.ConcurrentWriteError):
+        first.replace(rows(("p", "b", 2)))
+    assert contents(spark, first) == [("p", "a", 1)]
+
+
+def test_a_writer_that_is_overtaken_while_writing_publishes_nothing(spark, out, rows, monkeypatch):
+    slow = out.table(DIVIDED)
+    write = slow._write_pieces
+
+    def let_another_pass(*args):
+        out.table(DIVIDED).replace(rows(("p", "quick", 1)))
+        return write(*args)
+
+    monkeypatch.setattr(slow, "_write_pieces", let_another_pass)
+    with pytest.raises(versions.ConcurrentWriteError):
+        slow.replace(rows(("q", "slow", 2)))
+    assert contents(spark, slow) == [("p", "quick", 1)]
+
+
+def test_the_work_of_a_write_does_not_grow_with_the_versions(out, rows):
+    table, n_listed, find = out.table(DIVIDED), [], Folder.find
+
+    def counting_find(folder: Folder, pattern: str) -> list[str]:
+        found = find(folder, pattern)
+        n_listed[-1] += len(found)
+        return found
+
+    with patch.object(Folder, "find", counting_find):
+        for part in "abcdef":
+            n_listed.append(0)
+            table.replace_partitions(rows((part, "a", 1)))
+    assert n_listed == [1] * 6
+
+
+def test_what_earlier_runs_left_is_listed_as_expired_after_the_grace(
+    spark, output_dir, rows, monkeypatch
+):
+    out = Workspace(spark, output_dir)
+    out.table(DIVIDED).replace(rows(("p:1", "a", 1), ("q:1", "a", 1)))
+    for value in (2, 3):
+        out.table(DIVIDED).merge(rows(("q:1", "a", value)))
+    assert out.expired_versions() == []
+    monkeypatch.setattr(versions, "READER_GRACE_S", 0)
+    expired = [path.removeprefix("file:") for path in out.expired_versions()]
+    assert expired == [f"{output_dir}/readings/version={n}" for n in ("1/part=q%3A1", "2")]
+    for path in expired:
+        shutil.rmtree(path)
+    table = out.table(DIVIDED)
+    assert spark.sql("SHOW PARTITIONS readings_versions").count() == 2
+    assert contents(spark, table) == [("p:1", "a", 1), ("q:1", "a", 3)]

@@ -43,3 +43,11 @@ def test_scoped_settings_are_taken_back_after_a_failure(spark):
         raise KeyError
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.sql.caseSensitive", None) is None
+
+
+def test_only_the_copies_made_within_a_block_are_released(spark):
+    before = scratch.materialize(spark.range(1))
+    with scratch.releasing_copies():
+        (file, *_) = scratch.materialize(spark.range(1)).inputFiles()
+    assert not Folder(spark, file).has("")
+    assert before.count() == 1

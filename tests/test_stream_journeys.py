@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import T0_S, Inbox, at, message, payload, rows_of, state_rows_after, visit
 from trackside.streaming import journeys, passages, predictions, reports
@@ -80,8 +81,9 @@ def test_a_prediction_is_passed_on_once_however_late_it_returns(inbox, out):
     assert rows_of(job.drain().read(), "departure_s") == [(T0_S + 1005,), (T0_S + 1006,)]
 
 
-def test_predictions_meet_confirmations_of_later_batches_and_are_then_released(inbox, out):
-    job = predictions.outcomes(inbox.stream, out)
+@pytest.mark.parametrize("n_salts", [1, 8])
+def test_predictions_meet_confirmations_of_later_batches_and_are_then_released(inbox, out, n_salts):
+    job = predictions.outcomes(inbox.stream, out, n_salts=n_salts)
     early = [visit(sent=sent, expected_arrival=1700, visit_id=sent) for sent in (-1, 0, 1800)]
     inbox.put(*early, *early)
     job.drain()
@@ -89,11 +91,20 @@ def test_predictions_meet_confirmations_of_later_batches_and_are_then_released(i
     inbox.put(visit(sent=1800, visit_id=7, **at_platform), visit(sent=DAY, **at_platform))
     job.drain()
     inbox.put(visit(sent=DAY, expected_arrival=DAY))
-    # Only the last two visits are left: in two deduplications, and in the join's three slots.
-    assert state_rows_after(job) <= 5
+    # Only the last two visits are left: in two deduplications, and in the join, which holds the
+    # confirmation under two slots and every salt.
+    assert state_rows_after(job) <= 3 + 2 * n_salts
     assert rows_of(job.read(), "prediction_id", "confirmation_id", "seen_after_s") == [(0, 7, 100)]
 
 
+def test_a_hot_call_is_joined_in_several_tasks(inbox, out):
+    approaching = (visit(expected_arrival=50) for _ in range(400))
+    inbox.put(*approaching, visit(sent=9, vehicle_at_stop=True))
+    matches = predictions.outcomes(inbox.stream, out).drain().read()
+    by_task = [n for _, n in matches.groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_task) == 400 and max(by_task) < 200
+
+
 def test_a_journey_is_forgotten_after_a_day_and_then_starts_afresh(inbox, out):
     job = passages.active(inbox.stream, out)
     inbox.put(visit("gone"), visit("back", delay=900), visit("kept", "s0"), visit("kept", sent=1))

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import Crash, at, message, payload, rows_of, visit, write_tables
+from tests.support import T0_S, Crash, at, message, payload, rows_of, visit, write_tables
 from trackside.plans import feed_health, tables
 
 DAY = 86400
@@ -84,16 +84,51 @@ def test_a_purge_that_broke_off_is_finished_by_the_next(
         ]
 
 
-def test_every_old_text_line_is_loaded_or_set_aside(spark, tmp_path, output_dir):
+def test_a_journey_that_returns_leaves_history_whole(spark, tmp_path, output_dir):
+    old = [visit(journey, stop, sent=-2 * DAY) for journey in ("back", None) for stop in "ab"]
+    again = message(payload(visit("back", "a", expected_arrival=-DAY)))
+    data_dir = write_tables(tmp_path / "data", stop_visits=old, envelopes=[again])
+
+    def purged(now_s: int) -> list[tuple]:
+        both = tables.purge_finished_journeys(spark, data_dir, output_dir, at(now_s))
+        return rows_of(both, "journey_ref", "stop_name", "last_active_s", "stored_in")
+
+    assert [row[-1] for row in purged(0)] == ["history"] * 4
+    tables.merge_passages(spark, data_dir, output_dir)
+    unnamed = [(None, stop, T0_S - 2 * DAY, "history") for stop in "AB"]
+    for now_s, place in [(0, "current"), (DAY + 1, "history")]:
+        assert purged(now_s) == unnamed + [("back", stop, T0_S, place) for stop in "AB"]
+
+
+def load_lines(spark, folder, output_dir: str, *lines: str) -> list[tuple]:
+    folder.mkdir(exist_ok=True)
+    (folder / "lines.txt").write_text("".join(f"{line}\n" for line in lines))
+    return rows_of(tables.import_unquoted_waits(spark, str(folder), output_dir))
+
+
+def test_every_old_text_line_is_loaded_or_set_aside(spark, tmp_path, output_dir, caplog):
     hour = ("2020-03-22 16:00:00", "2020-03-22 17:00:00")
     sound = ",".join([*hour, r"\N", "", ' "Gare" ', "END", "-5"])
-    # Made-up damage: a comma in a name, and the tail of a line that a line break cut in two.
-    shifted = [",".join([*hour, "j1", "s1", "Gare, Nord", "END", "5"]), "a,b,c,d,e,END,5", ""]
-    (tmp_path / "old").mkdir()
-    (tmp_path / "old" / "lines.txt").write_text("\n".join([sound, *shifted, sound]) + "\n")
-    loaded = tables.import_unquoted_waits(spark, str(tmp_path / "old"), output_dir)
-    assert rows_of(loaded) == [(*hour, None, "", ' "Gare" ', "END", -5)] * 2
-    assert [line for (line,) in rows_of(spark.table("rejected_wait_lines"))] == sorted(shifted)
+    # Made-up damage: a comma in a name, the tail of a line that a line break cut in two, and a
+    # line without hours whose delay is no number.
+    shifted = [",".join([*hour, "j1", "s1", "Gare, Nord", "END", "5"]), "Nord,END,5", ""]
+    hourless = r"\N,\N,j1,s1,S1,END,late"
+    assert load_lines(spark, tmp_path / "old", output_dir, sound, *shifted, hourless, sound) == [
+        (None, None, "j1", "s1", "S1", "END", None),
+        *[(*hour, None, "", ' "Gare" ', "END", -5)] * 2,
+    ]
+    assert rows_of(spark.table("rejected_wait_lines"), "line") == [(s,) for s in sorted(shifted)]
+    assert "1 unreadable delays" in caplog.text
+
+
+def test_a_second_load_keeps_the_first_and_a_repeat_adds_nothing(spark, tmp_path, output_dir):
+    hour = "2020-03-22 16:00:00,2020-03-22 17:00:00"
+    first = f"{hour},j1,s,S,E,1", f"{hour},j2,s,S,E,2", "cut", "cut"
+    second = f"{hour},j2,s,S,E,3", "torn"
+    for lines in (first, second, second):
+        loaded = load_lines(spark, tmp_path / "old", output_dir, *lines)
+    assert [(row[2], row[-1]) for row in loaded] == [("j1", 1), ("j2", 3)]
+    assert rows_of(spark.table("rejected_wait_lines"), "line") == [("cut",), ("cut",), ("torn",)]
 
 
 def test_each_visit_is_either_sound_or_rejected(spark, odd_dir, output_dir):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow.parquet as pq
 
@@ -15,8 +17,10 @@ from tests.support import (
     payload,
     rows_of,
     visit,
+    write_tables,
 )
 from trackside.plans.ingest import infer_template_schema
+from trackside.plans.streams import stream_by_template
 from trackside.rail.messages import visit_rows
 from trackside.sources.inputs import Inputs
 from trackside.sources.templates import template_fields, template_schemas
@@ -72,3 +76,65 @@ def test_an_inferred_schema_parses_messages_like_the_declared_one(spark, small_d
     frame = messages_frame(spark, [message(text) for text in texts])
     assert visit_rows(frame, schema).count() == 2
     assert_same_rows(visit_rows(frame, schema), visit_rows(frame))
+
+
+def test_a_very_long_integer_and_a_repeated_member(spark):
+    document = '{"id":' + "1" * 40 + ',"a":"first","a":2,"in":[{"b":true,"b":false}]}'
+    rows = [{"template_name": "odd", "document": document}]
+    found = template_fields(spark.createDataFrame(arrow_table("schema_templates", rows)))
+    assert rows_of(found, "path", "data_type") == [
+        ("a", "bigint"),
+        ("id", "string"),
+        ("in[].b", "boolean"),
+    ]
+
+
+def test_messages_are_stored_once_under_each_template(spark, tmp_path, output_dir):
+    samples = {
+        "a/b": '{"l":[{"x":0.5,"X":"t"}],"odd `name.":[[true]],"never":null}',
+        "bare": "{}",
+        "cut": "{",
+    }
+    texts = [
+        '{"l":[{"x":1,"X":""},null,{"x":2.5,"X":null}],"unknown":1}',
+        '{"l":[{"X":7}],"odd `name.":[[true,false],null,[]]}',
+        '{"l":[{"x":1}]',
+        None,
+    ]
+    data_dir = write_tables(
+        tmp_path / "data",
+        schema_templates=[{"template_name": n, "document": d} for n, d in samples.items()],
+        envelopes=[message(text, -86400 * n) for n, text in enumerate(texts)] * 2,
+    )
+    for _ in range(2):
+        assert rows_of(stream_by_template(spark, data_dir, output_dir)) == [
+            ("a/b", "l[].X", 2, 2),
+            ("a/b", "l[].x", 2, 1),
+            ("a/b", "never", 0, 0),
+            ("a/b", "odd `name.[][]", 2, 1),
+        ]
+
+
+def filled_paths(value, path: str = "") -> Iterator[str]:
+    if isinstance(value, dict):
+        for name, member in value.items():
+            yield from filled_paths(member, f"{path}.{name}")
+    elif isinstance(value, list):
+        for element in value:
+            yield from filled_paths(element, f"{path}[]")
+    elif value is not None:
+        yield path[1:]
+
+
+def test_the_use_of_the_stored_templates_fields(spark, medium_dir):
+    n_values, n_messages = Counter(), Counter()
+    stored = pq.read_table(f"{medium_dir}/envelopes.parquet").to_pylist()
+    for text in {row["message_id"]: row["payload"] or "" for row in stored}.values():
+        with suppress(ValueError):
+            paths = list(filled_paths(json.loads(text)))
+            n_values.update(paths)
+            n_messages.update(set(paths))
+    fields = rows_of(infer_template_schema(spark, medium_dir))
+    assert rows_of(stream_by_template(spark, medium_dir)) == [
+        (name, path, n_values[path], n_messages[path]) for name, path, _ in fields
+    ]

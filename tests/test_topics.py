@@ -4,13 +4,35 @@ from __future__ import annotations
 
 from unittest.mock import MagicMock
 
-from tests.support import T0_S, Inbox, at, formatted_plan, message, messages_frame, rows_of
-from trackside.functions.times import MICROS
-from trackside.sources.topics import FolderTopic, KafkaTopic
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tests.support import (
+    T0_S,
+    answer,
+    ask_duckdb,
+    assert_same_rows,
+    at,
+    body,
+    listed,
+    payload,
+    rows_of,
+    visit,
+    write_tables,
+)
+from trackside.plans import sql
+from trackside.plans.ingest import publish_poll_rounds
+from trackside.plans.streams import responses_to_published_tables
+from trackside.rail.dashboards import station_means
+from trackside.rail.polling import finished_polls
+from trackside.sources.checkpoints import Position
+from trackside.sources.inputs import Inputs
+from trackside.sources.topics import KafkaTopic, decode_records
 
 # A made-up broker and topic.
 KAFKA = KafkaTopic("broker.invalid:9092", "stops", batch_messages=500)
-ADDRESS = {"kafka.bootstrap.servers": "broker.invalid:9092", "subscribe": "stops"}
+SERVERS = {"kafka.bootstrap.servers": "broker.invalid:9092"}
+ADDRESS = {**SERVERS, "subscribe": "stops", "includeHeaders": "true"}
 
 
 def test_a_kafka_stream_starts_at_the_oldest_message_in_bounded_batches():
@@ -22,24 +44,86 @@ def test_a_kafka_stream_starts_at_the_oldest_message_in_bounded_batches():
     )
 
 
-def test_a_kafka_read_seeks_past_what_has_been_consumed():
+def test_a_kafka_read_seeks_past_the_finished_batches(spark, tmp_path):
+    # A made-up checkpoint in which the second batch has begun but not finished.
+    offsets = {"offsets/0": '{"stops":{"0":7}}', "offsets/1": '{"stops":{"0":9}}'}
+    for name, content in (offsets | {"commits/0": "{}"}).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"v1\n{{}}\n{content}")
     session = MagicMock()
-    KAFKA.read(session, after_us=7000)
+    KAFKA.unread(session, Position(spark, str(tmp_path)))
     session.read.format("kafka").options.assert_called_once_with(
-        **ADDRESS, startingTimestamp=8, startingOffsetsByTimestampStrategy="latest"
+        **ADDRESS, startingOffsets='{"stops":{"0":7}}'
     )
 
 
-def test_a_folder_read_skips_what_has_been_consumed(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, "envelopes")
-    inbox.put(message("{}", 0), message("{}", 0.000001))
-    waiting = FolderTopic(str(inbox.path)).read(spark, after_us=T0_S * MICROS)
-    assert rows_of(waiting, "arrived_at") == [(at(0.000001),)]
-    assert "GreaterThan(arrived_at" in formatted_plan(waiting)
+def test_a_record_sent_to_kafka_keeps_the_time_of_its_poll(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda to, **how: sent.append((to._df, how)))
+    columns = "round_id long, feed string, ingest_ts timestamp, payload string"
+    KAFKA.publish(spark.createDataFrame([(4, "l1", at(0.000001), '{"é":1}')], columns))
+    ((records, how),) = sent
+    assert how == {"format": "kafka", "topic": "stops", **SERVERS}
+    assert records.schema.simpleString() == (
+        "struct<key:binary,value:binary,headers:array<struct<key:string,value:binary>>>"
+    )
+    stored = records.selectExpr("*", "0 AS partition", "5L AS offset", "now() AS timestamp")
+    received = decode_records(stored).drop("arrived_at")
+    assert rows_of(received) == [(5, "l1", at(0.000001), '{"é":1}')]
+
+
+def test_a_poll_is_published_once_even_if_its_log_grows(spark, tmp_path, output_dir):
+    log, stops = [answer(1, "s1")], listed("l1", "s1", "s2")
+    grown = [*log, answer(1, "s2", fetched=5), answer(2, "s1", fetched=30), answer(1, "", feed="x")]
+    for n, responses in enumerate([log, grown, grown]):
+        data_dir = write_tables(tmp_path / f"{n}", stop_responses=responses, monitored_stops=stops)
+        published = publish_poll_rounds(spark, data_dir, output_dir)
+    assert rows_of(published, "round_id", "feed", "ingest_ts") == [
+        (1, "l1", at(0)),
+        (1, "x", at(0)),
+        (2, "l1", at(30)),
+    ]
+
+
+def test_a_feeds_latest_poll_is_held_back_while_it_is_recent(spark, tmp_path):
+    log = [answer(1, "s1", fetched=101), answer(2, "s1", fetched=90), answer(2, "s2", fetched=102)]
+    log.append(answer(3, "s1", fetched=100, feed="l2"))
+    data_dir = write_tables(tmp_path, stop_responses=log)
+    finished = finished_polls(Inputs(spark, data_dir).read("stop_responses"), at(100))
+    assert rows_of(finished, "round_id") == [(1,), (3,)]
+
+
+@pytest.mark.parametrize(
+    ("template", "delay_s", "arrival_s"),
+    [
+        (payload(visit(delay=0, expected_arrival=0)), 5, T0_S),
+        (payload(visit(expected_departure=0)), None, None),
+        (payload(visit(delay=0))[:-1], ..., ...),
+    ],
+    ids=["whole", "with gaps", "cut off"],
+)
+def test_records_reach_both_text_tables_as_far_as_the_template_goes(
+    spark, tmp_path, output_dir, template, delay_s, arrival_s
+):
+    name = 'Gare, "Nord"\n2'
+    seen = visit(None, delay=5, expected_arrival=0, stop_name=name, destination="")
+    data_dir = write_tables(
+        tmp_path / "data",
+        stop_responses=[answer(1, "s1", body(seen)), answer(1, "unlisted", fetched=3600)],
+        monitored_stops=listed("l1", "s1"),
+        schema_templates=[{"template_name": "standard", "document": template}],
+    )
+    expected = [
+        ("passages", None, None, None, name, "", None, T0_S + 1005, arrival_s),
+        ("wait", "2020-03-22 17:00:00", None, "s1", name, "", delay_s, None, None),
+    ]
+    for _ in range(2):
+        tables = responses_to_published_tables(spark, data_dir, output_dir)
+        assert rows_of(tables) == ([] if delay_s is ... else expected)
+    assert spark.read.parquet(f"{output_dir}/records").count() == 1
 
 
-def test_a_folder_takes_each_published_message_once(spark, out):
-    topic, first, second = FolderTopic(out.path("topic")), message("{}"), message("{ }")
-    topic.publish(messages_frame(spark, [first]))
-    topic.publish(messages_frame(spark, [first, second]))
-    assert rows_of(topic.read(spark), "payload") == [("{ }",), ("{}",)]
+def test_the_sample_log_gives_the_same_means_through_records(spark, medium_dir):
+    waits = responses_to_published_tables(spark, medium_dir).where("output_table = 'wait'")
+    expected = ask_duckdb(medium_dir, sql.query("responses_to_station_report"))
+    assert_same_rows(station_means(waits), expected)

@@ -1,4 +1,4 @@
-"""The command line: four commands for a live feed, and one for each job on stored tables."""
+"""The command line: five commands for a live feed, and one for each job on stored tables."""
 
 from __future__ import annotations
 
@@ -6,26 +6,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trackside.functions.times import as_utc
 from trackside.plans.catalog import JOBS
 from trackside.rail import dashboards, polling
 from trackside.rail.legacy import create_legacy_view
-from trackside.rail.messages import MESSAGE_SCHEMA
 from trackside.rail.passages import PASSAGES
 from trackside.rail.positions import positions_at
-from trackside.rail.waits import BY_DAY, BY_HOUR, WAITS
+from trackside.rail.waits import BY_DAY, BY_HOUR, WAITS, read_hours
+from trackside.scratch import releasing_copies
 from trackside.session import build_session
 from trackside.sources.inputs import SCHEMAS, Inputs, stream_files
 from trackside.sources.templates import read_template
-from trackside.sources.topics import FolderTopic, KafkaTopic, Topic
+from trackside.sources.topics import FolderTopic, KafkaTopic, RecordFolder, Topic
 from trackside.sources.workspace import Workspace
 from trackside.streaming.catalog import ON_MESSAGES, ON_VISITS
-from trackside.streaming.consumer import Consumer
+from trackside.streaming.consumer import Consumer, spent_digests
 from trackside.streaming.freshness import FreshnessLog
 from trackside.streaming.passages import PASSAGE_INTERVAL_S
 from trackside.streaming.waits import WAIT_INTERVAL_S
@@ -47,7 +48,9 @@ _JOB_OPTIONS = {
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "UTC dates (default: all)"},
     "allowances_s": {"type": int, "nargs": "+", "help": "watermark delays to try"},
     "step_s": {"type": int, "help": "seconds between two reports"},
-    "template": {"help": "name of the template to compare with"},
+    "template": {"help": "name of the template in schema_templates"},
+    "as_text": {"action": "store_true", "help": "publish as quoted comma-delimited text"},
+    "n_salts": {"type": int, "help": "tasks over which one call's predictions are spread"},
     "lateness_s": {"type": int, "help": "drop rows that are later than this, and release state"},
     "memory_s": {"type": int, "help": "forget journeys not heard of for this long"},
     "horizon_s": {"type": int, "help": "how long a prediction waits for its confirmation"},
@@ -57,14 +60,21 @@ _JOB_OPTIONS = {
 
 
 def _topic(args: argparse.Namespace) -> Topic:
-    return KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic)
+    if args.kafka:
+        return KafkaTopic(args.kafka, args.topic)
+    return RecordFolder(args.topic) if args.records else FolderTopic(args.topic)
+
+
+def _schema(spark: SparkSession, args: argparse.Namespace) -> dict[str, StructType]:
+    return {"schema": read_template(spark, args.template)} if "template" in args else {}
 
 
 def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = Inputs(spark, args.data_dir)
     rejected = Workspace(spark, args.output_dir).table(polling.REJECTED_RESPONSES)
-    responses, stops = inputs.read("stop_responses"), inputs.read("monitored_stops")
-    polling.produce(responses, stops, _topic(args), rejected)
+    quiet_since = datetime.now(UTC) - timedelta(seconds=args.settle_s)
+    responses = polling.finished_polls(inputs.read("stop_responses"), quiet_since)
+    polling.produce(responses, inputs.read("monitored_stops"), _topic(args), rejected)
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,7 +82,8 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     consumer = Consumer(
         topic.stream(spark),
         out,
-        schema=read_template(spark, args.template) if args.template else MESSAGE_SCHEMA,
+        **_schema(spark, args),
+        as_text=args.as_text,
         wait_path=args.wait_path,
         passage_path=args.passage_path,
         wait_interval_s=args.wait_interval_s,
@@ -92,25 +103,34 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         build = ON_VISITS[args.job]
         stream = stream_files(spark, args.visits, SCHEMAS["stop_visits"])
-    job = build(stream, out, **_given_options(build, args))
+    job = build(stream, out, **_given_options(build, args), **_schema(spark, args))
     job.every(args.interval_s or job.interval_s).run(args.until_caught_up)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     out, now = Workspace(spark, args.output_dir), as_utc(args.now or datetime.now(UTC))
     if args.sheet in ("positions", "segments"):
-        trains = positions_at(out.read(PASSAGES, args.passage_path), now)
+        trains = positions_at(out.stored(PASSAGES, args.passage_path).read(), now)
         sheet = trains if args.sheet == "positions" else dashboards.segment_progress(trains)
     else:
-        waits = out.read(WAITS.but(partition=args.wait_partition), args.wait_path)
+        hour = now.replace(minute=0, second=0)
+        waits = read_hours(out.stored(WAITS, args.wait_path), args.hours and [*args.hours, hour])
         if args.sheet == "hours":
             sheet = dashboards.hour_sheet(waits, args.hours).orderBy("window_start")
         else:
-            sheet = dashboards.station_sheet(waits, now.replace(minute=0, second=0), args.hours)
+            sheet = dashboards.station_sheet(waits, hour, args.hours)
             sheet = sheet.orderBy("station_rank", "window_start")
     _deliver(sheet, args)
 
 
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    out = Workspace(spark, args.output_dir)
+    for path in out.expired_versions():
+        print(path)
+    for (path,) in spent_digests(out).toLocalIterator():
+        print(path)
+
+
 def _run_job(job: Callable[..., DataFrame], spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(job(spark, args.data_dir, **_given_options(job, args)), args)
 
@@ -143,6 +163,12 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
 def _add_topic_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--topic", required=True, help="a folder, or with --kafka a topic's name")
     command.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    command.add_argument("--records", action="store_true", help="the folder holds Kafka records")
+
+
+def _add_template_option(command: argparse.ArgumentParser) -> None:
+    about = "JSON sample to infer the message schema from"
+    command.add_argument("--template", default=argparse.SUPPRESS, help=about)
 
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
@@ -153,14 +179,6 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
 def _add_table_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--passage-path", help="folder of the passage table, if elsewhere")
     command.add_argument("--wait-path", help="folder of the wait table, if elsewhere")
-    command.add_argument(
-        "--daily",
-        dest="wait_partition",
-        action="store_const",
-        const=BY_DAY,
-        default=BY_HOUR,
-        help="the wait table is divided by day, as the batch jobs expect, and not by hour",
-    )
 
 
 def _add_save_option(command: argparse.ArgumentParser) -> None:
@@ -172,6 +190,8 @@ def _add_produce(commands) -> None:
     _add_topic_options(produce)
     produce.add_argument("data_dir", help="folder of the response log and the stop list")
     produce.add_argument("--output-dir", required=True, help="folder for the rejected responses")
+    about = "hold a feed's latest poll back until it has logged nothing for this long"
+    produce.add_argument("--settle-s", type=float, default=120, help=about)
     produce.set_defaults(command=_produce)
 
 
@@ -179,8 +199,17 @@ def _add_consume(commands) -> None:
     consume = commands.add_parser("consume", help="Keep the wait and passage tables from a topic.")
     _add_topic_options(consume)
     _add_stream_options(consume)
-    consume.add_argument("--template", help="JSON sample to infer the message schema from")
+    _add_template_option(consume)
     _add_table_options(consume)
+    consume.add_argument(
+        "--daily",
+        dest="wait_partition",
+        action="store_const",
+        const=BY_DAY,
+        default=BY_HOUR,
+        help="divide a new wait table by day and not by hour",
+    )
+    consume.add_argument("--as-text", action="store_true", help="also publish both as text")
     consume.add_argument("--wait-interval-s", type=float, default=WAIT_INTERVAL_S)
     consume.add_argument("--passage-interval-s", type=float, default=PASSAGE_INTERVAL_S)
     consume.add_argument("--log-freshness", action="store_true", help="log backlog and table ages")
@@ -214,11 +243,19 @@ def _add_follow(commands) -> None:
             _add_topic_options(command)
         else:
             command.add_argument("--visits", required=True, help="folder that visit files reach")
+        if "schema" in inspect.signature(build).parameters:
+            _add_template_option(command)
         _add_stream_options(command)
         command.add_argument("--interval-s", type=float, help="seconds between two batches")
     follow.set_defaults(command=_follow)
 
 
+def _add_expired(commands) -> None:
+    expired = commands.add_parser("expired", help="List the stored paths that may be deleted.")
+    expired.add_argument("--output-dir", required=True, help="folder of tables and checkpoints")
+    expired.set_defaults(command=_expired)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser("trackside", epilog="Times are ISO 8601, by default in UTC.")
@@ -227,6 +264,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_consume(commands)
     _add_show(commands)
     _add_follow(commands)
+    _add_expired(commands)
     for name, job in JOBS.items():
         command = _add_command(commands, name, job)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -240,4 +278,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("trackside").setLevel(logging.INFO)
-    args.command(spark or build_session(), args)
+    with releasing_copies():
+        args.command(spark or build_session(), args)

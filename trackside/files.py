@@ -25,11 +25,15 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def has(self, relative: str) -> bool:
+        """Whether an entry exists."""
+        return self._fs.exists(self._at(relative))
+
     def create(self, relative: str = "") -> None:
         """Make a folder, with its parents, unless it is there."""
         self._fs.mkdirs(self._at(relative))
 
-    def write(self, relative: str, content: bytes = b"") -> None:
+    def write(self, relative: str, content: bytes) -> None:
         """Make a small file, which must not exist yet."""
         stream = self._fs.create(self._at(relative), False)
         try:
@@ -37,8 +41,18 @@ class Folder:
         finally:
             stream.close()
 
+    def read_lines(self, relative: str) -> list[str]:
+        """The lines of a small text file."""
+        stream = self._fs.open(self._at(relative))
+        try:
+            return stream.readAllBytes().decode().splitlines()
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Rename one entry to another."""
+        if not self.has(source):
+            raise FileNotFoundError(f"{self.path} has no {source}")
         if not self._fs.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 

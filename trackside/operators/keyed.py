@@ -26,9 +26,9 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return top_per(rows, keys, order, 1, "_place").drop("_place")
 
 
-def first_with_ties(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+def first_with_ties(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
     """All rows that tie for the first place of their key, reduced before the shuffle."""
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(order))
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 

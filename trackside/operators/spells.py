@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def slot_spells(rows: DataFrame, keys: Sequence[str], start: str, end: str, gap: int) -> DataFrame:
+def slot_spells(
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, *extra: Column, gap: int
+) -> DataFrame:
     """Per key and ``slot``: where its spell starts, and how far the earlier slots reach.
 
     A period continues a spell if it starts no more than ``gap`` after the spell's end so far.
     ``slot`` is a column of ``rows`` that rises with ``start`` and is fine enough for all periods
     in one slot to share a spell. The window then sees one row per slot, not one per period.
 
-    Columns: the keys, ``slot``, ``slot_start``, ``slot_end``, ``previous_end``, ``spell_start``.
+    Columns: the keys, ``slot``, ``slot_start``, ``slot_end``, ``previous_end``, ``spell_start``,
+    and any ``extra`` aggregates of the slot.
     """
     slots = rows.groupBy(*keys, "slot").agg(
-        F.min(start).alias("slot_start"), F.max(end).alias("slot_end")
+        F.min(start).alias("slot_start"), F.max(end).alias("slot_end"), *extra
     )
     in_time = Window.partitionBy(*keys).orderBy("slot")
     reach = F.max("slot_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -14,13 +14,18 @@ from trackside.rail import dashboards, positions
 from trackside.rail.messages import visit_rows
 from trackside.rail.passages import PASSAGE_SNAPSHOT, passages_of
 from trackside.rail.visits import sent_within
-from trackside.rail.waits import WAITS, hourly_waits
+from trackside.rail.waits import WAITS, hourly_waits, read_hours
 from trackside.sources.inputs import Inputs
 from trackside.sources.workspace import Workspace
 
 
-def _published_waits(visits: DataFrame, output_dir: str | None) -> DataFrame:
-    return Workspace(visits.sparkSession, output_dir).table(WAITS).publish(hourly_waits(visits))
+def _published_waits(
+    spark: SparkSession, data_dir: str, output_dir: str | None, hours: Sequence[datetime] | None
+) -> DataFrame:
+    """The output folder's wait table as far as it holds ``hours``; built first if there is none."""
+    visits = Inputs(spark, data_dir).visits
+    table = Workspace(spark, output_dir).filled(WAITS, lambda: hourly_waits(visits()))
+    return read_hours(table, hours)
 
 
 def _published_passages(visits: DataFrame, output_dir: str | None) -> DataFrame:
@@ -36,7 +41,7 @@ def station_wait_dashboard(
     ordering_hour: datetime = PEAK_HOUR,
 ) -> DataFrame:
     """Mean delay per station and hour, with the stations ranked by one chosen hour."""
-    waits = _published_waits(Inputs(spark, data_dir).visits(), output_dir)
+    waits = _published_waits(spark, data_dir, output_dir, hours and [*hours, ordering_hour])
     return dashboards.station_sheet(waits, ordering_hour, hours)
 
 
@@ -47,8 +52,7 @@ def hourly_wait_dashboard(
     hours: Sequence[datetime] | None = None,
 ) -> DataFrame:
     """Mean delay per hour over all stations."""
-    waits = _published_waits(Inputs(spark, data_dir).visits(), output_dir)
-    return dashboards.hour_sheet(waits, hours)
+    return dashboards.hour_sheet(_published_waits(spark, data_dir, output_dir, hours), hours)
 
 
 def station_hour_matrix(

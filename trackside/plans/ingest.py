@@ -60,8 +60,10 @@ def archive_visit_details(
     days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Load the messages into a typed visit table by day; loading them again adds nothing."""
-    stored = Inputs(spark, data_dir).messages()
-    details = messages.visit_details(stored if days is None else sent_on(stored, days))
+    inputs = Inputs(spark, data_dir)
+    stored = inputs.read("envelopes")
+    chosen = stored if days is None else sent_on(stored, days)
+    details = messages.visit_details(inputs.spread(messages.once_each(chosen), "envelopes"))
     path = Workspace(spark, output_dir).path("visit_details")
     archive = DailyArchive(spark, path, details.schema.toDDL(), messages.VISIT_DETAIL_KEY)
     archive.add(details)

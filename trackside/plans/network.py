@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackside.plans.moments import PEAK_HOUR, REPORT_TIME
 from trackside.rail import diagram, network
-from trackside.scratch import materialize
 from trackside.sources.inputs import Inputs
+from trackside.sources.workspace import Workspace
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +34,24 @@ def stop_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.centrality(Inputs(spark, data_dir).visits())
 
 
-def infer_line_diagram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's trunk, branches and stop order, for drawing train positions along it."""
-    return diagram.line_diagrams(Inputs(spark, data_dir).visits())
+def infer_line_diagram(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish each line's trunk, branches and stop order, for drawing train positions along it."""
+    table = Workspace(spark, output_dir).table(diagram.LINE_DIAGRAMS)
+    return table.publish(diagram.line_diagrams(Inputs(spark, data_dir).visits()))
 
 
 def positions_on_diagram(
-    spark: SparkSession, data_dir: str, now: datetime | None = REPORT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime | None = REPORT_TIME,
 ) -> DataFrame:
-    """Each train's place along its line's diagram at ``now``; None is the current time."""
-    visits = Inputs(spark, data_dir).visits()
-    return diagram.place_trains(visits, materialize(diagram.line_diagrams(visits)), now)
+    """Each train's place along its line's diagram at ``now``; None is the current time.
+
+    The diagrams are those published in the output folder, and are inferred if there are none.
+    """
+    visits, out = Inputs(spark, data_dir).visits(), Workspace(spark, output_dir)
+    diagrams = out.filled(diagram.LINE_DIAGRAMS, lambda: diagram.line_diagrams(visits))
+    return diagram.place_trains(visits, diagrams.read(), now)

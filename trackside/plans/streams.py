@@ -11,14 +11,17 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackside.plans.moments import ARRIVAL_CUTS
 from trackside.rail import dashboards, polling
 from trackside.rail.waits import BY_DAY
 from trackside.sources.inputs import Inputs
-from trackside.sources.topics import FolderTopic
+from trackside.sources.templates import template_schemas
+from trackside.sources.topics import FolderTopic, RecordFolder, Topic
 from trackside.sources.workspace import Workspace
-from trackside.streaming import journeys, passages, predictions, reports, waits
+from trackside.streaming import journeys, passages, predictions, reports, typed, waits
 from trackside.streaming.consumer import Consumer
 from trackside.streaming.freshness import FreshnessLog
 from trackside.streaming.job import StreamJob
@@ -32,21 +35,62 @@ def _in_time_order(
     table: str,
     n_batches: int | None,
 ) -> DataFrame:
-    """Run a job over a table in ``ingest_ts`` order, by default in batches that suit the cluster."""
+    """Run a job over a table in ``ingest_ts`` order, by default in cluster-sized batches."""
     inputs = Inputs(out.spark, data_dir)
     replay = Replay.by_ingest_time(inputs.read(table), out, n_batches or inputs.n_batches(table))
     return replay.through(build(replay.stream, out))
 
 
+def _stacked(wait_rows: DataFrame, passage_rows: DataFrame) -> DataFrame:
+    stacked = wait_rows.selectExpr("'wait' AS output_table", "*").unionByName(
+        passage_rows.selectExpr("'passages' AS output_table", "*"), allowMissingColumns=True
+    )
+    return stacked.drop("window_end", "last_active_s")
+
+
+def _produce(inputs: Inputs, out: Workspace, topic: Topic) -> DataFrame:
+    """Publish the poller's log; returns the topic as a stream."""
+    rejected = out.table(polling.REJECTED_RESPONSES)
+    polling.produce(inputs.read("stop_responses"), inputs.read("monitored_stops"), topic, rejected)
+    return topic.stream(out.spark)
+
+
 def run_consumer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the wait table and the passage table from one message stream; returns both, stacked."""
     messages = Inputs(spark, data_dir).message_stream()
     consumer = Consumer(messages, Workspace(spark, output_dir), wait_partition=BY_DAY)
     consumer.run(until_caught_up=True)
-    wait_rows = consumer.waits.table.read().selectExpr("'wait' AS output_table", "*")
-    passage_rows = consumer.passages.table.read().selectExpr("'passages' AS output_table", "*")
-    stacked = wait_rows.unionByName(passage_rows, allowMissingColumns=True)
-    return stacked.drop("window_end", "last_active_s")
+    return _stacked(consumer.waits.table.read(), consumer.passages.table.read())
+
+
+def responses_to_published_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, template: str = "standard"
+) -> DataFrame:
+    """Poll responses to topic records, and those by a template to both tables as text, stacked.
+
+    What the template lacks counts as absent from the messages; without a template, everything does.
+    """
+    inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
+    sample = inputs.read("schema_templates").where(F.col("template_name") == template)
+    consumer = Consumer(
+        _produce(inputs, out, RecordFolder(out.path("records"))),
+        out,
+        schema=template_schemas(sample).get(template, StructType()),
+        allow_gaps=True,
+        as_text=True,
+        wait_partition=BY_DAY,
+    )
+    consumer.run(until_caught_up=True)
+    return _stacked(consumer.waits.text.read(), consumer.passages.text.read())
+
+
+def stream_by_template(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the messages in one typed table per template; returns the use of each field."""
+    inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
+    schemas = template_schemas(inputs.read("schema_templates"))
+    return typed.by_template(inputs.stream("envelopes"), out, schemas).drain().read()
 
 
 def monitor_snapshot_freshness(
@@ -131,10 +175,8 @@ def responses_to_station_report(
 ) -> DataFrame:
     """The whole chain: poll responses to messages, to the wait table, to the station means."""
     inputs, out = Inputs(spark, data_dir), Workspace(spark, output_dir)
-    topic = FolderTopic(out.path("topic"))
-    rejected = out.table(polling.REJECTED_RESPONSES)
-    polling.produce(inputs.read("stop_responses"), inputs.read("monitored_stops"), topic, rejected)
-    return dashboards.station_means(waits.snapshots(topic.stream(spark), out).drain().read())
+    messages = _produce(inputs, out, FolderTopic(out.path("topic")))
+    return dashboards.station_means(waits.snapshots(messages, out).drain().read())
 
 
 def stream_station_hour_means(

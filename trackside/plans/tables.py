@@ -28,7 +28,8 @@ def backfill_hourly_wait(
     table = Workspace(spark, output_dir).table(waits.WAITS)
     if days is None:
         return table.publish(waits.hourly_waits(visits))
-    table.replace_partitions(waits.hourly_waits(sent_on(visits, days)), also=days)
+    rebuilt = waits.hourly_waits(sent_on(visits, days))
+    table.replace_partitions(rebuilt, also=waits.partitions_of(table, days))
     return table.read()
 
 
@@ -66,8 +67,7 @@ def export_passages_text(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the passage table as quoted comma-delimited text; returns it as read back."""
-    export = passages.PASSAGE_SNAPSHOT.but(name="passages_text", format="csv")
-    table = Workspace(spark, output_dir).table(export)
+    table = Workspace(spark, output_dir).table(passages.PASSAGES_AS_TEXT)
     return table.publish(passages.passages_of(Inputs(spark, data_dir).visits()))
 
 
@@ -103,7 +103,8 @@ def purge_finished_journeys(
         current.replace(passages.dated_passages(Inputs(spark, data_dir).visits()))
     passages.purge_finished(current, history, now)
     kept = current.read().withColumn("stored_in", F.lit("current"))
-    return kept.union(history.read().withColumn("stored_in", F.lit("history")))
+    both = kept.union(history.read().withColumn("stored_in", F.lit("history")))
+    return passages.dated_by_journey(both)
 
 
 def final_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

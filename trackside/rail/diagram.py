@@ -20,6 +20,13 @@ from trackside.rail.passages import passages_of
 from trackside.rail.positions import positions_at
 from trackside.rail.visits import calls_of, legs_of
 from trackside.scratch import materialize
+from trackside.sources.layout import TableSpec
+
+LINE_DIAGRAMS = TableSpec(
+    "line_diagrams",
+    """line_ref string, stop_ref string, origin_stop string, stop_order int, previous_stop string,
+    offset_s bigint, section string, terminus string, n_calls bigint""",
+)
 
 # The length of a link that no timetable gives a time for; long, so that timed links are preferred.
 UNTIMED_LINK_S = 900
@@ -112,11 +119,13 @@ def place_trains(visits: DataFrame, diagrams: DataFrame, now: datetime | None =
     """Where on the stored ``line_diagrams`` to draw each train under way at ``now``.
 
     ``offset_s`` lies between those of its two stops, on the branch of the one that is further
-    out. It is null for a train whose stops are not on the same diagram.
+    out. It is null for a train whose stops are not on the same diagram. Of stops with equal times
+    the train has left the last along its route and is heading for the first, so it has one row.
     """
     # A diagram knows stops and lines, so these take the place of names and destinations.
     by_stop = visits.withColumns({"stop_name": F.col("stop_ref"), "destination": F.col("line_ref")})
-    trains = positions_at(materialize(passages_of(by_stop)), now).selectExpr(
+    passages = materialize(passages_of(by_stop, F.max("call_order").alias("call_order")))
+    trains = positions_at(passages, now, ["call_order", "stop_name", "destination"]).selectExpr(
         "destination AS line_ref", "journey_ref", "stop_a", "stop_b", "progress_pct"
     )
     for end in ("a", "b"):

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.rail.waits import WAIT_KEY
-from trackside.sources.layout import TableSpec
+from trackside.operators.keyed import lookup
+from trackside.rail.waits import BY_HOUR, WAIT_KEY
+from trackside.sources.layout import Partition, TableSpec
 from trackside.sources.tables import PublishedTable
 
-REJECTED_LINES = TableSpec("rejected_wait_lines", "line string")
+_log = logging.getLogger(__name__)
+
+REJECTED_LINES = TableSpec(
+    "rejected_wait_lines",
+    "line string, load_id string",
+    partition=Partition("load_id", "string", "load_id"),
+)
 
 # The names that the columns had in the old wait and passage tables.
 LEGACY_NAMES = {
@@ -35,14 +44,26 @@ def load_unquoted_lines(lines: DataFrame, table: PublishedTable, rejected: Publi
     r"""Load wait rows from unquoted comma-delimited lines, in which ``\N`` stands for null.
 
     A comma in a name shifts the columns after it, and nothing tells which name held it. Lines with
-    too many or too few fields therefore go to ``rejected`` as they are, and so does the tail of a
-    line that a line break cut in two. All others replace their days in ``table``.
+    too many or too few fields therefore go to ``rejected`` as they are, under a ``load_id`` that
+    follows from all lines read: loading those again adds nothing. The others replace the rows of
+    ``table`` that have their key. An unreadable delay becomes null, and their number is logged.
     """
     names = (*WAIT_KEY, "delay_s")
+    fields = [rf"nullif(get(fields, {place}), r'\N') AS {name}" for place, name in enumerate(names)]
     split = lines.toDF("line").withColumn("fields", F.split("line", ","))
-    is_dated = F.left("line", F.lit(10)).try_cast("date").isNotNull()
-    fits = (F.size("fields") == len(names)) & is_dated
-    rejected.replace(split.where(~fits))
-    fields = [rf"nullif(fields[{place}], r'\N') AS {name}" for place, name in enumerate(names)]
-    accepted = split.where(fits).selectExpr(*fields)
-    table.replace_partitions(accepted.withColumn("delay_s", F.col("delay_s").try_cast("bigint")))
+    split = split.selectExpr("line", f"size(fields) = {len(names)} AS fits", *fields)
+    delay = F.col("delay_s").try_cast("bigint")
+    load_id, n_undated, n_unreadable = split.select(
+        F.expr("concat_ws('_', count(*), sum(CAST(xxhash64(line) AS DECIMAL(28))))"),
+        F.count_if(F.col("fits") & F.col("window_start").isNull()),
+        F.count_if(F.col("fits") & F.col("delay_s").isNotNull() & delay.isNull()),
+    ).first()
+    if n_undated and table.spec.partition == BY_HOUR:
+        raise ValueError(f"{n_undated} lines have no hour, and need a table divided by day")
+    if n_unreadable:
+        _log.warning("load %s: %d unreadable delays became null", load_id, n_unreadable)
+    rejected.replace_partitions(split.where("NOT fits").withColumn("load_id", F.lit(load_id)))
+    accepted = split.where("fits").select(*WAIT_KEY, delay.alias("delay_s"))
+    stored = table.read(table.partitions_reached_by(accepted))
+    others = lookup(stored, accepted.select(*WAIT_KEY).distinct(), WAIT_KEY, "left_anti")
+    table.replace_partitions(others.union(accepted))

@@ -15,9 +15,10 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, String
 
 from trackside.functions.documents import leaf_counts, parse_object
 from trackside.functions.times import feed_seconds
-from trackside.operators.keyed import keep_parsed
+from trackside.operators.keyed import first_per, keep_parsed
 from trackside.rail.visits import TIME_COLUMNS
 from trackside.sources.layout import TableSpec
+from trackside.sources.templates import leaves
 
 # Member paths of the SIRI stop-monitoring format; [] marks a list.
 _DELIVERIES = "Siri.ServiceDelivery.StopMonitoringDelivery"
@@ -103,16 +104,36 @@ def _visit_objects(responses: str) -> str:
     return f"array_compact(flatten(array_compact({deliveries}.{_VISITS})))"
 
 
+def _has(schema: StructType, member: str) -> bool:
+    """Whether the visits of a message schema have a member, as a leaf or as a list."""
+    path = f"data[].{_DELIVERIES}[].{_VISITS}[].{member}"
+    return any(leaf == path or leaf.startswith(f"{path}[]") for leaf, _ in leaves(schema))
+
+
+def lacking_fields(schema: StructType) -> list[str]:
+    """The ``CONSUMED`` fields that a message schema does not have."""
+    return [field for field in CONSUMED if not _has(schema, VISIT_PATHS[field])]
+
+
+def once_each(messages: DataFrame) -> DataFrame:
+    """One of the rows that share a ``message_id``; they are redeliveries and alike."""
+    return first_per(messages, ["message_id"], ["ingest_ts"])
+
+
 def visit_rows(messages: DataFrame, schema: StructType = MESSAGE_SCHEMA) -> DataFrame:
     """One row per visit, stop name and destination, with its message's other columns.
 
     A payload that is not a JSON object gives no rows, nor does a missing or empty list. ``schema``
-    may be one inferred from a template, as long as it has the ``CONSUMED`` fields.
+    may be one inferred from a template. Only its ``CONSUMED`` fields are built, and a member that
+    it lacks counts as absent from every message.
     """
     kept = [name for name in messages.columns if name != "payload"]
-    listed = ("stop_name", "destination")
+    listed, lacking = ("stop_name", "destination"), lacking_fields(schema)
+    has_lists = all(_has(schema, _list_of(field)) for field in listed)
+    payload = F.col("payload") if has_lists else F.lit(None).cast("string")
+    narrowed = _schema("data[].", tuple(f for f in CONSUMED if f in listed or f not in lacking))
     # An outer explode, because for an inner one the optimizer adds a filter that parses again.
-    responses = F.explode_outer(parse_object(F.col("payload"), schema)["data"])
+    responses = F.explode_outer(parse_object(payload, narrowed)["data"])
     rows = (
         messages.select(*kept, responses.alias("response"))
         .selectExpr(*kept, f"explode(response.{_DELIVERIES}) AS delivery")
@@ -120,9 +141,9 @@ def visit_rows(messages: DataFrame, schema: StructType = MESSAGE_SCHEMA) -> Data
     )
     for field in listed:
         rows = rows.withColumn(field, F.explode(f"visit.{_list_of(field)}.value"))
-    return rows.selectExpr(
-        *kept, *(f if f in listed else f"visit.{VISIT_PATHS[f]} AS {f}" for f in CONSUMED)
-    )
+    values = {f: f if f in listed else f"visit.{VISIT_PATHS[f]}" for f in CONSUMED}
+    values |= dict.fromkeys(lacking, "string(NULL)")
+    return rows.selectExpr(*kept, *(f"{value} AS {field}" for field, value in values.items()))
 
 
 def visit_details(messages: DataFrame) -> DataFrame:

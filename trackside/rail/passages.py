@@ -6,7 +6,7 @@ holds the greatest expected departure and, independently, the greatest expected
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from trackside.functions.times import DAY_S, epoch_second
 from trackside.operators.keyed import compare_versions, lookup
 from trackside.rail.visits import with_times
-from trackside.sources.layout import Partition, TableSpec
-from trackside.sources.tables import PublishedTable
+from trackside.sources.layout import UNDATED, Partition, TableSpec
+from trackside.sources.tables import PublishedTable, StoredTable
 
 PASSAGE_KEY = ("journey_ref", "stop_name", "destination")
 PASSAGE_TIMES = ("departure_s", "arrival_s")
@@ -27,11 +27,15 @@ PASSAGE_SNAPSHOT = TableSpec(
     arrival_s bigint""",
     key=PASSAGE_KEY,
 )
-# Kept by merging. Only the days on which a batch's journeys were active are rewritten.
+PASSAGES_AS_TEXT = PASSAGE_SNAPSHOT.but(name="passages_text", format="csv")
+# Kept by merging. Only the days on which a batch's journeys were active are rewritten. Nearly
+# every batch has passages without a journey, so those are kept apart and undated.
 PASSAGES = PASSAGE_SNAPSHOT.but(
     name="passages",
     columns=f"{PASSAGE_SNAPSHOT.columns}, last_active_s bigint",
-    partition=Partition.by_day("last_active_day", "last_active_s", rows_move=True),
+    partition=Partition.by_day(
+        "last_active_day", "IF(journey_ref IS NULL, NULL, last_active_s)", rows_move=True
+    ),
 )
 PASSAGE_HISTORY = PASSAGES.but(name="passage_history")
 
@@ -83,6 +87,30 @@ def merge_visits(table: PublishedTable, visits: DataFrame) -> DataFrame:
     return compare_versions(before, table.read().drop("last_active_s"), PASSAGE_KEY).drop("old")
 
 
+def _day_of(second: int) -> str:
+    return str(datetime.fromtimestamp(second, UTC).date())
+
+
+def active_since(table: StoredTable, since_s: int) -> DataFrame:
+    """The partitions of a passage table that can hold a row active at ``since_s`` or later."""
+    return table.read([UNDATED, *(day for day in table.partitions() if day >= _day_of(since_s))])
+
+
+def dated_by_journey(passages: DataFrame) -> DataFrame:
+    """The passages with the greatest ``last_active_s`` of their journey; null is one journey."""
+    journeys = passages.groupBy("journey_ref").agg(F.max("last_active_s").alias("last_active_s"))
+    dated = lookup(passages.drop("last_active_s"), journeys, ["journey_ref"])
+    return dated.select(passages.columns)
+
+
+def _move_journeys(journeys: DataFrame, source: PublishedTable, target: PublishedTable) -> None:
+    """The target is written first and by key, so a move that broke off loses nothing."""
+    if days := source.partitions_holding(journeys):
+        stored, journeys = source.read(days), journeys.select("journey_ref").distinct()
+        target.merge(lookup(stored, journeys, ["journey_ref"], "left_semi"))
+        source.replace_partitions(lookup(stored, journeys, ["journey_ref"], "left_anti"), days)
+
+
 def purge_finished(
     current: PublishedTable,
     history: PublishedTable,
@@ -91,11 +119,11 @@ def purge_finished(
 ) -> None:
     """Move the journeys last active over ``keep_s`` before ``now`` to history, each as a whole.
 
-    History is written first and by key, so a purge that broke off can simply be run again.
+    A journey that is in both tables, because it was seen again or a purge broke off, is first
+    brought together in the current one and judged by all its passages.
     """
-    passages = current.read()
-    journeys = passages.groupBy("journey_ref").agg(F.max("last_active_s").alias("last_active_s"))
-    dated = lookup(passages.drop("last_active_s"), journeys, ["journey_ref"])
-    finished = F.col("last_active_s") < epoch_second(now) - keep_s
-    history.merge(dated.where(finished))
-    current.replace(dated.where(~finished))
+    _move_journeys(current.index(), history, current)
+    limit_s = epoch_second(now) - keep_s
+    alive = active_since(current, limit_s).where(F.col("last_active_s") >= limit_s)
+    alive = alive.select("journey_ref").distinct()
+    _move_journeys(lookup(current.index(), alive, ["journey_ref"], "left_anti"), current, history)

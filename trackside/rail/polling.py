@@ -6,13 +6,16 @@ attempt in the poll, so a retry replaces the refusal before it.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.documents import is_object
+from trackside.functions.times import as_utc
 from trackside.operators.keyed import first_per, lookup
 from trackside.rail.messages import with_visit_count
-from trackside.scratch import cached
+from trackside.scratch import cached, materialize
 from trackside.sources.layout import Partition, TableSpec
 from trackside.sources.tables import PublishedTable
 from trackside.sources.topics import Topic
@@ -48,23 +51,30 @@ def at_monitored_stops(visits: DataFrame, stops: DataFrame) -> DataFrame:
 def list_gaps(visits: DataFrame, stops: DataFrame) -> DataFrame:
     """The stops that trains serve but no list has, and the listed ones that no train serves.
 
-    For an 'unlisted' stop, ``feed`` is the line with the most journeys there, and ``n_journeys``
-    their number. For one 'never_served' it is the first feed that lists the stop.
+    An 'unlisted' stop has ``n_journeys``, and its ``feed`` is the one that polls most of them at
+    their other stops; null if none does. For one 'never_served' it is the first that lists it.
     """
-    lines = (
-        visits.where("stop_ref IS NOT NULL")
-        .groupBy("stop_ref", "line_ref")
-        .agg(F.count_distinct("journey_ref").alias("n_journeys"))
+    calls = visits.where("stop_ref IS NOT NULL").select("journey_ref", "stop_ref").distinct()
+    # A stop speaks for the first feed that lists it, and the less the more lists it is on.
+    listed = stops.groupBy("stop_ref").agg(
+        F.min("feed").alias("feed"), F.expr("1000000 DIV count(DISTINCT feed) AS say")
     )
-    served = first_per(lines, ["stop_ref"], [F.desc("n_journeys"), F.asc_nulls_last("line_ref")])
-    listed = stops.groupBy("stop_ref").agg(F.min("feed").alias("feed"))
-    gaps = served.join(listed, "stop_ref", "full").where("feed IS NULL OR n_journeys IS NULL")
-    return gaps.selectExpr(
-        "stop_ref",
-        "IF(feed IS NULL, 'unlisted', 'never_served') AS finding",
-        "coalesce(feed, line_ref) AS feed",
-        "coalesce(n_journeys, 0) AS n_journeys",
+    calls = materialize(lookup(calls, listed, ["stop_ref"], "left"))
+    votes = calls.dropna().groupBy("journey_ref", "feed").agg(F.sum("say").alias("say"))
+    pollers = first_per(votes, ["journey_ref"], [F.desc("say"), "feed"])
+    unlisted = (
+        lookup(calls.where("feed IS NULL").drop("feed", "say"), pollers, ["journey_ref"], "left")
+        .groupBy("stop_ref", "feed")
+        .agg(F.count("journey_ref").alias("n"))
+        .groupBy("stop_ref")
+        .agg(
+            F.lit("unlisted").alias("finding"),
+            F.expr("min_by(feed, struct(-n, feed)) FILTER (WHERE feed IS NOT NULL) AS feed"),
+            F.sum("n").alias("n_journeys"),
+        )
     )
+    idle = listed.join(calls.select("stop_ref").distinct(), "stop_ref", "left_anti")
+    return unlisted.union(idle.selectExpr("stop_ref", "'never_served'", "feed", "0L"))
 
 
 def checked_answers(responses: DataFrame, stops: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def pack_messages(responses: DataFrame, answers: DataFrame) -> DataFrame:
     )
     polls = responses.groupBy(*POLL_KEY).agg(F.max("fetched_at").alias("ingest_ts"))
     return polls.join(contents, list(POLL_KEY), "left").selectExpr(
-        "xxhash64(round_id, feed, ingest_ts) AS message_id",
+        "xxhash64(round_id, feed) AS message_id",
         *POLL_KEY,
         "ingest_ts",
         """concat('{"data":[', coalesce(bodies, ''), ']}') AS payload""",
@@ -95,8 +105,22 @@ def pack_messages(responses: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def finished_polls(responses: DataFrame, quiet_since: datetime) -> DataFrame:
+    """The responses of the polls that are over: all but each feed's latest, if that is recent."""
+    latest = responses.groupBy("feed").agg(F.max(F.struct("fetched_at", "round_id")).alias("last"))
+    running = latest.where(F.col("last.fetched_at") > as_utc(quiet_since))
+    return responses.join(running.select("feed", "last.round_id"), list(POLL_KEY), "left_anti")
+
+
 def produce(responses: DataFrame, stops: DataFrame, topic: Topic, rejected: PublishedTable) -> None:
-    """Publish one message per poll, and set aside the bodies that would have broken it."""
+    """Publish one message per poll, and set aside the bodies that would have broken it.
+
+    A poll that the topic has already is skipped before any body is parsed, even if its log has
+    grown since. A log that is still being written should therefore go through ``finished_polls``.
+    """
+    published = topic.polls(responses.sparkSession)
+    if not published.isEmpty():
+        responses = materialize(responses.join(published, list(POLL_KEY), "left_anti"))
     with cached(checked_answers(responses, stops)) as answers:
         rejected.merge(answers.where("NOT is_sound"))
         topic.publish(pack_messages(responses, answers))

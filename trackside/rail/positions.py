@@ -8,6 +8,7 @@ yet started or already finished does not show at all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -37,18 +38,21 @@ def _with_progress(pairs: DataFrame) -> DataFrame:
     )
 
 
-def positions_at(passages: DataFrame, now: datetime | None = None) -> DataFrame:
+def positions_at(
+    passages: DataFrame, now: datetime | None = None, route_order: Sequence[str] = ()
+) -> DataFrame:
     """The position of every train under way at ``now``, by default the current time.
 
+    Passages with equal times all count, unless the columns in ``route_order`` tell them apart.
     Each side filters in the scan and keeps only its best passages before the shuffle; the join
     then needs no shuffle of its own.
     """
     now_s = epoch_second(now)
-    left = passages.where(f"departure_s < {now_s}").selectExpr(*_AS_A)
-    ahead = passages.where(f"arrival_s > {now_s}").selectExpr(*_AS_B)
-    pairs = first_with_ties(left, ["journey_ref"], F.desc("departure_s")).join(
-        first_with_ties(ahead, ["journey_ref"], F.asc("arrival_s")), "journey_ref"
-    )
+    left = passages.where(f"departure_s < {now_s}")
+    ahead = passages.where(f"arrival_s > {now_s}")
+    last = first_with_ties(left, ["journey_ref"], *map(F.desc, ["departure_s", *route_order]))
+    following = first_with_ties(ahead, ["journey_ref"], *map(F.asc, ["arrival_s", *route_order]))
+    pairs = last.selectExpr(*_AS_A).join(following.selectExpr(*_AS_B), "journey_ref")
     return _with_progress(pairs.withColumn("now_s", F.lit(now_s).cast("bigint")))
 
 

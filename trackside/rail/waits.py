@@ -6,22 +6,27 @@ sightings harmless, so the table needs no deduplication and can be merged in any
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.times import utc_text
+from trackside.functions.times import utc_text, window_label
 from trackside.operators.keyed import compare_versions
 from trackside.rail.visits import with_times
 from trackside.scratch import materialize
-from trackside.sources.layout import Partition, TableSpec
-from trackside.sources.tables import PublishedTable
+from trackside.sources.layout import UNDATED, Partition, TableSpec
+from trackside.sources.tables import PublishedTable, StoredTable
 
 _SIGHTED = ("journey_ref", "stop_ref", "stop_name", "destination")
 WAIT_KEY = ("window_start", "window_end", *_SIGHTED)
 
 # A merge rewrites whole partitions: hours suit a live stream, days a load that spans days.
 BY_HOUR = Partition("window_start", "string", "window_start")
-BY_DAY = Partition("window_day", "date", "CAST(left(window_start, 10) AS DATE)")
+BY_DAY = Partition(
+    "window_day", "date", f"coalesce(try_cast(left(window_start, 10) AS DATE), DATE '{UNDATED}')"
+)
 
 WAITS = TableSpec(
     "hourly_wait",
@@ -29,9 +34,25 @@ WAITS = TableSpec(
     stop_name string, destination string, delay_s bigint""",
     key=WAIT_KEY,
     partition=BY_DAY,
+    other_partitions=(BY_DAY, BY_HOUR),
 )
 
 
+def partitions_of(table: StoredTable, periods: Iterable[date | datetime]) -> list[str]:
+    """The partitions of a wait table, divided by day or by hour, that meet some days or hours."""
+    names = [window_label(p) if isinstance(p, datetime) else str(p) for p in periods]
+    return [
+        value
+        for value in table.partitions()
+        if any(value.startswith(name) or name.startswith(value) for name in names)
+    ]
+
+
+def read_hours(table: StoredTable, hours: Iterable[datetime] | None) -> DataFrame:
+    """The partitions of a wait table that hold ``hours``; all of them for None."""
+    return table.read(None if hours is None else partitions_of(table, hours))
+
+
 def window_bound(bound: str) -> Column:
     """The ``start`` or ``end`` of the ``window`` column as UTC text."""
     return utc_text(F.unix_seconds(f"window.{bound}")).alias(f"window_{bound}")

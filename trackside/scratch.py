@@ -6,11 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from trackside.files import Folder
 
+# The copies made within the innermost `releasing_copies` block of this thread.
+_copies: ContextVar[list[Folder]] = ContextVar("copies")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -40,7 +44,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet copy, unlike an RDD checkpoint, tells the planner its true size, so later joins
     broadcast it exactly when it is small enough.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession))
+    folder = Folder(rows.sparkSession, new_folder(rows.sparkSession))
+    _copies.get([]).append(folder)
+    return _write_and_read(rows, folder.path)
+
+
+@contextmanager
+def releasing_copies() -> Iterator[None]:
+    """Delete what ``materialize`` wrote within the block. Nothing that outlives it may use that."""
+    made: list[Folder] = []
+    token = _copies.set(made)
+    try:
+        yield
+    finally:
+        _copies.reset(token)
+        for folder in made:
+            folder.remove("")
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.files import Folder
@@ -13,6 +13,10 @@ from trackside.functions.times import utc_day
 from trackside.scratch import cached
 
 
+def _ingest_day() -> Column:
+    return utc_day(F.unix_seconds("ingest_ts"))
+
+
 @dataclass(frozen=True)
 class DailyArchive:
     """Parquet files under ``path/ingest_day=...``. Rows with equal ``key`` are copies.
@@ -29,18 +33,26 @@ class DailyArchive:
     def read(self) -> DataFrame:
         """All archived rows, with their ``ingest_day``."""
         Folder(self.spark, self.path).create()
-        return self.spark.read.schema(f"{self.columns}, ingest_day date").parquet(self.path)
+        return self._load([self.path])
+
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The archived rows of the days on which ``rows`` were ingested."""
+        days = rows.select(F.collect_set(_ingest_day())).first()[0]
+        folder, names = Folder(self.spark, self.path), (f"ingest_day={day}" for day in days)
+        return self._load([f"{self.path}/{name}" for name in names if folder.has(name)])
 
     def add(self, rows: DataFrame) -> None:
-        """Append the rows that are not there yet, reading only the keys of their days."""
-        rows = rows.distinct().withColumn("ingest_day", utc_day(F.unix_seconds("ingest_ts")))
+        """Append those of some distinct rows that are new, reading only the keys of their days."""
+        rows = rows.withColumn("ingest_day", _ingest_day())
         if not Folder(self.spark, self.path).find("ingest_day=*"):
             self._append(rows)
             return
         with cached(rows):
-            days = rows.select(F.collect_set("ingest_day")).first()[0]
-            known = self.read().where(F.col("ingest_day").isin(days))
-            self._append(rows.join(known, list(self.key), "left_anti"))
+            self._append(rows.join(self.read_days_of(rows), list(self.key), "left_anti"))
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        columns = f"{self.columns}, ingest_day date"
+        return self.spark.read.load(paths, "parquet", columns, basePath=self.path)
 
     def _append(self, rows: DataFrame) -> None:
         rows.write.mode("append").partitionBy("ingest_day").parquet(self.path)

@@ -20,13 +20,17 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, "maxRecordsPerFile": "1000000"}
 # Spark reads empty text as null unless the null marker is a text that no value equals.
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "nullValue": uuid.uuid4().hex}}
 
+# The day under which rows without a date are filed.
+UNDATED = "1970-01-01"
+
 
 @dataclasses.dataclass(frozen=True)
 class Partition:
     """The column that divides a table into folders, and the SQL that derives it from a row.
 
     It is never null. ``rows_move`` says that it depends on a value and not on the key alone, so
-    that a merge can take a row from one partition to another.
+    that a merge can take a row from one partition to another. Such a table keeps an index of the
+    partitions in which each value of its first key column occurs.
     """
 
     name: str
@@ -36,19 +40,27 @@ class Partition:
 
     @classmethod
     def by_day(cls, name: str, seconds: str, rows_move: bool = False) -> Partition:
-        """One partition per UTC date of the epoch second that the SQL ``seconds`` gives."""
-        return cls(name, "date", f"date_from_unix_date(int(floor({seconds} / 86400)))", rows_move)
+        """One partition per UTC date of the epoch second that the SQL ``seconds`` gives.
+
+        Rows for which that is null lie under ``UNDATED``.
+        """
+        day = f"coalesce(date_from_unix_date(int(floor({seconds} / 86400))), DATE '{UNDATED}')"
+        return cls(name, "date", day, rows_move)
 
 
 @dataclasses.dataclass(frozen=True)
 class TableSpec:
-    """What a table is called, which columns and key it has, and how its files are laid out."""
+    """What a table is called, which columns and key it has, and how its files are laid out.
+
+    A folder that is already divided by one of the ``other_partitions`` is opened as it is.
+    """
 
     name: str
     columns: str
     key: Sequence[str] = ()
     partition: Partition | None = None
     format: str = "parquet"
+    other_partitions: Sequence[Partition] = ()
 
     def but(self, **changes) -> TableSpec:
         """This table with some properties changed."""

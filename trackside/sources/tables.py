@@ -1,70 +1,118 @@
 """Published tables, which readers see before a change or after it and never in between.
 
-Nothing is overwritten in place. Every change goes to a new numbered folder, which counts only once
-Spark has put its ``_SUCCESS`` marker there; the table's view in the catalog is then switched::
-
-    hourly_wait/version=7/window_day=2020-03-21/    current: version 8 did not touch this day
-    hourly_wait/version=7/window_day=2020-03-22/    superseded
-    hourly_wait/version=8/window_day=2020-03-22/    current
-
-A table has one writer at a time and any number of readers.
+A change is written as a new version, and the table's view in the catalog is then switched. A table
+has any number of readers and one writer at a time; a second writer makes the first one fail.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackside.files import Folder
 from trackside.operators.keyed import greatest_per, lookup
 from trackside.scratch import cached
+from trackside.sources import versions
 from trackside.sources.layout import TableSpec
-from trackside.sources.views import CatalogView, Piece
-
-# How long a superseded version stays for the readers that had already started on it.
-READER_GRACE_S = 3600
+from trackside.sources.versions import Piece, Versions
+from trackside.sources.views import CatalogView
 
 _log = logging.getLogger(__name__)
 
 
+def _layout_marker(spec: TableSpec) -> str:
+    return f"_stored_as_{spec.format}" + (f"_by_{spec.partition.name}" if spec.partition else "")
+
+
+def _as_stored(spec: TableSpec, folder: Folder) -> TableSpec:
+    """``spec`` with the one of its partitionings that the folder already has."""
+    layouts = [spec, *(spec.but(partition=other) for other in spec.other_partitions)]
+    by_marker = {_layout_marker(layout): layout for layout in layouts}
+    for marker in folder.find("_stored_as_*"):
+        if marker not in by_marker:
+            raise ValueError(f"{folder.path} is marked {marker}, not {_layout_marker(spec)}")
+        return by_marker[marker]
+    return spec
+
+
+def _values(homes: DataFrame) -> list[str]:
+    # One value per day or hour: the list grows with the calendar, not with the data.
+    return sorted(homes.select(F.collect_set("home")).first()[0])
+
+
 class StoredTable:
     """A published table as its readers use it. This changes neither files nor the catalog."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
-        self.spec = spec
         self._spark = spark
-        self._columns = StructType.fromDDL(spec.columns).names
+        self._schema = StructType.fromDDL(spec.columns)
+        self._columns = self._schema.names
         self._folder = Folder(spark, path)
-        self._listed: dict[int, set[Piece]] = {}
-        divided = f"_by_{spec.partition.name}" if spec.partition else ""
-        self._layout = f"_stored_as_{spec.format}{divided}"
-        # Two layouts in one folder would each be blind to the other's rows.
-        for other in set(self._folder.find("_stored_as_*")) - {self._layout}:
-            raise ValueError(f"{self._folder.path} is marked {other}, not {self._layout}")
+        self._versions = Versions(self._folder)
+        self.spec = _as_stored(spec, self._folder)
 
     def exists(self) -> bool:
         """Whether a writer has created the table, if only empty."""
-        return bool(self._folder.find(self._layout))
+        return self._folder.has(_layout_marker(self.spec))
 
     def version(self) -> int:
         """The number of the last complete change; 0 before the first."""
-        return max(self._complete_versions(), default=0)
+        return self._versions.head().published
 
     def published_at(self) -> datetime | None:
         """When the table last changed, if ever."""
         version = self.version()
-        return self._folder.modified_at(f"version={version}/_SUCCESS") if version else None
+        return self._versions.published_at(version) if version else None
 
-    def read(self, partitions: Sequence | None = None, version: int | None = None) -> DataFrame:
+    def partitions(self) -> list[str]:
+        """The sorted values of the partition column, in the form that ``read`` takes."""
+        return sorted(piece.value for piece in self._pieces())
+
+    def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
         """The table or some partitions, now or at a recent version. Later changes do not show."""
+        return self._load(self._pieces(partitions, version))
+
+    def index(self) -> DataFrame:
+        """If rows move: each value of the first key column with each ``home`` partition of it."""
+        paths = [f"{self._folder.path}/{piece.index_path}" for piece in self._pieces()]
+        schema = StructType([self._schema[self.spec.key[0]]]).add("home", "string")
+        return self._spark.read.load(paths, "parquet", schema, recursiveFileLookup=True)
+
+    def partitions_holding(self, rows: DataFrame) -> list[str]:
+        """Those in which the index finds a value that ``rows`` have in the first key column."""
+        return _values(self._stored_homes(rows))
+
+    def partitions_reached_by(self, rows: DataFrame) -> list[str]:
+        """Those that the rows fall in and, if rows move, those that hold their first key column."""
+        homes = rows.select(self._home())
+        moving = self.spec.partition.rows_move
+        return _values(homes.union(self._stored_homes(rows)) if moving else homes)
+
+    def _home(self) -> Column:
+        return F.expr(self.spec.partition.sql).cast("string").alias("home")
+
+    def _stored_homes(self, rows: DataFrame) -> DataFrame:
+        first = self.spec.key[0]
+        held = lookup(self.index(), rows.select(first).distinct(), [first], "left_semi")
+        return held.select("home")
+
+    def _pieces(
+        self, partitions: Iterable | None = None, version: int | None = None
+    ) -> list[Piece]:
+        pieces = self._versions.pieces(self.version() if version is None else version)
+        wanted = None if partitions is None else set(map(str, partitions))
+        return sorted(piece for piece in pieces if wanted is None or piece.value in wanted)
+
+    def _load(self, pieces: Iterable[Piece]) -> DataFrame:
         rows = self._spark.read.load(
-            [f"{self._folder.path}/{piece.path}" for piece in self._pieces(partitions, version)],
+            [f"{self._folder.path}/{piece.path}" for piece in pieces],
             format=self.spec.format,
             schema=self.spec.columns,
             basePath=self._folder.path,
@@ -72,30 +120,6 @@ class StoredTable:
         )
         return rows.selectExpr(*self._columns)
 
-    def _begun_versions(self) -> set[int]:
-        return {Piece.at(path).version for path in self._folder.find("version=*")}
-
-    def _complete_versions(self) -> dict[int, set[Piece]]:
-        """The pieces of each complete version. It gains no more, so it is listed only once."""
-        begun = self._begun_versions()
-        below = f"/{self.spec.partition.name}=*" if self.spec.partition else ""
-        for version in begun - self._listed.keys():
-            if self._folder.find(f"version={version}/_SUCCESS"):
-                paths = self._folder.find(f"version={version}{below}")
-                self._listed[version] = set(map(Piece.at, paths))
-        return {version: self._listed[version] for version in sorted(begun & self._listed.keys())}
-
-    def _pieces(self, partitions: Sequence | None = None, upto: int | None = None) -> list[Piece]:
-        """The newest complete piece of each of the ``partitions``, by default of all."""
-        newest = {
-            piece.value: piece
-            for version, pieces in self._complete_versions().items()
-            if upto is None or version <= upto
-            for piece in pieces
-        }
-        wanted = newest if partitions is None else set(map(str, partitions))
-        return sorted(piece for value, piece in newest.items() if value in wanted)
-
 
 class PublishedTable(StoredTable):
     """A table as its writer holds it: created if absent, and queryable in SQL as ``name``."""
@@ -103,19 +127,25 @@ class PublishedTable(StoredTable):
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str, name: str) -> None:
         super().__init__(spark, spec, path)
         self.name = name
-        self._own_versions: set[int] = set()
-        self._superseded_at: dict[Piece, float] = {}
-        self._folder.create(self._layout)
-        self._view = CatalogView(spark, spec, self._columns, self._folder.path, name)
-        self._switch_view()
+        self._folder.create(_layout_marker(self.spec))
+        self._head = self._versions.open_for_writing()
+        in_use = self._versions.in_use(self._head)
+        self._current = in_use.get(self._head.published, set())
+        self._view = CatalogView(spark, self.spec, self._columns, self._folder.path, name)
+        self._view.forget(self._view.entered.difference(*in_use.values()))
+        self._view.show(self._current)
+        # The pieces that this object has written and not yet deleted, by version.
+        self._own: dict[int, set[Piece]] = {}
+        # Oldest first: when a version ceased to be current, its number, and what went out of use.
+        self._superseded = deque([(time.monotonic(), 0, self._view.entered - self._current)])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write_version(rows, self._pieces())
+        self._write_version(rows, [piece.value for piece in self._current])
 
     def replace_partitions(self, rows: DataFrame, also: Sequence = ()) -> None:
         """Replace the partitions that ``rows`` fall in and, if only with nothing, ``also``."""
-        self._write_version(rows, self._pieces(also) if also else [])
+        self._write_version(rows, also)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """``replace``, and then the table as its readers get it."""
@@ -127,65 +157,71 @@ class PublishedTable(StoredTable):
 
         ``rows`` hold each key once. Values only rise, so merging the same rows again changes
         nothing and a job may repeat a batch after a crash. Only the partitions that the rows reach
-        are rewritten; they are returned, in the form that ``read`` takes.
+        are read and rewritten; they are returned, in the form that ``read`` takes.
         """
         rows = rows.selectExpr(*self._columns)
-        if not self.version():
+        if not self._current:
             self.replace(rows)
-            return sorted(piece.value for piece in self._pieces())
+            return self.partitions()
         with cached(rows):
-            reached = self._partitions_reached_by(rows)
+            reached = self.partitions_reached_by(rows)
             if reached:
                 merged = greatest_per(self.read(reached).union(rows), self.spec.key)
                 self.replace_partitions(merged, also=reached)
             return reached
 
-    def _partitions_reached_by(self, rows: DataFrame) -> list[str]:
-        """Those that the rows fall in and, if rows move, those that hold their first key column."""
-        home = F.expr(self.spec.partition.sql).alias("home")
-        homes = rows.select(home)
-        if self.spec.partition.rows_move:
-            first = self.spec.key[0]
-            stored = self.read().select(first, home).distinct()
-            held = lookup(stored, rows.select(first).distinct(), [first], "left_semi")
-            homes = homes.union(held.select("home"))
-        # One value per day or hour: the list grows with the calendar, not with the data.
-        return sorted(map(str, homes.select(F.collect_set("home")).first()[0]))
-
-    def _write_version(self, rows: DataFrame, superseded: Sequence[Piece]) -> None:
-        """Write the next version. It has a folder, if only empty, for all that it supersedes."""
-        version = 1 + max(self._begun_versions(), default=0)
-        for piece in superseded:
-            self._folder.create(Piece(version, piece.subfolder).path)
-        partition = self.spec.partition
-        rows = rows.selectExpr(*self._columns)
+    def compact(self, partitions: Sequence) -> None:
+        """File the rows of some finished partitions under the first of them."""
+        rows = self.read(partitions).hint("rebalance")
+        self._write_version(rows, partitions, F.lit(partitions[0]))
+
+    def _write_version(
+        self, rows: DataFrame, emptied: Sequence, home: Column | None = None
+    ) -> None:
+        self._head = self._versions.begin(self._head)
+        previous, version = self._head
+        written = self._write_pieces(rows.selectExpr(*self._columns), version, home)
+        replaced = {piece.value for piece in written}.union(map(str, emptied))
+        superseded = {piece for piece in self._current if piece.value in replaced}
+        current = self._current - superseded | written
+        self._head = self._versions.publish(self._head, current)
+        self._current, self._own[version] = current, written
+        self._superseded.append((time.monotonic(), previous, superseded))
+        self._view.show(current)
+        self._release()
+        _log.info("%s: published version %d in %s", self.name, version, self._folder.path)
+
+    def _write_pieces(self, rows: DataFrame, version: int, home: Column | None) -> set[Piece]:
+        partition, whole = self.spec.partition, Piece(version, "")
         if partition:
-            rows = rows.withColumn(partition.name, F.expr(partition.sql))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(
-            f"{self._folder.path}/version={version}",
+            rows = rows.withColumn(partition.name, F.expr(partition.sql) if home is None else home)
+        rows.write.save(
+            f"{self._folder.path}/{whole.path}",
             format=self.spec.format,
-            mode="append",
             partitionBy=partition and partition.name,
             **self.spec.write_options,
         )
-        self._own_versions.add(version)
-        self._release_own(self._switch_view())
-        _log.info("%s: published version %d in %s", self.name, version, self._folder.path)
-
-    def _switch_view(self) -> set[Piece]:
-        """Show the current pieces in the catalog; returns the superseded ones."""
-        stored = set().union(*self._complete_versions().values())
-        superseded = stored.difference(self._pieces())
-        self._view.show(stored, superseded)
-        return superseded
-
-    def _release_own(self, superseded: set[Piece]) -> None:
-        """Delete what this object wrote and has long superseded. Earlier runs' files stay."""
-        now = time.monotonic()
-        for piece in (piece for piece in superseded if piece.version in self._own_versions):
-            if now - self._superseded_at.setdefault(piece, now) >= READER_GRACE_S:
-                self._view.forget(piece)
-                others = self._listed[piece.version]
-                others.remove(piece)
-                self._folder.remove(piece.path if others else f"version={piece.version}")
-                del self._superseded_at[piece]
+        if not partition:
+            return {whole}
+        pieces = set(map(Piece.at, self._folder.find(f"{whole.path}{partition.name}=*")))
+        if partition.rows_move and pieces:
+            index = self._load(pieces).select(self.spec.key[0], self._home()).distinct()
+            index.withColumn(partition.name, F.col("home")).write.parquet(
+                f"{self._folder.path}/{whole.index_path}", partitionBy=partition.name
+            )
+        return pieces
+
+    def _release(self) -> None:
+        """Let go of what was superseded long ago. Only this object's own files are deleted."""
+        long_ago = time.monotonic() - versions.READER_GRACE_S
+        while self._superseded and self._superseded[0][0] <= long_ago:
+            _, previous, pieces = self._superseded.popleft()
+            self._view.forget(pieces)
+            for version in self._own.keys() & {previous, *(piece.version for piece in pieces)}:
+                for piece in self._own[version] & pieces:
+                    self._folder.remove(piece.index_path)
+                    self._folder.remove(piece.path)
+                self._own[version] -= pieces
+                if not self._own[version]:
+                    self._folder.remove(f"version={version}")
+                    del self._own[version]

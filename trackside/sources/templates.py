@@ -2,25 +2,57 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructField, StructType
 
 from trackside.functions.documents import is_object
 from trackside.scratch import new_folder
-from trackside.session import scoped_settings
+
+# JSON tells members apart by case.
+CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
 # Empty text as a value: two quotes, the first not escaped, that are not a member's name.
 _EMPTY_TEXT = r'(?<!\\)""(?!\s*:)'
 
 
-def read_template(spark: SparkSession, path: str) -> StructType:
-    """The schema of the sample message in a JSON file, which may span many lines."""
-    with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        return spark.read.json(path, multiLine=True, mode="FAILFAST").schema
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session of its own for columns whose names may differ only by case."""
+    session = spark.newSession()
+    for key, value in CASE_SENSITIVE.items():
+        session.conf.set(key, value)
+    return session
+
+
+def _normalized(document: Column) -> Column:
+    """A JSON object with the same types, but nothing that misleads inference; else null.
+
+    Inference takes a very long integer for a fraction and empty text for null, and fails on a
+    repeated member, of which the last is kept. The helper is defined in here so that it travels
+    with the task.
+    """
+
+    def integer(digits: str) -> int:
+        return int(digits) if len(digits) <= 20 else 2**63
+
+    @F.udf("string", useArrow=True)
+    def rewrite(text: str | None) -> str | None:
+        return text and json.dumps(json.loads(text, parse_int=integer, parse_float=lambda _: 0.5))
+
+    return F.regexp_replace(rewrite(F.when(is_object(document), document)), _EMPTY_TEXT, '" "')
+
+
+def _without_decimals(data_type: DataType) -> DataType:
+    """Only integers beyond 64 bits are inferred as decimals: identifiers, not amounts."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(f.name, _without_decimals(f.dataType)) for f in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_without_decimals(data_type.elementType))
+    return StringType() if isinstance(data_type, DecimalType) else data_type
 
 
 def template_schemas(templates: DataFrame) -> dict[str, StructType]:
@@ -33,25 +65,33 @@ def template_schemas(templates: DataFrame) -> dict[str, StructType]:
     files = templates.where(is_object(F.col("document"))).select(
         "template_name",
         F.sha2("template_name", 256).alias("file"),
-        # Inference takes empty text for null, and would call a mix of it and numbers numeric.
-        F.regexp_replace("document", _EMPTY_TEXT, '" "').alias("document"),
+        _normalized(F.col("document")).alias("document"),
     )
     files.drop("template_name").write.partitionBy("file").text(folder)
+    reader = case_sensitive(spark).read.options(multiLine=True, mode="FAILFAST")
     return {
-        name: read_template(spark, f"{folder}/file={file}")
+        name: _without_decimals(reader.json(f"{folder}/file={file}").schema)
         for name, file in files.drop("document").collect()
     }
 
 
-def _leaves(data_type: DataType, path: str) -> Iterator[tuple[str, str]]:
+def read_template(spark: SparkSession, path: str) -> StructType:
+    """The schema of the sample message in a JSON file, which may span many lines."""
+    sample = spark.read.text(path, wholetext=True).selectExpr("'' template_name", "value document")
+    for schema in template_schemas(sample).values():
+        return schema
+    raise ValueError(f"{path} does not hold one JSON object")
+
+
+def leaves(data_type: DataType, path: str = "") -> Iterator[tuple[str, str]]:
+    """The path and type of each leaf; a path reads like ``data[].Siri.ServiceDelivery``."""
     if isinstance(data_type, StructType):
         for field in data_type:
-            yield from _leaves(field.dataType, f"{path}.{field.name}")
+            yield from leaves(field.dataType, f"{path}.{field.name}")
     elif isinstance(data_type, ArrayType):
-        yield from _leaves(data_type.elementType, f"{path}[]")
+        yield from leaves(data_type.elementType, f"{path}[]")
     else:
-        # Only integers beyond 64 bits are inferred as decimals: identifiers, not amounts.
-        yield path[1:], "string" if isinstance(data_type, DecimalType) else data_type.simpleString()
+        yield path[1:], data_type.simpleString()
 
 
 def template_fields(templates: DataFrame) -> DataFrame:
@@ -59,7 +99,7 @@ def template_fields(templates: DataFrame) -> DataFrame:
     fields = [
         {"template_name": name, "path": path, "data_type": data_type}
         for name, schema in template_schemas(templates).items()
-        for path, data_type in _leaves(schema, "")
+        for path, data_type in leaves(schema)
     ]
     columns = pa.schema((name, pa.string()) for name in ("template_name", "path", "data_type"))
     return templates.sparkSession.createDataFrame(pa.Table.from_pylist(fields, columns))

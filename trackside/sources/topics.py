@@ -8,25 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.files import Folder
+from trackside.sources.checkpoints import Position
 from trackside.sources.inputs import SCHEMAS, stream_files
 
+# What Spark's Kafka source gives for a record, apart from the topic's name and the clock used.
+RECORD_COLUMNS = """key binary, value binary, headers array<struct<key: string, value: binary>>,
+    partition int, offset bigint, timestamp timestamp"""
+
 
 def encode_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records, keyed by feed so that each feed keeps its order."""
-    return messages.selectExpr("CAST(feed AS BINARY) AS key", "CAST(payload AS BINARY) AS value")
+    """Messages as Kafka records, keyed by feed so that each feed keeps its order.
+
+    Headers name the poll and its time, since the broker stamps a record with the time of sending.
+    """
+    return messages.selectExpr(
+        "CAST(feed AS BINARY) AS key",
+        "CAST(payload AS BINARY) AS value",
+        """array(
+            struct('round_id' AS key, binary(string(round_id)) AS value),
+            struct('ingest_us' AS key, binary(string(unix_micros(ingest_ts))) AS value)
+        ) AS headers""",
+    )
+
+
+def _number_in_header(name: str) -> str:
+    return f"try_cast(string(get(filter(headers, h -> h.key = '{name}'), 0).value) AS BIGINT)"
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. A record's partition and offset together are its id."""
+    """Kafka records as messages. A record's partition and offset together are its id.
+
+    One without a time in its headers, as other producers send them, was polled when it was sent.
+    """
     return records.selectExpr(
         "shiftleft(CAST(partition AS BIGINT), 48) + offset AS message_id",
         "CAST(key AS STRING) AS feed",
-        "CAST(timestamp AS TIMESTAMP) AS ingest_ts",
-        "CAST(timestamp AS TIMESTAMP) AS arrived_at",
+        f"coalesce(timestamp_micros({_number_in_header('ingest_us')}), timestamp) AS ingest_ts",
+        "timestamp AS arrived_at",
         "CAST(value AS STRING) AS payload",
     )
 
 
+def _polls_of(records: DataFrame) -> DataFrame:
+    return records.selectExpr(f"{_number_in_header('round_id')} AS round_id", "string(key) AS feed")
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Spark needs the ``spark-sql-kafka-0-10`` package to reach it."""
@@ -36,16 +62,23 @@ class KafkaTopic:
     batch_messages: int = 1_000_000
 
     def _options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
-
-    def read(self, spark: SparkSession, after_us: int = 0) -> DataFrame:
-        """The messages that have arrived after an epoch microsecond; Kafka seeks to them."""
-        reader = spark.read.format("kafka").options(
-            **self._options(),
-            startingTimestamp=after_us // 1000 + 1,
-            startingOffsetsByTimestampStrategy="latest",
-        )
-        return decode_records(reader.load())
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "includeHeaders": "true",
+        }
+
+    def _records(self, spark: SparkSession, offsets: str | None = None) -> DataFrame:
+        reader = spark.read.format("kafka")
+        return reader.options(**self._options(), startingOffsets=offsets or "earliest").load()
+
+    def polls(self, spark: SparkSession) -> DataFrame:
+        """The ``round_id`` and ``feed`` of the messages that the topic retains."""
+        return _polls_of(self._records(spark))
+
+    def unread(self, spark: SparkSession, position: Position) -> DataFrame:
+        """The messages beyond a job's position; Kafka seeks to them."""
+        return decode_records(self._records(spark, position.offsets()))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages, from the oldest that it retains."""
@@ -55,9 +88,9 @@ class KafkaTopic:
         return decode_records(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
-        """Send messages, at least once. Kafka stamps each with the time of sending."""
-        writer = encode_records(messages).write.format("kafka").option("topic", self.name)
-        writer.option("kafka.bootstrap.servers", self.servers).save()
+        """Send messages, at least once."""
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        encode_records(messages).write.save(format="kafka", **options)
 
 
 @dataclass(frozen=True)
@@ -66,23 +99,47 @@ class FolderTopic:
 
     path: str
 
-    def read(self, spark: SparkSession, after_us: int = 0) -> DataFrame:
-        """The messages that have arrived after an epoch microsecond; the scan skips the others."""
-        stored = spark.read.schema(SCHEMAS["envelopes"]).option("recursiveFileLookup", True)
-        return stored.parquet(self.path).where(f"arrived_at > timestamp_micros({after_us:d})")
+    def _created(self, spark: SparkSession) -> str:
+        Folder(spark, self.path).create()
+        return self.path
+
+    def _read(self, spark: SparkSession, columns: str) -> DataFrame:
+        return spark.read.load(self._created(spark), "parquet", columns, recursiveFileLookup=True)
+
+    def polls(self, spark: SparkSession) -> DataFrame:
+        """The ``round_id`` and ``feed`` of the messages that have been published."""
+        return self._read(spark, "round_id bigint, feed string")
+
+    def unread(self, spark: SparkSession, position: Position) -> DataFrame:
+        """The messages in the files beyond a job's position."""
+        return position.unread(self._created(spark), SCHEMAS["envelopes"])
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The folder's messages, those still to come included."""
-        Folder(spark, self.path).create()
-        return stream_files(spark, self.path, SCHEMAS["envelopes"])
+        return stream_files(spark, self._created(spark), SCHEMAS["envelopes"])
 
     def publish(self, messages: DataFrame) -> None:
-        """Add the messages that the folder lacks, with all their columns and their arrival."""
-        spark = messages.sparkSession
-        if Folder(spark, self.path).find("*"):
-            messages = messages.join(self.read(spark), "message_id", "left_anti")
+        """Add messages, with all their columns and their arrival."""
         stamped = messages.withColumn("arrived_at", F.current_timestamp())
         stamped.write.mode("append").parquet(self.path)
 
 
+class RecordFolder(FolderTopic):
+    """A folder that holds messages as the records that Kafka would."""
+
+    def polls(self, spark: SparkSession) -> DataFrame:
+        return _polls_of(self._read(spark, RECORD_COLUMNS))
+
+    def unread(self, spark: SparkSession, position: Position) -> DataFrame:
+        return decode_records(position.unread(self._created(spark), RECORD_COLUMNS))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return decode_records(stream_files(spark, self._created(spark), RECORD_COLUMNS))
+
+    def publish(self, messages: DataFrame) -> None:
+        """Add messages as records. A folder has no order, so their offsets are only labels."""
+        stamps = "0 AS partition", "xxhash64(key, headers) AS offset", "now() AS timestamp"
+        encode_records(messages).selectExpr("*", *stamps).write.mode("append").parquet(self.path)
+
+
 Topic = KafkaTopic | FolderTopic

@@ -8,35 +8,11 @@ and clients in other sessions get the new version without a ``REFRESH``.
 from __future__ import annotations
 
 from collections.abc import Sequence, Set
-from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from trackside.sources.layout import TableSpec
-
-
-class Piece(NamedTuple):
-    """One version of one partition. An undivided table has one partition, without a subfolder."""
-
-    version: int
-    subfolder: str
-
-    @classmethod
-    def at(cls, path: str) -> Piece:
-        """The piece at a path such as ``version=7/window_day=2020-03-21``."""
-        version, _, subfolder = path.partition("/")
-        return cls(int(version.removeprefix("version=")), subfolder)
-
-    @property
-    def path(self) -> str:
-        """Its folder, relative to the table's."""
-        return f"version={self.version}/{self.subfolder}"
-
-    @property
-    def value(self) -> str:
-        """Its value of the partition column, as text."""
-        return unquote(self.subfolder.partition("=")[2])
+from trackside.sources.versions import Piece
 
 
 def _literal(text: str) -> str:
@@ -57,35 +33,40 @@ class CatalogView:
         # The partition column is shown even if not declared, since a filter on it skips folders.
         shown = dict.fromkeys([*columns, spec.partition.name] if spec.partition else columns)
         self._select = f"SELECT {', '.join(shown)} FROM {self._versions}"
-        self._entered: Set[Piece] = set()
+        # The pieces that the external table knows.
+        self.entered: set[Piece] = set()
         comment = f"COMMENT {_literal(self._about)}"
-        if not self._exists(self._versions):
+        if self._exists(self._versions):
+            known = spark.sql(f"SHOW PARTITIONS {self._versions}").collect()
+            self.entered = {Piece.at(path) for (path,) in known}
+        else:
             layout = _table_layout(spec, columns, path)
             spark.sql(f"CREATE TABLE {self._versions} {layout} {comment}")
         if not self._exists(self._name):
             spark.sql(f"CREATE VIEW {self._name} {comment} AS {self._select} WHERE false")
 
-    def show(self, stored: Set[Piece], superseded: Set[Piece]) -> None:
-        """Switch the view to the ``stored`` pieces other than the ``superseded`` ones.
+    def show(self, current: Set[Piece]) -> None:
+        """Switch the view to the ``current`` pieces.
 
-        It names the latter, which are soon deleted, so it does not grow with the table.
+        It names the others, which are soon forgotten, so it does not grow with the table.
         """
-        added = " ".join(map(self._partition_clause, stored - self._entered))
-        if not added:
+        if added := " ".join(map(self._partition_clause, current - self.entered)):
+            self._spark.sql(f"ALTER TABLE {self._versions} ADD IF NOT EXISTS {added}")
+            self.entered |= current
+        if not self.entered:
             return
-        self._spark.sql(f"ALTER TABLE {self._versions} ADD IF NOT EXISTS {added}")
-        is_current = f"version <= {max(stored).version}"
-        if superseded:
+        is_current = f"version <= {max(self.entered).version}"
+        if superseded := self.entered - current:
             value = self._partition.name if self._partition else "''"
             hidden = ", ".join(_literal(f"{old.version}/{old.value}") for old in superseded)
             is_current += f" AND concat(version, '/', {value}) NOT IN ({hidden})"
         self._spark.sql(f"ALTER VIEW {self._name} AS {self._select} WHERE {is_current}")
-        self._entered = stored
 
-    def forget(self, piece: Piece) -> None:
-        """Take a superseded piece out of the catalog; its files are not touched."""
-        clause = self._partition_clause(piece)
-        self._spark.sql(f"ALTER TABLE {self._versions} DROP IF EXISTS {clause}")
+    def forget(self, pieces: Set[Piece]) -> None:
+        """Take superseded pieces out of the catalog; their files are not touched."""
+        if dropped := ", ".join(map(self._partition_clause, pieces)):
+            self._spark.sql(f"ALTER TABLE {self._versions} DROP IF EXISTS {dropped}")
+            self.entered = self.entered - pieces
 
     def _exists(self, name: str) -> bool:
         if not self._spark.catalog.tableExists(name):

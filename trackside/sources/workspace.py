@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from trackside.files import Folder
 from trackside.scratch import new_folder
 from trackside.sources.layout import TableSpec
 from trackside.sources.tables import PublishedTable, StoredTable
+from trackside.sources.versions import Versions
 
 
 class Workspace:
@@ -34,10 +38,27 @@ class Workspace:
         path = path or self.path(spec.name)
         return PublishedTable(self.spark, spec, path, self.public_name(spec.name))
 
-    def read(self, spec: TableSpec, path: str | None = None) -> DataFrame:
-        """The rows of a table that another job keeps, and may be writing right now."""
+    def stored(self, spec: TableSpec, path: str | None = None) -> StoredTable:
+        """A table that another job keeps, and may be writing right now."""
         path = path or self.path(spec.name)
         table = StoredTable(self.spark, spec, path)
         if not table.exists():
             raise FileNotFoundError(f"no table has been published in {path}")
-        return table.read()
+        return table
+
+    def filled(self, spec: TableSpec, rows: Callable[[], DataFrame]) -> StoredTable:
+        """A table to read from. One that has never been published is first given ``rows()``."""
+        table = StoredTable(self.spark, spec, self.path(spec.name))
+        if not table.version():
+            self.table(spec).replace(rows())
+        return table
+
+    def expired_versions(self) -> list[str]:
+        """The folders of the workspace's tables that nothing needs any more."""
+        markers = Folder(self.spark, self.root).find("*/_head")
+        tables = (Folder(self.spark, self.path(marker.partition("/")[0])) for marker in markers)
+        return [path for table in tables for path in Versions(table).expired()]
+
+    def checkpoint(self, job: str) -> str:
+        """The folder of a streaming job's checkpoint."""
+        return Folder(self.spark, self.path(f"checkpoints/{job}")).path

@@ -18,7 +18,7 @@ def archive_messages(messages: DataFrame, out: Workspace) -> StreamJob:
     archive = DailyArchive(
         out.spark, out.path(MESSAGE_ARCHIVE), SCHEMAS["envelopes"], ("message_id", "ingest_ts")
     )
-    writer = each_batch(messages, lambda batch, _: archive.add(batch))
+    writer = each_batch(messages, lambda batch, _: archive.add(batch.distinct()))
     return StreamJob(MESSAGE_ARCHIVE, out, writer, archive.read)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,52 +23,60 @@ from pyspark.sql.types import StructType
 
 from trackside.files import Folder
 from trackside.operators.keyed import greatest_per
-from trackside.rail.messages import MESSAGE_SCHEMA, visit_rows
+from trackside.rail.messages import MESSAGE_SCHEMA, lacking_fields, visit_rows
 from trackside.rail.passages import (
     PASSAGE_KEY,
     PASSAGE_TIMES,
     PASSAGES,
+    PASSAGES_AS_TEXT,
     greatest_times,
     last_activity,
 )
 from trackside.rail.waits import BY_HOUR, WAIT_KEY, WAITS, hourly_waits
 from trackside.scratch import cached
+from trackside.sources.checkpoints import Position
 from trackside.sources.inputs import stream_files
 from trackside.sources.layout import Partition
 from trackside.sources.tables import PublishedTable
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import StreamJob, each_batch
 from trackside.streaming.passages import PASSAGE_INTERVAL_S
-from trackside.streaming.waits import WAIT_INTERVAL_S
+from trackside.streaming.waits import WAIT_INTERVAL_S, WAITS_AS_TEXT
 
+_DIGESTS = "digests"
 _DIGEST_COLUMNS = f"""{WAITS.columns},
-    departure_s bigint, arrival_s bigint, last_active_s bigint, arrived_at timestamp"""
+    departure_s bigint, arrival_s bigint, last_active_s bigint, batch_no int"""
+_PASSAGE_JOB, _WAIT_JOB = (f"consumer_{spec.name}" for spec in (PASSAGES, WAITS))
 
 
 @dataclass
 class Output:
-    """One of the consumer's tables, with the job that keeps it and that job's latest run."""
+    """One of the consumer's tables, its copy as text if any, its job, and that job's latest run."""
 
     table: PublishedTable
+    text: PublishedTable | None
     job: StreamJob
     query: StreamingQuery | None = None
-    _newest_us: dict[str, int] = field(default_factory=dict)
 
-    def newest_arrival_us(self, point: str) -> int:
-        """The newest arrival that a finished batch has had at an ``_observed`` point; 0 if none."""
-        batches = self.query.recentProgress if self.query else []
-        metrics = (batch.observedMetrics.get(point) for batch in batches)
-        arrivals = [metric["arrived_us"] or 0 for metric in metrics if metric]
-        self._newest_us[point] = max([self._newest_us.get(point, 0), *arrivals])
-        return self._newest_us[point]
+    def merge(self, rows: DataFrame) -> None:
+        """Merge rows, of which several may share a key, and republish the text."""
+        self.table.merge(greatest_per(rows, self.table.spec.key))
+        if self.text:
+            self.text.replace(self.table.read())
 
 
-def _observed(stream: DataFrame, point: str) -> DataFrame:
-    return stream.observe(point, F.max(F.unix_micros("arrived_at")).alias("arrived_us"))
+def spent_digests(out: Workspace) -> DataFrame:
+    """The ``path`` of each digest that a consumer has finished with."""
+    position = Position(out.spark, out.checkpoint(_WAIT_JOB))
+    return position.spent_files(out.path(_DIGESTS)) if position.n_batches else position.files()
 
 
 class Consumer:
-    """Creates both tables if they are absent, and checks ``schema`` before any message is read."""
+    """Creates both tables if they are absent, and checks ``schema`` before any message is read.
+
+    A schema that lacks a field of the tables is refused, unless ``allow_gaps`` says to take that
+    field for absent. With ``as_text`` each table is also republished whole as delimited text.
+    """
 
     def __init__(
         self,
@@ -76,50 +84,59 @@ class Consumer:
         out: Workspace,
         *,
         schema: StructType = MESSAGE_SCHEMA,
+        allow_gaps: bool = False,
+        as_text: bool = False,
         wait_path: str | None = None,
         passage_path: str | None = None,
         wait_interval_s: float = WAIT_INTERVAL_S,
         passage_interval_s: float = PASSAGE_INTERVAL_S,
         wait_partition: Partition = BY_HOUR,
     ) -> None:
+        if (lacking := lacking_fields(schema)) and not allow_gaps:
+            raise ValueError(f"the message schema lacks {', '.join(lacking)}")
+        self._out = out
+        self._digests = Folder(out.spark, out.path(_DIGESTS))
+        self._digests.create()
         passages = out.table(PASSAGES, passage_path)
+        parsing = each_batch(visit_rows(messages, schema), self._keep_passages)
+        self.passages = Output(
+            passages,
+            out.table(PASSAGES_AS_TEXT) if as_text else None,
+            StreamJob(_PASSAGE_JOB, out, parsing, passages.read, passage_interval_s),
+        )
         waits = out.table(WAITS.but(partition=wait_partition), wait_path)
-        digests = Folder(out.spark, out.path("digests"))
-        digests.create()
-
-        def keep_passages(visits: DataFrame, _: int) -> None:
-            newest = F.max("arrived_at").alias("arrived_at")
-            with cached(hourly_waits(visits, *greatest_times(), last_activity(), newest)) as digest:
-                digest.write.mode("append").parquet(digests.path)
-                times = digest.select(*PASSAGE_KEY, *PASSAGE_TIMES, "last_active_s")
-                passages.merge(greatest_per(times, PASSAGE_KEY))
-
-        def keep_waits(digest: DataFrame, _: int) -> None:
-            waits.merge(greatest_per(digest.select(*WAIT_KEY, "delay_s"), WAIT_KEY))
-
-        def output(table: PublishedTable, writer, interval_s: float) -> Output:
-            name = f"consumer_{table.spec.name}"
-            return Output(table, StreamJob(name, out, writer, table.read, interval_s))
-
-        visits = _observed(visit_rows(_observed(messages, "messages"), schema), "visits")
-        digested = _observed(stream_files(out.spark, digests.path, _DIGEST_COLUMNS), "digests")
-        self.passages = output(passages, each_batch(visits, keep_passages), passage_interval_s)
-        self.waits = output(waits, each_batch(digested, keep_waits), wait_interval_s)
+        digests = stream_files(out.spark, self._digests.path, _DIGEST_COLUMNS)
+        merging = each_batch(digests, self._keep_waits)
+        self.waits = Output(
+            waits,
+            out.table(WAITS_AS_TEXT) if as_text else None,
+            StreamJob(_WAIT_JOB, out, merging, waits.read, wait_interval_s),
+        )
+
+    def _keep_waits(self, digests: DataFrame, _: int) -> None:
+        self.waits.merge(digests.select(*WAIT_KEY, "delay_s"))
+
+    def _keep_passages(self, visits: DataFrame, batch_no: int) -> None:
+        with cached(hourly_waits(visits, *greatest_times(), last_activity())) as digest:
+            numbered = digest.withColumn("batch_no", F.lit(batch_no))
+            numbered.write.mode("append").parquet(self._digests.path)
+            self.passages.merge(digest.select(*PASSAGE_KEY, *PASSAGE_TIMES, "last_active_s"))
 
     @property
     def outputs(self) -> tuple[Output, Output]:
         """Both outputs, in the order in which a message reaches them."""
         return self.passages, self.waits
 
-    def arrived_until_us(self, output: Output) -> int:
-        """When the newest message arrived that this process has put into a table; 0 if none."""
-        parsed = self.passages.newest_arrival_us("messages")
+    def position(self, output: Output) -> Position:
+        """The place in the topic up to which a table holds every message."""
+        spark, checkpoint = self._out.spark, self._out.checkpoint(_PASSAGE_JOB)
+        parsed = Position(spark, checkpoint)
         if output is self.passages:
             return parsed
-        merged = self.waits.newest_arrival_us("digests")
-        # A message without visits leaves no digest, so it is done once all digests are.
-        is_level = merged >= self.passages.newest_arrival_us("visits")
-        return max(parsed, merged) if is_level else merged
+        merged = Position(spark, self._out.checkpoint(_WAIT_JOB))
+        waiting = merged.unread(self._digests.path, _DIGEST_COLUMNS)
+        n_batches = waiting.select(F.least(F.min("batch_no") - 1, F.lit(parsed.n_batches)))
+        return Position(spark, checkpoint, n_batches.first()[0])
 
     def run(
         self,

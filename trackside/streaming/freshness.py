@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.files import Folder
 from trackside.sources.topics import Topic
 from trackside.sources.workspace import Workspace
 from trackside.streaming.consumer import Consumer, Output
@@ -23,55 +22,42 @@ END"""
 class FreshnessLog:
     """A log with one row per probe and table. Pass ``probe`` to ``Consumer.run`` as ``watch``.
 
-    ``arrived_until`` is when the newest message in the table arrived. ``n_backlog`` counts those
-    that arrived after it, and ``lag_s`` is the time over which they did. ``age_s`` is the time
-    since the table last changed. The ``status`` is 'current' without a backlog, since a quiet feed
-    is no fault. With one it is 'starting' before the first publication, 'catching_up' while the age
-    is within the cadence, and 'overdue' after that.
+    A table holds the topic's first ``n_batches``. ``n_backlog`` counts the messages in the files
+    or at the offsets beyond those, whatever times they bear; the first arrived ``waiting_since``
+    and the last ``lag_s`` later. ``age_s`` is the time since the table last changed. The ``status``
+    is 'current' without a backlog, since a quiet feed is no fault. With one it is 'starting' before
+    the first publication, 'catching_up' while the age is within the cadence, and then 'overdue'.
     """
 
     def __init__(self, topic: Topic, consumer: Consumer, out: Workspace) -> None:
         self._topic = topic
         self._consumer = consumer
         self._spark = out.spark
-        self._folder = Folder(out.spark, out.path("freshness_log"))
-        self._before_restart_us = self._last_logged()
+        self._path = out.path("freshness_log")
 
     def probe(self, now: datetime | None = None) -> None:
-        """Measure both tables and log the result. Only the topic's unconsumed end is read."""
+        """Measure both tables and log the result."""
         now = now or datetime.now(UTC)
-        reached = [(output, self._arrived_until_us(output)) for output in self._consumer.outputs]
-        waiting = self._topic.read(self._spark, after_us=min(until for _, until in reached))
-        tables = F.array(*(_measures(output, until, now) for output, until in reached))
-        rows = waiting.agg(tables.alias("tables")).select(F.inline("tables"))
-        rows.withColumn("status", F.expr(_STATUS)).write.mode("append").parquet(self._folder.path)
+        passages, waits = (self._measure(output, now) for output in self._consumer.outputs)
+        rows = passages.union(waits).withColumn("status", F.expr(_STATUS))
+        rows.coalesce(1).write.mode("append").parquet(self._path)
 
     def read(self) -> DataFrame:
         """All probes so far."""
-        return self._spark.read.parquet(self._folder.path)
-
-    def _arrived_until_us(self, output: Output) -> int:
-        logged = self._before_restart_us.get(output.table.spec.name) or 0
-        return max(logged, self._consumer.arrived_until_us(output))
-
-    def _last_logged(self) -> dict[str, int | None]:
-        if not self._folder.find("*.parquet"):
-            return {}
-        newest = self.read().groupBy("table_name").agg(F.unix_micros(F.max("arrived_until")))
-        return dict(newest.collect())
-
-
-def _measures(output: Output, until_us: int, now: datetime) -> Column:
-    published_at = output.table.published_at()
-    age_s = (now - published_at).total_seconds() if published_at else None
-    waiting = F.when(F.unix_micros("arrived_at") > until_us, F.unix_seconds("arrived_at"))
-    return F.struct(
-        F.lit(now).alias("probed_at"),
-        F.lit(output.table.spec.name).alias("table_name"),
-        F.lit(output.table.version()).alias("version"),
-        F.lit(age_s).cast("double").alias("age_s"),
-        F.lit(float(output.job.interval_s)).alias("cadence_s"),
-        F.timestamp_micros(F.lit(until_us or None).cast("bigint")).alias("arrived_until"),
-        F.count(waiting).alias("n_backlog"),
-        F.zeroifnull(F.max(waiting) - F.min(waiting)).alias("lag_s"),
-    )
+        return self._spark.read.parquet(self._path)
+
+    def _measure(self, output: Output, now: datetime) -> DataFrame:
+        position, published_at = self._consumer.position(output), output.table.published_at()
+        age_s = (now - published_at).total_seconds() if published_at else None
+        arrived_s = F.unix_seconds("arrived_at")
+        return self._topic.unread(self._spark, position).agg(
+            F.lit(now).alias("probed_at"),
+            F.lit(output.table.spec.name).alias("table_name"),
+            F.lit(output.table.version()).alias("version"),
+            F.lit(age_s).cast("double").alias("age_s"),
+            F.lit(float(output.job.interval_s)).alias("cadence_s"),
+            F.lit(position.n_batches).alias("n_batches"),
+            F.count("*").alias("n_backlog"),
+            F.min("arrived_at").alias("waiting_since"),
+            F.zeroifnull(F.max(arrived_s) - F.min(arrived_s)).alias("lag_s"),
+        )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trackside.files import Folder
+from trackside.scratch import releasing_copies
 from trackside.session import scoped_settings
 from trackside.sources.layout import Partition
 from trackside.sources.tables import PublishedTable
@@ -18,7 +18,9 @@ from trackside.sources.workspace import Workspace
 from trackside.streaming.progress import ProgressLog
 
 # For tables that gain one partition per micro-batch, which a repeated batch simply replaces.
-BY_BATCH = Partition("batch_no", "int", "batch_no")
+BY_BATCH = Partition("from_batch", "int", "batch_no")
+# This many finished batches, a day of minutes, are compacted into one partition.
+BATCHES_PER_PARTITION = 1440
 
 # Unless the session names a state store, state lives in RocksDB, off the heap. Only its changes are
 # uploaded at each commit, and a join keeps one store per partition in place of four.
@@ -70,7 +72,7 @@ class StreamJob:
             writer = self.writer.trigger(availableNow=True)
         else:
             writer = self.writer.trigger(processingTime=f"{self.interval_s} seconds")
-        checkpoint = Folder(spark, self.out.path(f"checkpoints/{self.name}")).path
+        checkpoint = self.out.checkpoint(self.name)
         with (
             _starting,
             scoped_settings(spark, {**_storage_settings(spark, checkpoint), **self.settings}),
@@ -114,11 +116,26 @@ def each_batch(
     """A writer that calls ``handle(rows, batch_no)``, counting from 1 and on across restarts.
 
     After a crash the last batch comes again under the same number, so ``handle`` must be safe to
-    repeat.
+    repeat. The intermediate results that it stores are released after each batch.
     """
-    return stream.writeStream.outputMode(mode).foreachBatch(
-        lambda rows, batch_id: handle(rows, batch_id + 1)
-    )
+
+    def handle_and_release(rows: DataFrame, batch_id: int) -> None:
+        with releasing_copies():
+            handle(rows, batch_id + 1)
+
+    return stream.writeStream.outputMode(mode).foreachBatch(handle_and_release)
+
+
+def compact_batches(table: PublishedTable, batch_no: int) -> None:
+    """When ``batch_no`` starts a new run of batches, give the run before it a single partition."""
+    if batch_no > 1 and (batch_no - 1) % BATCHES_PER_PARTITION == 0:
+        table.compact(range(batch_no - BATCHES_PER_PARTITION, batch_no))
+
+
+def append_batch(table: PublishedTable, rows: DataFrame, batch_no: int) -> None:
+    """Add rows under their ``batch_no`` to a table divided ``BY_BATCH``, once even if repeated."""
+    compact_batches(table, batch_no)
+    table.replace_partitions(rows.withColumn("batch_no", F.lit(batch_no)))
 
 
 def snapshot_job(result: DataFrame, table: PublishedTable, out: Workspace, **options) -> StreamJob:

@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackside.operators.keyed import greatest_per, thin_copies
+from trackside.functions.times import MICROS, floor_to
+from trackside.operators.keyed import greatest_per, lookup, thin_copies
 from trackside.operators.ordered import in_order, total_before
+from trackside.operators.spells import slot_spells
 from trackside.rail.visits import LATE_S, measured, with_times
 from trackside.scratch import cached
+from trackside.sources.archive import DailyArchive
 from trackside.sources.layout import Partition, TableSpec
 from trackside.sources.workspace import Workspace
-from trackside.streaming.job import StreamJob, allow_lateness, append_job, each_batch, snapshot_job
+from trackside.streaming.job import (
+    StreamJob,
+    allow_lateness,
+    append_job,
+    compact_batches,
+    each_batch,
+)
 
 # An alert clears only below this delay, so that a train hovering at the limit raises just one.
 RECOVERED_S = 120
@@ -27,7 +36,9 @@ ALERTS = TableSpec(
 SESSIONS = TableSpec(
     "journey_sessions",
     """journey_ref string, first_seen timestamp, last_seen timestamp, n_visits bigint,
-    max_delay_s bigint""",
+    max_delay_s bigint, batch_no int""",
+    key=("journey_ref", "first_seen"),
+    partition=Partition.by_day("last_seen_day", "unix_seconds(last_seen)", rows_move=True),
 )
 
 
@@ -88,6 +99,7 @@ def delay_alerts(visits: DataFrame, out: Workspace, memory_s: int | None = None)
     def advance(batch: DataFrame, batch_no: int) -> None:
         if is_applied(batch_no):
             return
+        compact_batches(table, batch_no)
         carried = _as_readings(table.read([_CARRIED]))
         readings = greatest_per(carried.unionByName(batch), ["journey_ref", "ingest_ts"])
         with cached(readings):
@@ -103,18 +115,50 @@ def delay_alerts(visits: DataFrame, out: Workspace, memory_s: int | None = None)
     return StreamJob(table.spec.name, out, each_batch(delays, advance), published)
 
 
-def sessions(
-    visits: DataFrame, out: Workspace, longest_gap_s: int = 900, lateness_s: int | None = None
-) -> StreamJob:
-    """The unbroken periods in which each journey was in the feed; a late visit may join two.
+def _joined_sessions(periods: DataFrame, gap_us: int) -> DataFrame:
+    """Sessions, some of them single visits, with those that lie within ``gap_us`` made one."""
+    totals = F.sum("n_visits").alias("n_visits"), F.max("max_delay_s").alias("max_delay_s")
+    timed = periods.selectExpr("*", "unix_micros(first_seen) start", "unix_micros(last_seen) end")
+    slotted = timed.withColumn("slot", floor_to(F.col("start"), gap_us))
+    slots = slot_spells(slotted, ["journey_ref"], "start", "end", *totals, gap=gap_us)
+    spells = slots.groupBy("journey_ref", F.timestamp_micros("spell_start").alias("first_seen"))
+    return spells.agg(F.timestamp_micros(F.max("slot_end")).alias("last_seen"), *totals)
+
+
+def _growing_sessions(seen: DataFrame, out: Workspace, longest_gap_s: int) -> StreamJob:
+    table, columns = out.table(SESSIONS), f"{seen.schema.toDDL()}, batch_no int"
+    counted = DailyArchive(out.spark, out.path("session_visits"), columns, ["visit_id"])
+
+    def grow(batch: DataFrame, batch_no: int) -> None:
+        number, is_own = F.lit(batch_no).alias("batch_no"), F.col("batch_no") == batch_no
+        with cached(batch.select("*", number).distinct()) as offered:
+            counted.add(offered)
+            new = counted.read_days_of(offered).where(is_own)
+        singles = new.selectExpr(
+            "journey_ref",
+            "ingest_ts AS first_seen",
+            "ingest_ts AS last_seen",
+            "1L AS n_visits",
+            "delay_s AS max_delay_s",
+        )
+        days = table.partitions_reached_by(singles)
+        stored, journeys = table.read(days), singles.select("journey_ref").distinct()
+        # A session that bears this batch's number shows that the batch is being repeated.
+        if days and stored.where(is_own).isEmpty():
+            touched = lookup(stored, journeys, ["journey_ref"], "left_semi").drop("batch_no")
+            grown = _joined_sessions(touched.union(singles), longest_gap_s * MICROS)
+            others = lookup(stored, journeys, ["journey_ref"], "left_anti")
+            table.replace_partitions(others.union(grown.select("*", number)), also=days)
 
-    To take visits however late, all state is kept and all sessions are republished each time. With
-    ``lateness_s``, a session is appended once it can no longer grow, and its state is released.
-    """
-    seen = with_times(visits.where("journey_ref IS NOT NULL"))
-    seen = thin_copies(seen.select("visit_id", "journey_ref", "ingest_ts", "delay_s"))
+    writer = each_batch(seen, grow)
+    return StreamJob(table.spec.name, out, writer, lambda: table.read().drop("batch_no"))
+
+
+def _closed_sessions(
+    seen: DataFrame, out: Workspace, longest_gap_s: int, lateness_s: int
+) -> StreamJob:
     periods = (
-        allow_lateness(seen, lateness_s)
+        allow_lateness(thin_copies(seen), lateness_s)
         .dropDuplicates(["visit_id", "ingest_ts"])
         .groupBy("journey_ref", F.session_window("ingest_ts", f"{longest_gap_s} seconds"))
         .agg(
@@ -127,6 +171,20 @@ def sessions(
     )
     # Each task joins its own visits into sessions first, so a busy journey is shuffled as a few.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    if lateness_s is None:
-        return snapshot_job(periods, out.table(SESSIONS), out, settings=settings)
     return append_job("closed_journey_sessions", periods, out, settings=settings)
+
+
+def sessions(
+    visits: DataFrame, out: Workspace, longest_gap_s: int = 900, lateness_s: int | None = None
+) -> StreamJob:
+    """The unbroken periods in which each journey was in the feed; a late visit may join two.
+
+    Each visit counts once however late it is: a batch is checked against the visits counted on its
+    own days, and merged into the stored sessions of its own journeys. With ``lateness_s``, later
+    visits are dropped instead, and a session is appended once it can no longer grow.
+    """
+    seen = with_times(visits.where("journey_ref IS NOT NULL"))
+    seen = seen.select("visit_id", "journey_ref", "ingest_ts", "delay_s")
+    if lateness_s is None:
+        return _growing_sessions(seen, out, longest_gap_s)
+    return _closed_sessions(seen, out, longest_gap_s, lateness_s)

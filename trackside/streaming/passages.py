@@ -16,6 +16,8 @@ from trackside.rail.passages import (
     PASSAGE_KEY,
     PASSAGE_SNAPSHOT,
     PASSAGES,
+    PASSAGES_AS_TEXT,
+    active_since,
     dated_passages,
     greatest_times,
     passages_of,
@@ -24,8 +26,9 @@ from trackside.rail.positions import positions_at
 from trackside.rail.visits import with_times
 from trackside.scratch import cached
 from trackside.sources.layout import TableSpec
+from trackside.sources.tables import StoredTable
 from trackside.sources.workspace import Workspace
-from trackside.streaming.job import BY_BATCH, StreamJob, each_batch, snapshot_job
+from trackside.streaming.job import BY_BATCH, StreamJob, append_batch, each_batch, snapshot_job
 
 PASSAGE_INTERVAL_S = 60
 
@@ -46,27 +49,39 @@ POSITION_LOG = TableSpec(
 
 
 def snapshots(
-    messages: DataFrame, out: Workspace, schema: StructType = MESSAGE_SCHEMA
+    messages: DataFrame, out: Workspace, schema: StructType = MESSAGE_SCHEMA, as_text: bool = False
 ) -> StreamJob:
     """Republish the whole passage table. Nothing expires; ``active`` is the bounded form."""
+    table = out.table(PASSAGES_AS_TEXT if as_text else PASSAGE_SNAPSHOT)
     passages = passages_of(visit_rows(messages, schema))
-    return snapshot_job(passages, out.table(PASSAGE_SNAPSHOT), out, interval_s=PASSAGE_INTERVAL_S)
+    return snapshot_job(passages, table, out, interval_s=PASSAGE_INTERVAL_S)
+
 
+def _newest_sighting_s(passages: StoredTable, touched: list[str]) -> int | None:
+    """Any sighting newer than those in the ``touched`` partitions lies in their day or later."""
+    likely = passages.read(touched or passages.partitions()[-1:])
+    at_least_s = likely.select(F.max("last_seen_s")).first()[0]
+    return at_least_s and active_since(passages, at_least_s).agg(F.max("last_seen_s")).first()[0]
 
-def positions(messages: DataFrame, out: Workspace) -> StreamJob:
-    """After each batch of messages, append the positions at the time of the newest visit so far."""
+
+def positions(
+    messages: DataFrame, out: Workspace, schema: StructType = MESSAGE_SCHEMA
+) -> StreamJob:
+    """After each batch of messages, append the positions at the time of the newest visit so far.
+
+    Only the days that hold a journey with an arrival still ahead are read.
+    """
     passages, log = out.table(SIGHTED_PASSAGES), out.table(POSITION_LOG)
 
     def report(batch: DataFrame, batch_no: int) -> None:
         if batch.isEmpty():
             return
         last_seen = F.unix_seconds(F.max("ingest_ts")).alias("last_seen_s")
-        passages.merge(dated_passages(visit_rows(batch), last_seen))
-        known = passages.read()
-        now_s = known.select(F.max("last_seen_s")).first()[0]
-        if now_s is not None:
-            found = positions_at(known, datetime.fromtimestamp(now_s, UTC))
-            log.replace_partitions(found.withColumn("batch_no", F.lit(batch_no)))
+        touched = passages.merge(dated_passages(visit_rows(batch, schema), last_seen))
+        if (now_s := _newest_sighting_s(passages, touched)) is not None:
+            ahead = active_since(passages, now_s).where(F.col("arrival_s") > now_s)
+            known = passages.read(passages.partitions_holding(ahead))
+            append_batch(log, positions_at(known, datetime.fromtimestamp(now_s, UTC)), batch_no)
 
     return StreamJob(log.spec.name, out, each_batch(messages, report), log.read, PASSAGE_INTERVAL_S)
 

@@ -30,12 +30,18 @@ def distinct(visits: DataFrame, out: Workspace, lateness_s: int | None = None) -
 
 
 def outcomes(
-    visits: DataFrame, out: Workspace, horizon_s: int = 1800, lateness_s: int = LATENESS_S
+    visits: DataFrame,
+    out: Workspace,
+    horizon_s: int = 1800,
+    lateness_s: int = LATENESS_S,
+    n_salts: int = 8,
 ) -> StreamJob:
     """Match each arrival prediction with the train's sightings at the platform soon after.
 
     The time bound lets the join release what is too old to match. The slot in the join key keeps a
     row from being compared with any but those of its own or the neighbouring ``horizon_s``.
+    Spark cannot split a hot key of a streaming join, so the predictions of a call are dealt into
+    ``n_salts`` keys, and its far fewer confirmations go to each. A checkpoint fixes that number.
     """
     timed = with_times(identified(visits)).withColumn(
         "slot", F.floor(F.unix_seconds("ingest_ts") / horizon_s)
@@ -49,12 +55,16 @@ def outcomes(
         return marked.dropDuplicates([f"{role}_id", f"{role}_ts"])
 
     approaching = keep_parsed(timed.where("vehicle_at_stop IS NOT TRUE"), "arrival_s IS NOT NULL")
-    predictions = side(approaching, "prediction", "arrival_s")
-    confirmations = side(timed.where("vehicle_at_stop"), "confirmation").withColumn(
-        "slot", F.expr("explode(array(slot - 1, slot))")
+    predictions = side(approaching, "prediction", "arrival_s").withColumn(
+        "salt", F.pmod(F.hash("prediction_id"), F.lit(n_salts))
+    )
+    confirmations = (
+        side(timed.where("vehicle_at_stop"), "confirmation")
+        .withColumn("slot", F.expr("explode(array(slot - 1, slot))"))
+        .withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
     )
     matches = (
-        predictions.join(confirmations, [*CALL_KEY, "slot"])
+        predictions.join(confirmations, [*CALL_KEY, "slot", "salt"])
         .where("confirmation_ts > prediction_ts")
         .where(f"confirmation_ts <= prediction_ts + INTERVAL {horizon_s:d} SECONDS")
         .selectExpr(

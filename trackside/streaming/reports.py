@@ -12,9 +12,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackside.rail import dashboards
-from trackside.rail.messages import visit_rows
+from trackside.rail.messages import MESSAGE_SCHEMA, visit_rows
 from trackside.rail.sketches import hourly_tail_delays
 from trackside.rail.visits import LATE_S, measured
 from trackside.rail.waits import BY_HOUR, WAITS, hourly_waits, window_bound
@@ -58,10 +59,15 @@ def _means_of_maxima(
     return StreamJob(means_spec.name, out, each_batch(stream, refresh), means_table.read)
 
 
-def station_means(messages: DataFrame, out: Workspace, partition: Partition = BY_HOUR) -> StreamJob:
+def station_means(
+    messages: DataFrame,
+    out: Workspace,
+    partition: Partition = BY_HOUR,
+    schema: StructType = MESSAGE_SCHEMA,
+) -> StreamJob:
     """The dashboard's mean delay per station and hour, straight from the messages."""
     return _means_of_maxima(
-        visit_rows(messages),
+        visit_rows(messages, schema),
         out,
         partition,
         (STATION_WAITS, hourly_waits),

@@ -17,6 +17,7 @@ batch was sent. Only the jobs that drop such messages can release the state of p
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from trackside.streaming.job import (
     ONLY_WITH_DATA,
     StreamJob,
     allow_lateness,
+    append_batch,
     append_job,
     each_batch,
     snapshot_job,
@@ -54,8 +56,10 @@ WAIT_REVISIONS = WAITS.but(
 _CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-def _timely_waits(messages: DataFrame, lateness_s: int | None, *extra: Column) -> DataFrame:
-    return hourly_waits(allow_lateness(visit_rows(messages), lateness_s), *extra)
+def _timely_waits(
+    messages: DataFrame, schema: StructType, lateness_s: int | None, *extra: Column
+) -> DataFrame:
+    return hourly_waits(allow_lateness(visit_rows(messages, schema), lateness_s), *extra)
 
 
 def _changes_job(
@@ -82,6 +86,7 @@ def counting_upserts(
     out: Workspace,
     partition: Partition = BY_HOUR,
     lateness_s: int | None = None,
+    schema: StructType = MESSAGE_SCHEMA,
 ) -> StreamJob:
     """Keep wait rows with their number of sightings, counting no message twice after a crash.
 
@@ -89,7 +94,7 @@ def counting_upserts(
     batch that is run again writes the same totals again. Without ``lateness_s`` no hour closes.
     """
     table = out.table(COUNTED_WAITS.but(partition=partition))
-    waits = _timely_waits(messages, lateness_s, F.count("*").alias("n_sightings"))
+    waits = _timely_waits(messages, schema, lateness_s, F.count("*").alias("n_sightings"))
     return _changes_job(waits, out, table, lambda rows, _: table.merge(rows))
 
 
@@ -98,28 +103,35 @@ def upserts(
     out: Workspace,
     partition: Partition = BY_HOUR,
     lateness_s: int = LATENESS_S,
+    schema: StructType = MESSAGE_SCHEMA,
 ) -> StreamJob:
     """Insert new wait rows into a warehouse table and update the changed ones."""
     table = out.table(TIMELY_WAITS.but(partition=partition))
-    waits = _timely_waits(messages, lateness_s)
+    waits = _timely_waits(messages, schema, lateness_s)
     return _changes_job(waits, out, table, lambda rows, _: table.merge(rows))
 
 
-def revisions(messages: DataFrame, out: Workspace, lateness_s: int = LATENESS_S) -> StreamJob:
+def revisions(
+    messages: DataFrame,
+    out: Workspace,
+    lateness_s: int = LATENESS_S,
+    schema: StructType = MESSAGE_SCHEMA,
+) -> StreamJob:
     """Append, under its ``batch_no``, every wait row that a batch touched."""
-    table = out.table(WAIT_REVISIONS)
-
-    def append(rows: DataFrame, batch_no: int) -> None:
-        table.replace_partitions(rows.withColumn("batch_no", F.lit(batch_no)))
+    table, waits = out.table(WAIT_REVISIONS), _timely_waits(messages, schema, lateness_s)
+    return _changes_job(waits, out, table, partial(append_batch, table))
 
-    return _changes_job(_timely_waits(messages, lateness_s), out, table, append)
 
-
-def closed_hours(messages: DataFrame, out: Workspace, lateness_s: int = LATENESS_S) -> StreamJob:
+def closed_hours(
+    messages: DataFrame,
+    out: Workspace,
+    lateness_s: int = LATENESS_S,
+    schema: StructType = MESSAGE_SCHEMA,
+) -> StreamJob:
     """Append each hour's wait rows once, as soon as the watermark has passed the hour's end."""
     return append_job(
         "closed_hourly_wait",
-        _timely_waits(messages, lateness_s),
+        _timely_waits(messages, schema, lateness_s),
         out,
         BY_DAY,
         interval_s=WAIT_INTERVAL_S,
