@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_path
 from tests.support import rows_of
 from trackside.llm import ragged
-from trackside.llm.bpe import Vocabulary, concatenate, decode_ids, encode_texts, halve
+from trackside.llm.bpe import Vocabulary, concatenate, decoded, encode_texts, halve
 from trackside.llm.texts import Texts
 from trackside.llm.tokenizer import Encoder
 
@@ -67,8 +67,8 @@ def test_joins_are_exact_wherever_a_text_is_cut():
 def test_odd_rows_make_the_round_trip(spark, leaf_bytes):
     path = tokenizer_path(BYTE_BPE)
     encoded = encode_texts(documents(spark, ODD_ROWS), path, leaf_bytes)
-    decoded = decode_ids(encoded.selectExpr("*", "ids AS kept"), path).toArrow().to_pylist()
-    assert Counter((row["doc_id"], row["text"], *row["kept"]) for row in decoded) == Counter(
+    rows = encoded.withColumn("text", decoded("ids", path)).toArrow().to_pylist()
+    assert Counter((row["doc_id"], row["text"], *row["ids"]) for row in rows) == Counter(
         (doc_id, text or "", *_library_ids(BYTE_BPE, text)) for doc_id, text in ODD_ROWS
     )
 
@@ -78,12 +78,12 @@ def test_broken_ids_decode_as_in_the_library(spark):
     ids = [64, _library_ids(BYTE_BPE, "漢")[0], 99_999, 50_256]
     rows = spark.createDataFrame([(1, ids), (2, None), (3, [None, -4])], "n int, ids array<int>")
     expected = _tools(BYTE_BPE)[0].decode(ids, skip_special_tokens=False)
-    assert rows_of(decode_ids(rows, tokenizer_path(BYTE_BPE))) == [(1, expected), (2, ""), (3, "")]
+    texts = rows.select("n", decoded("ids", tokenizer_path(BYTE_BPE)).alias("text"))
+    assert rows_of(texts) == [(1, expected), (2, ""), (3, "")]
 
 
 def test_no_documents(spark):
-    path = tokenizer_path(BYTE_BPE)
-    assert decode_ids(encode_texts(documents(spark, []), path), path).count() == 0
+    assert encode_texts(documents(spark, []), tokenizer_path(BYTE_BPE)).count() == 0
 
 
 def test_a_tokenizer_that_changes_the_text_is_refused(spark):

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.llm import ragged
@@ -50,19 +51,16 @@ class Vocabulary:
         tokens = {n: bytes(map(alphabet.get, t)) for t, n in settings["model"]["vocab"].items()}
         specials = {token["id"]: token["content"].encode() for token in added}
         tokens |= specials
-        # One more entry, which is empty, stands for every unknown id.
-        self._tokens = pa.array([tokens.get(n, b"") for n in range(max(tokens) + 2)])
-        self.opens_character = np.array(
-            [token[:1] < b"\x80" or token >= b"\xc0" for token in self._tokens.to_pylist()]
-        )
+        self.tokens = [tokens.get(n, b"") for n in range(max(tokens) + 1)]
         self.context_bytes = _BREAK_CONTEXT_BYTES + max(map(len, specials.values()), default=0)
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray | list[int]) -> list[str]:
-        """The text of each list of ids."""
-        unknown = len(self._tokens) - 1
-        tokens = Texts.of(self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        texts = Texts(tokens.data, tokens.offsets[offsets]).to_arrow()
-        return [text.decode(errors="replace") for text in texts.to_pylist()]
+    def opens_character(self, token: int) -> bool:
+        """Whether a token starts a character, and does not continue one."""
+        return not b"\x80" <= self.tokens[token] < b"\xc0"
+
+    def text_of(self, ids: np.ndarray) -> str:
+        """The text of some tokens that make whole characters."""
+        return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode()
 
 
 @lru_cache(maxsize=1)
@@ -76,12 +74,12 @@ def _join(left: np.ndarray, right: np.ndarray, encoder: Encoder, vocabulary: Voc
     reach = 2 * margin
     while True:
         start, stop = max(len(left) - reach, 0), min(len(left) + reach, len(ids))
-        while start > 0 and not vocabulary.opens_character[ids[start]]:
+        while start > 0 and not vocabulary.opens_character(ids[start]):
             start -= 1
-        while stop < len(ids) and not vocabulary.opens_character[ids[stop]]:
+        while stop < len(ids) and not vocabulary.opens_character(ids[stop]):
             stop += 1
         old = ids[start:stop]
-        new = encoder.encode_one(vocabulary.decode(old, [0, len(old)])[0])
+        new = encoder.encode_one(vocabulary.text_of(old))
         left_agrees = start == 0 or np.array_equal(new[:margin], old[:margin])
         right_agrees = stop == len(ids) or np.array_equal(new[-margin:], old[-margin:])
         if left_agrees and right_agrees:
@@ -104,13 +102,6 @@ def halve(text: str, leaf_bytes: int) -> list[str]:
     return halve(text[: len(text) // 2], leaf_bytes) + halve(text[len(text) // 2 :], leaf_bytes)
 
 
-def _share_byte_level(spark: SparkSession, path: str) -> Broadcast[str]:
-    definition = share_definition(spark, path)
-    # Refuses an unfit tokenizer before any task starts.
-    _vocabulary_for(definition.value)
-    return definition
-
-
 def _encode_leaves(leaves: DataFrame, definition: Broadcast[str]) -> DataFrame:
     def encode(texts: pa.Array) -> Columns:
         return [ragged.to_lists(*encoder_for(definition.value).encode(Texts.of(texts)))]
@@ -146,24 +137,23 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, leaf_bytes: int = 16_384)
     becomes its id. Every row gives one row, also with a repeated or null id. A text of up to
     ``leaf_bytes`` is a single leaf and is not shuffled.
     """
-    definition = _share_byte_level(docs.sparkSession, tokenizer_path)
+    definition = share_definition(docs.sparkSession, tokenizer_path)
+    # Refuses an unfit tokenizer before any task starts.
+    _vocabulary_for(definition.value)
     texts, is_leaf = texts_of(docs), F.octet_length("text") <= leaf_bytes
     return _encode_leaves(texts.where(is_leaf), definition).union(
         _encode_trees(texts.where(~is_leaf), definition, leaf_bytes)
     )
 
 
-def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The rows with ``ids`` replaced by their ``text``, special tokens included.
+def decoded(ids: Column | str, tokenizer_path: str) -> Column:
+    """The text of a list of ids, special tokens included. This needs no Python worker.
 
     A null list gives the empty text, null and unknown ids are skipped, and bytes that are not
-    UTF-8 become U+FFFD. A column ``text`` that was there before is replaced.
+    UTF-8 become U+FFFD.
     """
-    definition = _share_byte_level(encoded.sparkSession, tokenizer_path)
-
-    def decode(lists: pa.ListArray) -> Columns:
-        offsets = ragged.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        return [_vocabulary_for(definition.value).decode(ids, offsets)]
-
-    return replace_column(encoded.drop("text"), "ids", decode, "text string", budget=1 << 19)
+    vocabulary = _vocabulary_for(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # Tokens are joined in hex, since one alone need not be text. Spark splits the constant once.
+    tokens = F.split(F.lit(",".join(token.hex() for token in vocabulary.tokens)), ",")
+    digits = F.concat_ws("", F.transform(ids, lambda token: F.get(tokens, token)))
+    return F.make_valid_utf8(F.unhex(digits).cast("string"))

@@ -193,11 +193,9 @@ def token_round_trip(
 ) -> DataFrame:
     """Every document encoded and decoded again, with digests of its ids and the decoded text."""
     path = _tokenizer_path(tokenizer_dir, "byte_bpe_50k.json")
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), path).selectExpr(
+    return bpe.encode_texts(read_table(spark, data_dir, "documents"), path).select(
         "doc_id",
-        "bigint(size(ids)) AS n_tokens",
-        "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
-        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded("ids", path), 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode_ids(encoded, path)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
