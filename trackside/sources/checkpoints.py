@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ class Position:
         self.n_batches = n_batches
 
     def offsets(self) -> str | None:
-        """Of a Kafka source, the next offsets as JSON; None if the checkpoint lacks them."""
+        """The source's offsets as JSON; None before the first batch, or once they are purged."""
         entry = f"offsets/{self.n_batches - 1}"
         return self._folder.read_lines(entry)[-1] if self._folder.has(entry) else None
 
@@ -35,7 +37,9 @@ class Position:
         entries = self._spark.read.load(
             logs, "json", "path string, batchId long", ignoreMissingFiles=True
         )
-        return entries.where(F.col("batchId") < self.n_batches).select("path").distinct()
+        # The source numbers its own entries, and after a crash may be ahead of the batches.
+        last = json.loads(self.offsets() or "{}").get("logOffset", self.n_batches - 1)
+        return entries.where(F.col("batchId") <= last).select("path").distinct()
 
     def unread(self, path: str, columns: str) -> DataFrame:
         """Of the folder source at ``path``, the rows in the files that have not been read."""
