@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words
-from tests.support import rows_of
+from tests.support import formatted_plan, rows_of
 from trackside.llm.bit_slices import near_pairs
 from trackside.llm.simhash import (
     bucket_masks,
@@ -18,6 +19,7 @@ from trackside.llm.simhash import (
     group_fingerprints,
     near_copy_groups,
 )
+from trackside.session import scoped_settings
 
 
 def _signed(value: int) -> int:
@@ -89,6 +91,12 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id") == [(n,) for n in (None, -5, 1, 4, 5, 6, 8, 8, 20, 2**62)]
 
 
+def test_dropping_shuffles_the_documents_once(spark):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = formatted_plan(drop_near_copies(documents(spark, [(1, "a"), (2, "b"), (3, "a")])))
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) == 1
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert near_copy_groups(docs).count() == drop_near_copies(docs).count() == 0

@@ -153,8 +153,10 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -
     It is the one with the smallest id; a null id comes last. Among rows with equal ids a hash of
     the text decides, and of a repeated row one copy stays.
     """
-    key = F.expr("struct(isnull(doc_id) AS unnamed, doc_id, xxhash64(text) AS hash)")
-    stamped = _stamp(docs.select(key.alias("doc_id"), "text"), shingle_words)
-    kept = group_fingerprints(stamped, radius).where("doc_id = component_id")
-    rows = first_per(docs.select(key.alias("key"), F.struct("*").alias("row")), ["key"], ["key"])
-    return rows.join(kept, rows["key"] == kept["component_id"], "left_semi").select("row.*")
+    key = {"unnamed": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "hash": F.xxhash64("text")}
+    parts = [part.alias(name) for name, part in key.items()]
+    stamped = _stamp(docs.select(F.struct(*parts).alias("doc_id"), "text"), shingle_words)
+    kept = group_fingerprints(stamped, radius).where("doc_id = component_id").select("doc_id.*")
+    # Picking one copy of each row and the join have the same keys, and so share one shuffle.
+    rows = first_per(docs.select(*parts, F.struct("*").alias("row")), list(key), ["id"])
+    return rows.join(kept, list(key), "left_semi").select("row.*")
