@@ -44,6 +44,8 @@ def split_dir(tmp_path_factory):
             pq.write_table(arrow_table(name, rows[part::N_FILES]), table / f"{part}.parquet")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(inputs, "_BATCH_BYTES_PER_CORE", 1)
+        # By so small a budget, a replay would have hundreds of batches.
+        patch.setattr(inputs.Inputs, "n_batches", lambda *_: N_FILES)
         yield str(folder)
 
 
