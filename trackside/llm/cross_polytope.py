@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from trackside.llm import ragged
 
-# Three rounds of random signs and a Hadamard transform behave like a random rotation.
+# Three passes of random signs and a Hadamard transform behave like a random rotation.
 _ROTATION_STEPS = 3
 
 

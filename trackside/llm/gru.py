@@ -66,10 +66,10 @@ def _forward(parameters: Parameters, gates, windows, is_real, traces=(None, None
         for n, order in enumerate(_DIRECTIONS)
     ]
     read = states[0] @ parameters["readout"][0] + states[1] @ parameters["readout"][1]
-    relevance, verdict = np.where(is_real, read[..., 0], -np.inf), read[..., 1]
+    relevance, vote = np.where(is_real, read[..., 0], -np.inf), read[..., 1]
     attention = np.exp(relevance - relevance.max(axis=0))
     attention /= attention.sum(axis=0)
-    return (attention * verdict).sum(axis=0), attention, verdict, states
+    return (attention * vote).sum(axis=0), attention, vote, states
 
 
 def window_logits(
@@ -88,10 +88,10 @@ def gradients(
     """
     windows, traces = np.arange(len(inputs)).reshape(is_real.shape), ([], [])
     gates = project(parameters, inputs)
-    pooled, attention, verdict, states = _forward(parameters, gates, windows, is_real, traces)
+    pooled, attention, vote, states = _forward(parameters, gates, windows, is_real, traces)
     d_logit = (sigmoid(pooled + parameters["bias"]) - labels.astype(pooled.dtype)) / len(labels)
-    d_verdict = d_logit * attention
-    d_read = np.stack((d_verdict * (verdict - pooled), d_verdict), axis=-1)
+    d_vote = d_logit * attention
+    d_read = np.stack((d_vote * (vote - pooled), d_vote), axis=-1)
     found = {name: np.empty_like(values) for name, values in parameters.items()}
     found["bias"][:], d_inputs = d_logit.sum(), np.zeros_like(inputs)
     for n, order in enumerate(_DIRECTIONS):
