@@ -45,6 +45,14 @@ def test_encoding_word_by_word_changes_nothing(name, texts):
     assert ragged.to_lists(*encoded).to_pylist() == [_library_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("limit", ["_REMEMBERED_WORDS", "_REMEMBERED_BYTES"])
+def test_a_full_memory_of_words_changes_nothing(monkeypatch, limit):
+    monkeypatch.setattr(f"trackside.llm.tokenizer.{limit}", 150)
+    encoder = Encoder(Path(tokenizer_path(BYTE_BPE)).read_text())
+    for text in (prose(n, n % 30) for n in range(200)):
+        assert encoder.encode_one(text).tolist() == _library_ids(BYTE_BPE, text)
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition = json.loads(Path(tokenizer_path(BYTE_BPE)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.llm import ragged
-from trackside.llm.tasks import prepare_workers
+from trackside.llm.tasks import CHUNK_BYTES, prepare_workers, release_memory
 from trackside.llm.texts import Texts
 from trackside.scratch import materialize
 
 Parameters = dict[str, np.ndarray]
 
-_CHUNK_BYTES = 2 << 20
 # A text is not sampled if fewer than this many of its size would fill the sample.
 _FEWEST_TEXTS = 16
 
@@ -44,7 +43,7 @@ def sum_rows(rows: np.ndarray, places: np.ndarray, n_places: int) -> np.ndarray:
 
 def in_chunks(inputs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The rows in runs with a bounded amount of text."""
-    return (inputs[run] for run in ragged.runs(Texts.of(inputs["text"]).lengths, _CHUNK_BYTES))
+    return (inputs[run] for run in ragged.runs(Texts.of(inputs["text"]).lengths, CHUNK_BYTES))
 
 
 class Adam:
@@ -68,7 +67,7 @@ class Adam:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A model, if one could be fitted, and the log odds to add to its verdicts."""
+    """A model, if one could be fitted, and the log odds to add to its own."""
 
     model: Model | None
     offset: float
@@ -85,6 +84,7 @@ class Classifier:
             if shared.value and len(rows):
                 chunks = in_chunks(pa.RecordBatch.from_struct_array(rows))
                 logits += np.concatenate([shared.value.logits(chunk) for chunk in chunks])
+            release_memory()
             return pa.array(sigmoid(logits + offset))
 
         return probability(inputs)

@@ -22,6 +22,9 @@ from trackside.scratch import new_folder
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+# The text that a task works on at once; its temporary arrays are some tens of times that.
+CHUNK_BYTES = 1 << 20
+
 _ARCHIVE = "trackside-tasks.zip"
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _preparing = threading.Lock()
@@ -49,6 +52,11 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed. A worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def n_partitions(spark: SparkSession) -> int:
     """How many tasks the session uses after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -79,7 +87,7 @@ def map_chunks(
     function: Callable[[pa.RecordBatch], Columns],
     schema: str,
     sized_by: str = "text",
-    budget: int = 2 << 20,
+    budget: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to runs of rows; it returns the columns of ``schema``, of any length.
 
@@ -92,6 +100,7 @@ def map_chunks(
         for batch in batches:
             for run in ragged.runs(_sizes(batch[sized_by]), budget):
                 yield _to_batch(function(batch[run]), arrow_schema)
+            release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -101,7 +110,7 @@ def replace_column(
     column: str,
     function: Callable[[pa.Array], Columns],
     schema: str,
-    budget: int = 2 << 20,
+    budget: int = CHUNK_BYTES,
 ) -> DataFrame:
     """``rows`` with ``column`` replaced by the columns of ``schema``, which ``function`` makes."""
 

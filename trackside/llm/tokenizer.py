@@ -5,19 +5,22 @@ from __future__ import annotations
 import itertools
 import os
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from trackside.llm.texts import NOT_SPACE, Texts, byte_class
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 32
+_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_BYTES = 24 << 20
+_LONGEST_REMEMBERED = 64
 
 _LETTER = byte_class(rb"[A-Za-z]")
 _MAY_OPEN_WORD = ~NOT_SPACE | byte_class(rb"[!#$%&*,.:;?]")
@@ -47,6 +50,46 @@ def _word_borders(texts: Texts) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
+class _WordMemory:
+    """Words and their ids in flat arrays of a fixed size, a fraction of what a dict would take.
+
+    Entry ``n`` is a word if ``n`` is even, and that word's ids if it is odd. Entry 0 is empty.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(2 * _REMEMBERED_WORDS, np.int32)
+        self._data = np.empty(_REMEMBERED_BYTES, np.uint8)
+        self._offsets = np.zeros(2 * _REMEMBERED_WORDS + 1, np.int64)
+        self._n_entries = 2
+
+    def ids_of(self, words: Texts, ask: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The ids of some distinct words, as bytes; ``ask`` gives those of the unknown ones."""
+        wanted, slots = words.to_arrow(), words.hashes() % len(self._slots)
+        entries = Texts(self._data, self._offsets[: self._n_entries + 1]).to_arrow()
+        is_new = pc.not_equal(entries.take(self._slots[slots]), wanted)
+        new = np.flatnonzero(is_new)
+        strings = wanted.take(new).cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        asked = pa.array(ask(strings.tolist()), pa.large_binary())
+        ids = pc.replace_with_mask(entries.take(self._slots[slots] + 1), is_new, asked)
+        # Frequent words are met early, so a word keeps the slot that it got.
+        kept = new[(self._slots[slots[new]] == 0) & (words.lengths[new] <= _LONGEST_REMEMBERED)]
+        pairs = pa.concat_arrays([wanted, ids]).take((kept[:, None] + [0, len(words)]).ravel())
+        self._remember(slots[kept], Texts.of(pairs))
+        return ids
+
+    def _remember(self, slots: np.ndarray, pairs: Texts) -> None:
+        first, start = self._n_entries, self._offsets[self._n_entries]
+        if first + len(pairs) >= len(self._offsets) or start + len(pairs.data) > len(self._data):
+            # The later half makes room for the words to come.
+            self._n_entries = max(first // 4 * 2, 2)
+            self._slots[self._slots >= self._n_entries] = 0
+            return
+        self._data[start : start + len(pairs.data)] = pairs.data
+        self._offsets[first : first + len(pairs) + 1] = start + pairs.offsets
+        self._slots[slots] = first + 2 * np.arange(len(slots))
+        self._n_entries += len(pairs)
+
+
 class Encoder:
     """Gives the library's ids, without added special tokens, truncation or padding."""
 
@@ -56,7 +99,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._memory = _WordMemory()
         self._by_word = True
         self._by_word = self.encode_one(_PROBE).tobytes() == self._ask([_PROBE])[0]
 
@@ -67,26 +110,11 @@ class Encoder:
             for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        remembered = self._remembered
-        # Frequent words are met early, so the latest entries make room.
-        while len(remembered) > _REMEMBERED_WORDS:
-            remembered.popitem()
-        found = list(map(remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._ask([words[p] for p in missing]), strict=True):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                remembered[words[place]] = ids
-        return found
-
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which those of each text start."""
         borders = _word_borders(texts) if self._by_word else np.unique(texts.offsets)
         words, places = Texts(texts.data, borders).distinct()
-        strings = words.to_arrow().cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        word_ids = pa.array(self._look_up(strings.tolist()), pa.large_binary())
-        encoded = Texts.of(word_ids.take(places))
+        encoded = Texts.of(self._memory.ids_of(words, self._ask).take(places))
         first_words = np.searchsorted(borders, texts.offsets)
         return encoded.data.view(np.int32), encoded.offsets[first_words] // 4
 
