@@ -127,9 +127,11 @@ def each_batch(
 
 
 def compact_batches(table: PublishedTable, batch_no: int) -> None:
-    """When ``batch_no`` starts a new run of batches, give the run before it a single partition."""
-    if batch_no > 1 and (batch_no - 1) % BATCHES_PER_PARTITION == 0:
-        table.compact(range(batch_no - BATCHES_PER_PARTITION, batch_no))
+    """Give the run of batches before that of ``batch_no`` a single partition, unless it has one."""
+    start = batch_no - (batch_no - 1) % BATCHES_PER_PARTITION
+    finished = range(max(start - BATCHES_PER_PARTITION, 1), start)
+    if finished and any(int(value) in finished[1:] for value in table.partitions()):
+        table.compact(finished)
 
 
 def append_batch(table: PublishedTable, rows: DataFrame, batch_no: int) -> None:
