@@ -15,7 +15,13 @@ from trackside.llm.factorisation import FactorisationMachine, SparseRows, train_
 from trackside.llm.learning import fit_on_sample
 from trackside.llm.quality import fit_quality, quality_score
 from trackside.llm.texts import Texts
-from trackside.llm.toxicity import WINDOW_WORDS, Windows, fit_toxicity, toxicity_score
+from trackside.llm.toxicity import (
+    WINDOW_WORDS,
+    Windows,
+    fit_toxicity,
+    toxicity_score,
+    train_network,
+)
 
 INSULTS = ("grumbleworm", "Snarfhead", "BLOTZER")
 
@@ -98,6 +104,35 @@ def test_one_insult_is_found_anywhere_in_a_long_text(spark, toxicity):
     assert scores[3:] == [0, 0, 0]
 
 
+@pytest.fixture(scope="module")
+def flags():
+    """Judges texts after learning from inflected insults, with one toxic label in seven wrong."""
+    endings = ["".join(letters) for letters in itertools.product("aeiou", "bdgkt")]
+    toxic = [_insulting(n) for n in range(60)] + [prose(n, 90) for n in range(60, 74)]
+    toxic += [f"{prose(100 + n, 90)} züffel{ending}" for n, ending in enumerate(endings)]
+    clean = [prose(n, 90) for n in range(200, 700)] + [f"{prose(700, 90)} züffeltorte"]
+    wanted = np.repeat([1, 0], [len(toxic), len(clean)])
+    network = train_network(pa.record_batch({"text": toxic + clean}), wanted)
+    return lambda texts: (network.logits(pa.record_batch({"text": texts})) > 0).tolist()
+
+
+def test_a_new_form_of_an_insult_is_found_in_any_case(flags):
+    assert flags([f"{prose(1, 90)} {word}" for word in ("züffelinnen", "ZÜFFELAB")]) == [True] * 2
+
+
+def test_a_harmless_word_may_begin_like_an_insult(flags):
+    assert flags([f"{prose(1, 90)} {word}" for word in ("züffeltorte", "grumpy")]) == [False] * 2
+
+
+def test_wrong_labels_do_not_make_clean_texts_toxic(flags):
+    assert not any(flags([prose(n, 300) for n in range(1000, 1300)]))
+
+
+def test_broken_utf8_does_not_hide_an_insult(flags):
+    # Deliberately corrupted bytes.
+    assert flags([b"\xff\xc3 " + _insulting(1000).encode()]) == [True]
+
+
 def test_the_machine_sums_all_pairs_and_its_gradient_matches_differences():
     rng, wanted = np.random.default_rng(0), np.array([1, 0])
     machine = FactorisationMachine(rng.normal(size=(4, 5)))

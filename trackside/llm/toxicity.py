@@ -1,8 +1,9 @@
 """Toxicity, judged by a bidirectional recurrent network over all overlapping windows of a text.
 
-Each word enters as its own vector and as the vectors of its character n-grams. A text is as toxic
-as its worst window, so a long text cannot dilute an insult. Labels are known only per document;
-training therefore alternates between finding each document's worst window and learning from it.
+Each word enters as its own vector, or else its stem's, and as those of its character n-grams. A
+text is as toxic as its worst window, so a long text cannot dilute an insult. Labels are known only
+per document; training therefore alternates between finding each document's worst window and
+learning from it.
 """
 
 from __future__ import annotations
@@ -11,12 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.llm import gru, ragged
 from trackside.llm.learning import Adam, Classifier, Parameters, fit_on_sample, in_chunks, sum_rows
 from trackside.llm.texts import ALPHANUMERIC, Texts, scramble
+from trackside.llm.word_evidence import Evidence, originality, stems_of, weigh_words
 
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
@@ -24,6 +27,7 @@ WINDOW_STRIDE = 24
 _VECTOR_SIZE = 6
 _HIDDEN_SIZE = 12
 _VOCABULARY_SIZE = 4096
+_COMMON_SHARE = 0.1
 _GRAM_BYTES = (3, 5)
 _GRAM_BUCKETS = 1 << 15
 _WINDOWS_AT_ONCE = 1024
@@ -33,8 +37,17 @@ _STEPS_PER_PASS = 120
 _WINDOWS_PER_KIND = 48
 # The share of words that training shows by their characters alone, as if they were misspelt.
 _WORD_DROPOUT = 0.05
-# Log-likelihood ratios: up to the first a word's lean to toxic texts is chance, at the second sure.
-_CHANCE, _CERTAIN = 6, 12
+# How much a toxic text without a telling word counts. Its label is probably wrong.
+_UNSUPPORTED_WEIGHT = 0.001
+
+
+def _in_lower_case(texts: Texts) -> Texts:
+    """The texts with the letters of every script in lower case, and broken UTF-8 replaced."""
+    try:
+        strings = texts.to_arrow().cast(pa.large_string())
+    except pa.ArrowInvalid:
+        strings = pa.array([text.decode(errors="replace") for text in texts.to_arrow().to_pylist()])
+    return Texts.of(pc.utf8_lower(strings))
 
 
 def _character_grams(words: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +76,7 @@ class Windows:
     @classmethod
     def of(cls, texts: Texts) -> Windows:
         """Cut the texts; one without words has no window."""
-        words, offsets = texts.lowered().words(ALPHANUMERIC)
+        words, offsets = _in_lower_case(texts).words(ALPHANUMERIC)
         words, tokens = words.distinct()
         n_words = np.diff(offsets)
         n_windows = (n_words > 0) - (-np.maximum(n_words - WINDOW_WORDS, 0) // WINDOW_STRIDE)
@@ -87,18 +100,19 @@ class Windows:
 
 @dataclass(frozen=True)
 class ToxicityNetwork:
-    """The sorted hashes of the words that have a vector of their own, and all weights."""
+    """The sorted hashes of the words and stems that have a vector, and all weights."""
 
     vocabulary: np.ndarray
     vectors: Parameters
     weights: Parameters
 
     def _word_rows(self, words: Texts) -> np.ndarray:
-        """Each word's row among the word vectors; the last row is for all unknown words."""
-        hashes = words.hashes()
-        rows = np.searchsorted(self.vocabulary, hashes)
-        is_known = self.vocabulary.take(rows, mode="clip") == hashes
-        return np.where(is_known, rows, len(self.vocabulary))
+        """Each word's row among the word vectors, or else its longest stem's, or else the last."""
+        rows = np.full(len(words), len(self.vocabulary))
+        for hashes in (*stems_of(words), words.hashes()):
+            places = np.searchsorted(self.vocabulary, hashes)
+            rows = np.where(self.vocabulary.take(places, mode="clip") == hashes, places, rows)
+        return rows
 
     def _spellings(self, grams: np.ndarray, n_grams: np.ndarray) -> np.ndarray:
         vectors = np.ascontiguousarray(self.vectors["gram"].T).take(grams, axis=1)
@@ -143,49 +157,25 @@ class ToxicityNetwork:
         }
 
 
-def _originality(windows: Windows) -> np.ndarray:
-    """For each text, one over how many near copies of it there are, as min-hashes tell.
-
-    Without this weight every rare word of a much copied toxic text would look toxic itself.
-    """
-    hashes = windows.words.hashes()[windows.tokens]
-    pairs, n_alike = hashes + np.roll(hashes, 1), []
-    for _ in range(5):
-        pairs = scramble(pairs)
-        least = ragged.fold(np.minimum, pairs, windows.token_offsets)
-        _, kind, counts = np.unique(least, return_inverse=True, return_counts=True)
-        n_alike.append(counts[kind])
-    return 1 / np.median(n_alike, axis=0)
-
-
-def _word_evidence(windows: Windows, labels: np.ndarray, weights: np.ndarray):
-    """For each word, how surely it marks toxic texts (0 to 1), and the share of texts with it."""
-    n_words = len(windows.words)
-    sightings = np.sort(ragged.owners(np.diff(windows.token_offsets)) * n_words + windows.tokens)
-    text, word = np.divmod(sightings[np.diff(sightings, prepend=-1) > 0], n_words)
-    seen, in_toxic = (np.bincount(word, w[text], n_words) for w in (weights, weights * labels))
-    toxic_share = np.average(labels, weights=weights)
-    ratio = sum(
-        count * np.log(np.maximum(count, 1e-9) / np.maximum(seen * share, 1e-9))
-        for count, share in ((in_toxic, toxic_share), (seen - in_toxic, 1 - toxic_share))
-    )
-    purity = np.clip((in_toxic / np.maximum(seen, 1e-9) - toxic_share) / (1 - toxic_share), 0, 1)
-    return np.interp(ratio, (_CHANCE, _CERTAIN), (0, 1)) * purity**2, seen / weights.sum()
-
-
-def _untrained(words: Texts, evidence: np.ndarray, spread: np.ndarray, random: np.random.Generator):
+def _untrained(words: Texts, evidence: Evidence, random: np.random.Generator) -> ToxicityNetwork:
     """A network whose word vectors start from the evidence.
 
-    Only telling and common words get a vector; with rare ones it would learn texts by heart.
+    Only telling and common words get a vector; with rare ones it would learn texts by heart. So do
+    the harmless words that begin with a telling stem, which must not be taken for it.
     """
-    ranking = np.lexsort((-spread, -evidence))[:_VOCABULARY_SIZE]
-    known = ranking[: max(np.count_nonzero((evidence > 0) | (spread > 0.1)), 1)]
-    vocabulary, firsts = np.unique(words.hashes()[known], return_index=True)
+    has_stem = np.isin(stems_of(words), evidence.stems).any(axis=0)
+    wanted = (evidence.by_word > 0) | has_stem | (evidence.spread > _COMMON_SHARE)
+    ranking = np.lexsort((-evidence.spread, ~has_stem, -evidence.by_word))[:_VOCABULARY_SIZE]
+    known = ranking[: max(np.count_nonzero(wanted), 1)]
+    stems = np.argsort(-evidence.by_stem, kind="stable")[:_VOCABULARY_SIZE]
+    hashes = np.concatenate((words.hashes()[known], evidence.stems[stems]))
+    leanings = np.concatenate((evidence.by_word[known], evidence.by_stem[stems]))
+    vocabulary, firsts = np.unique(hashes, return_index=True)
     vectors = {
         name: random.normal(0, 0.02, (n_rows, _VECTOR_SIZE)).astype(np.float32)
         for name, n_rows in (("word", len(vocabulary) + 1), ("gram", _GRAM_BUCKETS))
     }
-    vectors["word"][:-1] += 2 * evidence[known[firsts], None]
+    vectors["word"][:-1] += 2 * leanings[firsts, None]
     weights = gru.initial_parameters(2 * _VECTOR_SIZE, _HIDDEN_SIZE, random)
     return ToxicityNetwork(vocabulary, vectors, weights)
 
@@ -193,13 +183,15 @@ def _untrained(words: Texts, evidence: np.ndarray, spread: np.ndarray, random: n
 def train_network(sample: pa.RecordBatch, labels: np.ndarray, seed: int = 0) -> ToxicityNetwork:
     """Learn from the worst windows of toxic texts, and from the worst and any of clean texts."""
     random, windows = np.random.default_rng(seed), Windows.of(Texts.of(sample["text"]))
-    originality = _originality(windows)
-    evidence, spread = _word_evidence(windows, labels, originality)
-    network = _untrained(windows.words, evidence, spread, random)
+    weights = originality(windows.words.hashes()[windows.tokens], windows.token_offsets)
+    evidence = weigh_words(windows.words, windows.tokens, windows.token_offsets, labels, weights)
+    network = _untrained(windows.words, evidence, random)
     optimizer = Adam(network.vectors | network.weights, epsilon=1e-5)
     text = ragged.owners(np.diff(windows.window_offsets))
-    is_toxic, weight = labels[text] == 1, originality[text]
-    suspicion = evidence[windows.matrix].max(axis=0) + random.random(len(text)) / 10
+    support = ragged.fold(np.maximum, evidence.by_word[windows.tokens], windows.token_offsets)
+    trust = np.where(labels == 1, support**2 + _UNSUPPORTED_WEIGHT, 1)
+    is_toxic, weight = labels[text] == 1, (weights * trust)[text]
+    suspicion = evidence.by_word[windows.matrix].max(axis=0) + random.random(len(text)) / 10
     for n_passes, rate in enumerate(_RATE_BY_PASS if len(text) else ()):
         if n_passes:
             chunks = (Windows.of(Texts.of(chunk["text"])) for chunk in in_chunks(sample))
