@@ -65,6 +65,13 @@ def test_a_key_with_a_third_of_the_rows_is_noticed(spark):
     assert ordered.in_order(rows, ["hot"], ["id"]).is_split
 
 
+def test_a_key_that_is_hot_only_before_condensing_is_not_split(spark):
+    raw = spark.range(900_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 1000) AS key")
+    assert ordered.in_order(raw, ["key"], ["id"], sized_by=raw).is_split
+    condensed = keyed.greatest_per(raw, ["key"])
+    assert not ordered.in_order(condensed, ["key"], ["id"], sized_by=raw).is_split
+
+
 def test_the_first_rows_of_a_key_are_picked_before_the_shuffle(skewed, frame):
     first = keyed.top_per(frame, ["key"], [F.desc("place")], 2, "rank")
     last_two = [[row[1] for row in skewed if row[0] == key][-2:] for key in {r[0] for r in skewed}]

@@ -132,10 +132,12 @@ def in_order(
     """Group ``rows`` by ``keys``, in an ``order`` in which only copies of a row tie.
 
     Measuring the groups runs a small job over the key columns. Where ``rows`` were condensed from
-    a stored table with the same keys, pass that as ``sized_by``: it is cheaper to scan. Without
-    keys all rows are one group, which is always cut into chunks.
+    a stored table with the same keys, pass that as ``sized_by``: it is cheaper to scan, and
+    ``rows`` themselves are measured only if it is uneven. Without keys all rows are one group,
+    which is always cut into chunks.
     """
-    if keys and not _overloads_a_task(rows if sized_by is None else sized_by, keys):
+    measured = [rows] if sized_by is None else [sized_by, rows]
+    if keys and not all(_overloads_a_task(table, keys) for table in measured):
         return OrderedGroups(rows, keys, order, is_split=False)
     # Copies are told apart by where they come from, so that even they are spread over chunks.
     chunked = (
