@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import vectors
 from tests.support import final_plan, rows_of
 from trackside.llm.cross_polytope import CrossPolytopes, hadamard
-from trackside.llm.neighbours import nearest_neighbours
+from trackside.llm.neighbours import Regions, nearest_neighbours
 from trackside.llm.top_k import exact_top_k
 
 ODD_VECTORS = [
@@ -93,6 +93,32 @@ def test_approximate_search_reaches_its_recall(spark, shape):
     assert [row[3] for row in found] == pytest.approx([matrix[r[0]] @ matrix[r[2]] for r in found])
 
 
+def test_approximate_results_do_not_depend_on_the_regions(spark):
+    rows = vectors(spark, enumerate(np.random.default_rng(3).normal(size=(600, 12)).tolist()))
+    settings = {"recall": 0.7, "sample_queries": 30, "n_tables": 3, "bucket_rows": 8}
+    many, one = (
+        rows_of(nearest_neighbours(rows.where("vec_id % 4 = 0"), rows, 5, tile_rows=n, **settings))
+        for n in (16, 10_000)
+    )
+    assert many == one and len(one) == 150 * 5
+
+
+def test_integer_queries_may_meet_fractional_candidates(spark):
+    query, rows = vectors(spark, [(0, [1, 2])], "long"), vectors(spark, [(1, [0.25, 0.25])])
+    assert rows_of(nearest_neighbours(query, rows, 1)) == [(0, 1, 1, 0.75)]
+
+
+def test_regions_get_narrower_as_the_table_grows():
+    queries = pa.array(np.random.default_rng(4).normal(size=(8, 64)).tolist())
+
+    def n_regions(n_rows: int) -> int:
+        tables = CrossPolytopes(64, 1.0, n_tables=12, n_bits=(n_rows // 256).bit_length())
+        sizes = n_rows // 20, n_rows
+        return len(Regions.cheapest(tables, tables.probes(queries, 32), sizes, 32_768))
+
+    assert n_regions(50_000) == 1 < n_regions(10**8) < n_regions(10**10)
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     two = np.array([[1, 1], [1, -1]])
     assert hadamard(np.eye(8)) == pytest.approx(np.kron(two, np.kron(two, two)) / math.sqrt(8))

@@ -1,15 +1,21 @@
 """Approximate nearest neighbours from multiprobe cross-polytope tables, reranked exactly.
 
-Every candidate is filed in one bucket per table, and a query travels to the buckets that it
+Every candidate is filed in one bucket per table, and a query is scored against the buckets that it
 probes. How many it must probe is measured against exact search for a sample of the queries.
+
+Buckets whose numbers differ only in their last bits form a region. A vector travels once to each of
+its regions, with the list of its buckets there, and a query gets one list of hits back from it.
 """
 
 from __future__ import annotations
 
 import logging
+import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +23,71 @@ from trackside.llm import ragged
 from trackside.llm.cross_polytope import CrossPolytopes
 from trackside.llm.skew import crowded_buckets, with_n_chunks
 from trackside.llm.tasks import Columns, map_chunks
-from trackside.llm.top_k import exact_hits, ranked, search_tiles, usable_vectors
+from trackside.llm.top_k import (
+    exact_hits,
+    exact_hits_of_few,
+    hit_lists,
+    ids_and_matrix,
+    inner_products,
+    ranked,
+    search_tiles,
+    select_highest,
+    usable_vectors,
+)
 from trackside.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
 _COMPONENTS_AT_ONCE = 1 << 16
+# Queries visit much the same number of regions, so a few tell it.
+_TRAFFIC_QUERIES = 8
+
+
+@dataclass(frozen=True)
+class Regions:
+    """Runs of ``2 ** n_bits`` buckets, of tables in each of which a query probes ``n_probes``."""
+
+    tables: CrossPolytopes
+    n_probes: int
+    n_bits: int
+    tile_rows: int
+
+    def __len__(self) -> int:
+        return ((self.tables.n_tables << self.tables.n_bits) - 1 >> self.n_bits) + 1
+
+    @property
+    def n_probed(self) -> int:
+        """How many buckets a query probes in all."""
+        return self.tables.n_tables * self.n_probes
+
+    @property
+    def query_rows(self) -> int:
+        """How many queries, with their buckets, take the room of ``tile_rows`` vectors."""
+        width, n_listed = self.tables.n_dimensions, min(self.n_probed, 1 << self.n_bits)
+        return math.ceil(self.tile_rows * width / (width + n_listed))
+
+    def traffic(self, probes: np.ndarray, n_queries: int, n_candidates: int) -> float:
+        """How many numbers are shuffled, if all queries probe like those in the sorted rows."""
+        width, n_tables = self.tables.n_dimensions, self.tables.n_tables
+        n_homes = min(n_tables, len(self))
+        n_visits = 1 + np.count_nonzero(np.diff(probes >> self.n_bits)) / len(probes)
+        query_chunks = math.ceil(n_queries * n_visits / len(self) / self.query_rows)
+        index_chunks = math.ceil(n_candidates * n_homes / len(self) / self.tile_rows)
+        asked = n_queries * (n_visits * width + self.n_probed) * index_chunks
+        return asked + n_candidates * (n_homes * width + n_tables) * query_chunks
+
+    @classmethod
+    def cheapest(
+        cls, tables: CrossPolytopes, probes: np.ndarray, sizes: tuple[int, int], tile_rows: int
+    ) -> Regions:
+        """The regions with the least traffic, judged by the ``probes`` of some queries.
+
+        ``sizes`` counts all queries and candidates. The choice changes no result.
+        """
+        in_order = np.sort(probes.reshape(len(probes), -1))
+        widths = range(tables.n_bits + tables.n_tables.bit_length() + 1)
+        options = (cls(tables, probes.shape[2], n_bits, tile_rows) for n_bits in widths)
+        return min(options, key=lambda regions: regions.traffic(in_order, *sizes))
 
 
 def _directed_vectors(rows: DataFrame) -> DataFrame:
@@ -37,11 +102,12 @@ def _design_tables(candidates: DataFrame, n_tables: int, bucket_rows: int) -> Cr
     return CrossPolytopes(n_dimensions or 1, longest or 1.0, n_tables, n_bits)
 
 
-def _true_pairs(sample: DataFrame, candidates: DataFrame, k: int, tile_rows: int) -> pa.Table:
+def _true_pairs(sample: pa.RecordBatch, candidates: DataFrame, k: int) -> pa.Table:
     """The vectors of the sampled queries and of their true neighbours: ``k`` rows per query."""
-    pairs = ranked(exact_hits(sample, candidates, k, tile_rows)).select("query_id", "vec_id")
-    pairs = pairs.join(F.broadcast(sample.toDF("query_id", "query")), "query_id")
-    return candidates.join(F.broadcast(pairs), "vec_id").toArrow()
+    pairs = ranked(exact_hits_of_few(sample, candidates, k)).select("query_id", "vec_id")
+    pairs = candidates.join(F.broadcast(pairs), "vec_id").toArrow()
+    places = pc.index_in(pairs["query_id"], sample["vec_id"])
+    return pairs.append_column("query", sample["embedding"].take(places))
 
 
 def _probes_needed(tables: CrossPolytopes, pairs: pa.Table, recall: float) -> int:
@@ -69,22 +135,25 @@ def _probes_needed(tables: CrossPolytopes, pairs: pa.Table, recall: float) -> in
     return n_probes
 
 
-def _entries(vectors: DataFrame, tables: CrossPolytopes, n_probes: int | None = None) -> DataFrame:
-    """A row for each ``bucket`` that holds a vector, or with ``n_probes`` that it probes."""
+def _entries(vectors: DataFrame, regions: Regions, n_probes: int | None = None) -> DataFrame:
+    """A row per ``region`` with the ``buckets`` that hold a vector, or the ones that it probes."""
 
     def file(chunk: pa.RecordBatch) -> Columns:
-        given = chunk["embedding"]
+        given, tables = chunk["embedding"], regions.tables
         buckets = tables.probes(given, n_probes) if n_probes else tables.buckets(given)
-        offsets = np.arange(len(chunk) + 1) * buckets[0].size
-        return *chunk.columns, ragged.to_lists(buckets.ravel(), offsets)
+        buckets = np.sort(buckets.reshape(len(chunk), -1))
+        opens = np.diff(buckets >> regions.n_bits, prepend=-1) > 0
+        lists = ragged.to_lists(buckets.ravel(), np.append(np.flatnonzero(opens), opens.size))
+        return *chunk.columns, ragged.to_lists(lists, ragged.offsets_of(opens.sum(axis=1)))
 
-    schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, buckets array<long>"
+    schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, lists array<array<long>>"
     filed = map_chunks(vectors, file, schema, "embedding", _COMPONENTS_AT_ONCE // (n_probes or 1))
-    return materialize(filed).selectExpr("vec_id", "embedding", "explode(buckets) AS bucket")
+    entries = materialize(filed).selectExpr("vec_id", "embedding", "explode(lists) AS buckets")
+    return entries.withColumn("region", F.shiftright(F.col("buckets")[0], regions.n_bits))
 
 
 def _cut(entries: DataFrame, own: DataFrame, other: DataFrame) -> DataFrame:
-    """Put an entry in one chunk of its side of a bucket, facing each chunk of the other side."""
+    """Put an entry in one chunk of its side of a region, facing each chunk of the other side."""
     entries = with_n_chunks(entries, own).withColumn(
         "own", F.expr("pmod(xxhash64(vec_id), n_chunks)")
     )
@@ -93,24 +162,51 @@ def _cut(entries: DataFrame, own: DataFrame, other: DataFrame) -> DataFrame:
     )
 
 
-def _search_buckets(
-    probes: DataFrame, index: DataFrame, k: int, n_probed: int, tile_rows: int
+def _rerank(asking: pa.RecordBatch, offered: pa.RecordBatch, k: int) -> pa.ListArray:
+    """Score each query against the candidates in its buckets, once however many they share."""
+    ids, candidates = ids_and_matrix(offered)
+    homes = offered["buckets"].flatten().to_numpy()
+    order = np.argsort(homes, kind="stable")
+    members = ragged.owners(offered["buckets"].value_lengths().to_numpy())[order]
+    homes, best_scores, best_ids = homes[order], [], []
+    for query_id, query, probes in zip(*ids_and_matrix(asking), asking["buckets"], strict=True):
+        starts, stops = np.searchsorted(homes, probes.values.to_numpy() + [[0], [1]])
+        is_met = np.zeros(len(ids), bool)
+        is_met[members[ragged.ranges(starts, stops - starts)]] = True
+        met = np.flatnonzero(is_met & (ids != query_id))
+        scores = inner_products(query[None], candidates.take(met, axis=0))
+        chosen = select_highest(scores, k)[0]
+        best_scores.append(scores[0, chosen])
+        best_ids.append(ids[met[chosen]])
+    n_hits = np.fromiter(map(len, best_ids), int)
+    return hit_lists(np.concatenate(best_scores), np.concatenate(best_ids), n_hits)
+
+
+def _search_regions(
+    queries: DataFrame, candidates: DataFrame, k: int, regions: Regions
 ) -> DataFrame:
-    """Each query's best hits in the ``n_probed`` buckets that it probes."""
-    busy, full = crowded_buckets(probes, tile_rows), crowded_buckets(index, tile_rows)
-    fullest = full.orderBy(F.desc("n_chunks")).limit(n_probed)
-    n_leaves = n_probed + (fullest.agg(F.sum("n_chunks")).first()[0] or 0)
+    """Each query's best hits in the buckets that it probes."""
+    probes, index = _entries(queries, regions, regions.n_probes), _entries(candidates, regions)
+    busy = crowded_buckets(probes, regions.query_rows, "region")
+    # A small index is cut finer than memory demands, so that every core has a tile.
+    per_core = math.ceil(index.count() / index.sparkSession.sparkContext.defaultParallelism)
+    full = crowded_buckets(index, max(min(regions.tile_rows, per_core), 1), "region")
+    n_visits = min(regions.n_probed, len(regions))
+    fullest = full.orderBy(F.desc("n_chunks")).limit(n_visits)
+    n_leaves = n_visits + (fullest.agg(F.sum("n_chunks")).first()[0] or 0)
 
     def tiled(entries: DataFrame, query_chunk: str, index_chunk: str) -> DataFrame:
         return entries.selectExpr(
             "vec_id",
             "embedding",
-            f"array(bucket, {query_chunk}, {index_chunk}) AS tile",
-            f"pmod(xxhash64(bucket, {index_chunk}), {n_leaves}) AS leaf",
+            "buckets",
+            f"array(region, {query_chunk}, {index_chunk}) AS tile",
+            f"pmod(xxhash64(region, {index_chunk}), {n_leaves}) AS leaf",
         )
 
-    queries = tiled(_cut(probes, busy, full), "own", "facing")
-    return search_tiles(queries, tiled(_cut(index, full, busy), "facing", "own"), k, n_leaves)
+    asking = tiled(_cut(probes, busy, full), "own", "facing")
+    offered = tiled(_cut(index, full, busy), "facing", "own")
+    return search_tiles(asking, offered, k, n_leaves, _rerank)
 
 
 def nearest_neighbours(
@@ -121,13 +217,13 @@ def nearest_neighbours(
     sample_queries: int = 256,
     n_tables: int = 12,
     bucket_rows: int = 256,
-    tile_rows: int = 2048,
+    tile_rows: int = 32_768,
 ) -> DataFrame:
     """Each query's ``k`` largest inner products found, in the columns of ``exact_top_k``.
 
     All candidates are indexed, in ``n_tables`` tables with up to ``bucket_rows`` rows in an average
     bucket. Queries probe as many buckets as up to ``sample_queries`` of them need to reach
-    ``recall``. A bucket with over ``tile_rows`` rows on either side is searched whole, in several
+    ``recall``. A region with over ``tile_rows`` rows on either side is searched whole, in several
     tiles. A query that finds fewer than ``k`` is completed by exact search.
 
     Scores are exact, and ties go to the smaller id. A query meets only candidates of its dimension,
@@ -135,15 +231,21 @@ def nearest_neighbours(
     empty, or a component is null or not finite. Rows that share an id count once, with the least
     vector.
     """
-    if not 0 < recall <= 1:
-        raise ValueError("recall must be above 0 and at most 1")
-    queries, candidates = _directed_vectors(queries), _directed_vectors(candidates)
+    if sample_queries < 1 or not 0 < recall <= 1:
+        raise ValueError("need a query to sample, and a recall above 0 and at most 1")
+    queries, candidates = (side.select("vec_id", "embedding") for side in (queries, candidates))
+    # The empty union widens the candidates' components to the type of the queries'.
+    queries, candidates = map(_directed_vectors, (queries, candidates.union(queries.limit(0))))
     tables = _design_tables(candidates, n_tables, bucket_rows)
     queries = queries.where(F.size("embedding") <= tables.n_dimensions)
-    sample = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(sample_queries))
-    n_probes = _probes_needed(tables, _true_pairs(sample, candidates, k, tile_rows), recall)
-    probes, index = _entries(queries, tables, n_probes), _entries(candidates, tables)
-    found = _search_buckets(probes, index, k, n_tables * n_probes, tile_rows)
+    sample = queries.orderBy(F.xxhash64("vec_id")).limit(sample_queries).toArrow()
+    if not len(sample):
+        return ranked(exact_hits(queries, candidates.limit(0), k, tile_rows))
+    sample = pa.concat_batches(sample.to_batches())
+    n_probes = _probes_needed(tables, _true_pairs(sample, candidates, k), recall)
+    probes = tables.probes(sample["embedding"][:_TRAFFIC_QUERIES], n_probes)
+    regions = Regions.cheapest(tables, probes, (queries.count(), candidates.count()), tile_rows)
+    found = _search_regions(queries, candidates, k, regions)
     found = materialize(found).where(F.size("hits") == k)
     short = queries.join(found, F.col("vec_id") == F.col("query_id"), "left_anti")
     if not short.isEmpty():

@@ -27,12 +27,12 @@ def number_within(rows: DataFrame, key: str, identity: Sequence[str], name: str)
     return numbered.select(*rows.columns, name)
 
 
-def crowded_buckets(entries: DataFrame, chunk_rows: int) -> DataFrame:
-    """Each ``bucket`` with over ``chunk_rows`` entries, and the ``n_chunks`` to cut it into."""
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / chunk_rows).alias("n_chunks"))
+def crowded_buckets(entries: DataFrame, chunk_rows: int, key: str = "bucket") -> DataFrame:
+    """Each ``key`` with over ``chunk_rows`` entries, and the ``n_chunks`` to cut it into."""
+    sizes = entries.groupBy(key).agg(F.ceil(F.count("*") / chunk_rows).alias("n_chunks"))
     return materialize(sizes.where("n_chunks > 1"))
 
 
 def with_n_chunks(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    """``rows`` with the ``n_chunks`` of their ``bucket``, which is 1 unless it is crowded."""
-    return rows.join(crowded, "bucket", "left").fillna({"n_chunks": 1})
+    """``rows`` with the ``n_chunks`` of their key, which is 1 unless it is ``crowded``."""
+    return rows.join(crowded, crowded.columns[0], "left").fillna({"n_chunks": 1})

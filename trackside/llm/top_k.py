@@ -11,6 +11,7 @@ one descending sort puts high scores first and breaks ties towards the smaller i
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from trackside.llm import ragged
-from trackside.llm.tasks import Columns, map_groups
+from trackside.llm.tasks import Columns, map_chunks, map_groups
 from trackside.scratch import materialize
 
+# Takes queries and candidates of one dimension, sorted by id, and k; gives each query's list.
+Search = Callable[[pa.RecordBatch, pa.RecordBatch, int], pa.ListArray]
+
 _SCORES_AT_ONCE = 1 << 21
 _FAN_IN = 16
 _LONG = np.iinfo(np.int64)
@@ -35,16 +39,23 @@ def is_finite(vector: Column) -> Column:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """The finite vectors that have an id, stored; of those that share an id, the least."""
+    """The finite vectors that have an id, stored; of those that share an id, the least.
+
+    Repeats are found among the ids alone, so that the other vectors need not be shuffled.
+    """
     rows = rows.select(F.col("vec_id").cast("long"), "embedding")
-    rows = rows.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
-    return materialize(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    rows = materialize(rows.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding"))))
+    repeated = materialize(rows.groupBy("vec_id").count().where("count > 1").select("vec_id"))
+    if repeated.isEmpty():
+        return rows
+    least = rows.join(repeated, "vec_id").groupBy("vec_id").agg(F.min("embedding"))
+    return materialize(rows.join(repeated, "vec_id", "left_anti").union(least))
 
 
-def _products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+def inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """All inner products. A pair gets the very same score in whichever tile it is computed."""
     left, right = queries.astype(float), candidates.astype(float)
-    if queries.dtype.kind == "f":
+    if "f" in (queries.dtype.kind, candidates.dtype.kind):
         # BLAS would round a sum differently at the edge of a matrix, and so break ties at random.
         return np.einsum("qd,cd->qc", left, right)
     if np.abs(left).sum(axis=1).max(initial=0) * np.abs(right).max(initial=0) < 2**52:
@@ -53,7 +64,7 @@ def _products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return exact.clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
-def _select(scores: np.ndarray, k: int) -> np.ndarray:
+def select_highest(scores: np.ndarray, k: int) -> np.ndarray:
     """Mark the ``k`` highest scores of each row without sorting it; ties go to the left."""
     if scores.shape[1] <= k:
         return np.ones(scores.shape, bool)
@@ -63,47 +74,61 @@ def _select(scores: np.ndarray, k: int) -> np.ndarray:
     return above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= n_free))
 
 
-def _ids_and_matrix(rows: pa.RecordBatch, n_dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
-    matrix = rows["embedding"].flatten().to_numpy().reshape(len(rows), n_dimensions)
-    return rows["vec_id"].to_numpy(), matrix
+def ids_and_matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the vectors of at least one row; all vectors have the same dimension."""
+    components = rows["embedding"].flatten().to_numpy()
+    return rows["vec_id"].to_numpy(), components.reshape(len(rows), len(components) // len(rows))
+
+
+def hit_lists(scores: np.ndarray, ids: np.ndarray, n_hits: np.ndarray) -> pa.ListArray:
+    """Scores and ids as consecutive lists of ``n_hits`` each."""
+    hits = pa.record_batch({"score": scores, "reverse_id": ~ids}).to_struct_array()
+    return ragged.to_lists(hits, ragged.offsets_of(n_hits))
 
 
-def _search_tile(tile: pa.RecordBatch, k: int) -> Columns:
-    n_dimensions = tile["n_dimensions"][0].as_py()
-    query_ids, queries = _ids_and_matrix(tile.filter(tile["asks"]), n_dimensions)
-    ids, candidates = _ids_and_matrix(tile.filter(pc.invert(tile["asks"])), n_dimensions)
-    if not len(query_ids) or not len(ids):
-        return [], [], []
+def _search_all(asking: pa.RecordBatch, offered: pa.RecordBatch, k: int) -> pa.ListArray:
+    (query_ids, queries), (ids, candidates) = ids_and_matrix(asking), ids_and_matrix(offered)
     lists = []
     for some in ragged.runs(np.full(len(queries), len(ids)), _SCORES_AT_ONCE):
-        scores = _products(queries[some], candidates)
+        scores = inner_products(queries[some], candidates)
         # One more than is asked for, since the query's own row may be among them.
-        chosen = _select(scores, k + 1) & (query_ids[some, None] != ids)
+        chosen = select_highest(scores, k + 1) & (query_ids[some, None] != ids)
         row, column = np.nonzero(chosen)
-        fields = {"score": scores[row, column], "reverse_id": ~ids[column]}
-        hits = pa.record_batch(fields).to_struct_array()
-        lists.append(ragged.to_lists(hits, ragged.offsets_of(chosen.sum(axis=1))))
-    return query_ids, np.full(len(query_ids), tile["leaf"][0].as_py()), pa.concat_arrays(lists)
+        lists.append(hit_lists(scores[row, column], ids[column], chosen.sum(axis=1)))
+    return pa.concat_arrays(lists)
 
 
-def search_tiles(queries: DataFrame, candidates: DataFrame, k: int, n_leaves: int) -> DataFrame:
-    """Each ``query_id`` with its ``k`` best ``hits`` among the candidates in its tiles.
+def _lists_schema(vectors: DataFrame) -> str:
+    is_integral = isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
+    hit = f"struct<score: {'long' if is_integral else 'double'}, reverse_id: long>"
+    return f"query_id long, node long, hits array<{hit}>"
+
+
+def search_tiles(
+    queries: DataFrame, candidates: DataFrame, k: int, n_leaves: int, search: Search = _search_all
+) -> DataFrame:
+    """Each ``query_id`` with its ``k`` best ``hits`` that ``search`` finds in its tiles.
 
     Both sides have ``vec_id``, ``embedding`` and the keys ``tile`` and ``leaf``, which together
     name a tile. A leaf, from 0 to below ``n_leaves``, is the tile's place in the merge tree.
     """
+
+    def search_tile(tile: pa.RecordBatch) -> Columns:
+        tile = tile.sort_by("vec_id")
+        asking, offered = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
+        if not len(asking) or not len(offered):
+            return [], [], []
+        return asking["vec_id"], asking["leaf"], search(asking, offered, k)
+
     rows = queries.withColumn("asks", F.lit(True)).unionByName(
         candidates.withColumn("asks", F.lit(False))
     )
-    is_integral = isinstance(rows.schema["embedding"].dataType.elementType, IntegralType)
-    hit = f"struct<score: {'long' if is_integral else 'double'}, reverse_id: long>"
-    lists = map_groups(
-        rows.withColumn("n_dimensions", F.size("embedding")),
-        ["tile", "leaf", "n_dimensions"],
-        lambda tile: _search_tile(tile, k),
-        f"query_id long, node long, hits array<{hit}>",
-    )
+    rows = rows.withColumn("n_dimensions", F.size("embedding"))
+    lists = map_groups(rows, ["tile", "leaf", "n_dimensions"], search_tile, _lists_schema(rows))
+    return _merged(lists, k, n_leaves)
+
+
+def _merged(lists: DataFrame, k: int, n_leaves: int) -> DataFrame:
     best = f"slice(filter(hits, (hit, i) -> i = 0 OR hit <> get(hits, i - 1)), 1, {k:d}) AS hits"
     while True:
         parents = lists.groupBy("query_id", F.expr(f"node DIV {_FAN_IN} AS node"))
@@ -131,6 +156,26 @@ def exact_hits(queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int
     return search_tiles(blocks, shards, k, n_shards)
 
 
+def exact_hits_of_few(queries: pa.RecordBatch, candidates: DataFrame, k: int) -> DataFrame:
+    """Like ``exact_hits``, for a bounded batch of queries that is sent to where candidates lie."""
+    shared = candidates.sparkSession.sparkContext.broadcast(queries)
+    n_leaves = _FAN_IN**2
+
+    def search(chunk: pa.RecordBatch) -> Columns:
+        sides, query_ids, lists = (shared.value, chunk.sort_by("vec_id")), [], []
+        asked, offered = (side["embedding"].value_lengths().to_numpy() for side in sides)
+        for n_dimensions in np.intersect1d(asked, offered):
+            asking = sides[0].filter(asked == n_dimensions)
+            query_ids += asking["vec_id"].to_pylist()
+            lists.append(_search_all(asking, sides[1].filter(offered == n_dimensions), k))
+        first_id = np.full(len(query_ids), sides[1]["vec_id"][0].as_py())
+        return query_ids, first_id, pa.concat_arrays(lists) if lists else []
+
+    lists = map_chunks(candidates, search, _lists_schema(candidates), "embedding")
+    leaf = F.pmod(F.xxhash64("node"), F.lit(n_leaves))
+    return _merged(lists.withColumn("node", leaf), k, n_leaves)
+
+
 def ranked(lists: DataFrame) -> DataFrame:
     """Lists of hits as rows of ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``."""
     return lists.selectExpr("query_id", "posexplode(hits) AS (place, hit)").selectExpr(
