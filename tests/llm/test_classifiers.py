@@ -193,6 +193,14 @@ def test_the_sample_is_bounded_and_its_balance_is_undone(spark, sample_bytes, n_
     assert n_ones / n_zeros * math.exp(fitted.offset) == pytest.approx(1 / 9)
 
 
+def test_an_id_that_many_texts_share_is_sampled_once(spark):
+    docs = documents(spark, ((min(n, 3), f"text {n}") for n in range(300)))
+    docs = docs.selectExpr("doc_id", "struct(text) AS inputs")
+    given = labels(spark, enumerate([0, 0, 1, 1]))
+    fitted = fit_on_sample(docs, given, docs.inputs, lambda _, seen: seen, 4, 10_000, 0)
+    assert sorted(fitted.model) == [0, 0, 1, 1]
+
+
 def test_texts_too_long_for_the_sample_leave_the_share_of_the_labels(spark):
     docs = documents(spark, ((n, prose(n, 50)) for n in range(4)))
     classifier = fit_toxicity(docs, labels(spark, enumerate([0, 0, 0, 1])), sample_bytes=1000)

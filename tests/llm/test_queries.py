@@ -53,7 +53,7 @@ def test_recall_of_the_neighbours(spark, large_dir):
     ("job", "label", "fold", "least_f1"),
     [
         (queries.quality_scores, "quality", (5, 0), 0.99),
-        (queries.toxicity_scores, "toxic", (4, 2), 0.85),
+        (queries.toxicity_scores, "toxic", (4, 2), 0.92),
     ],
 )
 def test_held_out_accuracy(spark, large_dir, job, label, fold, least_f1):

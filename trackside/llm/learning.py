@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trackside.llm import ragged
 from trackside.llm.tasks import CHUNK_BYTES, prepare_workers, release_memory
 from trackside.llm.texts import Texts
+from trackside.operators.keyed import first_per
 from trackside.scratch import materialize
 
 Parameters = dict[str, np.ndarray]
@@ -142,7 +143,9 @@ def fit_on_sample(
     rows = docs.select("doc_id", inputs.alias("inputs")).select("doc_id", "inputs.*")
     rows = rows.where(F.zeroifnull(F.octet_length("text")) <= sample_bytes // _FEWEST_TEXTS)
     # Safe to broadcast: at most sample_rows ids.
-    sample = rows.join(F.broadcast(zeros.union(ones)), "doc_id").distinct().repartition(1)
+    chosen = rows.join(F.broadcast(zeros.union(ones)), "doc_id")
+    # One row per id, or an id that many texts share would break the bound.
+    sample = first_per(chosen, ["doc_id"], [F.xxhash64(*rows.columns)]).repartition(1)
     shuffled = sample.sortWithinPartitions(F.hash("doc_id"), *sample.columns)
     prepare_workers(docs.sparkSession)
     trained = shuffled.mapInArrow(train, "fitted binary").collect()

@@ -30,6 +30,8 @@ _VOCABULARY_SIZE = 4096
 _COMMON_SHARE = 0.1
 _GRAM_BYTES = (3, 5)
 _GRAM_BUCKETS = 1 << 15
+# A short word is averaged as if it had this many n-grams, so that no single one decides.
+_FEWEST_GRAMS = 16
 _WINDOWS_AT_ONCE = 1024
 
 _RATE_BY_PASS = (0.02, 0.01, 0.004)
@@ -39,6 +41,8 @@ _WINDOWS_PER_KIND = 48
 _WORD_DROPOUT = 0.05
 # How much a toxic text without a telling word counts. Its label is probably wrong.
 _UNSUPPORTED_WEIGHT = 0.001
+# The share of toxic windows that training shows with their telling words amid clean ones.
+_TRANSPLANTED = 0.8
 
 
 def _in_lower_case(texts: Texts) -> Texts:
@@ -117,7 +121,7 @@ class ToxicityNetwork:
     def _spellings(self, grams: np.ndarray, n_grams: np.ndarray) -> np.ndarray:
         vectors = np.ascontiguousarray(self.vectors["gram"].T).take(grams, axis=1)
         totals = ragged.fold(np.add, vectors, ragged.offsets_of(n_grams))
-        return (totals / np.maximum(n_grams, 1).astype(totals.dtype)).T
+        return (totals / np.maximum(n_grams, _FEWEST_GRAMS).astype(totals.dtype)).T
 
     def window_logits(self, windows: Windows) -> np.ndarray:
         """The log odds that each window is toxic."""
@@ -138,10 +142,10 @@ class ToxicityNetwork:
         return np.where(np.diff(windows.window_offsets), worst, -np.inf)
 
     def gradients(
-        self, windows: Windows, chosen: np.ndarray, labels: np.ndarray, random: np.random.Generator
+        self, windows: Windows, matrix: np.ndarray, labels: np.ndarray, random: np.random.Generator
     ) -> Parameters:
-        """The gradients of the loss on the ``chosen`` windows."""
-        matrix, n_known = windows.matrix[:, chosen], len(self.vocabulary)
+        """The gradients of the loss on a ``matrix`` of the words of ``windows``."""
+        n_known = len(self.vocabulary)
         used, word_of = np.unique(matrix.ravel(), return_inverse=True)
         words = Texts.of(windows.words.to_arrow().take(used))
         hidden = random.random(matrix.size) < _WORD_DROPOUT
@@ -150,7 +154,8 @@ class ToxicityNetwork:
         inputs = np.hstack((self.vectors["word"][rows], self._spellings(grams, n_grams)[word_of]))
         found, d_inputs = gru.gradients(self.weights, inputs, windows.is_real(matrix), labels)
         d_own, d_spelt = np.hsplit(d_inputs, 2)
-        d_spelt = sum_rows(d_spelt, word_of, len(words)) / np.maximum(n_grams, 1)[:, None]
+        d_spelt = sum_rows(d_spelt, word_of, len(words))
+        d_spelt /= np.maximum(n_grams, _FEWEST_GRAMS)[:, None]
         return found | {
             "word": sum_rows(d_own, rows, n_known + 1),
             "gram": sum_rows(np.repeat(d_spelt, n_grams, axis=0), grams, _GRAM_BUCKETS),
@@ -180,6 +185,17 @@ def _untrained(words: Texts, evidence: Evidence, random: np.random.Generator) ->
     return ToxicityNetwork(vocabulary, vectors, weights)
 
 
+def _transplant(
+    matrix: np.ndarray, hosts: np.ndarray, wanted: np.ndarray, evidence: Evidence
+) -> np.ndarray:
+    """Move the telling words of the ``wanted`` windows into ``hosts``, where they have any.
+
+    The words that happen to stand beside an insult would otherwise be learnt along with it.
+    """
+    is_telling = evidence.by_word[matrix] > 0.5
+    return np.where(wanted & is_telling.any(axis=0) & ~is_telling, hosts, matrix)
+
+
 def train_network(sample: pa.RecordBatch, labels: np.ndarray, seed: int = 0) -> ToxicityNetwork:
     """Learn from the worst windows of toxic texts, and from the worst and any of clean texts."""
     random, windows = np.random.default_rng(seed), Windows.of(Texts.of(sample["text"]))
@@ -201,7 +217,11 @@ def train_network(sample: pa.RecordBatch, labels: np.ndarray, seed: int = 0) ->
         shape = _STEPS_PER_PASS, _WINDOWS_PER_KIND
         draws = [random.choice(k, shape, p=weight[k] / weight[k].sum()) for k in kinds if len(k)]
         for chosen in np.hstack(draws):
-            optimizer.step(network.gradients(windows, chosen, is_toxic[chosen], random), rate)
+            # The last kind drawn is that of any clean window.
+            hosts = windows.matrix[:, np.resize(chosen[-_WINDOWS_PER_KIND:], len(chosen))]
+            moved = is_toxic[chosen] & (random.random(len(chosen)) < _TRANSPLANTED)
+            matrix = _transplant(windows.matrix[:, chosen], hosts, moved, evidence)
+            optimizer.step(network.gradients(windows, matrix, is_toxic[chosen], random), rate)
     return network
 
 

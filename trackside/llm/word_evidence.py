@@ -24,13 +24,13 @@ _MOST_PER_FORM = 2
 
 
 def stems_of(words: Texts) -> np.ndarray:
-    """The hashes of the words' beginnings, one row per length; 0 where a word is too short."""
+    """The hashes of the words' beginnings, one row per length; 0 where a word is no longer."""
     data, starts, lengths = np.append(words.data, np.uint8(0)), words.offsets[:-1], words.lengths
     hashes, stems = np.zeros(len(words), np.uint64), []
     for n in range(1, _STEM_BYTES.stop):
         hashes = scramble(hashes + data.take(starts + n - 1, mode="clip"))
         if n in _STEM_BYTES:
-            stems.append(hashes * (lengths >= n))
+            stems.append(hashes * (lengths > n))
     return np.stack(stems)
 
 
@@ -79,26 +79,41 @@ def _purity(seen: np.ndarray, in_toxic: np.ndarray, usual: float) -> np.ndarray:
     return np.interp(in_toxic / np.maximum(seen, 1e-9), ((1 + usual) / 2, 1), (0, 1))
 
 
+def _weigh_stems(
+    hashes: np.ndarray, text: np.ndarray, word: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """For each word, the evidence of its stem in ``hashes``. Each ``text`` has its ``word``."""
+    stems, stem_of = np.unique(hashes, return_inverse=True)
+    usual, toxic_weights = np.average(labels, weights=weights), weights * labels
+    seen, in_toxic = (np.bincount(word, w[text], len(hashes)) for w in (weights, toxic_weights))
+    say = _MOST_PER_FORM / np.maximum(seen, _MOST_PER_FORM)
+    forms = np.bincount(stem_of, say * seen), np.bincount(stem_of, say * in_toxic)
+    is_toxic = toxic_weights[text] > 0
+    holder, stem = _distinct_pairs(text[is_toxic], stem_of[word[is_toxic]], len(stems))
+    is_shared = np.bincount(stem, toxic_weights[holder], len(stems)) >= _FEWEST_TEXTS
+    found = _certainty(*forms, usual, _FORM_RATIOS) * _purity(*forms, usual)
+    return (found * (is_shared & (stems > 0)))[stem_of]
+
+
 def weigh_words(
     words: Texts, tokens: np.ndarray, offsets: np.ndarray, labels: np.ndarray, weights: np.ndarray
 ) -> Evidence:
-    """The evidence in texts whose ``tokens``, places in ``words``, start at ``offsets``."""
+    """The evidence in texts whose ``tokens``, places in ``words``, start at ``offsets``.
+
+    Stems are also weighed without the toxic texts that a word explains. Among the few that are
+    left, the insults of a rare language stand out.
+    """
     n_words, usual = len(words), np.average(labels, weights=weights)
     text, word = _distinct_pairs(ragged.owners(np.diff(offsets)), tokens, n_words)
-    toxic_weights = weights * labels
-    seen, in_toxic = (np.bincount(word, w[text], n_words) for w in (weights, toxic_weights))
+    seen, in_toxic = (np.bincount(word, w[text], n_words) for w in (weights, weights * labels))
     purity = _purity(seen, in_toxic, usual)
     by_word = _certainty(seen, in_toxic, usual, _TEXT_RATIOS) * purity
-    text, word = text[labels[text] == 1], word[labels[text] == 1]
-    say, telling, by_stem = _MOST_PER_FORM / np.maximum(seen, _MOST_PER_FORM), [], []
-    for hashes in stems_of(words):
-        stems, stem_of = np.unique(hashes, return_inverse=True)
-        forms = np.bincount(stem_of, say * seen), np.bincount(stem_of, say * in_toxic)
-        holder, stem = _distinct_pairs(text, stem_of[word], len(stems))
-        is_shared = np.bincount(stem, toxic_weights[holder], len(stems)) >= _FEWEST_TEXTS
-        found = _certainty(*forms, usual, _FORM_RATIOS) * _purity(*forms, usual)
-        found *= is_shared & (stems > 0)
-        by_word = np.maximum(by_word, found[stem_of] * purity)
-        telling.append(stems[found > 0])
-        by_stem.append(found[found > 0])
-    return Evidence(by_word, seen / weights.sum(), np.concatenate(telling), np.concatenate(by_stem))
+    unexplained = weights * (1 - labels * ragged.fold(np.maximum, by_word[tokens], offsets))
+    stems = stems_of(words)
+    found = np.zeros(stems.shape)
+    for row, hashes in enumerate(stems):
+        weighed = (_weigh_stems(hashes, text, word, labels, w) for w in (weights, unexplained))
+        found[row] = np.maximum(*weighed)
+    telling, firsts = np.unique(stems[found > 0], return_index=True)
+    by_word = np.maximum(by_word, found.max(axis=0) * purity)
+    return Evidence(by_word, seen / weights.sum(), telling, found[found > 0][firsts])
