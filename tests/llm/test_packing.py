@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_path
@@ -67,6 +68,14 @@ def test_sequences_hold_the_tokenizers_ids(spark):
     assert len(sequences) <= math.ceil(1.002 * n_ids / capacity)
 
 
+def test_other_columns_are_carried_along_whatever_their_names(spark):
+    names = ["_n", "_chunk", "_shift", "_length", "_offset", "row", "count", "with.dot"]
+    pieces = spark.range(2).selectExpr("id AS doc_id", "0 AS piece", "4 AS length", "'old' offset")
+    packed = pack_pieces(pieces.withColumns({name: F.lit(name) for name in names}), 8)
+    assert packed.columns == ["doc_id", "piece", "length", *names, "sequence_id", "offset"]
+    assert sorted(row[3:] for row in packed.collect()) == [(*names, 0, 0), (*names, 0, 4)]
+
+
 def test_no_documents(spark):
     pieces = cut_pieces(documents(spark, []), tokenizer_path(WORD_BPE), 64, end_id=0)
     assert pack_pieces(pieces, 64).count() == 0

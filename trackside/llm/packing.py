@@ -73,13 +73,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in counts:
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
     berths = pieces.sparkSession.createDataFrame(_berths(plan_sequences(counts, capacity)), _BERTHS)
-    numbered = number_within(pieces, "length", ["doc_id", "piece"], "_n")
+    # Inside a struct, no name of the caller's can clash with one that is used here.
+    rows = pieces.select("doc_id", "piece", "length", F.struct("*").alias("row"))
+    numbered = number_within(rows, "length", ["doc_id", "piece"], "_n")
     # Safe to broadcast: each pattern all but uses up a length, so the capacity bounds their number.
     placed = numbered.join(
         F.broadcast(berths), F.expr("length = _length AND _n >= _from AND _n < _until")
     )
     return placed.select(
-        *pieces.columns,
+        "row.*",
         F.expr("_sequence + (_n - _from) DIV _each").alias("sequence_id"),
         F.expr("_offset + (_n - _from) % _each * length").alias("offset"),
     )
