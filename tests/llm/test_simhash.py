@@ -97,6 +97,19 @@ def test_dropping_shuffles_the_documents_once(spark):
     assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) == 1
 
 
+def test_a_short_list_of_copies_moves_and_sorts_no_document(spark):
+    kept = drop_near_copies(documents(spark, [(1, "a"), (2, "b"), (3, "a")]))
+    assert not re.search(r"\) (Exchange|Sort)\n", formatted_plan(kept))
+    assert rows_of(kept, "doc_id") == [(1,), (2,)]
+
+
+def test_of_a_row_that_fills_most_of_the_table_one_copy_stays(spark):
+    rows = [(5, "hot")] * 300 + [(6, "hot")] * 2 + [(None, "other")] * 2 + [(7, "single")]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = rows_of(drop_near_copies(documents(spark, rows)), "doc_id", "text")
+    assert kept == [(None, "other"), (5, "hot"), (7, "single")]
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert near_copy_groups(docs).count() == drop_near_copies(docs).count() == 0

@@ -151,12 +151,19 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -
     """One row of each group of near copies, with all its columns.
 
     It is the one with the smallest id; a null id comes last. Among rows with equal ids a hash of
-    the text decides, and of a repeated row one copy stays.
+    the text decides, and of a repeated row one copy stays. Which rows go is settled without their
+    texts, so these are shuffled only if Spark finds that list too large to broadcast.
     """
     key = {"unnamed": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "hash": F.xxhash64("text")}
     parts = [part.alias(name) for name, part in key.items()]
     stamped = _stamp(docs.select(F.struct(*parts).alias("doc_id"), "text"), shingle_words)
-    kept = group_fingerprints(stamped, radius).where("doc_id = component_id").select("doc_id.*")
-    # Picking one copy of each row and the join have the same keys, and so share one shuffle.
-    rows = first_per(docs.select(*parts, F.struct("*").alias("row")), list(key), ["id"])
-    return rows.join(kept, list(key), "left_semi").select("row.*")
+    judged = group_fingerprints(stamped, radius).selectExpr(
+        "doc_id.*", "doc_id = component_id AS leads"
+    )
+    surplus = materialize(judged.groupBy(*key, "leads").count().where("count > 1 OR NOT leads"))
+    rows = docs.select(*parts, F.struct("*").alias("row"))
+    kept, repeated = lookup(rows, surplus, list(key), "left_anti"), surplus.where("leads")
+    if not repeated.isEmpty():
+        copies = lookup(rows, repeated, list(key), "left_semi")
+        kept = kept.union(first_per(copies, list(key), ["id"]))
+    return kept.select("row.*")
