@@ -10,7 +10,7 @@ from tests.llm.corpus import vectors
 from tests.support import final_plan, rows_of
 from trackside.llm.cross_polytope import CrossPolytopes, hadamard
 from trackside.llm.neighbours import Regions, nearest_neighbours
-from trackside.llm.top_k import exact_top_k
+from trackside.llm.top_k import exact_top_k, inner_products
 
 ODD_VECTORS = [
     (0, [1.0, 0.0]),
@@ -48,6 +48,21 @@ def test_exact_search_breaks_ties_by_id_in_any_tiling(spark, tile_rows):
     assert "Join" not in final_plan(found)
 
 
+@pytest.mark.parametrize(("kind", "base", "step"), [("double", 0.1, 2**-56), ("long", 2**55, 1)])
+def test_no_hit_is_lost_among_scores_that_differ_by_rounding(spark, kind, base, step):
+    random = np.random.default_rng(5)
+    matrix = base + step * random.integers(-3, 4, (400, 24))
+    asking = random.integers(-3, 4, (20, 24)).astype(matrix.dtype)
+    expected = [
+        (query, rank, n, scores[n])
+        for query, scores in enumerate(inner_products(asking, matrix), 1000)
+        for rank, n in enumerate(np.argsort(-scores, kind="stable")[:3], 1)
+    ]
+    queries = vectors(spark, enumerate(asking.tolist(), 1000), kind)
+    found = exact_top_k(queries, vectors(spark, enumerate(matrix.tolist()), kind), 3)
+    assert rows_of(found) == expected
+
+
 def test_integer_scores_stay_exact_beyond_doubles(spark):
     big = 2**30 + 1
     rows = vectors(spark, [(0, [big, 1]), (1, [big, 1]), (2, [big, 2]), (3, [2**62, 0])], "long")

@@ -27,9 +27,10 @@ from trackside.scratch import materialize
 # Takes queries and candidates of one dimension, sorted by id, and k; gives each query's list.
 Search = Callable[[pa.RecordBatch, pa.RecordBatch, int], pa.ListArray]
 
-_SCORES_AT_ONCE = 1 << 21
+_SCORES_AT_ONCE = 1 << 19
 _FAN_IN = 16
 _LONG = np.iinfo(np.int64)
+_DOUBLE = np.finfo(np.float64)
 
 
 def is_finite(vector: Column) -> Column:
@@ -74,6 +75,20 @@ def select_highest(scores: np.ndarray, k: int) -> np.ndarray:
     return above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= n_free))
 
 
+def _contenders(queries: np.ndarray, candidates: np.ndarray, largest: float, k: int) -> np.ndarray:
+    """The places of the candidates that may be among the ``k`` best of any of the queries.
+
+    One fast matrix product rules out the rest, with a margin wider than any order of summing can
+    round by. Both sides are doubles, and no candidate has a component beyond ``largest``.
+    """
+    if len(candidates) <= k:
+        return np.arange(len(candidates))
+    rough, highest = queries @ candidates.T, largest * np.abs(queries).sum(axis=1, keepdims=True)
+    margin = 4 * (queries.shape[1] + 2) * (_DOUBLE.eps * highest + _DOUBLE.tiny)
+    is_beaten = rough < np.partition(rough, -k, axis=1)[:, -k, None] - margin
+    return np.flatnonzero(~is_beaten.all(axis=0))
+
+
 def ids_and_matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ids and the vectors of at least one row; all vectors have the same dimension."""
     components = rows["embedding"].flatten().to_numpy()
@@ -88,13 +103,15 @@ def hit_lists(scores: np.ndarray, ids: np.ndarray, n_hits: np.ndarray) -> pa.Lis
 
 def _search_all(asking: pa.RecordBatch, offered: pa.RecordBatch, k: int) -> pa.ListArray:
     (query_ids, queries), (ids, candidates) = ids_and_matrix(asking), ids_and_matrix(offered)
-    lists = []
+    doubles = candidates.astype(float)
+    largest, lists = np.abs(doubles).max(initial=0), []
     for some in ragged.runs(np.full(len(queries), len(ids)), _SCORES_AT_ONCE):
-        scores = inner_products(queries[some], candidates)
         # One more than is asked for, since the query's own row may be among them.
-        chosen = select_highest(scores, k + 1) & (query_ids[some, None] != ids)
+        close = _contenders(queries[some].astype(float), doubles, largest, k + 1)
+        scores = inner_products(queries[some], candidates[close])
+        chosen = select_highest(scores, k + 1) & (query_ids[some, None] != ids[close])
         row, column = np.nonzero(chosen)
-        lists.append(hit_lists(scores[row, column], ids[column], chosen.sum(axis=1)))
+        lists.append(hit_lists(scores[row, column], ids[close[column]], chosen.sum(axis=1)))
     return pa.concat_arrays(lists)
 
 
