@@ -65,6 +65,21 @@ def test_a_reworded_notice_counts_only_with_its_key_phrases(spark):
     assert found[1:] == [[], [], [], []]
 
 
+def test_each_notice_in_a_very_long_run_of_them_is_found_once(spark):
+    n_notices, n_words = 20_000, len(_words(MIT))
+    (row,) = scan_licences(documents(spark, [(1, f"{MIT}. " * n_notices)])).collect()
+    assert [(m.label, m.start, m.score) for m in row.matches] == [
+        ("mit", n * n_words, 1.0) for n in range(n_notices)
+    ]
+
+
+def test_a_name_is_found_across_every_border_between_stretches(spark):
+    texts = ["cc by " * 140_000, "x " + "cc by " * 140_000]
+    scanned = [scan_licences(documents(spark, [(1, text)])) for text in texts]
+    starts = [rows.select("matches.start").first()[0] for rows in scanned]
+    assert starts == [list(range(first, 280_000, 2)) for first in (0, 1)]
+
+
 def test_no_documents_and_no_words(spark):
     assert scan_licences(documents(spark, [])).count() == 0
     assert scan_licences(documents(spark, [(1, None)])).collect() == [(1, 0, [])]

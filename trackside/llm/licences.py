@@ -7,7 +7,7 @@ which two agree is verified against the template and its key phrases. Neither pa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,7 @@ from trackside.llm.texts import ALPHANUMERIC, Texts, places_in
 # How many words a notice's wording may have moved by, through words put in or left out.
 SLACK_WORDS = 4
 
+_STARTS_AT_ONCE = 1 << 17
 _MATCH = "struct<template: int, label: string, start: long, stop: long, score: double>"
 
 
@@ -121,14 +122,28 @@ class LicenceIndex:
         postings = ragged.ranges(self._offsets[ids[at]], n_postings)
         return self._templates[postings], np.repeat(at, n_postings) - self._places[postings]
 
+    def _agreed_starts(self, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each template with the starts on which its votes agree, one stretch of words at a time.
+
+        A word has many postings, so the votes of a long run of notices would not fit in memory.
+        """
+        reach = int(self._places.max())
+        for first in range(-reach, len(ids) + SLACK_WORDS, _STARTS_AT_ONCE):
+            skipped, stop = max(first - SLACK_WORDS, 0), first + _STARTS_AT_ONCE
+            templates, voted = self._votes(ids[skipped : stop + reach])
+            voted += skipped
+            inside = (first <= voted) & (voted < stop)
+            for number, pattern in enumerate(self._patterns):
+                own = voted[inside & (templates == number)]
+                starts, n_votes = np.unique(own, return_counts=True)
+                yield number, starts[n_votes >= min(len(pattern.ids), 2)]
+
     def scan(self, column: pa.Array) -> Columns:
         """Each text's number of words and its matches."""
         ids, offsets = _word_ids(column, self._vocabulary)
-        voted_templates, voted_starts = self._votes(ids)
         found = []
-        for number, pattern in enumerate(self._patterns):
-            starts, n_votes = np.unique(voted_starts[voted_templates == number], return_counts=True)
-            starts = starts[n_votes >= min(len(pattern.ids), 2)]
+        for number, starts in self._agreed_starts(ids):
+            pattern = self._patterns[number]
             text = np.searchsorted(offsets[1:-1], starts + pattern.phrases[0].start, "right")
             bounds = np.stack((offsets[text], offsets[text + 1]), axis=1)
             scores = pattern.verify(ids, starts, bounds)
@@ -141,7 +156,8 @@ class LicenceIndex:
                 "score": scores,
             }
             found.append(pa.record_batch(matches).filter(scores >= self._min_score))
-        found = pa.concat_batches(found).sort_by([("text", "ascending"), ("start", "ascending")])
+        order = [(name, "ascending") for name in ("text", "start", "template")]
+        found = pa.concat_batches(found).sort_by(order)
         firsts = np.searchsorted(found["text"], np.arange(len(offsets)))
         by_text = ragged.to_lists(found.drop_columns("text").to_struct_array(), firsts)
         return np.diff(offsets), by_text
