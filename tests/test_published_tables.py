@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 from unittest.mock import patch
 
@@ -199,3 +201,38 @@ def test_what_earlier_runs_left_is_listed_as_expired_after_the_grace(
     table = out.table(DIVIDED)
     assert spark.sql("SHOW PARTITIONS readings_versions").count() == 2
     assert contents(spark, table) == [("p:1", "a", 1), ("q:1", "a", 3)]
+
+
+def test_a_reader_never_takes_a_table_for_empty_while_its_head_moves(spark, tmp_path):
+    table = versions.Versions(Folder(spark, str(tmp_path)))
+
+    def keep_beginning(head: versions.Head) -> None:
+        for _ in range(1000):
+            head = table.begin(head)
+
+    first, seen = table.publish(table.begin(table.open_for_writing()), []), set()
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(keep_beginning, first)
+        while not writer.done():
+            seen.add(table.head().published)
+    assert writer.exception() is None and seen == {1}
+
+
+def test_writers_that_race_never_claim_the_same_version(spark, tmp_path):
+    table = versions.Versions(Folder(spark, str(tmp_path)))
+    table.open_for_writing()
+
+    def claim(_: int) -> int | None:
+        with suppress(versions.ConcurrentWriteError):
+            return table.begin(table.head()).begun
+
+    with ThreadPoolExecutor(4) as pool:
+        claimed = sorted(filter(None, pool.map(claim, range(1000))))
+    assert claimed and claimed == list(range(1, table.head().begun + 1))
+
+
+def test_a_lost_head_is_an_error_and_not_an_empty_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_HEAD_PATIENCE_S", 0.05)
+    (tmp_path / "_head").mkdir()
+    with pytest.raises(FileNotFoundError, match="lost its head"):
+        versions.Versions(Folder(spark, str(tmp_path))).head()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -50,11 +51,16 @@ class Folder:
             stream.close()
 
     def move(self, source: str, target: str) -> None:
-        """Rename one entry to another."""
+        """Rename one entry to another. Whoever loses a race for it gets ``FileNotFoundError``."""
+        cause = None
+        try:
+            if self.has(source) and self._fs.rename(self._at(source), self._at(target)):
+                return
+        except Py4JJavaError as error:
+            cause = error
         if not self.has(source):
-            raise FileNotFoundError(f"{self.path} has no {source}")
-        if not self._fs.rename(self._at(source), self._at(target)):
-            raise OSError(f"could not move {source} to {target} in {self.path}")
+            raise FileNotFoundError(f"{self.path} has no {source}") from cause
+        raise OSError(f"could not move {source} to {target} in {self.path}") from cause
 
     def remove(self, relative: str) -> None:
         """Delete a subfolder. Callers pass only names that they generated and wrote themselves."""

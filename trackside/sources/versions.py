@@ -14,6 +14,7 @@ another writer has moved the head in between, that fails.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
@@ -23,6 +24,8 @@ from trackside.files import Folder
 
 # How long a superseded version stays for the readers that had already started on it.
 READER_GRACE_S = 3600
+# How long the head may be missing from listings before it counts as lost.
+_HEAD_PATIENCE_S = 5
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -76,9 +79,19 @@ class Versions:
         self._folder = folder
 
     def head(self) -> Head:
-        """Where the table stands now."""
-        names = (path.partition("/")[2] for path in self._folder.find("_head/*"))
-        return max((Head(*map(int, name.split("-"))) for name in names), default=Head())
+        """Where the table stands now.
+
+        A listing can miss the head while a writer renames it. That must not pass for an empty
+        table, so the listing is repeated.
+        """
+        deadline = time.monotonic() + _HEAD_PATIENCE_S
+        while not (markers := self._folder.find("_head/*")):
+            if not self._folder.has("_head"):
+                return Head()
+            if time.monotonic() > deadline:
+                raise FileNotFoundError(f"{self._folder.path} has lost its head marker")
+            time.sleep(0.01)
+        return max(Head(*map(int, path.partition("/")[2].split("-"))) for path in markers)
 
     def open_for_writing(self) -> Head:
         """The head, which is made if the table is new."""
