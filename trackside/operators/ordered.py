@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trackside.operators.keyed import lookup
 from trackside.scratch import materialize
+from trackside.session import n_shuffle_partitions
 
 # A task is overloaded above this many rows, if that is also this multiple of an even share.
 TASK_ROWS = 200_000
@@ -116,7 +117,7 @@ class OrderedGroups:
 
 
 def _overloads_a_task(rows: DataFrame, keys: Sequence[str]) -> bool:
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = n_shuffle_partitions(rows.sparkSession)
     task = F.pmod(F.hash(*keys), F.lit(n_tasks))
     # One count per shuffle partition.
     loads = [load for _, load in rows.groupBy(task).count().collect()]

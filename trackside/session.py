@@ -1,7 +1,8 @@
-"""Building a Spark session for the jobs, and changing its settings for a moment."""
+"""Building a Spark session for the jobs, and changing its settings."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +21,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,6 +34,34 @@ def build_session(
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def n_shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle, before adaptive execution joins the small ones."""
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def limit_task_size(spark: SparkSession, task_bytes: int, n_partitions: int) -> None:
+    """Cut scans and shuffles into tasks of ``task_bytes``, out of at least ``n_partitions``.
+
+    Finer settings are kept. The change lasts for the session, because Spark reads these settings
+    when a DataFrame is run and not when it is built. Streaming state is divided as before.
+    """
+    for key in (
+        "spark.sql.files.maxPartitionBytes",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.execution.arrow.maxBytesPerBatch",
+    ):
+        if _as_bytes(spark.conf.get(key)) > task_bytes:
+            spark.conf.set(key, str(task_bytes))
+    if n_shuffle_partitions(spark) < n_partitions:
+        spark.conf.set(_INITIAL_PARTITIONS, str(n_partitions))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block, then give the caller's session back as it was."""

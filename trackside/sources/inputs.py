@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from trackside.files import Folder
+from trackside.session import limit_task_size
 
 SCHEMAS = {
     "stop_visits": """
@@ -31,7 +32,13 @@ _HOLD_JSON = ("envelopes", "stop_responses")
 
 # By default Spark does not cut a scan finer than this, however much the bytes unpack to.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-# A micro-batch takes about one full split per core, whatever the backlog.
+# Spark sizes tasks by packed bytes, but a sort or an aggregate holds their rows unpacked: flat rows
+# at about twenty times that size and JSON at forty. These come to some 200 MB.
+_TASK_BYTES = 8 << 20
+_JSON_TASK_BYTES = 4 << 20
+# Beyond this, keeping track of a shuffle's blocks costs more than larger tasks do.
+_MOST_PARTITIONS = 1 << 15
+# A micro-batch takes about this much per core, whatever the backlog.
 _BATCH_BYTES_PER_CORE = 128 << 20
 # By default Spark silently skips a file that is a week older than the newest it has seen.
 _ANY_AGE = "1000000d"
@@ -52,8 +59,16 @@ def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", _batch_budget(spark)).parquet(path)
 
 
+def _task_bytes(name: str) -> int:
+    return _JSON_TASK_BYTES if name in _HOLD_JSON else _TASK_BYTES
+
+
 class Inputs:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
+
+    Opening a table that is too large for one task applies ``limit_task_size`` to the session, so
+    that more data makes more tasks and not larger ones.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
@@ -61,10 +76,12 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
+        self._size_tasks_for(name)
         return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._data_dir}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream, in no particular order."""
+        self._size_tasks_for(name)
         # The braces make the path a pattern; only then may a stream source be a single file.
         pattern = f"{self._data_dir}/{{{name}.parquet}}"
         return stream_files(self._spark, pattern, SCHEMAS[name])
@@ -73,6 +90,10 @@ class Inputs:
         """How many micro-batches a table makes on this cluster."""
         return max(math.ceil(self.n_bytes(name) / _batch_budget(self._spark)), 1)
 
+    def n_partitions(self, name: str) -> int:
+        """How many partitions a shuffle of a table needs; shuffled rows pack less tightly."""
+        return min(2 * math.ceil(self.n_bytes(name) / _task_bytes(name)), _MOST_PARTITIONS)
+
     def n_bytes(self, name: str) -> int:
         """A table's stored size."""
         return Folder(self._spark, self._data_dir).n_bytes(f"{name}.parquet")
@@ -102,3 +123,8 @@ class Inputs:
         if name in _HOLD_JSON and self.n_bytes(name) < _SMALLEST_SPLIT_BYTES * (cores // 2):
             return rows.repartition(cores)
         return rows
+
+    def _size_tasks_for(self, name: str) -> None:
+        is_stored = Folder(self._spark, self._data_dir).has(f"{name}.parquet")
+        if is_stored and self.n_bytes(name) > _task_bytes(name):
+            limit_task_size(self._spark, _task_bytes(name), self.n_partitions(name))
