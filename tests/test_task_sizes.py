@@ -13,11 +13,17 @@ from tests.support import (
     arrow_table,
     ask_duckdb,
     assert_same_rows,
+    final_plan,
+    rows_of,
     write_tables,
 )
+from trackside.operators.keyed import gather_copies
 from trackside.plans import sql
 from trackside.plans.catalog import JOBS
+from trackside.sources.archive import DailyArchive
 from trackside.sources.inputs import Inputs
+from trackside.sources.workspace import Workspace
+from trackside.streaming.archive import archive_messages
 
 PADDING_MB = 40
 WITH_STATEMENT = [
@@ -69,6 +75,10 @@ def widest_stage_since(spark, first_job: int) -> int:
     return max(stage.numCompletedTasks for stage in stages)
 
 
+def before_the_shuffle(rows) -> str:
+    return final_plan(rows).rpartition("Exchange")[2]
+
+
 @pytest.mark.parametrize("name", WITH_STATEMENT + WITHOUT_STATEMENT)
 def test_a_large_table_is_worked_on_in_many_tasks(coarse, padded_dir, odd_dir, name):
     first_job = next_job_id(coarse)
@@ -93,3 +103,16 @@ def test_finer_settings_are_kept(coarse, padded_dir):
     before = coarse.conf.getAll
     Inputs(coarse, padded_dir).visits()
     assert coarse.conf.getAll == before
+
+
+def test_the_archive_holds_no_payloads_before_its_shuffle(spark, odd_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DailyArchive, "add", lambda _, rows: plans.append(before_the_shuffle(rows)))
+    archive_messages(Inputs(spark, odd_dir).stream("envelopes"), Workspace(spark)).drain()
+    assert plans and not any("Aggregate" in plan or "Sort" in plan for plan in plans)
+
+
+def test_gathered_copies_are_thinned_and_keep_their_bytes(spark):
+    # Made up for the test: a payload that is not valid UTF-8.
+    copies = spark.range(5000, numPartitions=2).selectExpr("1 AS key", "string(X'FF00C3') AS text")
+    assert rows_of(gather_copies(copies, "key").selectExpr("hex(text)")) == [("FF00C3",)] * 2

@@ -53,6 +53,15 @@ def thin_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
+def gather_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out wide rows by a ``key`` that copies share; dropping those then needs no shuffle.
+
+    On their own, ``distinct`` and ``first_per`` hold all that a task reads before they shuffle it,
+    and a scan cannot be cut finer than its row groups. This holds one Arrow batch at a time.
+    """
+    return thin_copies(rows).repartition(key)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows`` with the other columns of ``table``, matched on ``keys``; null matches null.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackside.operators.keyed import gather_copies
 from trackside.sources.archive import DailyArchive
 from trackside.sources.inputs import SCHEMAS
 from trackside.sources.workspace import Workspace
@@ -18,8 +19,11 @@ def archive_messages(messages: DataFrame, out: Workspace) -> StreamJob:
     archive = DailyArchive(
         out.spark, out.path(MESSAGE_ARCHIVE), SCHEMAS["envelopes"], ("message_id", "ingest_ts")
     )
-    writer = each_batch(messages, lambda batch, _: archive.add(batch.distinct()))
-    return StreamJob(MESSAGE_ARCHIVE, out, writer, archive.read)
+
+    def store(batch: DataFrame, _: int) -> None:
+        archive.add(gather_copies(batch, "message_id").distinct())
+
+    return StreamJob(MESSAGE_ARCHIVE, out, each_batch(messages, store), archive.read)
 
 
 def manifest(archived: DataFrame) -> DataFrame:
