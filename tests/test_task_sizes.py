@@ -24,10 +24,12 @@ from trackside.sources.archive import DailyArchive
 from trackside.sources.inputs import Inputs
 from trackside.sources.workspace import Workspace
 from trackside.streaming.archive import archive_messages
+from trackside.streaming.replay import Replay
 
 PADDING_MB = 40
 WITH_STATEMENT = [
     "positions_as_known",
+    "stream_wait_revisions",
 ]
 WITHOUT_STATEMENT = []
 
@@ -116,3 +118,19 @@ def test_gathered_copies_are_thinned_and_keep_their_bytes(spark):
     # Made up for the test: a payload that is not valid UTF-8.
     copies = spark.range(5000, numPartitions=2).selectExpr("1 AS key", "string(X'FF00C3') AS text")
     assert rows_of(gather_copies(copies, "key").selectExpr("hex(text)")) == [("FF00C3",)] * 2
+
+
+def test_a_replay_cuts_its_batches_without_sorting(spark, tmp_path):
+    waiting = tmp_path / "replay" / "waiting"
+
+    def with_open_files(batches):
+        for batch in batches:
+            n_open = len(list(waiting.rglob("part-*.parquet")))
+            yield batch.append_column("n_open", pa.array([n_open] * len(batch)))
+
+    # A sort would take the last row before it let the first reach a file.
+    rows = spark.range(300_000, numPartitions=1).selectExpr("id", "repeat('x', 200) AS text")
+    rows = rows.mapInArrow(with_open_files, "id long, text string, n_open long")
+    Replay(rows, Workspace(spark, str(tmp_path)), rows["id"] % 3)
+    written = spark.read.parquet(str(waiting))
+    assert rows_of(written.selectExpr("count(*)", "max(n_open)")) == [(300_000, 3)]

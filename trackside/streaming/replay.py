@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 
 from trackside.files import Folder
 from trackside.functions.times import as_utc
+from trackside.session import scoped_settings
 from trackside.sources.inputs import file_stream_reader
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import StreamJob
 from trackside.streaming.progress import ProgressLog
 
+# A task writes to its batches side by side, in place of sorting all its rows by batch first. It
+# then holds one small row group per open file, and the job that streams the files can split them.
+_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
+
 
 class Replay:
     """``rows`` as a ``stream`` that receives one value of ``batch`` at a time, in rising order.
@@ -36,7 +42,9 @@ class Replay:
         self.inbox = f"{self._folder.path}/inbox"
         waiting = f"{self._folder.path}/waiting"
         if not self._folder.find("inbox"):
-            rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
+            writer = rows.withColumn("batch", batch).write.options(**_SMALL_ROW_GROUPS)
+            with scoped_settings(rows.sparkSession, _SIDE_BY_SIDE):
+                writer.partitionBy("batch").parquet(waiting)
             for empty in set(expected) - set(self._batches_in("waiting")):
                 rows.limit(0).write.parquet(f"{waiting}/batch={empty}")
             self._folder.create("inbox")
