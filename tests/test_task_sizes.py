@@ -32,7 +32,9 @@ WITH_STATEMENT = [
     "stream_wait_revisions",
     "prediction_history",
 ]
-WITHOUT_STATEMENT = []
+WITHOUT_STATEMENT = [
+    "monitor_snapshot_freshness",
+]
 
 
 @pytest.fixture(scope="module")
