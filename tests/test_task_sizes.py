@@ -31,6 +31,7 @@ WITH_STATEMENT = [
     "positions_as_known",
     "stream_wait_revisions",
     "prediction_history",
+    "stream_train_positions",
 ]
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
