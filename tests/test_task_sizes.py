@@ -35,6 +35,7 @@ WITH_STATEMENT = [
 ]
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
+    "predict_late_arrival",
 ]
 
 
