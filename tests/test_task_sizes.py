@@ -32,6 +32,7 @@ WITH_STATEMENT = [
     "stream_wait_revisions",
     "prediction_history",
     "stream_train_positions",
+    "delay_rollup",
 ]
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
