@@ -33,6 +33,7 @@ WITH_STATEMENT = [
     "prediction_history",
     "stream_train_positions",
     "delay_rollup",
+    "prediction_coverage",
 ]
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
