@@ -14,12 +14,15 @@ from tests.support import (
     ask_duckdb,
     assert_same_rows,
     final_plan,
+    message,
+    messages_frame,
     rows_of,
     write_tables,
 )
 from trackside.operators.keyed import gather_copies
 from trackside.plans import sql
 from trackside.plans.catalog import JOBS
+from trackside.rail.messages import once_each
 from trackside.sources.archive import DailyArchive
 from trackside.sources.inputs import Inputs
 from trackside.sources.workspace import Workspace
@@ -34,6 +37,7 @@ WITH_STATEMENT = [
     "stream_train_positions",
     "delay_rollup",
     "prediction_coverage",
+    "archive_visit_details",
 ]
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
@@ -141,3 +145,10 @@ def test_a_replay_cuts_its_batches_without_sorting(spark, tmp_path):
     Replay(rows, Workspace(spark, str(tmp_path)), rows["id"] % 3)
     written = spark.read.parquet(str(waiting))
     assert rows_of(written.selectExpr("count(*)", "max(n_open)")) == [(300_000, 3)]
+
+
+def test_messages_are_not_sorted_before_their_shuffle(spark):
+    sent = [message("{}"), message(None)]
+    distinct = once_each(messages_frame(spark, sent * 3))
+    assert "Sort" not in before_the_shuffle(distinct)
+    assert_same_rows(distinct, arrow_table("envelopes", sent))

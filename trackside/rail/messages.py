@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, String
 
 from trackside.functions.documents import leaf_counts, parse_object
 from trackside.functions.times import feed_seconds
-from trackside.operators.keyed import first_per, keep_parsed
+from trackside.operators.keyed import first_per, gather_copies, keep_parsed
 from trackside.rail.visits import TIME_COLUMNS
 from trackside.sources.layout import TableSpec
 from trackside.sources.templates import leaves
@@ -117,7 +117,7 @@ def lacking_fields(schema: StructType) -> list[str]:
 
 def once_each(messages: DataFrame) -> DataFrame:
     """One of the rows that share a ``message_id``; they are redeliveries and alike."""
-    return first_per(messages, ["message_id"], ["ingest_ts"])
+    return first_per(gather_copies(messages, "message_id"), ["message_id"], ["ingest_ts"])
 
 
 def visit_rows(messages: DataFrame, schema: StructType = MESSAGE_SCHEMA) -> DataFrame:
