@@ -38,6 +38,7 @@ WITH_STATEMENT = [
     "delay_rollup",
     "prediction_coverage",
     "archive_visit_details",
+    "stream_closed_hours",
 ]
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
@@ -152,3 +153,12 @@ def test_messages_are_not_sorted_before_their_shuffle(spark):
     distinct = once_each(messages_frame(spark, sent * 3))
     assert "Sort" not in before_the_shuffle(distinct)
     assert_same_rows(distinct, arrow_table("envelopes", sent))
+
+
+def test_a_replay_in_time_order_has_as_many_files_as_asked(spark, out):
+    n_files = 6 * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * n_files).selectExpr("timestamp_seconds(id) AS ingest_ts")
+    replay = Replay.by_ingest_time(rows, out, n_batches=2, n_files=n_files)
+    batches = [spark.read.parquet(f"{replay.inbox}/batch={n}") for n in replay.deliveries()]
+    assert [len(batch.inputFiles()) for batch in batches] == [n_files // 2] * 2
+    assert rows_of(batches[0]) + rows_of(batches[1]) == rows_of(rows)

@@ -37,7 +37,8 @@ def _in_time_order(
 ) -> DataFrame:
     """Run a job over a table in ``ingest_ts`` order, by default in cluster-sized batches."""
     inputs = Inputs(out.spark, data_dir)
-    replay = Replay.by_ingest_time(inputs.read(table), out, n_batches or inputs.n_batches(table))
+    n_batches = n_batches or inputs.n_batches(table)
+    replay = Replay.by_ingest_time(inputs.read(table), out, n_batches, inputs.n_partitions(table))
     return replay.through(build(replay.stream, out))
 
 

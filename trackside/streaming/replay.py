@@ -8,6 +8,7 @@ checkpoint, this needs a file system that renames a folder in one step.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
@@ -57,14 +58,17 @@ class Replay:
         return cls(rows, out, sum(passed, F.lit(0)), expected=range(len(cuts) + 1))
 
     @classmethod
-    def by_ingest_time(cls, rows: DataFrame, out: Workspace, n_batches: int) -> Replay:
+    def by_ingest_time(
+        cls, rows: DataFrame, out: Workspace, n_batches: int, n_files: int = 1
+    ) -> Replay:
         """Rows in the order they were sent, so that none is late, in batches of even size.
 
-        Each batch has one file per core. A burst that shares one instant is split like any other.
+        Each batch has its share of ``n_files``, and at least one file per core. A burst that shares
+        one instant is split like any other.
         """
-        cores = out.spark.sparkContext.defaultParallelism
-        ranges = rows.repartitionByRange(n_batches * cores, "ingest_ts", F.xxhash64(*rows.columns))
-        return cls(ranges, out, F.floor(F.spark_partition_id() / cores))
+        share = max(math.ceil(n_files / n_batches), out.spark.sparkContext.defaultParallelism)
+        ranges = rows.repartitionByRange(n_batches * share, "ingest_ts", F.xxhash64(*rows.columns))
+        return cls(ranges, out, F.floor(F.spark_partition_id() / share))
 
     def _batches_in(self, folder: str) -> list[int]:
         paths = self._folder.find(f"{folder}/batch=*")
