@@ -39,6 +39,7 @@ WITH_STATEMENT = [
     "prediction_coverage",
     "archive_visit_details",
     "stream_closed_hours",
+    "dwell_times",
 ]
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
