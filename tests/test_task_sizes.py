@@ -40,6 +40,7 @@ WITH_STATEMENT = [
     "archive_visit_details",
     "stream_closed_hours",
     "dwell_times",
+    "knock_on_chains",
 ]
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
