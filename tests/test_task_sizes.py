@@ -17,12 +17,15 @@ from tests.support import (
     message,
     messages_frame,
     rows_of,
+    visit,
+    visits_frame,
     write_tables,
 )
 from trackside.operators.keyed import gather_copies
 from trackside.plans import sql
 from trackside.plans.catalog import JOBS
 from trackside.rail.messages import once_each
+from trackside.rail.quality import judge_by_rules
 from trackside.sources.archive import DailyArchive
 from trackside.sources.inputs import Inputs
 from trackside.sources.workspace import Workspace
@@ -41,6 +44,7 @@ WITH_STATEMENT = [
     "stream_closed_hours",
     "dwell_times",
     "knock_on_chains",
+    "validate_visits",
 ]
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
@@ -164,3 +168,12 @@ def test_a_replay_in_time_order_has_as_many_files_as_asked(spark, out):
     batches = [spark.read.parquet(f"{replay.inbox}/batch={n}") for n in replay.deliveries()]
     assert [len(batch.inputFiles()) for batch in batches] == [n_files // 2] * 2
     assert rows_of(batches[0]) + rows_of(batches[1]) == rows_of(rows)
+
+
+def test_validation_keeps_neighbouring_visits_together(coarse):
+    coarse.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    visits = [visit(visit_id=number) for number in range(100)]
+    judged = judge_by_rules(visits_frame(coarse, visits * 2))
+    assert "Aggregate" not in before_the_shuffle(judged)
+    placed = rows_of(judged.selectExpr("visit_id", "spark_partition_id()"))
+    assert placed == [(number, placed[0][1]) for number in range(100)]

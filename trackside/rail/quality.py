@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.times import HOUR_S, MICROS, floor_to, utc_day
-from trackside.operators.keyed import lookup
+from trackside.operators.keyed import gather_copies, lookup
 from trackside.operators.ordered import greatest_before, in_order
 from trackside.operators.spells import slot_spells
 from trackside.rail.visits import TIME_COLUMNS, with_times
@@ -28,6 +28,9 @@ RULES = {
     "arrival_after_departure": "arrival_s > departure_s",
 }
 
+# Visits travel in runs of ids that differ only in these last bits: neighbours pack well together.
+_ID_RUN_BITS = 10
+
 SOUND_VISITS = TableSpec("sound_visits", SCHEMAS["stop_visits"])
 REJECTED_VISITS = TableSpec(
     "rejected_visits", f"{SOUND_VISITS.columns}, broken_rules array<string>"
@@ -37,7 +40,8 @@ REJECTED_VISITS = TableSpec(
 def judge_by_rules(visits: DataFrame) -> DataFrame:
     """The distinct visits, each with the list of its ``broken_rules`` among ``RULES``."""
     names = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in RULES.items())
-    return with_times(visits.distinct()).selectExpr(
+    runs = visits.withColumn("_run", F.shiftright("visit_id", _ID_RUN_BITS))
+    return with_times(gather_copies(runs, "_run").distinct()).selectExpr(
         *visits.columns, f"array_compact(array({names})) AS broken_rules"
     )
 
