@@ -45,6 +45,7 @@ WITH_STATEMENT = [
     "dwell_times",
     "knock_on_chains",
     "validate_visits",
+    "resume_consumer",
 ]
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
