@@ -47,6 +47,7 @@ WITH_STATEMENT = [
     "validate_visits",
     "resume_consumer",
     "stream_wait_upsert",
+    "journey_summary",
 ]
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
