@@ -52,6 +52,7 @@ WITH_STATEMENT = [
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
     "predict_late_arrival",
+    "stream_by_template",
 ]
 
 
