@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.odd_data import odd_tables
 from tests.support import (
     arrow_table,
     ask_duckdb,
@@ -19,7 +19,6 @@ from tests.support import (
     rows_of,
     visit,
     visits_frame,
-    write_tables,
 )
 from trackside.operators.keyed import gather_copies
 from trackside.plans import sql
@@ -49,6 +48,7 @@ WITH_STATEMENT = [
     "stream_wait_upsert",
     "journey_summary",
     "stream_delay_alerts",
+    "headway_waits",
 ]
 WITHOUT_STATEMENT = [
     "monitor_snapshot_freshness",
@@ -58,12 +58,11 @@ WITHOUT_STATEMENT = [
 
 
 @pytest.fixture(scope="module")
-def padded_dir(tmp_path_factory) -> str:
+def padded_dir(tmp_path_factory, odd_dir) -> str:
     """The odd tables, made large on disk by a made-up column that no job reads."""
-    tables = odd_tables(seed=1)
-    folder = write_tables(tmp_path_factory.mktemp("padded"), **tables)
+    folder = shutil.copytree(odd_dir, str(tmp_path_factory.mktemp("padded") / "data"))
     for name in ("stop_visits", "envelopes"):
-        table = arrow_table(name, tables[name])
+        table = pq.read_table(Path(odd_dir, f"{name}.parquet"))
         padding = pa.array([bytes((PADDING_MB << 20) // len(table))] * len(table))
         pq.write_table(
             table.append_column("padding", padding),
