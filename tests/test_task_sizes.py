@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import uuid
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,13 +24,17 @@ from tests.support import (
 from trackside.operators.keyed import gather_copies
 from trackside.plans import sql
 from trackside.plans.catalog import JOBS
+from trackside.plans.moments import ARRIVAL_CUTS
 from trackside.rail.messages import once_each
 from trackside.rail.quality import judge_by_rules
+from trackside.rail.waits import BY_DAY
+from trackside.session import limit_task_size
 from trackside.sources.archive import DailyArchive
 from trackside.sources.inputs import Inputs
 from trackside.sources.workspace import Workspace
 from trackside.streaming.archive import archive_messages
 from trackside.streaming.replay import Replay
+from trackside.streaming.waits import upserts
 
 PADDING_MB = 40
 WITH_STATEMENT = [
@@ -55,6 +60,13 @@ WITHOUT_STATEMENT = [
     "predict_late_arrival",
     "stream_by_template",
 ]
+WITH_STATE = [
+    "resume_consumer",
+    "stream_wait_upsert",
+    "stream_hourly_wait",
+    "stream_distinct_predictions",
+    "stream_prediction_outcomes",
+]
 
 
 @pytest.fixture(scope="module")
@@ -113,12 +125,43 @@ def test_a_large_table_is_worked_on_in_many_tasks(coarse, padded_dir, odd_dir, n
         assert_same_rows(rows, ask_duckdb(odd_dir, sql.query(name)))
 
 
+@pytest.fixture
+def coarse_out(coarse, tmp_path) -> Workspace:
+    """The test's own folder and database, in the coarse session."""
+    name = f"test_{uuid.uuid4().hex}"
+    coarse.sql(f"CREATE DATABASE {name}")
+    coarse.catalog.setCurrentDatabase(name)
+    return Workspace(coarse, str(tmp_path))
+
+
+def n_state_partitions(out: Workspace) -> int:
+    return len(list(Path(out.root).glob("checkpoints/*/state/0/[0-9]*")))
+
+
+@pytest.mark.parametrize("name", WITH_STATE)
+def test_a_large_table_has_its_state_divided_finely(coarse, coarse_out, padded_dir, odd_dir, name):
+    rows = JOBS[name](coarse, padded_dir, coarse_out.root).toArrow()
+    assert n_state_partitions(coarse_out) >= PADDING_MB // 8
+    assert coarse.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert_same_rows(rows, ask_duckdb(odd_dir, sql.query(name)))
+
+
 def test_a_small_table_leaves_the_session_alone(coarse, odd_dir):
     before = coarse.conf.getAll
     Inputs(coarse, odd_dir).visits()
     assert coarse.conf.getAll == before
 
 
+def test_a_checkpoint_keeps_its_state_when_tasks_become_smaller(coarse, coarse_out, odd_dir):
+    replay = Replay.by_arrival(Inputs(coarse, odd_dir).messages(), coarse_out, ARRIVAL_CUTS)
+    job = upserts(replay.stream, coarse_out, BY_DAY)
+    for batch in replay.deliveries():
+        limit_task_size(coarse, 1 << 20, n_partitions=3 + batch)
+        job.drain()
+    assert n_state_partitions(coarse_out) == 3
+    assert_same_rows(job.read(), ask_duckdb(odd_dir, sql.query("stream_wait_upsert")))
+
+
 def test_finer_settings_are_kept(coarse, padded_dir):
     coarse.conf.set("spark.sql.files.maxPartitionBytes", "1MB")
     coarse.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")

@@ -49,7 +49,7 @@ def limit_task_size(spark: SparkSession, task_bytes: int, n_partitions: int) ->
     """Cut scans and shuffles into tasks of ``task_bytes``, out of at least ``n_partitions``.
 
     Finer settings are kept. The change lasts for the session, because Spark reads these settings
-    when a DataFrame is run and not when it is built. Streaming state is divided as before.
+    when a DataFrame is run and not when it is built. New streaming jobs follow them too.
     """
     for key in (
         "spark.sql.files.maxPartitionBytes",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trackside.scratch import releasing_copies
-from trackside.session import scoped_settings
+from trackside.session import n_shuffle_partitions, scoped_settings
 from trackside.sources.layout import Partition
 from trackside.sources.tables import PublishedTable
 from trackside.sources.workspace import Workspace
@@ -38,6 +38,10 @@ _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# An open store keeps its recent writes in memory, so many small ones would hold all state there.
+_CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 # No extra micro-batch when only the watermark has moved: state is then released with the next data.
 ONLY_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -75,6 +79,7 @@ class StreamJob:
         checkpoint = self.out.checkpoint(self.name)
         with (
             _starting,
+            scoped_settings(spark, _partition_settings(spark)),
             scoped_settings(spark, {**_storage_settings(spark, checkpoint), **self.settings}),
         ):
             return writer.start(
@@ -98,6 +103,18 @@ class StreamJob:
         return self
 
 
+def _partition_settings(spark: SparkSession) -> dict[str, str]:
+    """Divide a job's state and shuffles as finely as the session divides those of batch queries.
+
+    A query with state runs without adaptive execution, so it would not see that number by itself.
+    An existing checkpoint keeps the number that it was started with.
+    """
+    wanted = n_shuffle_partitions(spark)
+    if wanted <= int(spark.conf.get(_PARTITIONS)):
+        return {}
+    return {_PARTITIONS: str(wanted), **_CLOSE_STORES}
+
+
 def _storage_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_ROCKSDB)
     if checkpoint.startswith("file:") and not spark.conf.get(_FILE_MANAGER, None):
