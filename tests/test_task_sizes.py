@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     arrow_table,
@@ -201,6 +202,19 @@ def test_a_replay_cuts_its_batches_without_sorting(spark, tmp_path):
     assert rows_of(written.selectExpr("count(*)", "max(n_open)")) == [(300_000, 3)]
 
 
+def test_a_replay_leaves_the_writers_of_other_jobs_alone(spark, out, monkeypatch):
+    write, seen = DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    rows = spark.range(6)
+    Replay(rows, out, rows["id"] % 3)
+    assert seen == ["0"]
+
+
 def test_messages_are_not_sorted_before_their_shuffle(spark):
     sent = [message("{}"), message(None)]
     distinct = once_each(messages_frame(spark, sent * 3))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trackside.files import Folder
 from trackside.functions.times import as_utc
-from trackside.session import scoped_settings
+from trackside.session import in_own_session
 from trackside.sources.inputs import file_stream_reader
 from trackside.sources.workspace import Workspace
 from trackside.streaming.job import StreamJob
@@ -43,9 +43,8 @@ class Replay:
         self.inbox = f"{self._folder.path}/inbox"
         waiting = f"{self._folder.path}/waiting"
         if not self._folder.find("inbox"):
-            writer = rows.withColumn("batch", batch).write.options(**_SMALL_ROW_GROUPS)
-            with scoped_settings(rows.sparkSession, _SIDE_BY_SIDE):
-                writer.partitionBy("batch").parquet(waiting)
+            with in_own_session(rows.withColumn("batch", batch), _SIDE_BY_SIDE) as batched:
+                batched.write.options(**_SMALL_ROW_GROUPS).partitionBy("batch").parquet(waiting)
             for empty in set(expected) - set(self._batches_in("waiting")):
                 rows.limit(0).write.parquet(f"{waiting}/batch={empty}")
             self._folder.create("inbox")
